@@ -3,16 +3,20 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from sluicebox.functions.columns import quoted
+from sluicebox.functions.columns import ColumnOrName, fingerprint, quoted
 from sluicebox.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.sluicebox.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# What a broadcast row takes in memory: a slot per column, and its header and hash table entry.
+COLUMN_BYTES = 8
+ROW_OVERHEAD_BYTES = 48
+
 
 def union_by_name(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Stack tables by column name, keeping repeats; ``fill_missing`` makes absent columns null."""
@@ -36,19 +40,35 @@ def as_lookup(df: DataFrame) -> DataFrame:
 
     Spark cannot know an aggregate's size in advance and would shuffle the large table first. So
     the summary is stored and measured. Within ``spark.sluicebox.maxBroadcastBytes`` it is
-    broadcast; beyond that it is left to a shuffle join, whose hot keys adaptive execution splits.
+    broadcast. Beyond that it is left to a shuffle join, whose hot keys adaptive execution splits;
+    it would not do so for a join directly on top of an aggregation.
     """
     stored = materialize(df)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the uncompressed rows are within ``spark.sluicebox.maxBroadcastBytes``."""
-    sizes = [f"{8 * (len(df.columns) + 1)}L"]
-    for field in df.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
-        elif not isinstance(field.dataType, AtomicType):
-            return False
-    size = df.agg(F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")).first()[0]
-    return size <= int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return F.broadcast(stored) if _fits_broadcast(stored) else stored
+
+
+def shortlist(df: DataFrame, keys: Sequence[ColumnOrName], having: Column) -> DataFrame:
+    """The rows of the groups for which the aggregate ``having`` holds, and perhaps a few more.
+
+    Only a hash of the keys is shuffled, which makes this a cheap first step where few groups
+    matter. Groups whose hashes collide are judged as one, so ``having`` must stay true when a
+    group gains rows, as ``count(*) > 1`` does.
+    """
+    hashed = df.withColumn("_hash", fingerprint(*keys))
+    chosen = hashed.groupBy("_hash").agg(having.alias("_chosen")).filter("_chosen").select("_hash")
+    return hashed.join(as_lookup(chosen), "_hash", "left_semi").drop("_hash")
+
+
+def may_broadcast(spark: SparkSession, rows: int, columns: int, text_bytes: int = 0) -> bool:
+    """Whether a table of this shape is within ``spark.sluicebox.maxBroadcastBytes`` in memory."""
+    size = rows * (ROW_OVERHEAD_BYTES + columns * COLUMN_BYTES) + text_bytes
+    return size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _fits_broadcast(df: DataFrame) -> bool:
+    if not all(isinstance(field.dataType, AtomicType) for field in df.schema):
+        return False
+    texts = [f.name for f in df.schema if isinstance(f.dataType, StringType | BinaryType)]
+    lengths = (F.sum(F.octet_length(quoted(name))) for name in texts)
+    rows, *text_bytes = df.agg(F.count("*"), *lengths).first()
+    return may_broadcast(df.sparkSession, rows, len(df.columns), sum(filter(None, text_bytes)))

@@ -1,7 +1,7 @@
 """Removing and measuring repeats. Null keys are equal throughout.
 
-Everything here is an aggregation, so copies merge inside each task before the shuffle and a
-record that fills a third of the table costs no more than any other.
+Everything here is built on aggregations, so copies merge inside each task before the shuffle and
+a record that fills a third of the table costs no more than any other.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.operators.combine import shortlist
+
 COPIES = "copies"
 
 
@@ -34,23 +36,41 @@ def keep_greatest(
     return grouped.select(*keys, "_best.*", *grouped.columns[len(keys) + 1 :])
 
 
+def unseen_keys(df: DataFrame, seen: DataFrame, keys: Sequence[str], *columns: Column) -> DataFrame:
+    """The distinct ``keys`` that ``seen`` lacks, with ``columns`` computed over each key's rows.
+
+    One aggregation does the work of a deduplication and an anti join, which would shuffle twice.
+    """
+    marked = seen.select(*keys, F.lit(True).alias("_seen"))
+    stacked = df.unionByName(marked, allowMissingColumns=True)
+    groups = stacked.groupBy(*keys).agg(*columns, F.count("_seen").alias("_seen"))
+    return groups.filter("_seen = 0").drop("_seen")
+
+
+def duplicate_figures() -> list[Column]:
+    """Aggregates over ``count_copies``: the rows before, the rows after, and those removed."""
+    return [
+        F.expr(f"coalesce(sum({COPIES}), 0) AS rows_before"),
+        F.expr("count(*) AS rows_after"),
+        F.expr(f"coalesce(sum({COPIES} - 1), 0) AS duplicates_removed"),
+    ]
+
+
 def count_duplicates(df: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Rows before and after removing repeats of ``keys``, and the rows that this removes."""
     records = count_copies(df, list(dict.fromkeys([*keys, *by])))
-    return records.groupBy(*by).agg(
-        F.expr(f"coalesce(sum({COPIES}), 0) AS rows_before"),
-        F.count("*").alias("rows_after"),
-        F.expr(f"coalesce(sum({COPIES} - 1), 0) AS duplicates_removed"),
-    )
+    return records.groupBy(*by).agg(*duplicate_figures())
 
 
 def trace_duplicates(df: DataFrame, keys: Sequence[str], source: str, loaded: str) -> DataFrame:
     """One row per repeated key: its copies, their number of sources, and the first and last load.
 
-    ``first_<source>`` is the source of the earliest copy, the smallest one in a tie.
+    ``first_<source>`` is the source of the earliest copy, the smallest one in a tie. Sources are
+    long texts and most keys occur once, so only the repeated ones are shuffled with their source.
     """
     first, last = f"first_{loaded}", f"last_{loaded}"
-    per_source = df.groupBy(*keys, source).agg(
+    repeated = shortlist(df, keys, F.count("*") > 1)
+    per_source = repeated.groupBy(*keys, source).agg(
         F.count("*").alias(COPIES), F.min(loaded).alias(first), F.max(loaded).alias(last)
     )
     groups = per_source.groupBy(*keys).agg(

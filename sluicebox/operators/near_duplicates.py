@@ -1,9 +1,12 @@
 """Clustering records that differ only by small shifts of their start and end times.
 
 Two records are linked if they agree on the keys and both their starts and their ends lie within a
-tolerance. Records are never compared in pairs. They are placed on a grid over (start, end) whose
-cells are one tolerance wide: all records of a cell are linked, cells that do not touch are not,
-and whether two touching cells are linked follows from a running minimum over their records.
+tolerance. Records are never compared in pairs. Each is a point (x, y) = (start, end) on a grid
+whose cells are one tolerance wide, and links are found between cells:
+
+* All records of one cell are linked, and cells that do not touch are not.
+* For most touching cells, the boxes around their records settle the question.
+* For the rest, which meet at a corner, it follows from a running minimum over their records.
 """
 
 from collections.abc import Sequence
@@ -14,22 +17,14 @@ from pyspark.sql import functions as F
 from sluicebox.functions.columns import fingerprint
 from sluicebox.functions.numbers import floor_div
 from sluicebox.functions.times import MICROS_PER_SECOND
-from sluicebox.operators.combine import as_lookup, join_null_safe
-from sluicebox.operators.components import label_components
+from sluicebox.operators.combine import as_lookup, join_null_safe, shortlist
+from sluicebox.operators.components import EDGE, label_components
 from sluicebox.sources.scratch import materialize
 
+CELL = ("_column", "_row")
 COLUMNS_PER_BLOCK = 256
 SLICES_PER_CELL = 4_096
 
-# For each direction to a touching cell: the step, and the two offsets within a cell, `u` and `v`,
-# such that a record there is linked to one here exactly if neither of its offsets is greater.
-DIRECTIONS = """
-    stack(4, 1,  0, 0L, x,
-             0,  1, 0L, y,
-             1,  1,  x, y,
-             1, -1,  x, -y) AS (step_x, step_y, u, v)
-"""
-
 
 def cluster_shifted_records(
     df: DataFrame, keys: Sequence[str], start: str, end: str, tolerance_seconds: int
@@ -39,101 +34,113 @@ def cluster_shifted_records(
     Each comes with ``cluster_size`` and with the times of its cluster's earliest member in
     ``cluster_<start>`` and ``cluster_<end>``. Null keys are equal; null times link to nothing.
     """
+    if tolerance_seconds < 1:
+        raise ValueError("the tolerance must be at least one second")
     width = tolerance_seconds * MICROS_PER_SECOND
-    timed = df.select(*keys, start, end).dropna(subset=[start, end])
-    # The ids depend on how the rows were partitioned, so they are fixed by storing them.
-    records = materialize(
-        _not_plainly_alone(timed, keys, start, end, width)
-        .distinct()
-        .withColumn("_id", F.monotonically_increasing_id())
-    ).withColumns(
-        {
-            "_cell_x": floor_div(F.unix_micros(start), width),
-            "_cell_y": floor_div(F.unix_micros(end), width),
-        }
-    )
-    cell = [*keys, "_cell_x", "_cell_y"]
-    cells = records.groupBy(*cell).agg(
-        F.min("_id").alias("node"),
-        F.min(F.struct(start, end)).alias("_earliest"),
-        F.count("*").alias("_size"),
-    )
-    labels = label_components(_linked_cells(records, keys, start, end, width))
-    labelled = materialize(
-        cells.join(labels, "node", "left")
-        .filter("component IS NOT NULL OR _size > 1")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
+    times = {"_x": F.unix_micros(start), "_y": F.unix_micros(end)}
+    points = df.dropna(subset=[start, end]).withColumns(times).select(*keys, *times)
+    records = _place_on_grid(points, keys, width)
+
+    contacts = materialize(_contacts(records, keys, width))
+    cells = contacts.select(*keys, F.inline("cells")).distinct()
+    members = materialize(join_null_safe(records, as_lookup(cells), [*keys, *CELL]))
+    confirmed = _confirm(contacts.filter("NOT certain"), members, width)
+    edges = contacts.filter("certain").select(*EDGE).union(confirmed)
+
+    labelled = members.join(as_lookup(label_components(edges)), "node")
     clusters = labelled.groupBy("component").agg(
-        F.min("_earliest")[start].alias(f"cluster_{start}"),
-        F.min("_earliest")[end].alias(f"cluster_{end}"),
-        F.sum("_size").alias("cluster_size"),
+        F.expr("timestamp_micros(min((_x, _y))._x)").alias(f"cluster_{start}"),
+        F.expr("timestamp_micros(min((_x, _y))._y)").alias(f"cluster_{end}"),
+        F.count("*").alias("cluster_size"),
+    )
+    return labelled.join(as_lookup(clusters), "component").select(
+        *keys,
+        F.timestamp_micros("_x").alias(start),
+        F.timestamp_micros("_y").alias(end),
+        *clusters.columns[1:],
     )
-    described = labelled.select(*cell, "component").join(clusters, "component")
-    return join_null_safe(records, described, cell).select(*timed.columns, *clusters.columns[1:])
 
 
-def _not_plainly_alone(
-    rows: DataFrame, keys: Sequence[str], start: str, end: str, width: int
-) -> DataFrame:
-    """Leave out records that have their keys' block of start times to themselves, edges aside.
+def _place_on_grid(points: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """The distinct points with an id and a cell, less those that are plainly alone.
 
-    That is nearly all of them. A hash collision can only keep a record that could have gone.
+    A point is alone if it has its keys' block of columns to itself and lies off the block's edges.
     """
-    span, micros = width * COLUMNS_PER_BLOCK, F.unix_micros(start)
-    blocked = rows.withColumn("_block", fingerprint(*keys, floor_div(micros, span)))
-    at_edge = ~F.pmod(micros, span).between(width, span - width - 1)
-    several = (F.min(start) < F.max(start)) | (F.min(end) < F.max(end))
-    blocks = blocked.groupBy("_block").agg((several | F.bool_or(at_edge)).alias("_open"))
-    return blocked.join(as_lookup(blocks.filter("_open").select("_block")), "_block").drop("_block")
+    span = width * COLUMNS_PER_BLOCK
+    at_edge = ~F.pmod("_x", span).between(width, span - width - 1)
+    several = F.expr("min(_x) < max(_x) OR min(_y) < max(_y)")
+    crowded = shortlist(points, [*keys, floor_div("_x", span)], several | F.bool_or(at_edge))
+    # The ids depend on how the rows were partitioned, so they are fixed by storing them.
+    records = materialize(crowded.distinct().withColumn("_id", F.monotonically_increasing_id()))
+    return records.withColumns({"_column": floor_div("_x", width), "_row": floor_div("_y", width)})
 
 
-def _linked_cells(
-    records: DataFrame, keys: Sequence[str], start: str, end: str, width: int
-) -> DataFrame:
-    """The edges between touching cells that hold linked records; a cell is its smallest id."""
-    offsets = {"x": F.pmod(F.unix_micros(start), width), "y": F.pmod(F.unix_micros(end), width)}
-    # A record stands on the near side of four borders and on the far side of four others.
-    sides = (
-        records.withColumns(offsets)
-        .selectExpr("*", DIRECTIONS)
-        .selectExpr("*", "explode(array(true, false)) AS near")
-        .withColumns(
-            {
-                "_cell_x": F.expr("if(near, _cell_x, _cell_x - step_x)"),
-                "_cell_y": F.expr("if(near, _cell_y, _cell_y - step_y)"),
-                "slice": F.expr(f"u DIV {width // SLICES_PER_CELL + 1}"),
-            }
-        )
-    )
-    border = [*keys, "_cell_x", "_cell_y", "step_x", "step_y"]
-    points = sides.groupBy(*border, "slice", "u").agg(
-        F.expr("max(v) FILTER (WHERE near) AS near_v"),
-        F.expr("min(v) FILTER (WHERE NOT near) AS far_v"),
-        F.expr("min(_id) FILTER (WHERE near) AS source"),
-        F.expr("min(_id) FILTER (WHERE NOT near) AS target"),
-        F.lit(False).alias("linked"),
+def _contacts(records: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """An edge for each two cells whose boxes are in reach, and for each cell of several records.
+
+    A cell's node is its smallest id. An edge is ``certain`` if all its records are within reach
+    along one axis, because the two that are closest along the other are then linked.
+    """
+    box = """struct(min(_id) AS node, _column, _row, count(*) AS size,
+                    min(_x) AS x0, max(_x) AS x1, min(_y) AS y0, max(_y) AS y1) AS low"""
+    cells = records.groupBy(*keys, *CELL).agg(F.expr(box))
+    # Going up a strip of two columns, a cell can only touch the three that come after it.
+    upwards = Window.partitionBy("strip", *keys).orderBy("_row", "_column")
+    following = (F.lead("low", steps).over(upwards) for steps in (1, 2, 3))
+    pairs = (
+        cells.withColumn("strip", F.expr("explode(array(_column - 1, _column))"))
+        .withColumn("others", F.array(F.expr("if(low.size > 1, low, NULL)"), *following))
+        .select(*keys, "strip", "low", F.explode("others").alias("high"))
+        .filter("strip = least(low._column, high._column)")
+        .filter(f"greatest(high.x0 - low.x1, low.x0 - high.x1, high.y0 - low.y1) <= {width}")
     )
-    # Sweeping within slices and then across them keeps even a crowded cell out of a single task.
-    borders = _sweep(_sweep(points, [*border, "slice"], "u"), border, "slice", own_row=False)
-    return borders.filter("linked").select(
+    extents = (f"greatest(low.{a}1, high.{a}1) - least(low.{a}0, high.{a}0)" for a in "xy")
+    ends = (F.struct(*(f"{end}.{name}" for name in ("node", *CELL))) for end in ("low", "high"))
+    return pairs.select(
+        *keys,
+        F.array(*ends).alias("cells"),
         fingerprint(*keys).alias("family"),
-        floor_div("_cell_x", COLUMNS_PER_BLOCK).alias("block"),
-        "source",
-        "target",
+        floor_div("strip", COLUMNS_PER_BLOCK).alias("block"),
+        F.col("low.node").alias("source"),
+        F.col("high.node").alias("target"),
+        F.expr("high._column - low._column AS direction"),
+        F.expr(f"least({', '.join(extents)}) <= {width} AS certain"),
+    )
+
+
+def _confirm(corners: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """The edges of those cells, meeting at a corner, between which two records are linked.
+
+    With the lower cell's records moved one cell towards the upper, they are linked to the upper
+    records that exceed them on neither axis.
+    """
+    ends = corners.select(*EDGE, "direction", F.explode(F.array("source", "target")).alias("node"))
+    placed = members.select("node", "_x", "_y").join(ends, "node").selectExpr(
+        *EDGE,
+        f"direction * _x + if(node = source, {width}, 0) AS x",
+        f"if(node = source, _y + {width}, NULL) AS lower_y",
+        "if(node = target, _y, NULL) AS upper_y",
+    )
+    sliced = placed.withColumn("slice", floor_div("x", width // SLICES_PER_CELL))
+    steps = sliced.groupBy(*EDGE, "slice", "x").agg(
+        F.max("lower_y").alias("lower_y"),
+        F.min("upper_y").alias("upper_y"),
+        F.expr("min(upper_y) <= max(lower_y) AS linked"),
     )
+    # Sweeping within slices and then across them keeps even a crowded cell out of a single task.
+    swept = _sweep(_sweep(steps, ["slice", *EDGE], "x"), EDGE, "slice")
+    return swept.filter("linked").select(*EDGE)
 
 
-def _sweep(rows: DataFrame, group: Sequence[str], order: str, own_row: bool = True) -> DataFrame:
-    """Merge a group's rows, noting whether a near record has a far one at or below it so far."""
-    frame = Window.partitionBy(*group).orderBy(order)
-    so_far = frame.rowsBetween(Window.unboundedPreceding, 0 if own_row else -1)
+def _sweep(steps: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Merge a group's steps, noting whether a lower record reaches an upper one before it."""
+    earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        rows.withColumn("lowest_far_v", F.min("far_v").over(so_far))
+        steps.withColumn("earlier_upper_y", F.min("upper_y").over(earlier))
         .groupBy(*group)
         .agg(
-            F.max("near_v").alias("near_v"),
-            *(F.min(name).alias(name) for name in ("far_v", "source", "target")),
-            F.expr("bool_or(linked OR lowest_far_v <= near_v) AS linked"),
+            F.max("lower_y").alias("lower_y"),
+            F.min("upper_y").alias("upper_y"),
+            F.expr("bool_or(linked OR earlier_upper_y <= lower_y) AS linked"),
         )
     )

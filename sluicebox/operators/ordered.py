@@ -1,62 +1,63 @@
 """Order-dependent figures without sorting a whole group in one task.
 
-A plain window hands all rows of a key to a single task. These operators cut each key's order into
-blocks, work on the blocks in parallel, and pass only a few rows per block between them. ``block``
-is an expression that never decreases along the order, such as the day of an ordering timestamp.
+A plain window hands all rows of a key to a single task. These operators cut the order into blocks
+of about equal size, wherever its values crowd, work on the blocks in parallel, and pass only a few
+rows per block between them.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions.columns import ColumnOrName
-from sluicebox.functions.numbers import floor_div
-from sluicebox.operators.combine import as_lookup, join_null_safe
-from sluicebox.operators.dedup import COPIES, count_copies
+from sluicebox.operators.combine import join_null_safe
+from sluicebox.sources.scratch import materialize
 
 BLOCK = "_block"
 
 
-def with_rank(df: DataFrame, order: Sequence[ColumnOrName], block: Column, name: str) -> DataFrame:
-    """Add each row's rank in the whole table. Tied rows share a rank."""
-    blocked = df.withColumns({BLOCK: block, "_rows": F.lit(1)})
+def with_rank(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Put each row's rank in the whole table in front of it. Tied rows share a rank."""
+    blocked = _in_blocks(df, order).withColumn("_rows", F.lit(1))
     offsets = _before_each_block(blocked, [], ["_rows"], F.sum)
     ranked = blocked.withColumn(name, F.rank().over(Window.partitionBy(BLOCK).orderBy(*order)))
     overall = F.col(name) + F.coalesce("_before__rows", F.lit(0))
-    return join_null_safe(ranked, offsets, [BLOCK]).select(overall.alias(name), *df.columns)
+    return ranked.join(offsets, BLOCK).select(overall.alias(name), *df.columns)
 
 
 def with_running_sums(
-    df: DataFrame, keys: Sequence[str], order: str, block: Column, columns: Sequence[str]
+    df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Add ``running_<column>``: the sum over the key's rows up to and including this one's ties."""
-    blocked = df.withColumn(BLOCK, block)
+    """Add ``running_<column>``, the key's sum up to this row and its ties, and ``total_<column>``."""
+    blocked = _in_blocks(df, [*keys, order])
     so_far = Window.partitionBy(*keys, BLOCK).orderBy(order)
     local = blocked.withColumns({f"_local_{c}": F.sum(c).over(so_far) for c in columns})
     offsets = _before_each_block(blocked, keys, columns, F.sum)
-    sums = (F.expr(f"_local_{c} + coalesce(_before_{c}, 0) AS running_{c}") for c in columns)
-    return join_null_safe(local, offsets, [*keys, BLOCK]).select(*df.columns, *sums)
+    return join_null_safe(local, offsets, [*keys, BLOCK]).selectExpr(
+        *df.columns,
+        *(f"coalesce(_local_{c}, 0) + coalesce(_before_{c}, 0) AS running_{c}" for c in columns),
+        *(f"_overall_{c} AS total_{c}" for c in columns),
+    )
 
 
-def with_earlier_max(df: DataFrame, order: str, block: Column, column: str, name: str) -> DataFrame:
+def with_earlier_max(df: DataFrame, order: str, column: str, name: str) -> DataFrame:
     """Add the greatest ``column`` among all earlier rows. No two rows may tie in ``order``."""
-    blocked = df.withColumn(BLOCK, block)
+    blocked = _in_blocks(df, [order])
     earlier = Window.partitionBy(BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = blocked.withColumn("_local", F.max(column).over(earlier))
     offsets = _before_each_block(blocked, [], [column], F.max)
     greatest = F.greatest("_local", f"_before_{column}").alias(name)
-    return join_null_safe(local, offsets, [BLOCK]).select(*df.columns, greatest)
+    return local.join(offsets, BLOCK).select(*df.columns, greatest)
 
 
 def with_trailing_sums(
-    df: DataFrame, keys: Sequence[str], order: str, block: Column, columns: Sequence[str], rows: int
+    df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], rows: int
 ) -> DataFrame:
     """Add ``trailing_<column>``: the sum over the key's ``rows`` preceding rows, null if none.
 
     Only the first rows of a block look beyond it, and only at the last rows of earlier blocks. So
-    just those edges of the blocks are brought together per key.
+    just those edges of the blocks are brought together per key. A key has no ties in ``order``.
     """
 
     def add_sums(part: DataFrame, partition: Sequence[str]) -> DataFrame:
@@ -64,10 +65,10 @@ def with_trailing_sums(
         return part.withColumns({f"trailing_{c}": F.sum(c).over(frame) for c in columns})
 
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(order)
-    placed = df.withColumn(BLOCK, block).withColumns(
+    placed = _in_blocks(df, [*keys, order]).withColumns(
         {
             "_at_head": F.row_number().over(in_block) <= rows,
-            "_at_tail": F.lead(F.lit(False), rows, True).over(in_block),
+            "_at_tail": F.lead(BLOCK, rows).over(in_block).isNull(),
         }
     )
     inner = add_sums(placed, [*keys, BLOCK]).filter("NOT _at_head")
@@ -75,46 +76,10 @@ def with_trailing_sums(
     return inner.unionByName(heads).drop(BLOCK, "_at_head", "_at_tail")
 
 
-def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, Fraction]
-) -> DataFrame:
-    """Per key, the value at place ``ceil(n * fraction)`` of its ``n`` values in ascending order.
-
-    Only the count of each distinct value is sorted, so this suits values from a bounded set, such
-    as cents up to a cap. See ``exact_quantiles_by_blocks`` for whole numbers of any range.
-    """
-    places = _places(count_copies(df.dropna(subset=[value]), [*keys, value]), keys, value)
-    return places.groupBy(*keys).agg(
-        *(_value_at(value, _place(fraction)).alias(name) for name, fraction in fractions.items())
-    )
-
-
-def exact_quantiles_by_blocks(
-    df: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, Fraction], width: int
-) -> DataFrame:
-    """As ``exact_quantiles``, for whole numbers that may all differ.
-
-    A first pass counts blocks of ``width`` values to find the block of each quantile. A second
-    counts the single values of those blocks only. Neither pass shuffles the rows themselves.
-    """
-    blocked = df.dropna(subset=[value]).withColumn(BLOCK, floor_div(value, width))
-    blocks = _places(count_copies(blocked, [*keys, BLOCK]), keys, BLOCK)
-    place_in_block = {
-        f"_place_{name}": F.expr(f"{_place(fraction)} - (_last_place - {COPIES})")
-        for name, fraction in fractions.items()
-    }
-    wanted = (
-        blocks.withColumns(place_in_block)
-        .filter(" OR ".join(f"{place} BETWEEN 1 AND {COPIES}" for place in place_in_block))
-        .select(*keys, BLOCK, *place_in_block)
-    )
-    inside = join_null_safe(blocked, as_lookup(wanted), [*keys, BLOCK])
-    values = count_copies(inside, [*keys, BLOCK, *place_in_block, value])
-    found = (
-        _value_at(value, place).alias(name)
-        for name, place in zip(fractions, place_in_block, strict=True)
-    )
-    return _places(values, [*keys, BLOCK], value).groupBy(*keys).agg(*found)
+def _in_blocks(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Number the rows by consecutive ranges of the order. Tied rows share a block."""
+    # Spark cuts the ranges from a random sample, so they are fixed by storing them.
+    return materialize(df.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
 
 
 def _before_each_block(
@@ -123,27 +88,14 @@ def _before_each_block(
     columns: Sequence[str],
     aggregate: Callable[[str], Column],
 ) -> DataFrame:
-    """One row per key and block with ``_before_<column>``, aggregated over the earlier blocks."""
+    """Per key and block, each column aggregated over the key's earlier blocks and over them all."""
     totals = blocked.groupBy(*keys, BLOCK).agg(*(aggregate(c).alias(c) for c in columns))
-    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    before = (aggregate(c).over(earlier).alias(f"_before_{c}") for c in columns)
-    return totals.select(*keys, BLOCK, *before)
-
-
-def _places(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add the last place that each counted value takes in its key's order, and the key's size."""
-    ascending = Window.partitionBy(*keys).orderBy(value)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.withColumns(
-        {"_last_place": F.sum(COPIES).over(ascending), "_size": F.sum(COPIES).over(whole)}
+    in_order = Window.partitionBy(*keys).orderBy(BLOCK)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return totals.select(
+        *keys,
+        BLOCK,
+        *(aggregate(c).over(earlier).alias(f"_before_{c}") for c in columns),
+        *(aggregate(c).over(overall).alias(f"_overall_{c}") for c in columns),
     )
-
-
-def _place(fraction: Fraction) -> str:
-    numerator, denominator = fraction.as_integer_ratio()
-    return f"greatest((_size * {numerator} + {denominator - 1}) DIV {denominator}, 1)"
-
-
-def _value_at(value: str, place: str) -> Column:
-    holds_place = F.expr(f"{place} BETWEEN _last_place - {COPIES} + 1 AND _last_place")
-    return F.min(F.when(holds_place, F.col(value)))

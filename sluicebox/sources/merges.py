@@ -2,29 +2,39 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.combine import join_null_safe
+from sluicebox.functions.columns import fingerprint
+from sluicebox.operators.combine import join_null_safe, may_broadcast
+from sluicebox.operators.dedup import unseen_keys
 from sluicebox.sources.scratch import materialize
 from sluicebox.sources.warehouse import Warehouse
 
 
-def overlapping(stored: DataFrame, batch: DataFrame, time_column: str) -> DataFrame:
-    """The stored rows within the batch's span of ``time_column``, or with no time at all.
+def overlapping(
+    stored: DataFrame, batch: DataFrame, time_column: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Narrow a stored table, without a shuffle, to rows that may have a partner in the batch.
 
-    The span reaches the scan as a plain range, so files of other times are skipped.
+    Partners agree on ``time_column``, so the batch's span of it goes to the scan, which skips files
+    of other times. If they also agree on ``keys`` and the batch is small enough, the hashes of its
+    keys are broadcast and weed out nearly all remaining rows.
     """
     time = F.col(time_column)
-    first, last = batch.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    if first is None:
-        return stored.filter(time.isNull())
-    span = time.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-    return stored.filter(span | time.isNull())
+    ends = (F.unix_micros(end(time)) for end in (F.min, F.max))
+    rows, *span = batch.agg(F.count("*"), *ends).first()
+    in_span = time.between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in span))
+    narrowed = stored.filter(in_span | time.isNull())
+    if not keys or not may_broadcast(batch.sparkSession, rows, columns=1):
+        return narrowed
+    hashes = batch.select(fingerprint(*keys).alias("_hash"))
+    return narrowed.join(F.broadcast(hashes), fingerprint(*keys) == F.col("_hash"), "left_semi")
 
 
 def touched_partitions(stored: DataFrame, batch: DataFrame, partition_column: str) -> DataFrame:
     """The stored rows of just those partitions in which the batch has rows."""
+    # One value per partition is fetched, as many as the catalog itself lists for the table.
     values = batch.select(partition_column).distinct().toArrow().column(0).to_pylist()
     partition = F.col(partition_column)
     wanted = partition.isin([value for value in values if value is not None])
@@ -35,20 +45,22 @@ def insert_missing(
     warehouse: Warehouse,
     table: str,
     rows: DataFrame,
+    *,
     keys: Sequence[str],
     time_key: str,
     write_id: str,
+    columns: Sequence[Column] = (),
 ) -> DataFrame:
-    """Append the rows whose key the table lacks, and return what this write id has stored.
+    """Append each key of ``rows`` that the table lacks, and return what this write id has stored.
 
-    ``rows`` has one row per key, and null keys match. ``time_key`` is the key column by which the
-    search of the table is narrowed.
+    Keys may repeat, and null keys match. ``columns`` are stored with each key and may aggregate
+    its rows. ``time_key`` is the key column by which the search of the table is narrowed.
     """
-    if write_id not in warehouse.write_ids(table):
+    if not warehouse.has_write(table, write_id):
+        seen = rows.limit(0)
         if warehouse.exists(table):
-            known = overlapping(warehouse.read(table), rows, time_key).select(*keys)
-            rows = join_null_safe(rows, known, keys, "left_anti")
-        warehouse.append(table, rows, write_id)
+            seen = overlapping(warehouse.read(table), rows, time_key, keys)
+        warehouse.append(table, unseen_keys(rows, seen, keys, *columns), write_id)
     return warehouse.read(table, write_id)
 
 
@@ -61,14 +73,14 @@ def merge_partitions(
 ) -> None:
     """Rewrite each partition that ``rows`` touches as ``merge(stored rows, rows)``.
 
-    If merging the same rows twice changes nothing, so does repeating or restarting this call.
+    ``rows`` has the table's columns. If merging the same rows twice changes nothing, neither does
+    repeating or restarting this call.
     """
-    if not warehouse.exists(table):
-        warehouse.replace(table, rows, partition_by=[partition_column])
-        return
-    rows = materialize(rows)
-    stored = touched_partitions(warehouse.read(table), rows, partition_column)
-    warehouse.replace_partitions(table, merge(stored, rows))
+    if warehouse.exists(table):
+        stored = touched_partitions(warehouse.read(table), rows, partition_column)
+        warehouse.replace_partitions(table, merge(stored, rows))
+    else:
+        warehouse.replace(table, merge(rows.limit(0), rows), partition_by=[partition_column])
 
 
 def upsert(
@@ -79,4 +91,6 @@ def upsert(
     def newer_wins(stored: DataFrame, newer: DataFrame) -> DataFrame:
         return join_null_safe(stored, newer.select(*keys), keys, "left_anti").unionByName(newer)
 
-    merge_partitions(warehouse, table, rows, partition_column, newer_wins)
+    # A merge reads the rows three times, which must not repeat the work that produced them.
+    once = materialize(rows) if warehouse.exists(table) else rows
+    merge_partitions(warehouse, table, once, partition_column, newer_wins)
