@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+EDGE = ("family", "block", "source", "target")
+
 
 def label_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` that has an edge the smallest node of its ``component``.

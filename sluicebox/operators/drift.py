@@ -7,33 +7,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.numbers import exact_product, percent_of
-from sluicebox.functions.times import DAY_SECONDS, day_start, time_slot, utc_date
-from sluicebox.operators.combine import join_null_safe
+from sluicebox.functions.times import day_start, utc_date
 from sluicebox.operators.dedup import COPIES, count_copies
 from sluicebox.operators.ordered import with_running_sums, with_trailing_sums
 
 
 def monthly_distribution_gap(
-    df: DataFrame, keys: Sequence[str], month: str, value: str, block_width: float = 1.0
+    df: DataFrame, keys: Sequence[str], month: str, value: str
 ) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each month's values and the month before.
 
-    ``month`` holds first instants of UTC months. Values are not binned: ``block_width`` only sets
-    the stretch of values that one task sorts.
+    ``month`` holds first instants of UTC months. Values are not binned.
     """
     group = [*keys, month]
     following = day_start(F.add_months(utc_date(month), 1)).alias("_following")
     roles = f"stack(2, {month}, {COPIES}, 0L, _following, 0L, {COPIES}) AS ({month}, new, old)"
-    counts = count_copies(df, [*group, value]).select("*", following).selectExpr(*keys, value, roles)
-    sizes = counts.groupBy(*group).agg(
-        F.sum("new").alias("rows_current"), F.sum("old").alias("rows_previous")
-    )
-    block = F.floor(F.col(value) / block_width)
-    running = with_running_sums(counts, group, value, block, ["new", "old"])
-    gap = "max(abs(running_new / rows_current - running_old / rows_previous)) AS max_share_gap"
+    counts = count_copies(df, [*group, value]).select("*", following)
+    running = with_running_sums(counts.selectExpr(*keys, value, roles), group, value, ["new", "old"])
+    gap = "max(abs(running_new / total_new - running_old / total_old)) AS max_share_gap"
     return (
-        join_null_safe(running, sizes.filter("rows_current > 0 AND rows_previous > 0"), group)
-        .groupBy(*sizes.columns)
+        running.filter("total_new > 0 AND total_old > 0")
+        .groupBy(*group, F.expr("total_new AS rows_current"), F.expr("total_old AS rows_previous"))
         .agg(F.expr(gap))
     )
 
@@ -93,9 +87,8 @@ def scorecard_regressions(
     own = ("failed_records", "total_records")
     baseline = ("trailing_failed_records", "trailing_total_records")
     runs = history.filter("total_records > 0").select("rule_name", "run_ts", *own)
-    day = time_slot("run_ts", DAY_SECONDS)
     return (
-        with_trailing_sums(runs, ["rule_name"], "run_ts", day, own, baseline_runs)
+        with_trailing_sums(runs, ["rule_name"], "run_ts", own, baseline_runs)
         .filter((F.col("failed_records") >= min_failures) & _rate_exceeds(own, factor, baseline))
         .select(
             *runs.columns,

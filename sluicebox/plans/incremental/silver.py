@@ -1,13 +1,13 @@
 """Adding trips to a stored silver table: from a new batch, or out of the quarantine."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.plans.layers.stages import QUARANTINE, SILVER
 from sluicebox.sources.merges import insert_missing
 from sluicebox.sources.scratch import materialize, unique_name
 from sluicebox.sources.warehouse import Warehouse
-from sluicebox.trips.layers import rejected_trips, trusted_trips, valid_trips, with_time_features
+from sluicebox.trips.layers import rejected_trips, time_features, trusted_trips, valid_trips
 from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits
 from sluicebox.trips.schema import CORE, read_trips
 
@@ -16,9 +16,23 @@ RELAXED_LIMITS = TripLimits(
 )
 
 
-def add_to_silver(warehouse: Warehouse, trips: DataFrame, write_id: str) -> DataFrame:
-    """Insert those of the distinct ``trips`` that silver lacks, and return them as stored."""
-    return insert_missing(warehouse, SILVER, with_time_features(trips), CORE, "pickup_ts", write_id)
+def add_to_silver(
+    warehouse: Warehouse, valid: DataFrame, write_id: str, *provenance: Column
+) -> DataFrame:
+    """Insert the trips among ``valid`` rows that silver lacks, and return them as stored.
+
+    ``provenance`` are further columns to store, which may aggregate a trip's rows.
+    """
+    features = [feature.alias(name) for name, feature in time_features().items()]
+    return insert_missing(
+        warehouse,
+        SILVER,
+        valid,
+        keys=CORE,
+        time_key="pickup_ts",
+        write_id=write_id,
+        columns=[*features, *provenance],
+    )
 
 
 def merge_batch(
@@ -34,7 +48,7 @@ def merge_batch(
         F.lit(batch_number).alias("batch_number"),
         F.min("ingestion_ts").alias("first_ingestion_ts"),
     ]
-    add_to_silver(warehouse, valid_trips(batch, limits).groupBy(*CORE).agg(*provenance), write_id)
+    add_to_silver(warehouse, valid_trips(batch, limits), write_id, *provenance)
 
 
 def release_from_quarantine(warehouse: Warehouse, limits: TripLimits) -> DataFrame:

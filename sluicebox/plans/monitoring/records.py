@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sluicebox.operators.combine import as_lookup
 from sluicebox.operators.dedup import trace_duplicates
 from sluicebox.operators.near_duplicates import cluster_shifted_records
-from sluicebox.operators.ordered import exact_quantiles
 from sluicebox.operators.profile import profile_cleaning
+from sluicebox.operators.quantiles import exact_quantiles
 from sluicebox.operators.reversals import count_reversals
 from sluicebox.trips.layers import valid_trips
 from sluicebox.trips.rules import trip_rules

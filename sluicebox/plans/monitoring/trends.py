@@ -21,7 +21,7 @@ from sluicebox.operators.drift import (
     scorecard_regressions,
 )
 from sluicebox.operators.intervals import silent_stretches
-from sluicebox.operators.ordered import exact_quantiles_by_blocks
+from sluicebox.operators.quantiles import exact_quantiles_by_blocks
 from sluicebox.sources.datasets import read_table
 from sluicebox.trips.layers import picked_up_in_period, trusted_trips
 from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits, trip_rules

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.functions.times import DAY_SECONDS, Moment, now, time_slot
+from sluicebox.functions.times import Moment, now
 from sluicebox.operators.ordered import with_rank
 from sluicebox.operators.scorecards import dimension_scores, failure_counts, scorecard, worst_first
 from sluicebox.plans.layers.stages import HISTORY, record_scorecard
@@ -61,8 +61,7 @@ def scorecard_history_append(
 def ranked_history(history: DataFrame) -> DataFrame:
     """A history with the newest run first and its worst rule first, numbered in ``sort_rank``."""
     order = [F.desc("run_ts"), F.desc("failed_pct")]
-    newest_day_first = -time_slot("run_ts", DAY_SECONDS)
-    return with_rank(history, order, newest_day_first, "sort_rank").orderBy("sort_rank", "rule_name")
+    return with_rank(history, order, "sort_rank").orderBy("sort_rank", "rule_name")
 
 
 def scorecard_history(spark: SparkSession, data_dir: str) -> DataFrame:

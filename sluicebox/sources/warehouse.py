@@ -188,6 +188,10 @@ class Warehouse:
         partitions = self.spark.sql(f"SHOW PARTITIONS {table}").collect()
         return sorted(row.partition.removeprefix(f"{WRITE_ID}=") for row in partitions)
 
+    def has_write(self, name: str, write_id: str) -> bool:
+        """Whether an append with this id has stored rows in the table."""
+        return write_id in self.write_ids(name)
+
     def replace_partitions(self, name: str, df: DataFrame) -> None:
         """Replace the partitions for which ``df`` has rows, matching columns by name."""
         table = self._overwritable(name)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.operators.combine import union_by_name
-from sluicebox.operators.dedup import deduplicate
 from sluicebox.operators.impact import NAIVE, TRUSTED, summarize
 from sluicebox.sources.merges import insert_missing
 from sluicebox.sources.warehouse import Warehouse
@@ -23,8 +22,10 @@ def start_monthly_totals(
     """After each batch, store the previous monthly totals plus its rows and its first-time trips."""
 
     def store(batch: DataFrame, write_id: str) -> None:
-        distinct = deduplicate(valid_trips(batch), CORE)
-        new = insert_missing(warehouse, COUNTED_TRIPS, distinct, CORE, "pickup_ts", write_id)
+        valid = valid_trips(batch)
+        new = insert_missing(
+            warehouse, COUNTED_TRIPS, valid, keys=CORE, time_key="pickup_ts", write_id=write_id
+        )
         parts = [_totals(batch, NAIVE), _totals(new, TRUSTED)]
         if warehouse.exists(MONTHLY_TOTALS):
             parts.append(_latest_totals(warehouse))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluicebox.functions.times import DAY_SECONDS, MICROS_PER_SECOND, time_slot
+from sluicebox.functions.times import DAY_SECONDS, MICROS_PER_SECOND
 from sluicebox.operators.combine import as_lookup
 from sluicebox.operators.ordered import with_earlier_max
 from sluicebox.sources.merges import overlapping
@@ -73,8 +73,7 @@ def _closing_times(progress: DataFrame, grace_days: int) -> DataFrame:
     loads = progress.groupBy("ingestion_ts").agg(
         F.sum("row_count").alias("row_count"), F.max("latest_pickup").alias("latest_pickup")
     )
-    day = time_slot("ingestion_ts", DAY_SECONDS)
-    reached = with_earlier_max(loads, "ingestion_ts", day, "latest_pickup", "reached")
+    reached = with_earlier_max(loads, "ingestion_ts", "latest_pickup", "reached")
     grace = grace_days * DAY_SECONDS * MICROS_PER_SECOND
     closed_before = F.timestamp_micros(F.unix_micros("reached") - grace).alias("closed_before")
     return reached.select("ingestion_ts", closed_before, "row_count")

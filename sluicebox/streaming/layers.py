@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluicebox.operators.dedup import deduplicate
 from sluicebox.operators.validation import REASONS
 from sluicebox.plans.incremental.silver import add_to_silver
 from sluicebox.plans.layers.stages import BRONZE, QUARANTINE, SILVER
@@ -90,7 +89,7 @@ def start_silver(trips: DataFrame, warehouse: Warehouse, every: str | None = Non
     """
 
     def store(batch: DataFrame, write_id: str) -> None:
-        add_to_silver(warehouse, deduplicate(batch, CORE), write_id)
+        add_to_silver(warehouse, batch, write_id)
 
     return start_batches(valid_trips(trips).select(*CORE), warehouse, SILVER, store, every)
 

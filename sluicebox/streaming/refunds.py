@@ -31,7 +31,9 @@ def start_refund_matching(
         return pair_reversals(refunds, charges, REFUND_KEY, "total_amount", "ingestion_ts", seconds)
 
     def store(batch: DataFrame, write_id: str) -> None:
-        new = insert_missing(warehouse, POSTINGS, batch.distinct(), POSTING, "pickup_ts", write_id)
+        new = insert_missing(
+            warehouse, POSTINGS, batch, keys=POSTING, time_key="pickup_ts", write_id=write_id
+        )
         matches = pairs(new, new)
         if set(warehouse.write_ids(POSTINGS)) - {write_id}:
             old = overlapping(warehouse.read_others(POSTINGS, write_id), new, "pickup_ts")

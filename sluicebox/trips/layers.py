@@ -21,17 +21,20 @@ def with_duration(trips: DataFrame) -> DataFrame:
     return trips.withColumn("trip_duration_sec", seconds_between("pickup_ts", "dropoff_ts"))
 
 
-def with_time_features(trips: DataFrame) -> DataFrame:
-    """Add the pickup's UTC month and hour, and the duration in minutes to two decimals."""
+def time_features() -> dict[str, Column]:
+    """The pickup's UTC month and hour, and the duration in minutes to two decimals."""
     # Sixtieths never fall halfway between two hundredths, so rint equals the much slower round.
     minutes = F.rint(seconds_between("pickup_ts", "dropoff_ts") * 100 / 60) / 100
-    return trips.withColumns(
-        {
-            "pickup_month": month_start("pickup_ts"),
-            "pickup_hour": utc_hour("pickup_ts"),
-            "trip_duration_min": minutes,
-        }
-    )
+    return {
+        "pickup_month": month_start("pickup_ts"),
+        "pickup_hour": utc_hour("pickup_ts"),
+        "trip_duration_min": minutes,
+    }
+
+
+def with_time_features(trips: DataFrame) -> DataFrame:
+    """Add the columns of ``time_features``."""
+    return trips.withColumns(time_features())
 
 
 def flagged_trips(bronze: DataFrame, rules: RuleSet) -> DataFrame:
