@@ -40,6 +40,12 @@ def sum_of(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms, F.lit(0))
 
 
+def as_bits(conditions: Iterable[Column]) -> Column:
+    """Pack up to 63 conditions, none of them null, into one number; the first is its lowest bit."""
+    bits = (F.shiftleft(condition.cast("long"), bit) for bit, condition in enumerate(conditions))
+    return reduce(lambda word, bit: word.bitwiseOR(bit), bits, F.lit(0).cast("long"))
+
+
 def fingerprint(*columns: ColumnOrName) -> Column:
     """A 64-bit hash of the values in which it matters which of them are null.
 

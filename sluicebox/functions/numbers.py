@@ -21,6 +21,14 @@ def percent_change(new: ColumnOrName, old: ColumnOrName, digits: int = 2) -> Col
     return F.round(percent_of(as_column(new) - as_column(old), old), digits)
 
 
+def cents(amount: ColumnOrName) -> Column:
+    """An amount of money in whole cents, rounded half up as it is written: 1.005 gives 101."""
+    # Spark's round goes through decimal text, which is slow and matters only next to a half.
+    scaled = as_column(amount) * 100
+    near_half = F.abs(scaled - F.rint(scaled)) > 0.49
+    return F.rint(F.when(near_half, F.round(amount, 2) * 100).otherwise(scaled)).cast("long")
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """Whether a number is neither infinite nor NaN, which Spark orders above infinity."""
     return F.abs(value) < math.inf

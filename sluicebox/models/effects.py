@@ -13,25 +13,32 @@ PRIOR_ROWS = 20
 NOISE_DEVIATIONS = 2
 
 
-def fit_effects(df: DataFrame, base: str, corrections: Sequence[str], target: Column) -> DataFrame:
+def fit_effects(
+    df: DataFrame,
+    base: str,
+    corrections: Sequence[str],
+    target: Column,
+    occasions: Sequence[Column] = (),
+) -> DataFrame:
     """One ``effect`` per ``term`` (a column) and ``level`` (its value as text; null is a value).
 
     The levels of ``base`` get their plain mean. Each correction in turn gets the mean of what is
     still unexplained, shrunk towards zero: to nothing within two standard errors of it, and as if
     twenty more rows had shown no effect. So a column without signal leaves the model as it was.
-    The rows are read once, into sums per combination of levels.
+
+    The rows are read once, into a cell per combination of levels and ``occasions``. Errors are
+    taken between cells, not rows, so thousands of copies of one record are no evidence.
     """
     terms = [base, *corrections]
-    cells = df.groupBy(*terms).agg(
+    cells = df.groupBy(*terms, *occasions).agg(
         F.count(target).alias("rows"),
         F.sum(target.cast("double")).alias("total"),
-        F.sum(target.cast("double") * target).alias("squares"),
         F.lit(0.0).alias("fitted"),
     )
     totals = {
         "n": "sum(rows)",
         "residual": "sum(total - rows * fitted)",
-        "squared": "sum(squares - 2 * fitted * total + rows * fitted * fitted)",
+        "squared": "sum(pow(total - rows * fitted, 2))",
     }
     signal = f"1 - try_divide({NOISE_DEVIATIONS**2} * squared, residual * residual)"
     shrunk = f"residual / (n + {PRIOR_ROWS}) * greatest({signal}, 0)"

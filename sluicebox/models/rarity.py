@@ -10,27 +10,27 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.columns import ColumnOrName, fingerprint, sum_of
+from sluicebox.functions.columns import fingerprint, sum_of
 from sluicebox.operators.combine import as_lookup
 
 
 @dataclass(frozen=True)
 class Facet:
-    """One aspect of a row: a discrete ``value``, judged among the rows of the same ``context``."""
+    """One aspect of a row: a discrete column, judged among the rows with the same ``context``."""
 
     name: str
-    value: ColumnOrName
-    context: Sequence[ColumnOrName] = ()
+    value: str
+    context: Sequence[str] = ()
 
     @property
     def context_key(self) -> Column:
         """A hash that identifies the facet and the row's context."""
-        return fingerprint(F.lit(self.name), *self.context)
+        return fingerprint(F.xxhash64(F.lit(self.name)), *self.context)
 
     @property
     def bin_key(self) -> Column:
         """A hash that identifies the facet, the row's context and its value."""
-        return fingerprint(self.context_key, self.value)
+        return fingerprint(F.xxhash64(F.lit(self.name)), *self.context, self.value)
 
 
 def fit_rarity(df: DataFrame, facets: Sequence[Facet]) -> DataFrame:
@@ -45,15 +45,16 @@ def fit_rarity(df: DataFrame, facets: Sequence[Facet]) -> DataFrame:
 
 
 def with_rarity(df: DataFrame, facets: Sequence[Facet], model: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``, the summed surprise, and ``main_reason``, the most surprising facet."""
+    """Add ``anomaly_score``, the summed surprise, and the rarest facet as ``main_reason``."""
     surprises = as_lookup(model.filter("surprise > 0"))
-    scored, parts = df, []
-    for index, facet in enumerate(facets):
-        lookup = surprises.toDF(f"_bin_{index}", f"_surprise_{index}")
-        scored = scored.join(lookup, facet.bin_key == F.col(f"_bin_{index}"), "left")
-        parts.append(F.coalesce(f"_surprise_{index}", F.lit(0.0)))
-    greatest = F.nullif(F.greatest(*parts, F.lit(0.0)), F.lit(0.0))
-    reasons = (F.when(p == greatest, f.name) for p, f in zip(parts, facets, strict=True))
+    parts = {facet.name: f"_surprise_{index}" for index, facet in enumerate(facets)}
+    scored = df
+    for facet in facets:
+        lookup = surprises.toDF("_bin", parts[facet.name])
+        scored = scored.join(lookup, facet.bin_key == F.col("_bin"), "left").drop("_bin")
+    scored = scored.withColumn("_greatest", F.greatest(*parts.values(), F.lit(0.0)))
+    reasons = (F.when(F.col(part) == F.col("_greatest"), name) for name, part in parts.items())
+    score = sum_of(F.coalesce(part, F.lit(0.0)) for part in parts.values())
     return scored.select(
-        *df.columns, sum_of(parts).alias("anomaly_score"), F.coalesce(*reasons).alias("main_reason")
+        *df.columns, score.alias("anomaly_score"), F.coalesce(*reasons).alias("main_reason")
     )

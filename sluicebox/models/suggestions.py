@@ -77,7 +77,8 @@ def _ranges(df: DataFrame, measures: Sequence[str]) -> Iterator[Candidate]:
 def _code_lists(df: DataFrame, codes: Sequence[str]) -> Iterator[Candidate]:
     """The values that each hold a fair share of a column's rows, hence a short list."""
     texts = F.array(*(F.col(name).cast("string") for name in codes))
-    counts = df.select(F.posexplode(texts).alias("position", "code")).groupBy("position", "code").count()
+    cells = df.select(F.posexplode(texts).alias("position", "code"))
+    counts = cells.groupBy("position", "code").count()
     rows = counts.agg(F.try_divide(F.sum("count"), F.lit(len(codes)))).scalar()
     common = counts.filter(F.col("count") >= rows * MIN_CODE_SHARE).collect()
     for position, name in enumerate(codes):

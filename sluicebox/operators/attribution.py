@@ -6,10 +6,12 @@ shuffle instead of cleaning the table once per rule.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.functions.columns import as_bits, sql_string
 from sluicebox.functions.numbers import finite_or_null, percent_of
 from sluicebox.operators.dedup import COPIES, count_copies
 from sluicebox.operators.rules import RuleSet
@@ -17,7 +19,8 @@ from sluicebox.operators.scorecards import rule_catalog
 from sluicebox.operators.validation import REASONS, rejected_rows
 from sluicebox.sources.datasets import from_rows
 
-OUTCOME_TYPE = (
+CHECKS_PER_WORD = 63
+OUTCOMES_TYPE = (
     "array<struct<name: string, rejected_rows: bigint, trusted_records: bigint, mean: double>>"
 )
 
@@ -75,33 +78,42 @@ def waiver_effects(df: DataFrame, rules: RuleSet, keys: Sequence[str], measure:
 def compare_rule_sets(
     df: DataFrame, candidates: Mapping[str, RuleSet], keys: Sequence[str], measure: str
 ) -> DataFrame:
-    """Per named rule set, the rows it rejects, and the distinct records it keeps and their mean."""
-    passes = {f"_passes_{index}": rules.is_valid for index, rules in enumerate(candidates.values())}
-    outcomes = (
-        F.struct(
-            F.lit(name),
-            F.expr(f"coalesce(sum(if({valid}, 0, {COPIES})), 0)"),
-            F.count_if(valid),
-            F.avg(F.when(F.col(valid), F.col(measure))),
+    """Per named rule set, the rows it rejects, and the distinct records it keeps and their mean.
+
+    A condition that several sets share is evaluated once. Records are tallied by which conditions
+    they fail, and the sets are judged on those few tallies.
+    """
+    checks = {str(rule.condition): rule.fails for rules in candidates.values() for rule in rules}
+    words = {f"failed_{n}": word for n, word in enumerate(batched(checks, CHECKS_PER_WORD))}
+    failed = [as_bits(checks[text] for text in word).alias(name) for name, word in words.items()]
+
+    def outcome(name: str, rules: RuleSet) -> Column:
+        own = {str(rule.condition) for rule in rules}
+        masks = {w: sum(1 << bit for bit, c in enumerate(words[w]) if c in own) for w in words}
+        valid = " AND ".join(f"({word} & {mask}) = 0" for word, mask in masks.items()) or "true"
+        return F.expr(
+            f"""struct({sql_string(name)},
+                       coalesce(sum(if({valid}, 0, with_copies.count)), 0),
+                       coalesce(sum(if({valid}, once.count, 0)), 0),
+                       try_divide(sum(if({valid}, once.total, 0)),
+                                  sum(if({valid}, once.measured, 0))))"""
         )
-        for name, valid in zip(candidates, passes, strict=True)
-    )
-    judged = count_copies(df, keys).withColumns(passes)
-    tally = judged.agg(F.array(*outcomes).cast(OUTCOME_TYPE).alias("outcomes"))
-    return tally.select(F.inline("outcomes"))
+
+    outcomes = F.array(*(outcome(name, rules) for name, rules in candidates.items()))
+    tallies = _tally(df, keys, F.col(measure), failed)
+    return tallies.agg(outcomes.cast(OUTCOMES_TYPE).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def _by_first_failure(
     df: DataFrame, rules: RuleSet, keys: Sequence[str], measure: str
 ) -> DataFrame:
-    """Per first failed rule, the count and the finite measure's sum, with copies and without."""
-    records = count_copies(df, keys).select(
-        rules.first_failure.alias("failure"), finite_or_null(measure).alias("value"), COPIES
-    )
-    return records.groupBy("failure").agg(
-        F.expr(
-            f"""struct(sum({COPIES}) AS count, sum({COPIES} * value) AS total,
-                       sum(if(value IS NULL, 0, {COPIES})) AS measured) AS with_copies"""
-        ),
-        F.expr("struct(count(*) AS count, sum(value) AS total, count(value) AS measured) AS once"),
-    )
+    return _tally(df, keys, finite_or_null(measure), [rules.first_failure.alias("failure")])
+
+
+def _tally(df: DataFrame, keys: Sequence[str], value: Column, by: Sequence[Column]) -> DataFrame:
+    """Per group of records, their count and the sum of ``value``, with copies and without."""
+    records = count_copies(df, keys).withColumn("_value", value)
+    with_copies = f"""struct(sum({COPIES}) AS count, sum({COPIES} * _value) AS total,
+                             sum(if(_value IS NULL, 0, {COPIES})) AS measured) AS with_copies"""
+    once = "struct(count(*) AS count, sum(_value) AS total, count(_value) AS measured) AS once"
+    return records.groupBy(*by).agg(F.expr(with_copies), F.expr(once))

@@ -3,11 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from sluicebox.functions.columns import ColumnOrName, fingerprint, quoted
+from sluicebox.functions.columns import ColumnOrName, fingerprint, quoted, sum_of
 from sluicebox.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.sluicebox.maxBroadcastBytes"
@@ -43,8 +43,16 @@ def as_lookup(df: DataFrame) -> DataFrame:
     broadcast. Beyond that it is left to a shuffle join, whose hot keys adaptive execution splits;
     it would not do so for a join directly on top of an aggregation.
     """
-    stored = materialize(df)
-    return F.broadcast(stored) if _fits_broadcast(stored) else stored
+    if not all(isinstance(field.dataType, AtomicType) for field in df.schema):
+        return materialize(df)
+    texts = [f.name for f in df.schema if isinstance(f.dataType, StringType | BinaryType)]
+    lengths = (F.expr(f"coalesce(sum(octet_length({quoted(name)})), 0)") for name in texts)
+    size = Observation()
+    stored = materialize(
+        df.observe(size, F.expr("count(1) AS rows"), sum_of(lengths).alias("text_bytes"))
+    )
+    fits = may_broadcast(df.sparkSession, columns=len(df.columns), **size.get)
+    return F.broadcast(stored) if fits else stored
 
 
 def shortlist(df: DataFrame, keys: Sequence[ColumnOrName], having: Column) -> DataFrame:
@@ -63,12 +71,3 @@ def may_broadcast(spark: SparkSession, rows: int, columns: int, text_bytes: int
     """Whether a table of this shape is within ``spark.sluicebox.maxBroadcastBytes`` in memory."""
     size = rows * (ROW_OVERHEAD_BYTES + columns * COLUMN_BYTES) + text_bytes
     return size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
-def _fits_broadcast(df: DataFrame) -> bool:
-    if not all(isinstance(field.dataType, AtomicType) for field in df.schema):
-        return False
-    texts = [f.name for f in df.schema if isinstance(f.dataType, StringType | BinaryType)]
-    lengths = (F.sum(F.octet_length(quoted(name))) for name in texts)
-    rows, *text_bytes = df.agg(F.count("*"), *lengths).first()
-    return may_broadcast(df.sparkSession, rows, len(df.columns), sum(filter(None, text_bytes)))

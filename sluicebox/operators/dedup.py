@@ -51,15 +51,14 @@ def duplicate_figures() -> list[Column]:
     """Aggregates over ``count_copies``: the rows before, the rows after, and those removed."""
     return [
         F.expr(f"coalesce(sum({COPIES}), 0) AS rows_before"),
-        F.expr("count(*) AS rows_after"),
+        F.expr("count(1) AS rows_after"),
         F.expr(f"coalesce(sum({COPIES} - 1), 0) AS duplicates_removed"),
     ]
 
 
-def count_duplicates(df: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def count_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows before and after removing repeats of ``keys``, and the rows that this removes."""
-    records = count_copies(df, list(dict.fromkeys([*keys, *by])))
-    return records.groupBy(*by).agg(*duplicate_figures())
+    return count_copies(df, keys).agg(*duplicate_figures())
 
 
 def trace_duplicates(df: DataFrame, keys: Sequence[str], source: str, loaded: str) -> DataFrame:

@@ -23,7 +23,8 @@ def monthly_distribution_gap(
     following = day_start(F.add_months(utc_date(month), 1)).alias("_following")
     roles = f"stack(2, {month}, {COPIES}, 0L, _following, 0L, {COPIES}) AS ({month}, new, old)"
     counts = count_copies(df, [*group, value]).select("*", following)
-    running = with_running_sums(counts.selectExpr(*keys, value, roles), group, value, ["new", "old"])
+    sides = counts.selectExpr(*keys, value, roles)
+    running = with_running_sums(sides, group, value, ["new", "old"])
     gap = "max(abs(running_new / total_new - running_old / total_old)) AS max_share_gap"
     return (
         running.filter("total_new > 0 AND total_old > 0")

@@ -44,8 +44,8 @@ class Passes:
             group = Window.partitionBy(*keys)
             known = self.rows.withColumns({n: F.expr(sql).over(group) for n, sql in totals.items()})
         else:
-            sums = self.rows.groupBy(*keys).agg(*(F.expr(sql).alias(n) for n, sql in totals.items()))
-            known = join_null_safe(self.rows, as_lookup(sums), keys)
+            sums = (F.expr(sql).alias(name) for name, sql in totals.items())
+            known = join_null_safe(self.rows, as_lookup(self.rows.groupBy(*keys).agg(*sums)), keys)
         rows = known.withColumns({name: F.expr(sql) for name, sql in columns.items()}).drop(*totals)
         return replace(self, rows=rows if self.in_windows else materialize(rows))
 

@@ -29,7 +29,7 @@ def with_rank(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFr
 def with_running_sums(
     df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Add ``running_<column>``, the key's sum up to this row and its ties, and ``total_<column>``."""
+    """Add ``running_<column>``, the key's sum up to here with ties, and ``total_<column>``."""
     blocked = _in_blocks(df, [*keys, order])
     so_far = Window.partitionBy(*keys, BLOCK).orderBy(order)
     local = blocked.withColumns({f"_local_{c}": F.sum(c).over(so_far) for c in columns})

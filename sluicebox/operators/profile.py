@@ -51,10 +51,11 @@ def profile_cleaning(df: DataFrame, rules: RuleSet, columns: Sequence[str]) -> D
 
 
 def frequent_values(df: DataFrame, keys: Sequence[str], value: str, share: Fraction) -> DataFrame:
-    """The values held by at least ``share`` of a key's rows, with exact ``copies`` and ``key_rows``."""
+    """The values held by at least ``share`` of a key's rows, with ``copies`` and ``key_rows``."""
     counts = count_copies(df, [*keys, value])
     totals = counts.groupBy(*keys).agg(F.sum(COPIES).alias("key_rows"))
-    held, needed = exact_product(COPIES, share.denominator), exact_product("key_rows", share.numerator)
+    held = exact_product(COPIES, share.denominator)
+    needed = exact_product("key_rows", share.numerator)
     return join_null_safe(counts, totals, keys).filter(held >= needed)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.combine import union_by_name
-from sluicebox.operators.dedup import count_duplicates
 
 BALANCE = "bronze_rows - quarantine_rows - duplicates_removed = silver_rows"
 
@@ -20,17 +19,16 @@ def count_layers(layers: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def reconcile(
-    layers: Mapping[str, DataFrame], valid: DataFrame, keys: Sequence[str], by: Sequence[str] = ()
+    layers: Mapping[str, DataFrame], duplicates: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """Check per group that bronze less quarantine and duplicates equals silver.
 
     ``layers`` holds at least ``bronze``, ``quarantine`` and ``silver``; each is counted into
-    ``<layer>_rows``. Duplicates are counted from the ``valid`` rows and never by subtraction, so
-    ``balanced`` is false if any layer is wrong.
+    ``<layer>_rows``. ``duplicates`` has the ``duplicates_removed`` that were counted among the
+    valid rows. No figure comes from subtracting others, so any wrong layer shows in ``balanced``.
     """
     counts = [df.groupBy(*by).agg(F.count("*").alias(f"{n}_rows")) for n, df in layers.items()]
-    duplicates = count_duplicates(valid, keys, by).select(*by, "duplicates_removed")
-    counts.insert(list(layers).index("silver"), duplicates)
+    counts.insert(list(layers).index("silver"), duplicates.select(*by, "duplicates_removed"))
     return _align(counts, by).withColumn("balanced", F.expr(BALANCE))
 
 

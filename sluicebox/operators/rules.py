@@ -94,7 +94,7 @@ class RuleSet:
     @cached_property
     def reasons(self) -> Column:
         """The names of the failed rules as a list, in rule order; empty for a valid row."""
-        # array_compact would take the whole projection out of generated code; array_remove does not.
+        # Unlike array_remove, array_compact would take the projection out of generated code.
         slots = F.array(*(F.when(rule.fails, rule.name).otherwise("") for rule in self))
         names = F.array_remove(slots.cast("array<string>"), "")
         return F.when(self.any_fails, names).otherwise(F.array())

@@ -31,7 +31,8 @@ def sample_per_rule(
     ``size`` per rule in each task before the shuffle, so a common defect overloads no task.
     """
     records = rejected_rows(df, rules, [*keys, REASONS]).distinct()
-    failures = records.select(F.explode(REASONS).alias("rule_name"), *keys)
+    # No list is empty. A plain explode would build each list twice more in order to check that.
+    failures = records.select(F.explode_outer(REASONS).alias("rule_name"), *keys)
     lottery = Window.partitionBy("rule_name").orderBy(
         fingerprint(F.lit(seed), "rule_name", *keys), *keys
     )

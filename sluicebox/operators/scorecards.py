@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.functions.columns import sum_of
+from sluicebox.functions.columns import as_bits
 from sluicebox.functions.numbers import percent_of
 from sluicebox.operators.rules import UNIQUENESS, RuleSet
 from sluicebox.operators.validation import REASONS
@@ -15,7 +15,7 @@ ENTRY_TYPE = "array<struct<rule_name: string, dimension: string, failed_records:
 
 
 def failure_counts(df: DataFrame, rules: RuleSet) -> DataFrame:
-    """One wide row: a column of failures per rule, then the rows failing any rule and their share."""
+    """One wide row: the failures of each rule, then the rows failing any and their share."""
     counts = df.agg(
         *(F.count_if(rule.fails).alias(rule.name) for rule in rules),
         F.count_if(rules.any_fails).alias("any_failure"),
@@ -42,7 +42,7 @@ def scorecard(
 
 
 def scorecard_of_quarantine(quarantine: DataFrame, rules: RuleSet, source: DataFrame) -> DataFrame:
-    """The scorecard of ``source`` from the reasons of its rejected rows, evaluating no rule again."""
+    """The scorecard of ``source`` from the reasons of its rejected rows, evaluating no rule."""
     listed = RuleSet((r.name, r.dimension, ~F.array_contains(REASONS, r.name)) for r in rules)
     total = source.agg(F.count("*")).scalar()
     tally = tally_failures(quarantine, listed).withColumn("total_records", total)
@@ -57,7 +57,7 @@ def worst_first(card: DataFrame) -> DataFrame:
 def dimension_scores(df: DataFrame, rules: RuleSet, keys: Sequence[str]) -> DataFrame:
     """Rows failing each dimension; uniqueness counts the valid rows that repeat a key."""
     dimensions = rules.by_dimension
-    bits = sum_of(rule.fails.cast("long") * (1 << bit) for bit, rule in enumerate(dimensions))
+    bits = as_bits(rule.fails for rule in dimensions)
     records = df.groupBy(*keys, bits.alias("_failed")).agg(F.count("*").alias("_rows"))
     failed = [_sum_or_zero(f"getbit(_failed, {bit}) * _rows") for bit in range(len(dimensions))]
     repeated = _sum_or_zero("if(_failed = 0, _rows - 1, 0)")

@@ -32,11 +32,8 @@ def concentrated_segments(
     rows = df.select(*attributes, invalid.alias("_invalid"))
     frequent = _frequent_values(rows.filter("_invalid"), attributes, min_invalid_share)
     all_invalid = frequent[0]["all_invalid"] if frequent else 0
-    kept = (
-        F.when(F.col(name).isin([row[name] for row in frequent if row[name] is not None]), F.col(name))
-        .alias(name)
-        for name in attributes
-    )
+    values = {a: [row[a] for row in frequent if row[a] is not None] for a in attributes}
+    kept = (F.when(F.col(a).isin(values[a]), F.col(a)).alias(a) for a in attributes)
     cells = rows.groupBy(*kept).agg(F.count("*").alias("rows"), F.count_if("_invalid").alias("bad"))
     subsets = [
         list(subset)
@@ -54,7 +51,7 @@ def concentrated_segments(
     expected = exact_product("row_count", all_invalid)
     return (
         segments.filter(f"NOT _fixes_a_null AND invalid_rows >= {needed}")
-        .withColumn("_all_rows", cells.agg(F.sum("rows")).scalar())
+        .withColumn("_all_rows", df.agg(F.count("*")).scalar())
         .filter(found >= expected * min_lift)
         .withColumn("lift", found.cast("double") / expected.cast("double"))
         .drop("_fixes_a_null", "_all_rows")

@@ -27,7 +27,7 @@ def valid_rows(df: DataFrame, rules: RuleSet) -> DataFrame:
 
 
 def rejected_rows(df: DataFrame, rules: RuleSet, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """The rows that fail a rule, repeats included, with all their reasons in ``dq_failed_rules``."""
+    """The rows that fail a rule, repeats included, with their reasons in ``dq_failed_rules``."""
     return df.filter(rules.any_fails).withColumn(REASONS, rules.reasons).select(*columns)
 
 

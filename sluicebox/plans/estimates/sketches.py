@@ -39,7 +39,9 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.groupBy("pickup_month").agg(F.count("*").alias("row_count"), *estimates)
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_amount_quantiles(
+    spark: SparkSession, data_dir: str, accuracy: int = 10_000
+) -> DataFrame:
     """Estimate the median and tails of each month's amounts, raw and trusted.
 
     A reported amount's place in the order is off by at most ``1 / accuracy`` of the month's rows.
@@ -86,7 +88,7 @@ def roll_up_sketches(daily: DataFrame) -> DataFrame:
 def distinct_trip_rollup(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store a sketch of each day's trusted trips, and count distinct trips over months from them."""
+    """Store a sketch of each day's trusted trips, and count distinct trips per month from them."""
     warehouse = warehouse or Warehouse.scratch(spark, "rollup")
     daily = warehouse.replace(DAILY_SKETCHES, daily_trip_sketches(read_trips(spark, data_dir)))
     return roll_up_sketches(daily)

@@ -23,7 +23,8 @@ def rebuild_months(
 ) -> None:
     """Replace the given pickup months of gold from bronze. No other month is read or written."""
     valid = valid_trips(bronze, limits)
-    periods = {start: within_period("pickup_ts", start, end) for start, end in map(month_bounds, months)}
+    bounds = map(month_bounds, months)
+    periods = {start: within_period("pickup_ts", start, end) for start, end in bounds}
     warehouse.replace_partitions(GOLD, silver_from(valid.filter(any_of(periods.values()))))
     for start, in_month in periods.items():
         if valid.filter(in_month).isEmpty():
@@ -44,8 +45,14 @@ def gold_month_backfill(
     gold = warehouse.replace(GOLD, early, partition_by=["pickup_month"])
     before = materialize(gold.groupBy("pickup_month").agg(F.count("*").alias("trips_before")))
     rebuild_months(warehouse, trips, months)
-    revenue = F.round(F.sum("total_amount"), 2).alias("revenue_after")
-    after = warehouse.read(GOLD).groupBy("pickup_month").agg(F.count("*").alias("trips_after"), revenue)
+    after = (
+        warehouse.read(GOLD)
+        .groupBy("pickup_month")
+        .agg(F.expr("count(*) AS trips_after"), F.expr("round(sum(total_amount), 2) AS revenue"))
+    )
     return after.join(before, "pickup_month", "left").selectExpr(
-        "pickup_month", "coalesce(trips_before, 0) AS trips_before", "trips_after", "revenue_after"
+        "pickup_month",
+        "coalesce(trips_before, 0) AS trips_before",
+        "trips_after",
+        "revenue AS revenue_after",
     )

@@ -15,7 +15,8 @@ from sluicebox.trips.schema import CORE, LINEAGE, ROUTE, read_trips
 LATEST_LOADS = "bronze_latest"
 AMENDED_TRIPS = "amended_trips"
 
-TRIP_IDENTITY = ("vendor_id", "pickup_ts", "dropoff_ts", *ROUTE)
+# Versions are sorted by these columns, which is fastest if the first one tells most trips apart.
+TRIP_IDENTITY = ("pickup_ts", "dropoff_ts", *ROUTE, "vendor_id")
 VERSION_ORDER = ("ingestion_ts", "total_amount", "passenger_count")
 
 
@@ -58,14 +59,13 @@ def apply_amendments(warehouse: Warehouse, batch: DataFrame) -> None:
 
     The latest version wins, so batches may come in any order and any number of times.
     """
-    versions = valid_trips(batch).withColumn("first_ingestion_ts", F.col("ingestion_ts"))
-    merge_partitions(
-        warehouse,
-        AMENDED_TRIPS,
-        _latest_versions(versions),
-        "pickup_month",
-        lambda stored, arrived: _latest_versions(stored.unionByName(arrived)),
+    versions = valid_trips(batch).select(
+        *TRIP_IDENTITY,
+        *VERSION_ORDER,
+        F.col("ingestion_ts").alias("first_ingestion_ts"),
+        month_start("pickup_ts").alias("pickup_month"),
     )
+    merge_partitions(warehouse, AMENDED_TRIPS, versions, "pickup_month", _latest_versions)
 
 
 def amended_trip_upsert(
@@ -75,12 +75,11 @@ def amended_trip_upsert(
     warehouse = warehouse or Warehouse.scratch(spark, "amendments")
     for batch in batches_by_load_time(read_trips(spark, data_dir)).values():
         apply_amendments(warehouse, batch)
-    return warehouse.read(AMENDED_TRIPS).select(
-        *TRIP_IDENTITY, "total_amount", "passenger_count", "ingestion_ts", "first_ingestion_ts"
-    )
+    trip = ("vendor_id", "pickup_ts", "dropoff_ts", *ROUTE, "total_amount", "passenger_count")
+    return warehouse.read(AMENDED_TRIPS).select(*trip, "ingestion_ts", "first_ingestion_ts")
 
 
-def _latest_versions(versions: DataFrame) -> DataFrame:
+def _latest_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     first_seen = F.min("first_ingestion_ts").alias("first_ingestion_ts")
-    latest = keep_greatest(versions, TRIP_IDENTITY, VERSION_ORDER, first_seen)
+    latest = keep_greatest(stored.unionByName(arrived), TRIP_IDENTITY, VERSION_ORDER, first_seen)
     return latest.withColumn("pickup_month", month_start("pickup_ts"))

@@ -76,7 +76,8 @@ def text_delivery_conform(
     """
     warehouse = warehouse or Warehouse.scratch(spark, "text")
     conformed = conform_text(read_table(spark, data_dir, "landing_text"), CORE_SCHEMA, RENAMES)
-    judged = conformed.withColumn("readable_as", F.expr(f"if(size({BAD_COLUMNS}) = 0, 'trip', 'text')"))
+    readable_as = F.when(F.size(BAD_COLUMNS) == 0, "trip").otherwise("text")
+    judged = conformed.withColumn("readable_as", readable_as)
     stored = warehouse.replace(TEXT_DELIVERY, judged, partition_by=["readable_as"])
     warehouse.publish_view(TEXT_ACCEPTED, TEXT_DELIVERY, CORE, "readable_as = 'trip'")
     warehouse.publish_view(

@@ -110,5 +110,6 @@ def _stages_of(warehouse: Warehouse, run: Run) -> dict[str, Callable[[], object]
 
 def _is_finished(warehouse: Warehouse, table: str, run_id: str) -> bool:
     if table == stages.HISTORY:
-        return run_id in warehouse.write_ids(table)
-    return warehouse.replaced_by(table) == run_id
+        return warehouse.has_write(table, run_id)
+    outputs = [table, stages.DUPLICATES] if table == stages.SILVER else [table]
+    return all(warehouse.replaced_by(output) == run_id for output in outputs)

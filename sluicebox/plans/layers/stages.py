@@ -2,19 +2,22 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from sluicebox.functions.times import Moment, instant
 from sluicebox.operators.conform import with_run_time
+from sluicebox.operators.dedup import count_copies, duplicate_figures
 from sluicebox.operators.lineage import count_per_source
 from sluicebox.operators.reconcile import reconcile
 from sluicebox.operators.rules import RuleSet
 from sluicebox.operators.scorecards import scorecard
 from sluicebox.operators.validation import VERDICT
+from sluicebox.sources.datasets import from_rows
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.trips import questions
 from sluicebox.trips.landing import Landing
-from sluicebox.trips.layers import flagged_trips, silver_from
+from sluicebox.trips.layers import flagged_trips, with_time_features
 from sluicebox.trips.schema import CORE, GOLD_COLUMNS, QUARANTINE_COLUMNS
 
 BRONZE = "bronze"
@@ -23,6 +26,7 @@ FLAGGED = "flagged"
 HISTORY = "history"
 QUARANTINE = "quarantine"
 SILVER = "silver"
+DUPLICATES = "duplicate_report"
 GOLD = "gold"
 GOLD_VIEW = "trusted_trips"
 RECONCILIATION = "reconciliation"
@@ -75,17 +79,27 @@ def store_quarantine(warehouse: Warehouse, run_ts: Moment) -> DataFrame:
 
 def replace_quarantine(warehouse: Warehouse, rejected: DataFrame, run_ts: Moment) -> DataFrame:
     """Store rejected rows as the whole quarantine and report their number."""
-    stored = warehouse.replace(QUARANTINE, rejected, write_id=run_id(run_ts), appendable=True)
-    log.info("quarantined %d rows", stored.count())
+    written = Observation()
+    counted = rejected.observe(written, F.expr("count(1) AS rows"))
+    stored = warehouse.replace(QUARANTINE, counted, write_id=run_id(run_ts), appendable=True)
+    log.info("quarantined %(rows)d rows", written.get)
     return stored
 
 
 def store_silver(warehouse: Warehouse, run_ts: Moment) -> DataFrame:
-    """Replace silver with each valid trip of the flagged table once, and report the repeats."""
-    valid = warehouse.read(FLAGGED).filter(VERDICT)
-    silver = warehouse.replace(SILVER, silver_from(valid), write_id=run_id(run_ts), appendable=True)
-    before, after = valid.count(), silver.count()
-    log.info("removed %d duplicates: %d valid rows became %d trips", before - after, before, after)
+    """Replace silver with each valid trip of the flagged table once, and report the repeats.
+
+    The copies are counted in the shuffle that merges them, so the report costs no second one.
+    """
+    merged, write_id = Observation(), run_id(run_ts)
+    copies = count_copies(warehouse.read(FLAGGED).filter(VERDICT), CORE)
+    trips = with_time_features(copies.observe(merged, *duplicate_figures()).select(*CORE))
+    silver = warehouse.replace(SILVER, trips, write_id=write_id, appendable=True)
+    figures = merged.get
+    log.info("%(rows_before)d valid rows became %(rows_after)d trips", figures)
+    schema = ", ".join(f"{name} bigint" for name in figures)
+    report = from_rows(warehouse.spark, [tuple(figures.values())], schema)
+    warehouse.replace(DUPLICATES, report, write_id=write_id)
     return silver
 
 
@@ -105,7 +119,7 @@ def store_reconciliation(warehouse: Warehouse, run_ts: Moment) -> DataFrame:
     """Count every stored layer and check that bronze is fully accounted for."""
     layers = {name: warehouse.read(name) for name in (BRONZE, FLAGGED, QUARANTINE, SILVER, GOLD)}
     layers |= {"view": warehouse.read(GOLD_VIEW), HISTORY: warehouse.read(HISTORY)}
-    counts = reconcile(layers, layers[FLAGGED].filter(VERDICT), CORE)
+    counts = reconcile(layers, warehouse.read(DUPLICATES))
     return warehouse.replace(RECONCILIATION, counts, write_id=run_id(run_ts))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.functions.times import now
-from sluicebox.operators.dedup import count_duplicates
+from sluicebox.operators.dedup import count_copies, count_duplicates, duplicate_figures
 from sluicebox.operators.reconcile import count_layers, reconcile
 from sluicebox.operators.validation import REASONS, with_reasons_as_text
 from sluicebox.plans.layers import stages
@@ -77,7 +77,9 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show month by month that each bronze row was quarantined, a duplicate, or reached silver."""
     bronze = read_trips(spark, data_dir)
     layers = {name: with_time_features(rows) for name, rows in _layers_of(bronze).items()}
-    return reconcile(layers, with_time_features(valid_trips(bronze)), CORE, by=["pickup_month"])
+    copies = with_time_features(count_copies(valid_trips(bronze), CORE))
+    duplicates = copies.groupBy("pickup_month").agg(*duplicate_figures())
+    return reconcile(layers, duplicates, by=["pickup_month"])
 
 
 def _layers_of(bronze: DataFrame) -> dict[str, DataFrame]:

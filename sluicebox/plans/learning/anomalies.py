@@ -12,29 +12,31 @@ from sluicebox.sources.scratch import materialize
 from sluicebox.trips.layers import valid_trips
 from sluicebox.trips.schema import CORE, ROUTE, read_trips
 
-
-def trip_facets() -> list[Facet]:
-    """What can be odd about a trip, and among which trips each of these is judged."""
-    distance = _size_class("trip_distance")
-    duration = _size_class(seconds_between("pickup_ts", "dropoff_ts"))
-    return [
-        Facet("amount_for_distance", _size_class("total_amount"), [distance]),
-        Facet("duration_for_distance", duration, [distance]),
-        Facet("distance_for_duration", distance, [duration]),
-        Facet("distance_for_route", distance, ROUTE),
-        Facet("time_for_zone", F.floor(utc_hour("pickup_ts") / 6), ["pickup_zone_id"]),
-    ]
+# What can be odd about a trip, and among which trips each of these is judged.
+FACETS = (
+    Facet("amount_for_distance", "amount_class", ["distance_class"]),
+    Facet("duration_for_distance", "duration_class", ["distance_class"]),
+    Facet("distance_for_duration", "distance_class", ["duration_class"]),
+    Facet("distance_for_route", "distance_class", ROUTE),
+    Facet("time_for_zone", "day_quarter", ["pickup_zone_id"]),
+)
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every valid record by how rare its mix of amount, distance, duration, zones and time is.
+    """Score each valid record by how rare its mix of amount, distance, duration, zones and time is.
 
     A score of 0 is an entirely typical trip, and every 2.3 points mean ten times rarer.
     ``main_reason`` names the facet that contributes most.
     """
-    valid, facets = valid_trips(read_trips(spark, data_dir)), trip_facets()
-    records = materialize(deduplicate(valid, [*CORE, "trip_distance", *ROUTE]))
-    return with_rarity(records, facets, fit_rarity(records, facets))
+    classes = {
+        "amount_class": _size_class("total_amount"),
+        "distance_class": _size_class("trip_distance"),
+        "duration_class": _size_class(seconds_between("pickup_ts", "dropoff_ts")),
+        "day_quarter": F.floor(utc_hour("pickup_ts") / 6),
+    }
+    valid = valid_trips(read_trips(spark, data_dir))
+    records = materialize(deduplicate(valid, [*CORE, "trip_distance", *ROUTE]).withColumns(classes))
+    return with_rarity(records, FACETS, fit_rarity(records, FACETS)).drop(*classes)
 
 
 def _size_class(value: ColumnOrName) -> Column:

@@ -78,17 +78,19 @@ def passenger_imputation(
     }
     in_training = within_period("pickup_ts", None, training_end)
     training = trusted_trips(trips.filter(in_training), limits).withColumns(features)
-    fitted = fit_effects(training, *terms, F.col("passenger_count"))
+    days = [utc_date("pickup_ts").alias("pickup_date")]
+    fitted = fit_effects(training, *terms, F.col("passenger_count"), occasions=days)
     model = warehouse.replace(PASSENGER_MODEL, fitted)
 
     others = RuleSet(rule for rule in trip_rules(limits) if rule.name != "passenger_count_not_null")
     missing = F.isnull("passenger_count")
     wanted = deduplicate(valid_rows(trips.filter(missing | ~in_training), others), CORE)
     scored = with_estimate(wanted.withColumns(features), model, *terms, "estimate")
+    plausible = _clamp("estimate", limits.min_passengers, limits.max_passengers)
     estimates = scored.filter("estimate IS NOT NULL").select(
         *CORE,
         F.when(missing, "missing").otherwise("holdout").alias("kind"),
-        _clamp("estimate", limits.min_passengers, limits.max_passengers).alias("estimated_passengers"),
+        plausible.alias("estimated_passengers"),
     )
     return warehouse.replace(PASSENGER_ESTIMATES, estimates)
 
@@ -137,7 +139,8 @@ def hourly_volume_forecast(
         "coalesce(count, 0) AS actual_trips",
     )
     in_training = within_period("hour_start", None, training_end)
-    usual = F.avg(F.when(in_training, F.col("actual_trips"))).over(Window.partitionBy("hour_of_week"))
+    same_hour = Window.partitionBy("hour_of_week")
+    usual = F.avg(F.when(in_training, F.col("actual_trips"))).over(same_hour)
     tolerance = "0.25D * expected_trips + 4 * sqrt(expected_trips + 1)"
     return (
         hours.withColumn("expected_trips", F.coalesce(usual, F.lit(0.0)))

@@ -6,7 +6,8 @@ WITH days AS (
     GROUP BY began
 ),
 weeks AS (
-    SELECT *, sum(row_count) OVER earlier AS week_rows, sum(invalid_rows) OVER earlier AS week_invalid
+    SELECT *, sum(row_count) OVER earlier AS week_rows,
+           sum(invalid_rows) OVER earlier AS week_invalid
     FROM days
     WINDOW earlier AS (ORDER BY pickup_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 )

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicebox.functions.numbers import cents
 from sluicebox.operators.combine import as_lookup
 from sluicebox.operators.dedup import trace_duplicates
 from sluicebox.operators.near_duplicates import cluster_shifted_records
@@ -47,8 +48,8 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_amount_outliers(spark: SparkSession, data_dir: str, spreads: int = 3) -> DataFrame:
     """Find valid rows whose amount lies far above the upper quartile of their route."""
-    cents = F.round(F.round("total_amount", 2) * 100).cast("long")
-    routed = valid_trips(read_trips(spark, data_dir)).dropna(subset=ROUTE).withColumn("cents", cents)
+    valid = valid_trips(read_trips(spark, data_dir))
+    routed = valid.dropna(subset=ROUTE).withColumn("cents", cents("total_amount"))
     quartiles = as_lookup(exact_quantiles(routed, ROUTE, "cents", QUARTILES))
     return (
         routed.join(quartiles, list(ROUTE))

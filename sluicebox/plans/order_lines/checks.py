@@ -67,7 +67,7 @@ def order_lines_scorecard(
 
 
 def order_lines_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the mean price per month of all lines with that of each line's latest valid version."""
+    """Compare each month's mean price over all lines and over their latest valid versions."""
     lines = read_table(spark, data_dir, "lineitem")
     trusted = keep_greatest(
         valid_rows(lines, price_rules()), LINE_KEY, ["l_shipdate", "l_extendedprice"]

@@ -1,7 +1,8 @@
 WITH segments AS (
     SELECT vendor_id, payment_type, pickup_zone_id, pickup_date, pickup_hour,
-           5 - bit_count(grouping(vendor_id, payment_type, pickup_zone_id, pickup_date, pickup_hour))
-               AS fixed,
+           5 - bit_count(
+               grouping(vendor_id, payment_type, pickup_zone_id, pickup_date, pickup_hour)
+           ) AS fixed,
            count(*) AS row_count, count(*) FILTER (NOT is_valid) AS invalid_rows,
            (SELECT count(*) FROM checked) AS all_rows,
            (SELECT count(*) FROM checked WHERE NOT is_valid) AS all_invalid

@@ -33,7 +33,8 @@ def file_quality_gate(
     """
     warehouse = warehouse or Warehouse.scratch(spark, "gate")
     trips, rules = read_trips(spark, data_dir).select(*CORE, *LINEAGE), trip_rules()
-    verdicts = warehouse.replace(LOAD_VERDICTS, judge_loads(trips, rules, LINEAGE, max_invalid_share))
+    loads = judge_loads(trips, rules, LINEAGE, max_invalid_share)
+    verdicts = warehouse.replace(LOAD_VERDICTS, loads)
     routed = route_by_load(trips, rules, LINEAGE, verdicts)
     warehouse.replace(GATED, routed, partition_by=["destination"])
     warehouse.publish_view("gate_released", GATED, trips.columns, "destination = 'released'")

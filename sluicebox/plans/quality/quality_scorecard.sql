@@ -8,4 +8,5 @@ card AS (
     SELECT *, round_even(1e6 * failed_records / nullif(total_records, 0), 0) / 1e4 AS failed_pct
     FROM counts
 )
-SELECT * FROM card ORDER BY failed_pct DESC, rule_name
+SELECT * FROM card
+ORDER BY failed_pct DESC, rule_name

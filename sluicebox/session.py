@@ -5,7 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+WRITE_SETTINGS = {
+    # Spark's default encoding of times has no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task fills a few partitions side by side, and sorts its rows only if it meets more.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
+}
+
 RECOMMENDED_SETTINGS = {
+    **WRITE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Results do not depend on the session's zone; this only makes printed times read as UTC.

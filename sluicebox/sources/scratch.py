@@ -10,6 +10,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluicebox.session import WRITE_SETTINGS, session_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -42,5 +44,6 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_folder(spark, "step")
-    df.write.parquet(folder)
+    with session_settings(spark, WRITE_SETTINGS):
+        df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)

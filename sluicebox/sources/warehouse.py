@@ -25,11 +25,12 @@ from pyspark.sql.types import StructType
 
 from sluicebox.functions.columns import quoted, sql_string
 from sluicebox.functions.times import instant
+from sluicebox.session import WRITE_SETTINGS, session_settings
 from sluicebox.sources.datasets import from_rows
 from sluicebox.sources.scratch import new_folder, unique_name
 
 WRITE_ID = "write_id"
-TABLE_OPTIONS = {"partitionOverwriteMode": "dynamic", "timeZone": "UTC"}
+TABLE_OPTIONS = "partitionOverwriteMode 'dynamic', timeZone 'UTC', mergeSchema 'true'"
 
 
 class Warehouse:
@@ -44,8 +45,6 @@ class Warehouse:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self.location = self._files.makeQualified(self._path(location)).toString()
-        # Spark's default encoding of times has no statistics, so time filters could skip nothing.
-        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)} LOCATION {sql_string(self.location)}"
         )
@@ -119,15 +118,29 @@ class Warehouse:
         if not self.exists(name):
             self.replace(name, from_rows(self.spark, [], schema.toDDL()), appendable=True)
 
-    def link(self, name: str, path: str, schema: StructType | None = None) -> None:
-        """Make existing files readable as a table, without copying them."""
-        staged = self._staging_name(name)
-        self.spark.catalog.createTable(
-            staged, path, self.file_format, schema, mergeSchema="true", **TABLE_OPTIONS
+    def link(
+        self,
+        name: str,
+        path: str,
+        schema: StructType | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        """Point a table at existing files, without copying them.
+
+        Without a ``schema`` the columns and the partitioning are taken from the files.
+        """
+        table, staged = self.qualified(name), self.qualified(unique_name(f"{name}_staged"))
+        columns = f"({schema.toNullable().toDDL()})" if schema else ""
+        keys = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {staged} {columns} USING {self.file_format} {keys} "
+            f"OPTIONS ({TABLE_OPTIONS}) LOCATION {sql_string(path)}"
         )
-        if self._describe(staged).get("partition_columns"):
+        if partition_by or (not schema and self._describe(staged).get("partition_columns")):
             self.spark.catalog.recoverPartitions(staged)
-        self._swap_in(staged, name)
+        # Both tables are external, so these two statements change the catalog and no file.
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
 
     def replace(
         self,
@@ -148,15 +161,10 @@ class Warehouse:
                 raise ValueError("an appendable table is partitioned by write id only")
             df, partition_by = df.withColumn(WRITE_ID, F.lit(write_id)), [WRITE_ID]
         number = 1 + max((_folder_parts(folder)[0] for folder in self._folders(name)), default=0)
-        staged = self._staging_name(name)
-        df.write.saveAsTable(
-            staged,
-            format=self.file_format,
-            partitionBy=list(partition_by) or None,
-            path=f"{self.location}/{name}/{number:06d}-{write_id}",
-            **TABLE_OPTIONS,
-        )
-        self._swap_in(staged, name)
+        folder = f"{self.location}/{name}/{number:06d}-{write_id}"
+        with session_settings(df.sparkSession, WRITE_SETTINGS):
+            df.write.partitionBy(*partition_by).save(folder, self.file_format, timeZone="UTC")
+        self.link(name, folder, df.schema, partition_by)
         return self.read(name)
 
     def replaced_by(self, name: str) -> str | None:
@@ -174,7 +182,7 @@ class Warehouse:
         _check_write_id(write_id)
         if not self.exists(name):
             self.replace(name, df, write_id=write_id, appendable=True)
-        elif write_id not in self.write_ids(name):
+        elif not self.has_write(name, write_id):
             self._add_columns(name, df.schema)
             self.replace_partitions(name, df.withColumn(WRITE_ID, F.lit(write_id)))
 
@@ -200,7 +208,8 @@ class Warehouse:
             quoted(field.name) if field.name.lower() in given else F.lit(None).cast(field.dataType)
             for field in self.spark.table(table).schema
         ]
-        df.select(*aligned).write.insertInto(table, overwrite=True)
+        with session_settings(df.sparkSession, WRITE_SETTINGS):
+            df.select(*aligned).write.insertInto(table, overwrite=True)
         # A stream's batch writes through a session of its own, which leaves this one's cache stale.
         self.spark.catalog.refreshTable(table)
 
@@ -254,14 +263,6 @@ class Warehouse:
             raise ValueError(f"{table} is not a partitioned table of this warehouse")
         return table
 
-    def _staging_name(self, name: str) -> str:
-        return self.qualified(unique_name(f"{name}_staged"))
-
-    def _swap_in(self, staged: str, name: str) -> None:
-        # Both tables are external, so these two statements change the catalog and no file.
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.qualified(name)}")
-
     def _add_columns(self, name: str, schema: StructType) -> None:
         table = self.qualified(name)
         known = {column.lower() for column in self.spark.table(table).columns}

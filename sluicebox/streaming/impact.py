@@ -19,7 +19,7 @@ MONTHLY_TOTALS = "monthly_totals"
 def start_monthly_totals(
     trips: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """After each batch, store the previous monthly totals plus its rows and its first-time trips."""
+    """After each batch, store the previous monthly totals plus its rows and its new trips."""
 
     def store(batch: DataFrame, write_id: str) -> None:
         valid = valid_trips(batch)

@@ -81,7 +81,9 @@ def stream_validate_route(
     return accepted.unionByName(rejected)
 
 
-def start_silver(trips: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_silver(
+    trips: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Append each valid trip to silver the first time that it comes.
 
     Silver itself is the memory of what was seen. Spark's streaming deduplication would keep a
@@ -97,7 +99,7 @@ def start_silver(trips: DataFrame, warehouse: Warehouse, every: str | None = Non
 def stream_silver_dedup(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Maintain silver from a stream, storing each trusted trip once however late its copies come."""
+    """Maintain silver from a stream, storing each trip once however late its copies come."""
     warehouse = warehouse or Warehouse.scratch(spark, "stream_silver")
     finish(start_silver(stream_trips(spark, data_dir), warehouse))
     return warehouse.read(SILVER)

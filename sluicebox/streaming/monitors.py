@@ -26,7 +26,8 @@ def start_scorecard(
 ) -> StreamingQuery:
     """Keep a stored scorecard per load time current, in whatever batches a load's rows come."""
     cards = _with_year(scorecard(trips, trip_rules(), by=["ingestion_ts"]), "ingestion_ts")
-    return start_totals(cards, warehouse, LIVE_SCORECARD, ["ingestion_ts", "rule_name"], YEAR, every)
+    keys = ["ingestion_ts", "rule_name"]
+    return start_totals(cards, warehouse, LIVE_SCORECARD, keys, YEAR, every)
 
 
 def stream_scorecard(
@@ -49,8 +50,8 @@ def start_hourly_quality(
         F.avg(F.when(rules.is_valid, F.col("passenger_count"))).alias("avg_passengers"),
     )
     hours = windows.select(F.col("window.start").alias("window_start"), *windows.columns[1:])
-    keys = ["window_start", "vendor_id"]
-    return start_totals(_with_year(hours, "window_start"), warehouse, HOURLY_QUALITY, keys, YEAR, every)
+    totals, keys = _with_year(hours, "window_start"), ["window_start", "vendor_id"]
+    return start_totals(totals, warehouse, HOURLY_QUALITY, keys, YEAR, every)
 
 
 def stream_hourly_quality(
