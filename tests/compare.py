@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB's, or with each other, as bags of rows."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import date
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -27,12 +29,17 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def ask(data_dir: str, statement: str, **results: DataFrame) -> list[tuple]:
+def answer(data_dir: str, statement: str, **results: DataFrame | pa.Table) -> pa.Table:
     """Run a statement that may use the shared trip layers and the named Spark results."""
     with open_tables(data_dir) as connection:
         for name, result in results.items():
             connection.register(name, as_table(result))
-        return connection.sql(with_trip_layers(statement)).fetchall()
+        return connection.sql(with_trip_layers(statement)).to_arrow_table()
+
+
+def ask(data_dir: str, statement: str, **results: DataFrame | pa.Table) -> list[tuple]:
+    """The rows of ``answer`` as tuples."""
+    return rows_of(answer(data_dir, statement, **results))
 
 
 def as_table(result: DataFrame | pa.Table) -> pa.Table:
@@ -64,6 +71,13 @@ def assert_same_rows(
         assert row == other or all(map(_same_value, row, other)), f"{row} != {other}"
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, "list" if pa.types.is_list(f.type) else str(f.type)) for f in table.schema]
 
