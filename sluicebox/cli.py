@@ -12,7 +12,8 @@ from sluicebox.catalog import all_jobs, purpose
 from sluicebox.functions.times import instant, now
 from sluicebox.plans.layers import stages
 from sluicebox.plans.layers.run import Run, build_layers
-from sluicebox.session import build_session
+from sluicebox.session import build_session, size_shuffles
+from sluicebox.sources.landing import stored_bytes
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.trips.landing import Landing
 from sluicebox.trips.rules import TripLimits
@@ -37,7 +38,8 @@ def _build(options: argparse.Namespace) -> int:
     limits = TripLimits(**chosen | {"vendors": tuple(options.vendors)})
     landing = Landing(options.landing, options.months, options.file_pattern)
     print(f"To restart this run, repeat the command with --run-ts {options.run_ts.isoformat()}")
-    warehouse = _warehouse(build_session(options.master), options)
+    spark = _session(options, *map(landing.path, landing.months))
+    warehouse = _warehouse(spark, options)
     result = build_layers(warehouse, Run(landing, limits, options.run_ts), options.stop_after)
     if options.stop_after:
         return 0
@@ -51,7 +53,7 @@ def _run_job(options: argparse.Namespace) -> int:
     job = all_jobs()[options.job]
     if options.warehouse and "warehouse" not in inspect.signature(job).parameters:
         raise SystemExit(f"{options.job} stores no tables; use --output to keep its result")
-    spark = build_session(options.master)
+    spark = _session(options, options.data)
     stored_in = {"warehouse": _warehouse(spark, options)} if options.warehouse else {}
     return _deliver(job(spark, options.data, **stored_in), options)
 
@@ -72,6 +74,12 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     return 0
 
 
+def _session(options: argparse.Namespace, *inputs: str) -> SparkSession:
+    spark = build_session(options.master)
+    size_shuffles(spark, stored_bytes(spark, *inputs))
+    return spark
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.namespace, options.warehouse)
 

@@ -1,6 +1,6 @@
 """Connected components of a graph whose edges are local, in a fixed number of stages."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,30 +18,31 @@ def label_components(edges: DataFrame) -> DataFrame:
     then only the nodes that two blocks share are solved per family. A chain may thus be of any
     length without costing further passes, and no task sees a whole family.
     """
-    in_blocks = _solve_partitions(edges.repartition("family", "block"))
+    in_blocks = _solve_groups(edges, ["family", "block"])
     nodes = in_blocks.groupBy("family", "node").agg(
         F.min("root").alias("source"), F.max("root").alias("target")
     )
-    across = _solve_partitions(nodes.filter("source != target").repartition("family"))
+    across = _solve_groups(nodes.filter("source != target"), ["family"])
     merged = across.select(F.col("node").alias("source"), "root")
     return nodes.join(merged, "source", "left").select(
         "node", F.coalesce("root", "target").alias("component")
     )
 
 
-def _solve_partitions(edges: DataFrame) -> DataFrame:
-    """Each node's smallest connected ``root`` by the edges of its own partition."""
+def _solve_groups(edges: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each node's smallest connected ``root``, by at least all the edges of its own group.
 
-    # Nested so that it travels with the task, and executors need not have this package installed.
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        family, source, target = (column.to_numpy() for column in pa.Table.from_batches(batches))
+    Small groups are solved many at a time, and a task holds no more than one batch and one group.
+    """
+
+    # Nested so that they travel with the task, and executors need not have this package installed.
+    def solve(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(batches)
+        family, source, target = (table[name].to_numpy() for name in ("family", "source", "target"))
         nodes, first_seen, ends = np.unique(
             np.concatenate([source, target]), return_index=True, return_inverse=True
         )
-        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+        ends, root = ends.reshape(2, len(table)), np.arange(len(nodes))
         while ends.size:
             # Hook each root under its smallest neighbour, then halve paths until all are direct.
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
@@ -49,9 +50,21 @@ def _solve_partitions(edges: DataFrame) -> DataFrame:
                 root = shorter
             ends = root[ends]
             ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch(
-            {"family": family[first_seen % len(family)], "node": nodes, "root": nodes[root]}
-        )
+        families = np.tile(family, 2)[first_seen]
+        return pa.record_batch({"family": families, "node": nodes, "root": nodes[root]})
+
+    def solve_whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            groups = batch["group"].to_numpy()
+            last_begins = int(np.searchsorted(groups, groups[-1]))
+            if last_begins:
+                yield solve([*unfinished, batch[:last_begins]])
+                unfinished = []
+            unfinished.append(batch[last_begins:])
+        if unfinished:
+            yield solve(unfinished)
 
-    links = edges.select("family", "source", "target")
-    return links.mapInArrow(solve, "family long, node long, root long")
+    links = edges.select(F.xxhash64(*group).alias("group"), "family", "source", "target")
+    in_order = links.repartition("group").sortWithinPartitions("group")
+    return in_order.mapInArrow(solve_whole_groups, "family long, node long, root long")

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.functions.columns import fingerprint
 from sluicebox.operators.combine import union_by_name
 
 BALANCE = "bronze_rows - quarantine_rows - duplicates_removed = silver_rows"
@@ -32,6 +33,24 @@ def reconcile(
     return _align(counts, by).withColumn("balanced", F.expr(BALANCE))
 
 
+def compare_contents(
+    tables: Mapping[str, DataFrame], columns: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """Per group, each table's ``<name>_rows``, and whether all hold ``identical`` bags of rows.
+
+    A table is reduced to the exact sum of its rows' hashes, which no order of rows changes. So no
+    row is shuffled, and a difference goes unseen only with a chance of one in ``2 ** 64``.
+    """
+    checksum = F.sum(fingerprint(*columns).cast("decimal(28, 0)"))
+    figures = (
+        df.groupBy(*by).agg(F.count("*").alias(f"{name}_rows"), checksum.alias(f"{name}_checksum"))
+        for name, df in tables.items()
+    )
+    versions = F.array_distinct(F.array(*(f"{name}_checksum" for name in tables)))
+    identical = (F.size(versions) == 1).alias("identical")
+    return _align(figures, by).select(*by, *(f"{name}_rows" for name in tables), identical)
+
+
 def _align(counts: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:
     """Put separately computed counts on one row per group, with 0 where a group is absent."""
     stacked = union_by_name(counts, fill_missing=True)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.times import MICROS_PER_SECOND
-from sluicebox.operators.combine import join_null_safe
+from sluicebox.functions.times import MICROS_PER_SECOND, time_slot
+from sluicebox.operators.combine import as_lookup, join_null_safe
 
 
 def count_reversals(df: DataFrame, keys: Sequence[str], amount: str, trusted: Column) -> DataFrame:
@@ -23,6 +23,15 @@ def count_reversals(df: DataFrame, keys: Sequence[str], amount: str, trusted: Co
     return matched.filter("refund_rows > 0")
 
 
+def with_reversed(
+    charges: DataFrame, postings: DataFrame, keys: Sequence[str], amount: str, name: str
+) -> DataFrame:
+    """Add whether any of the ``postings`` refunds the charge. Repeated refunds count once."""
+    refunds = postings.filter(F.col(amount) < 0).select(*keys, F.negative(amount).alias(amount))
+    marks = as_lookup(refunds.distinct().withColumn(name, F.lit(True)))
+    return join_null_safe(charges, marks, [*keys, amount], "left").fillna(False, [name])
+
+
 def pair_reversals(
     refunds: DataFrame,
     charges: DataFrame,
@@ -34,17 +43,22 @@ def pair_reversals(
     """Pair the negative rows of ``refunds`` with the positive rows of ``charges`` loaded nearby.
 
     Both inputs hold each combination of keys, amount and load time once, so every pair is a
-    distinct result and copies multiply nothing.
+    distinct result and copies multiply nothing. Load times are cut into slots as long as the
+    allowed distance, and a refund meets only the charges of its own and the two adjacent slots.
     """
 
-    def side(df: DataFrame, role: str, sign: int) -> DataFrame:
+    def side(df: DataFrame, role: str, sign: int, slot: Column) -> DataFrame:
         unsigned = F.col(amount) * sign
         return df.filter((unsigned > 0) & ~F.isnan(amount)).select(
-            *keys, unsigned.alias("refund_amount"), F.col(loaded).alias(f"{role}_{loaded}")
+            *keys,
+            unsigned.alias("refund_amount"),
+            F.col(loaded).alias(f"{role}_{loaded}"),
+            slot.alias("_slot"),
         )
 
-    pairs = join_null_safe(
-        side(charges, "charge", 1), side(refunds, "refund", -1), [*keys, "refund_amount"]
-    )
+    slot = time_slot(loaded, max(max_seconds_apart, 1))
+    refunded = as_lookup(side(refunds, "refund", -1, F.explode(F.sequence(slot - 1, slot + 1))))
+    charged = side(charges, "charge", 1, slot)
+    pairs = join_null_safe(charged, refunded, [*keys, "refund_amount", "_slot"]).drop("_slot")
     apart = F.abs(F.unix_micros(f"charge_{loaded}") - F.unix_micros(f"refund_{loaded}"))
     return pairs.filter(apart <= max_seconds_apart * MICROS_PER_SECOND)

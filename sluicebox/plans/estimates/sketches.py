@@ -1,4 +1,4 @@
-"""Reports from summaries of bounded size, which need no shuffle of the trips themselves."""
+"""Reports from compact summaries of the trips: distinct counts, quantiles and membership."""
 
 from fractions import Fraction
 
@@ -12,6 +12,7 @@ from sluicebox.operators.dedup import deduplicate
 from sluicebox.operators.impact import NAIVE, TRUSTED
 from sluicebox.operators.profile import frequent_values
 from sluicebox.operators.sketches import distinct_sketch, membership_filter, with_membership
+from sluicebox.session import session_settings
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.trips.layers import (
     picked_up_in_period,
@@ -23,6 +24,7 @@ from sluicebox.trips.schema import CORE, ROUTE, read_trips
 
 DAILY_SKETCHES = "daily_trip_sketches"
 SEEN_TRIPS = "seen_trips_filter"
+SKETCHES_PER_TASK = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 PER_MILLES = (10, 250, 500, 750, 990, 999)
 
 
@@ -90,7 +92,9 @@ def distinct_trip_rollup(
 ) -> DataFrame:
     """Store a sketch of each day's trusted trips, and count distinct trips per month from them."""
     warehouse = warehouse or Warehouse.scratch(spark, "rollup")
-    daily = warehouse.replace(DAILY_SKETCHES, daily_trip_sketches(read_trips(spark, data_dir)))
+    # A task that meets more than 128 days would otherwise stop hashing and sort all its rows.
+    with session_settings(spark, {SKETCHES_PER_TASK: "1024"}):
+        daily = warehouse.replace(DAILY_SKETCHES, daily_trip_sketches(read_trips(spark, data_dir)))
     return roll_up_sketches(daily)
 
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from sluicebox.operators.dedup import deduplicate
 from sluicebox.operators.impact import compare_in_cube, compare_layers
+from sluicebox.operators.reversals import with_reversed
 from sluicebox.sources.datasets import read_table
 from sluicebox.trips import questions
 from sluicebox.trips.layers import trusted_trips, valid_trips, with_time_features
-from sluicebox.trips.schema import CORE, read_trips
+from sluicebox.trips.schema import CORE, REFUND_KEY, read_trips
 
 OCCUPANCY_MONTH = "2023-05"
 
@@ -36,6 +37,22 @@ def monthly_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.revenue_by_month(trips, trusted_trips(trips))
 
 
+def monthly_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each month's trusted revenue with and without the trips that were refunded in full.
+
+    The rules reject a refund but keep its charge, so trusted revenue alone is too high.
+    """
+    trips = read_trips(spark, data_dir)
+    marked = with_reversed(trusted_trips(trips), trips, REFUND_KEY, "total_amount", "refunded")
+    months = marked.groupBy("pickup_month").agg(
+        F.expr("count(*) AS trips_trusted"),
+        F.expr("count_if(refunded) AS trips_refunded"),
+        F.expr("round(sum(total_amount), 2) AS revenue_trusted"),
+        F.expr("round(sum(if(refunded, 0, total_amount)), 2) AS revenue_net"),
+    )
+    return months.orderBy("pickup_month")
+
+
 def hourly_passengers_impact(
     spark: SparkSession, data_dir: str, month: str = OCCUPANCY_MONTH
 ) -> DataFrame:

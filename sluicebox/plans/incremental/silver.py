@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.plans.layers.stages import QUARANTINE, SILVER
+from sluicebox.session import run_together
 from sluicebox.sources.merges import insert_missing
 from sluicebox.sources.scratch import materialize, unique_name
 from sluicebox.sources.warehouse import Warehouse
@@ -43,12 +44,15 @@ def merge_batch(
     Stored rows never change, and a batch that is delivered again or restarted adds nothing twice.
     """
     write_id = f"batch-{batch_number}"
-    warehouse.append(QUARANTINE, rejected_trips(batch, limits), write_id)
     provenance = [
         F.lit(batch_number).alias("batch_number"),
         F.min("ingestion_ts").alias("first_ingestion_ts"),
     ]
-    add_to_silver(warehouse, valid_trips(batch, limits), write_id, *provenance)
+    run_together(
+        batch.sparkSession,
+        lambda: warehouse.append(QUARANTINE, rejected_trips(batch, limits), write_id),
+        lambda: add_to_silver(warehouse, valid_trips(batch, limits), write_id, *provenance),
+    )
 
 
 def release_from_quarantine(warehouse: Warehouse, limits: TripLimits) -> DataFrame:
@@ -78,6 +82,9 @@ def quarantine_replay(
     """Store silver and quarantine under the standard limits, then release what wider ones admit."""
     warehouse = warehouse or Warehouse.scratch(spark, "replay")
     trips = read_trips(spark, data_dir)
-    warehouse.replace(SILVER, trusted_trips(trips), appendable=True)
-    warehouse.replace(QUARANTINE, rejected_trips(trips), appendable=True)
+    run_together(
+        spark,
+        lambda: warehouse.replace(SILVER, trusted_trips(trips), appendable=True),
+        lambda: warehouse.replace(QUARANTINE, rejected_trips(trips), appendable=True),
+    )
     return release_from_quarantine(warehouse, limits)

@@ -7,6 +7,7 @@ from sluicebox.functions.times import now
 from sluicebox.operators.combine import union_by_name
 from sluicebox.operators.conform import BAD_COLUMNS, ORIGINAL_TEXT, conform_text
 from sluicebox.operators.lineage import not_yet_loaded
+from sluicebox.operators.reconcile import compare_contents
 from sluicebox.operators.validation import with_reasons_as_text
 from sluicebox.plans.layers.stages import BRONZE, store_bronze, store_source_counts
 from sluicebox.sources.datasets import read_table
@@ -36,6 +37,24 @@ def bronze_ingest(
     return bronze
 
 
+def bronze_content_check(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    months: tuple[str, ...] = MONTHS,
+) -> DataFrame:
+    """Check by checksum that stored bronze holds exactly the rows of each month's landed files.
+
+    Equal counts would miss a file that was published again with corrected values. A warehouse
+    without bronze is loaded first.
+    """
+    warehouse, landing = warehouse or Warehouse.scratch(spark, "bronze"), Landing(data_dir, months)
+    if not warehouse.exists(BRONZE):
+        store_bronze(warehouse, landing, now())
+    tables = {"landed": landing.read(spark), BRONZE: warehouse.read(BRONZE)}
+    return compare_contents(tables, CORE, by=["source_month"])
+
+
 def load_new_files(warehouse: Warehouse, landing: Landing, load_number: int) -> None:
     """Append to bronze the landed files of which it has no row yet.
 

@@ -12,6 +12,7 @@ from sluicebox.functions.times import Moment, instant, now
 from sluicebox.operators.reconcile import count_layers
 from sluicebox.operators.rules import Rule
 from sluicebox.plans.layers import stages
+from sluicebox.session import run_together
 from sluicebox.sources.scratch import materialize
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.trips.landing import Landing
@@ -46,22 +47,20 @@ def build_layers(warehouse: Warehouse, run: Run, stop_after: str | None = None)
     whose tables carry its id and goes on from the first other one. A run with a new time replaces
     every layer and adds one scorecard to the history.
     """
-    steps = _stages_of(warehouse, run)
-    if stop_after is not None and stop_after not in steps:
-        raise ValueError(f"unknown stage {stop_after!r}; the stages are {', '.join(steps)}")
-    resuming = True
-    for table, build in steps.items():
-        if table == stages.GOLD_VIEW:
-            # A view holds no rows and may have gone with the last session's catalog.
-            build()
-        elif resuming and _is_finished(warehouse, table, stages.run_id(run.run_ts)):
-            log.info("keeping %s from before the restart", table)
-        else:
-            log.info("building %s", table)
-            resuming = False
-            build()
-        if table == stop_after:
-            break
+    waves = _waves_of(warehouse, run)
+    names = [table for wave in waves for table in wave]
+    if stop_after is not None and stop_after not in names:
+        raise ValueError(f"unknown stage {stop_after!r}; the stages are {', '.join(names)}")
+    wanted = names[: names.index(stop_after) + 1] if stop_after else names
+    run_id, resuming = stages.run_id(run.run_ts), True
+    for wave in waves:
+        due = [table for table in wave if table in wanted]
+        if resuming:
+            due = [table for table in due if not _is_finished(warehouse, table, run_id)]
+            resuming = set(due) <= {stages.GOLD_VIEW}
+        if due:
+            log.info("building %s", ", ".join(due))
+            run_together(warehouse.spark, *(wave[table] for table in due))
     return warehouse.read(stop_after or stages.RECONCILIATION)
 
 
@@ -90,25 +89,35 @@ def landing_to_gold_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return finish(1, first).union(finish(2, second))
 
 
-def _stages_of(warehouse: Warehouse, run: Run) -> dict[str, Callable[[], object]]:
+def _waves_of(warehouse: Warehouse, run: Run) -> list[dict[str, Callable[[], object]]]:
+    """The stages by the table that they build. A stage reads only tables of earlier waves."""
     rules, at = trip_rules(run.limits) + run.extra_rules, run.run_ts
-    last_month = max(run.landing.months)
-    return {
-        stages.BRONZE: lambda: stages.store_bronze(warehouse, run.landing, at),
-        stages.BRONZE_SOURCES: lambda: stages.store_source_counts(warehouse, at),
-        stages.FLAGGED: lambda: stages.store_flags(warehouse, rules, at),
-        stages.HISTORY: lambda: stages.store_scorecard(warehouse, rules, at),
-        stages.QUARANTINE: lambda: stages.store_quarantine(warehouse, at),
-        stages.SILVER: lambda: stages.store_silver(warehouse, at),
-        stages.GOLD: lambda: stages.store_gold(warehouse, at),
-        stages.GOLD_VIEW: lambda: stages.publish_gold_view(warehouse),
-        stages.RECONCILIATION: lambda: stages.store_reconciliation(warehouse, at),
-        stages.AMOUNT_IMPACT: lambda: stages.store_amount_impact(warehouse, at),
-        stages.PASSENGER_IMPACT: lambda: stages.store_passenger_impact(warehouse, last_month, at),
-    }
+    month = max(run.landing.months)
+    return [
+        {stages.BRONZE: lambda: stages.store_bronze(warehouse, run.landing, at)},
+        {
+            stages.BRONZE_SOURCES: lambda: stages.store_source_counts(warehouse, at),
+            stages.FLAGGED: lambda: stages.store_flags(warehouse, rules, at),
+        },
+        {
+            stages.HISTORY: lambda: stages.store_scorecard(warehouse, rules, at),
+            stages.QUARANTINE: lambda: stages.store_quarantine(warehouse, at),
+            stages.SILVER: lambda: stages.store_silver(warehouse, at),
+        },
+        {stages.GOLD: lambda: stages.store_gold(warehouse, at)},
+        {stages.GOLD_VIEW: lambda: stages.publish_gold_view(warehouse)},
+        {
+            stages.RECONCILIATION: lambda: stages.store_reconciliation(warehouse, at),
+            stages.AMOUNT_IMPACT: lambda: stages.store_amount_impact(warehouse, at),
+            stages.PASSENGER_IMPACT: lambda: stages.store_passenger_impact(warehouse, month, at),
+        },
+    ]
 
 
 def _is_finished(warehouse: Warehouse, table: str, run_id: str) -> bool:
+    if table == stages.GOLD_VIEW:
+        # A view holds no rows and may have gone with the last session's catalog.
+        return False
     if table == stages.HISTORY:
         return warehouse.has_write(table, run_id)
     outputs = [table, stages.DUPLICATES] if table == stages.SILVER else [table]

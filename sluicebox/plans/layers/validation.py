@@ -7,6 +7,7 @@ from sluicebox.operators.dedup import count_copies, count_duplicates, duplicate_
 from sluicebox.operators.reconcile import count_layers, reconcile
 from sluicebox.operators.validation import REASONS, with_reasons_as_text
 from sluicebox.plans.layers import stages
+from sluicebox.session import run_together
 from sluicebox.sources.datasets import table_path
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.trips.layers import rejected_trips, trusted_trips, valid_trips, with_time_features
@@ -35,9 +36,13 @@ def silver_build(
     warehouse = _with_bronze(spark, data_dir, warehouse)
     rules, run_ts = trip_rules(limits), now()
     stages.store_flags(warehouse, rules, run_ts)
-    stages.store_scorecard(warehouse, rules, run_ts)
-    stages.store_quarantine(warehouse, run_ts)
-    return stages.store_silver(warehouse, run_ts)
+    run_together(
+        spark,
+        lambda: stages.store_scorecard(warehouse, rules, run_ts),
+        lambda: stages.store_quarantine(warehouse, run_ts),
+        lambda: stages.store_silver(warehouse, run_ts),
+    )
+    return warehouse.read(stages.SILVER)
 
 
 def quarantine_trips(

@@ -8,9 +8,9 @@ from sluicebox.operators.iteration import clip_outliers, rake
 from sluicebox.sources.scratch import materialize
 from sluicebox.trips.layers import picked_up_in_period, valid_trips, with_time_features
 from sluicebox.trips.rules import trip_rules
-from sluicebox.trips.schema import ROUTE, read_trips
+from sluicebox.trips.schema import AMOUNT_COMPONENTS, ROUTE, read_trips
 
-MONEY_COLUMNS = ("total_amount", "fare_amount", "extra_amount", "tip_amount")
+MONEY_COLUMNS = ("total_amount", *AMOUNT_COMPONENTS)
 CODE_COLUMNS = ("vendor_id", "passenger_count", "payment_type", "store_and_fwd_flag")
 TIME_COLUMNS = ("pickup_ts", "dropoff_ts", "ingestion_ts")
 

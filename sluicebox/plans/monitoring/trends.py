@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicebox.functions.numbers import percent_of
 from sluicebox.functions.times import (
     DAY_SECONDS,
     HOUR_SECONDS,
@@ -23,9 +24,9 @@ from sluicebox.operators.drift import (
 from sluicebox.operators.intervals import silent_stretches
 from sluicebox.operators.quantiles import exact_quantiles_by_blocks
 from sluicebox.sources.datasets import read_table
-from sluicebox.trips.layers import picked_up_in_period, trusted_trips
+from sluicebox.trips.layers import picked_up_in_period, trusted_trips, valid_trips
 from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits, trip_rules
-from sluicebox.trips.schema import read_trips
+from sluicebox.trips.schema import CORE, read_trips
 
 LAG_QUANTILES = {"median_lag_sec": Fraction(1, 2), "p95_lag_sec": Fraction(95, 100)}
 
@@ -54,6 +55,28 @@ def arrival_lag(spark: SparkSession, data_dir: str, late_after_days: int = 14) -
     )
 
 
+def month_completeness(
+    spark: SparkSession, data_dir: str, days_after: tuple[int, ...] = (0, 1, 3, 7, 14, 30)
+) -> DataFrame:
+    """Show what share of a month's trusted trips had been loaded some days after the month ended.
+
+    This tells how long to wait before publishing a month, and when to backfill it.
+    """
+    valid = valid_trips(read_trips(spark, data_dir))
+    trips = valid.groupBy(*CORE).agg(F.min("ingestion_ts").alias("first_loaded"))
+    delay = F.date_diff(utc_date("first_loaded"), F.last_day(utc_date("pickup_ts"))).alias("delay")
+    per_delay = trips.groupBy(month_start("pickup_ts").alias("pickup_month"), delay).count()
+    return (
+        per_delay.withColumn("days_after", F.explode(F.lit(list(days_after))))
+        .groupBy("pickup_month", "days_after")
+        .agg(
+            F.expr("sum(if(delay <= days_after, count, 0)) AS trips_loaded"),
+            F.expr("sum(count) AS trips_trusted"),
+        )
+        .withColumn("loaded_pct", percent_of("trips_loaded", "trips_trusted"))
+    )
+
+
 def vendor_silent_hours(
     spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS, min_hours: int = 6
 ) -> DataFrame:

@@ -12,9 +12,7 @@ from sluicebox.operators.rules import CONSISTENCY, Rule
 from sluicebox.operators.scorecards import coverage, rule_catalog
 from sluicebox.sources.datasets import read_table
 from sluicebox.trips.rules import trip_rules
-from sluicebox.trips.schema import ROUTE, read_trips
-
-AMOUNT_COMPONENTS = ("fare_amount", "extra_amount", "tip_amount")
+from sluicebox.trips.schema import AMOUNT_COMPONENTS, ROUTE, read_trips
 
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

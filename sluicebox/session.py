@@ -1,10 +1,16 @@
-"""Creating a Spark session for these jobs, and changing its settings for a while."""
+"""Creating a Spark session, changing its settings for a while, and running actions in it."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INPUT_BYTES_PER_PARTITION = 128 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 WRITE_SETTINGS = {
     # Spark's default encoding of times has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -21,8 +27,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Sketches grouped by day or month would otherwise fall back to sorting after 128 groups.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # A run, or one batch of a stream, generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression dominates the planning of wide rule sets.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -41,6 +47,16 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose the number of shuffle partitions from the input's size, unless the session sets one.
+
+    Adaptive execution merges partitions that turn out small, but it never adds any.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        by_size = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, max(by_size, spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and restore the previous values afterwards."""
@@ -55,3 +71,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions at once, so that cores which one leaves idle go to another.
+
+    Returns when all have ended, and then raises the first one's error if any failed.
+    """
+    # Holding the settings here keeps one write from restoring them while another needs them.
+    with session_settings(spark, WRITE_SETTINGS), ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in started:
+        action.result()

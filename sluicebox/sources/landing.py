@@ -54,12 +54,12 @@ def stream_drifted(
     return _conformed(stream_files(spark, path, own_schema, files_per_batch), schema, renames)
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The data files at or under ``path``, without opening any of them.
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The data files at or under ``paths``, without opening any of them.
 
     ``file_path`` is a URI in the form that ``source_file`` has, so that the two can be joined.
     """
-    files = spark.read.format("binaryFile").load(literal_path(path), recursiveFileLookup=True)
+    files = spark.read.load(list(map(literal_path, paths)), "binaryFile", recursiveFileLookup=True)
     return files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("length").alias("size_bytes"),
@@ -68,6 +68,11 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     ).filter(~F.col("file_name").rlike("^[._]"))
 
 
+def stored_bytes(spark: SparkSession, *paths: str) -> int:
+    """The size of all data files at or under ``paths``."""
+    return list_files(spark, *paths).agg(F.sum("size_bytes")).first()[0] or 0
+
+
 def path_of(uri: str) -> str:
     """The plain path that a ``file_path`` or ``source_file`` URI stands for."""
     return unquote(uri)

@@ -188,17 +188,11 @@ class Warehouse:
 
     def write_ids(self, name: str) -> list[str]:
         """The ids of the appends that stored rows in the table, in ascending order."""
-        if not self.exists(name):
-            return []
-        table = self.qualified(name)
-        if self._describe(table).get("partition_columns") != [WRITE_ID]:
-            raise ValueError(f"{table} was not created as an appendable table")
-        partitions = self.spark.sql(f"SHOW PARTITIONS {table}").collect()
-        return sorted(row.partition.removeprefix(f"{WRITE_ID}=") for row in partitions)
+        return sorted(partition.removeprefix(f"{WRITE_ID}=") for partition in self._writes(name))
 
     def has_write(self, name: str, write_id: str) -> bool:
         """Whether an append with this id has stored rows in the table."""
-        return write_id in self.write_ids(name)
+        return bool(self._writes(name, f"PARTITION ({WRITE_ID} = {sql_string(write_id)})"))
 
     def replace_partitions(self, name: str, df: DataFrame) -> None:
         """Replace the partitions for which ``df`` has rows, matching columns by name."""
@@ -253,6 +247,14 @@ class Warehouse:
     def _describe(self, table: str) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").collect()[0][0])
 
+    def _writes(self, name: str, selection: str = "") -> list[str]:
+        if not self.exists(name):
+            return []
+        table = self.qualified(name)
+        if self._describe(table).get("partition_columns") != [WRITE_ID]:
+            raise ValueError(f"{table} was not created as an appendable table")
+        return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {table} {selection}").collect()]
+
     def _overwritable(self, name: str) -> str:
         """The table's SQL name, provided that an overwrite leaves its other partitions alone."""
         self.exists(name)

@@ -15,42 +15,44 @@ from sluicebox.operators.ordered import with_earlier_max
 from sluicebox.sources.merges import overlapping
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.streaming.queries import finish, start_batches
-from sluicebox.trips.schema import CORE, LINEAGE, stream_trips
+from sluicebox.trips.schema import CORE, LINEAGE, read_trips, stream_trips
 
-ARRIVALS = "arrivals"
-LOAD_PROGRESS = "load_progress"
+LOAD_PARTS = "load_parts"
+CLOSING_TIMES = "closing_times"
 LATE_ROWS = "late_rows"
 
-GRACE_DAYS = 14
+# A part is what one stored file of the trips table holds of one load.
+PART = ["ingestion_ts", "stored_in"]
 
 
 def start_late_rows(
-    trips: DataFrame, warehouse: Warehouse, every: str | None = None, grace_days: int = GRACE_DAYS
+    data_dir: str, warehouse: Warehouse, every: str | None = None, grace_days: int = 14
 ) -> StreamingQuery:
-    """Store every row, and copy the late ones to a side table with their lineage.
+    """Follow the trips table, and copy its late rows to a side table with their lineage.
 
-    Loads normally come in order. One that is overtaken can move the closing time of later loads;
-    just their stored rows are then looked at again, so the outcome is the same in any order.
+    Loads normally come in order. One that was overtaken can move the closing time of later loads;
+    just those are then read again from the table, so the outcome is the same in any order.
     """
+    spark = warehouse.spark
 
     def store(batch: DataFrame, write_id: str) -> None:
-        warehouse.append(ARRIVALS, batch, write_id)
-        arrived = warehouse.read(ARRIVALS, write_id)
-        warehouse.append(LOAD_PROGRESS, _progress(arrived), write_id)
-        closing = as_lookup(_closing_times(warehouse.read(LOAD_PROGRESS), grace_days))
-        late = _late(arrived.join(closing, "ingestion_ts"))
-        if set(warehouse.write_ids(LOAD_PROGRESS)) - {write_id}:
-            late = late.union(_newly_late(warehouse, write_id, closing, grace_days))
+        warehouse.append(LOAD_PARTS, _parts(batch), write_id)
+        closing = _closing_times(warehouse.read(LOAD_PARTS), grace_days)
+        closing = warehouse.replace(CLOSING_TIMES, closing, write_id=write_id)
+        late = _late(batch.join(closing, "ingestion_ts"))
+        if set(warehouse.write_ids(LOAD_PARTS)) - {write_id}:
+            moved = _moved_parts(warehouse.read_others(LOAD_PARTS, write_id), closing, grace_days)
+            late = late.union(_newly_late(_with_part(read_trips(spark, data_dir)), moved))
         warehouse.append(LATE_ROWS, late, write_id)
 
-    return start_batches(trips.select(*CORE, *LINEAGE), warehouse, LATE_ROWS, store, every)
+    trips = _with_part(stream_trips(spark, data_dir))
+    return start_batches(trips, warehouse, LATE_ROWS, store, every)
 
 
-def late_rows_per_load(warehouse: Warehouse, grace_days: int = GRACE_DAYS) -> DataFrame:
+def late_rows_per_load(warehouse: Warehouse) -> DataFrame:
     """Each load time so far with its closing time, its rows and its late rows."""
     late = warehouse.read(LATE_ROWS).groupBy("ingestion_ts").agg(F.count("*").alias("late_rows"))
-    loads = _closing_times(warehouse.read(LOAD_PROGRESS), grace_days)
-    return loads.join(late, "ingestion_ts", "left").fillna(0, ["late_rows"])
+    return warehouse.read(CLOSING_TIMES).join(late, "ingestion_ts", "left").fillna(0, ["late_rows"])
 
 
 def stream_late_rows(
@@ -58,19 +60,23 @@ def stream_late_rows(
 ) -> DataFrame:
     """Set aside rows that come after their reporting time has closed, and count them per load."""
     warehouse = warehouse or Warehouse.scratch(spark, "stream_late")
-    finish(start_late_rows(stream_trips(spark, data_dir), warehouse))
+    finish(start_late_rows(data_dir, warehouse))
     return late_rows_per_load(warehouse)
 
 
-def _progress(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("ingestion_ts").agg(
+def _with_part(trips: DataFrame) -> DataFrame:
+    return trips.select(*CORE, *LINEAGE, F.col("_metadata.file_path").alias("stored_in"))
+
+
+def _parts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PART).agg(
         F.count("*").alias("row_count"),
         F.expr("max(pickup_ts) FILTER (WHERE pickup_ts <= ingestion_ts) AS latest_pickup"),
     )
 
 
-def _closing_times(progress: DataFrame, grace_days: int) -> DataFrame:
-    loads = progress.groupBy("ingestion_ts").agg(
+def _closing_times(parts: DataFrame, grace_days: int) -> DataFrame:
+    loads = parts.groupBy("ingestion_ts").agg(
         F.sum("row_count").alias("row_count"), F.max("latest_pickup").alias("latest_pickup")
     )
     reached = with_earlier_max(loads, "ingestion_ts", "latest_pickup", "reached")
@@ -83,16 +89,17 @@ def _late(rows: DataFrame) -> DataFrame:
     return rows.filter("pickup_ts < closed_before").select(*CORE, *LINEAGE)
 
 
-def _newly_late(
-    warehouse: Warehouse, write_id: str, closing: DataFrame, grace_days: int
-) -> DataFrame:
-    """Rows of earlier batches that were on time until this batch moved their closing time."""
-    before = _closing_times(warehouse.read_others(LOAD_PROGRESS, write_id), grace_days)
-    moved = as_lookup(
+def _moved_parts(earlier: DataFrame, closing: DataFrame, grace_days: int) -> DataFrame:
+    """The parts of earlier batches whose closing time this batch moved, with both times."""
+    before = _closing_times(earlier, grace_days)
+    moved = (
         before.selectExpr("ingestion_ts", "closed_before AS was_closed_before")
         .join(closing, "ingestion_ts")
         .filter("closed_before IS DISTINCT FROM was_closed_before")
     )
-    earlier = overlapping(warehouse.read_others(ARRIVALS, write_id), moved, "ingestion_ts")
-    on_time = "was_closed_before IS NULL OR pickup_ts >= was_closed_before"
-    return _late(earlier.join(moved, "ingestion_ts").filter(on_time))
+    return as_lookup(earlier.select(*PART).join(moved, "ingestion_ts"))
+
+
+def _newly_late(trips: DataFrame, moved: DataFrame) -> DataFrame:
+    rows = overlapping(trips, moved, "ingestion_ts").join(moved, PART)
+    return _late(rows.filter("was_closed_before IS NULL OR pickup_ts >= was_closed_before"))

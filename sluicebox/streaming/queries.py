@@ -5,12 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sluicebox.session import session_settings
+from sluicebox.session import SHUFFLE_PARTITIONS, session_settings
 from sluicebox.sources.merges import upsert
 from sluicebox.sources.warehouse import Warehouse
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def start_batches(
     stream: DataFrame,

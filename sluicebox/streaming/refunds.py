@@ -34,10 +34,11 @@ def start_refund_matching(
         new = insert_missing(
             warehouse, POSTINGS, batch, keys=POSTING, time_key="pickup_ts", write_id=write_id
         )
-        matches = pairs(new, new)
         if set(warehouse.write_ids(POSTINGS)) - {write_id}:
             old = overlapping(warehouse.read_others(POSTINGS, write_id), new, "pickup_ts")
-            matches = matches.union(pairs(new, old)).union(pairs(old, new))
+            matches = pairs(new, new.union(old)).union(pairs(old, new))
+        else:
+            matches = pairs(new, new)
         warehouse.append(REFUND_MATCHES, matches, write_id)
 
     timed = trips.filter("pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL AND total_amount != 0")

@@ -10,6 +10,7 @@ from sluicebox.plans.ingestion.audits import landing_manifest
 from sluicebox.plans.ingestion.loads import (
     TEXT_ACCEPTED,
     TEXT_QUARANTINE,
+    bronze_content_check,
     bronze_ingest,
     load_new_files,
     text_delivery_conform,
@@ -47,6 +48,15 @@ def test_a_missing_month_or_column_leaves_bronze_as_it_was(spark, warehouse, tmp
     assert rows_of(warehouse.read(BRONZE).select(*CORE)) == [CONFORMED]
 
 
+def test_a_corrected_value_in_a_republished_file_is_noticed(spark, warehouse, tmp_path):
+    def check(folder, *amounts):
+        add_file(tmp_path / folder, JANUARY, [PUBLISHED | {"total_amount": a} for a in amounts])
+        return rows_of(bronze_content_check(spark, str(tmp_path / folder), warehouse, ("2023-01",)))
+
+    assert check("first", 5, 5, 7) == check("reordered", 7, 5, 5) == [("2023-01", 3, 3, True)]
+    assert check("corrected", 6, 6, 7) == [("2023-01", 3, 3, False)]
+
+
 def test_types_may_drift_within_one_delivery_and_equal_schemas_share_a_scan(spark, tmp_path):
     for month in (1, 2, 4, 3, 1):
         add_file(tmp_path, "mixed", [PUBLISHED], SCHEMAS[f"landing_2023_0{month}"])

@@ -5,6 +5,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from sluicebox.operators.near_duplicates import COLUMNS_PER_BLOCK, cluster_shifted_records
+from sluicebox.session import session_settings
 from sluicebox.sources.datasets import from_rows
 from tests.compare import rows_of
 
@@ -45,7 +46,8 @@ def test_scattered_records_cluster_as_by_pairs(spark):
         for _ in range(random.choice([2, 5, 8, 40])):
             x, y = (random.randrange(-reach, reach) * SECOND + random.choice([0, 1]) for _ in "xy")
             points += [(key, origin + x, y)] * random.choice([1, 2])
-    found = clustered(spark, points)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = clustered(spark, points)
     assert len(found) == len(set(found))
     assert set(found) == clustered_by_pairs(points)
 
