@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.columns import sum_of
-from sluicebox.operators.iteration import Passes
+from sluicebox.operators.combine import as_lookup, join_null_safe, union_by_name
+from sluicebox.sources.scratch import materialize
 
 OVERALL = "(overall)"
 PRIOR_ROWS = 20
-NOISE_DEVIATIONS = 2
+NOISE_DEVIATIONS = 3
 
 
 def fit_effects(
@@ -23,44 +24,27 @@ def fit_effects(
     """One ``effect`` per ``term`` (a column) and ``level`` (its value as text; null is a value).
 
     The levels of ``base`` get their plain mean. Each correction in turn gets the mean of what is
-    still unexplained, shrunk towards zero: to nothing within two standard errors of it, and as if
-    twenty more rows had shown no effect. So a column without signal leaves the model as it was.
+    still unexplained, shrunk towards zero: to nothing within three standard errors of it, and as
+    if twenty more rows had shown no effect. So a column without signal leaves the model as it was.
 
     The rows are read once, into a cell per combination of levels and ``occasions``. Errors are
     taken between cells, not rows, so thousands of copies of one record are no evidence.
     """
-    terms = [base, *corrections]
-    cells = df.groupBy(*terms, *occasions).agg(
-        F.count(target).alias("rows"),
-        F.sum(target.cast("double")).alias("total"),
-        F.lit(0.0).alias("fitted"),
-    )
-    totals = {
-        "n": "sum(rows)",
-        "residual": "sum(total - rows * fitted)",
-        "squared": "sum(pow(total - rows * fitted, 2))",
-    }
-    signal = f"1 - try_divide({NOISE_DEVIATIONS**2} * squared, residual * residual)"
-    shrunk = f"residual / (n + {PRIOR_ROWS}) * greatest({signal}, 0)"
-    start = passes = Passes.over(cells.filter("rows > 0"))
-    for term in terms:
-        effect = "residual / n" if term == base else shrunk
-        columns = {f"_effect_{term}": effect, "fitted": f"fitted + {effect}"}
-        passes = passes.update([term], totals, columns)
-    entries = (
-        F.struct(
-            F.lit(term).alias("term"),
-            F.col(term).cast("string").alias("level"),
-            F.col(f"_effect_{term}").alias("effect"),
-        )
-        for term in terms
-    )
-    effects = passes.rows.select(F.inline(F.array(*entries))).distinct()
-    overall = start.rows.groupBy(F.lit(OVERALL).alias("term")).agg(
-        F.expr("sum(total) / sum(rows) AS effect")
-    )
-    needed = (F.col("term") == base) | (F.col("effect") != 0)
-    return effects.filter(needed).unionByName(overall, allowMissingColumns=True)
+    sums = F.count(target).alias("rows"), F.sum(target.cast("double")).alias("residual")
+    cells = materialize(df.groupBy(base, *corrections, *occasions).agg(*sums).filter("rows > 0"))
+    rows, residual = F.sum("rows"), F.sum("residual")
+    noise = F.try_divide(NOISE_DEVIATIONS**2 * F.sum(F.col("residual") ** 2), residual**2)
+    shrunk = residual / (rows + PRIOR_ROWS) * F.greatest(1 - noise, F.lit(0))
+
+    model = [cells.groupBy(F.lit(OVERALL).alias("term")).agg((residual / rows).alias("effect"))]
+    for term, effect in {base: residual / rows, **dict.fromkeys(corrections, shrunk)}.items():
+        effects = as_lookup(cells.groupBy(term).agg(effect.alias("effect")))
+        explained = join_null_safe(cells, effects, [term])
+        cells = explained.withColumn("residual", F.expr("residual - rows * effect")).drop("effect")
+        level = F.col(term).cast("string").alias("level")
+        model.append(effects.select(F.lit(term).alias("term"), level, "effect"))
+    needed = F.col("term").isin(OVERALL, base) | (F.col("effect") != 0)
+    return union_by_name(model, fill_missing=True).filter(needed).select("term", "level", "effect")
 
 
 def with_estimate(

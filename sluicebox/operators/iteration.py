@@ -12,7 +12,7 @@ from sluicebox.operators.dedup import COPIES, count_copies
 from sluicebox.sources.scratch import materialize
 
 WINDOW_SETTING = "spark.sluicebox.maxWindowRows"
-DEFAULT_WINDOW_ROWS = 500_000
+DEFAULT_WINDOW_ROWS = 200_000
 
 
 @dataclass(frozen=True)

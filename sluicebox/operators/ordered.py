@@ -17,13 +17,33 @@ from sluicebox.sources.scratch import materialize
 BLOCK = "_block"
 
 
-def with_rank(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Put each row's rank in the whole table in front of it. Tied rows share a rank."""
-    blocked = _in_blocks(df, order).withColumn("_rows", F.lit(1))
-    offsets = _before_each_block(blocked, [], ["_rows"], F.sum)
-    ranked = blocked.withColumn(name, F.rank().over(Window.partitionBy(BLOCK).orderBy(*order)))
-    overall = F.col(name) + F.coalesce("_before__rows", F.lit(0))
-    return ranked.join(offsets, BLOCK).select(overall.alias(name), *df.columns)
+def with_rank(df: DataFrame, greatest_first: Sequence[str], name: str) -> DataFrame:
+    """Put each row's rank in the whole table in front of it. Tied rows share a rank.
+
+    A large group of ties is spread over several blocks, and all of it takes the rank that it has in
+    the first of them.
+    """
+    order = [F.desc(column) for column in greatest_first]
+    blocked = _in_blocks(df, [*order, F.xxhash64(*df.columns)])
+    local = blocked.withColumn("_rank", F.rank().over(Window.partitionBy(BLOCK).orderBy(*order)))
+    ends = (
+        F.struct(*(end(column, "_rank").alias(column) for column in greatest_first)).alias(label)
+        for label, end in (("first", F.min_by), ("last", F.max_by))
+    )
+    blocks = local.groupBy(BLOCK).agg(
+        F.count("*").alias("size"), F.max("_rank").alias("last_rank"), *ends
+    )
+    # These windows hold one row per block.
+    in_order = Window.orderBy(BLOCK)
+    continues = F.col("first").eqNullSafe(F.lag("last").over(in_order))
+    starts = (
+        blocks.withColumn("_offset", F.sum("size").over(in_order) - F.col("size"))
+        .withColumn("last_rank", F.expr("min(_offset + last_rank) OVER (PARTITION BY last)"))
+        .withColumn("_carried", F.when(continues, F.lag("last_rank").over(in_order)))
+        .select(BLOCK, "_offset", "_carried")
+    )
+    rank = F.expr("coalesce(if(_rank = 1, _carried, NULL), _offset + _rank)").alias(name)
+    return local.join(starts, BLOCK).select(rank, *df.columns)
 
 
 def with_running_sums(

@@ -5,7 +5,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, TimestampType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField, TimestampType
 
 from sluicebox.functions.numbers import exact_product, floor_div
 from sluicebox.functions.times import MICROS_PER_SECOND
@@ -14,40 +14,42 @@ from sluicebox.operators.dedup import COPIES, count_copies
 from sluicebox.operators.rules import RuleSet
 from sluicebox.sources.datasets import from_rows
 
+WORD_BITS = 64
+
 
 def profile_cleaning(df: DataFrame, rules: RuleSet, columns: Sequence[str]) -> DataFrame:
     """Nulls, NaN, exact distinct values and range of number and time columns, per layer.
 
     Layer ``bronze`` is all rows and ``silver`` the distinct valid combinations of ``columns``.
-    Times are ranged in epoch seconds. One scan and one count per value serve both layers.
+    Times are ranged in epoch seconds. One scan serves both layers, and neighbouring values are
+    shuffled as the bits of one word, so a column of dense times takes a sixty-fourth of the rows.
     """
     records = count_copies(df, [*columns, rules.is_valid.alias("_valid")])
-    cells = F.array(*(_cell(name, df.schema[name].dataType) for name in columns))
-    values = (
-        records.select(F.inline(cells), COPIES, "_valid")
-        .groupBy("column_name", "whole", "real")
-        .agg(F.sum(COPIES).alias("bronze"), F.count_if("_valid").alias("silver"))
+    cells = F.array(*(_cell(place, df.schema[name]) for place, name in enumerate(columns)))
+    layers = {"bronze": (COPIES, ""), "silver": ("1", "FILTER (WHERE _valid)")}
+    per_layer = ", ".join(
+        f"""struct('{layer}' AS layer, sum({rows}) {only} AS rows, bit_or(bit) {only} AS bits,
+                   min(value) {only} AS low, max(value) {only} AS high)"""
+        for layer, (rows, only) in layers.items()
     )
-    times = [name for name in columns if isinstance(df.schema[name].dataType, TimestampType)]
-    seconds = F.when(F.col("column_name").isin(times), floor_div("whole", MICROS_PER_SECOND))
-    by_layer = values.select(
-        F.expr("stack(2, 'bronze', bronze, 'silver', silver) AS (layer, rows)"),
-        "column_name",
-        F.coalesce(seconds, "whole", "real").alias("value"),
+    words = (
+        records.select(F.inline(cells), COPIES, "_valid")
+        .groupBy("place", "word", "real")
+        .agg(F.expr(f"array({per_layer}) AS layers"))
+        .select("place", F.inline("layers"))
     )
-    is_number = "rows > 0 AND NOT isnan(value)"
-    figures = by_layer.groupBy("layer", "column_name").agg(
+    figures = words.groupBy("layer", "place").agg(
         F.expr("sum(rows) AS row_count"),
-        F.expr("sum(if(value IS NULL, rows, 0)) AS null_count"),
-        F.expr("sum(if(isnan(value), rows, 0)) AS nan_count"),
-        F.expr(f"count(value) FILTER (WHERE {is_number}) AS distinct_count"),
-        F.expr(f"min(value) FILTER (WHERE {is_number}) AS min_value"),
-        F.expr(f"max(value) FILTER (WHERE {is_number}) AS max_value"),
+        F.expr("sum(rows) FILTER (WHERE low IS NULL) AS null_count"),
+        F.expr("sum(rows) FILTER (WHERE isnan(low)) AS nan_count"),
+        F.expr("sum(bit_count(bits)) FILTER (WHERE NOT isnan(low)) AS distinct_count"),
+        F.expr("min(low) FILTER (WHERE NOT isnan(low)) AS min_value"),
+        F.expr("max(high) FILTER (WHERE NOT isnan(low)) AS max_value"),
     )
-    labels = [(layer, name) for layer in ("bronze", "silver") for name in columns]
-    grid = from_rows(df.sparkSession, labels, "layer string, column_name string")
+    labels = [(layer, *column) for layer in layers for column in enumerate(columns)]
+    grid = from_rows(df.sparkSession, labels, "layer string, place int, column_name string")
     counts = ["row_count", "null_count", "nan_count", "distinct_count"]
-    return grid.join(figures, ["layer", "column_name"], "left").fillna(0, counts)
+    return grid.join(figures, ["layer", "place"], "left").drop("place").fillna(0, counts)
 
 
 def frequent_values(df: DataFrame, keys: Sequence[str], value: str, share: Fraction) -> DataFrame:
@@ -74,16 +76,20 @@ def unknown_values(
     return counted.join(lookup, key, "left_anti").select(*counted.columns)
 
 
-def _cell(name: str, data_type: DataType) -> Column:
-    """A column's name and value, in a whole-number or a real slot so that no precision is lost."""
-    whole, real = F.lit(None), F.lit(None)
-    if isinstance(data_type, TimestampType):
-        whole = F.unix_micros(name)
-    elif isinstance(data_type, IntegralType):
-        whole = F.col(name)
-    elif isinstance(data_type, DoubleType | FloatType):
-        real = F.col(name)
+def _cell(place: int, field: StructField) -> Column:
+    """A column's value, and the word and bit that stand for it without loss of precision."""
+    value = F.col(field.name)
+    word, real, bit = F.lit(None), F.lit(None), F.when(value.isNotNull(), 0)
+    if isinstance(field.dataType, TimestampType):
+        bit = F.pmod(F.unix_seconds(value), WORD_BITS)
+        word, value = F.unix_micros(value) - bit * MICROS_PER_SECOND, F.unix_seconds(value)
+    elif isinstance(field.dataType, IntegralType):
+        bit = F.pmod(value, WORD_BITS)
+        word = value - bit
+    elif isinstance(field.dataType, DoubleType | FloatType):
+        real = value
     else:
-        raise ValueError(f"cannot profile {name} of type {data_type.simpleString()}")
-    cell = F.struct(F.lit(name), whole, real)
-    return cell.cast("struct<column_name: string, whole: bigint, real: double>")
+        raise ValueError(f"cannot profile {field.simpleString()}")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
+    cell = F.struct(F.lit(place), word, real, mask, value)
+    return cell.cast("struct<place: int, word: bigint, real: double, bit: bigint, value: double>")

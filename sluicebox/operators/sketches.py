@@ -1,27 +1,61 @@
-"""Small, mergeable summaries of sets: distinct counts and membership."""
+"""Small, mergeable summaries of many rows: distinct counts, quantiles and membership."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.columns import ColumnOrName, fingerprint
+from sluicebox.operators.combine import may_broadcast
 
 # With 16 bits per key and 6 bits set for each, about 0.4% of absent keys look present.
 KEYS_PER_WORD = 4
 BITS_SET_PER_KEY = 6
 
+MERGE_LANES = 256
+
+
+class Sketch(NamedTuple):
+    """An aggregate that summarizes rows, and one that merges a column of such summaries."""
+
+    of_rows: Column
+    merge: Callable[[str], Column]
+
 
 def distinct_sketch(
     columns: Sequence[ColumnOrName], where: Column | None = None, precision: int = 14
-) -> Column:
+) -> Sketch:
     """A HyperLogLog sketch of the distinct combinations of ``columns``, nulls being values.
 
     It takes about ``2 ** precision`` bytes and has a standard error of ``1.04 / sqrt`` of that.
     """
-    record = fingerprint(*columns)
-    return F.hll_sketch_agg(record if where is None else F.when(where, record), precision)
+    record = fingerprint(*columns) if where is None else F.when(where, fingerprint(*columns))
+    return Sketch(F.hll_sketch_agg(record, precision), F.hll_union_agg)
+
+
+def quantile_sketch(column: ColumnOrName, size: int = 16_384) -> Sketch:
+    """A KLL sketch (Karnin, Lang and Liberty 2016) that keeps about ``3 * size`` of the values.
+
+    With 99% certainty, a quantile's place in the order is off by under ``3 / size`` of the rows.
+    """
+    return Sketch(F.kll_sketch_agg_double(column, size), F.kll_merge_agg_double)
+
+
+def sketch_groups(df: DataFrame, keys: Sequence[str], sketches: Mapping[str, Sketch]) -> DataFrame:
+    """Each group's exact ``row_count`` and its sketches.
+
+    Every task yields a sketch per group. They are merged in lanes first, or else a single task
+    would have to read the sketches that all others made of a large group.
+    """
+    lanes = (
+        df.withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy(*keys, "_lane")
+        .agg(F.count("*").alias("_rows"), *(s.of_rows.alias(n) for n, s in sketches.items()))
+    )
+    merged = (sketch.merge(name).alias(name) for name, sketch in sketches.items())
+    return lanes.groupBy(*keys).agg(F.sum("_rows").alias("row_count"), *merged)
 
 
 def membership_filter(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,6 +78,8 @@ def with_membership(df: DataFrame, keys: Sequence[str], bloom: DataFrame, name:
     if header is None:
         return df.withColumn(name, F.lit(False))
     words = bloom.select(F.col("word").alias("_word"), F.col("bits").alias("_bits"))
+    if may_broadcast(df.sparkSession, rows=header.words, columns=2):
+        words = F.broadcast(words)
     probes = df.withColumn("_hash", fingerprint(*keys)).withColumn("_wanted", _bits_of("_hash"))
     probed = probes.join(words, F.pmod("_hash", header.words) == F.col("_word"), "left")
     return probed.select(*df.columns, F.expr("(_bits & _wanted) <=> _wanted").alias(name))

@@ -11,7 +11,13 @@ from sluicebox.operators.combine import union_by_name
 from sluicebox.operators.dedup import deduplicate
 from sluicebox.operators.impact import NAIVE, TRUSTED
 from sluicebox.operators.profile import frequent_values
-from sluicebox.operators.sketches import distinct_sketch, membership_filter, with_membership
+from sluicebox.operators.sketches import (
+    distinct_sketch,
+    membership_filter,
+    quantile_sketch,
+    sketch_groups,
+    with_membership,
+)
 from sluicebox.session import session_settings
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.trips.layers import (
@@ -36,39 +42,35 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "distinct_amounts": distinct_sketch(["total_amount"], F.isnotnull("total_amount")),
         "distinct_routes": distinct_sketch(ROUTE, has_route),
     }
-    estimates = (F.hll_sketch_estimate(sketch).alias(name) for name, sketch in sketches.items())
     trips = with_time_features(read_trips(spark, data_dir))
-    return trips.groupBy("pickup_month").agg(F.count("*").alias("row_count"), *estimates)
+    months = sketch_groups(trips, ["pickup_month"], sketches)
+    return months.withColumns({name: F.hll_sketch_estimate(name) for name in sketches})
 
 
-def approx_amount_quantiles(
-    spark: SparkSession, data_dir: str, accuracy: int = 10_000
-) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tails of each month's amounts, raw and trusted.
 
-    A reported amount's place in the order is off by at most ``1 / accuracy`` of the month's rows.
+    A reported amount's place in the order is off by no more than about 0.02% of the month's rows.
     """
     trips = read_trips(spark, data_dir)
     naive = with_time_features(trips.filter(is_finite("total_amount") & picked_up_in_period()))
-    quantiles = F.percentile_approx("total_amount", [p / 1000 for p in PER_MILLES], accuracy)
-    amounts = F.map_from_arrays(F.lit(list(PER_MILLES)), quantiles)
-    months = union_by_name(
-        rows.groupBy(F.lit(layer).alias("layer"), "pickup_month").agg(
-            F.count("*").alias("row_count"), amounts.alias("amounts")
-        )
+    amounts = union_by_name(
+        rows.select(F.lit(layer).alias("layer"), "pickup_month", "total_amount")
         for layer, rows in ((NAIVE, naive), (TRUSTED, trusted_trips(trips)))
     )
-    listed = months.select("*", F.explode("amounts").alias("per_mille", "amount"))
-    return listed.select("layer", "pickup_month", "per_mille", "row_count", "amount")
+    keys = ["layer", "pickup_month"]
+    months = sketch_groups(amounts, keys, {"amounts": quantile_sketch("total_amount")})
+    quantiles = F.kll_sketch_get_quantile_double("amounts", F.lit([p / 1000 for p in PER_MILLES]))
+    by_place = F.explode(F.map_from_arrays(F.lit(list(PER_MILLES)), quantiles))
+    listed = months.select("*", by_place.alias("per_mille", "amount"))
+    return listed.select(*keys, "per_mille", "row_count", "amount")
 
 
 def daily_trip_sketches(bronze: DataFrame) -> DataFrame:
     """Per day of loading, the valid rows and a sketch of their trips that is at most 64 KB."""
-    return (
-        valid_trips(bronze)
-        .groupBy(utc_date("ingestion_ts").alias("ingestion_date"))
-        .agg(F.count("*").alias("valid_rows"), distinct_sketch(CORE, precision=16).alias("trips"))
-    )
+    dated = valid_trips(bronze).withColumn("ingestion_date", utc_date("ingestion_ts"))
+    days = sketch_groups(dated, ["ingestion_date"], {"trips": distinct_sketch(CORE, precision=16)})
+    return days.withColumnRenamed("row_count", "valid_rows")
 
 
 def roll_up_sketches(daily: DataFrame) -> DataFrame:

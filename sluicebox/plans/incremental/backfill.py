@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.columns import any_of
@@ -10,7 +10,7 @@ from sluicebox.functions.times import Moment, month_bounds, within_period
 from sluicebox.plans.layers.stages import GOLD
 from sluicebox.sources.scratch import materialize
 from sluicebox.sources.warehouse import Warehouse
-from sluicebox.trips.layers import silver_from, trusted_trips, valid_trips
+from sluicebox.trips.layers import trusted_trips
 from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits
 from sluicebox.trips.schema import read_trips
 
@@ -22,13 +22,15 @@ def rebuild_months(
     limits: TripLimits = STANDARD_LIMITS,
 ) -> None:
     """Replace the given pickup months of gold from bronze. No other month is read or written."""
-    valid = valid_trips(bronze, limits)
-    bounds = map(month_bounds, months)
-    periods = {start: within_period("pickup_ts", start, end) for start, end in bounds}
-    warehouse.replace_partitions(GOLD, silver_from(valid.filter(any_of(periods.values()))))
-    for start, in_month in periods.items():
-        if valid.filter(in_month).isEmpty():
-            warehouse.empty_partition(GOLD, "pickup_month", start)
+    periods = {month: within_period("pickup_ts", *month_bounds(month)) for month in months}
+    if not periods:
+        return
+    trips, written = trusted_trips(bronze.filter(any_of(periods.values())), limits), Observation()
+    counts = (F.count_if(in_month).alias(month) for month, in_month in periods.items())
+    warehouse.replace_partitions(GOLD, trips.observe(written, *counts))
+    for month, rows in written.get.items():
+        if rows == 0:
+            warehouse.empty_partition(GOLD, "pickup_month", month_bounds(month)[0])
 
 
 def gold_month_backfill(

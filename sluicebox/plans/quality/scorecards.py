@@ -60,8 +60,8 @@ def scorecard_history_append(
 
 def ranked_history(history: DataFrame) -> DataFrame:
     """A history with the newest run first and its worst rule first, numbered in ``sort_rank``."""
-    order = [F.desc("run_ts"), F.desc("failed_pct")]
-    return with_rank(history, order, "sort_rank").orderBy("sort_rank", "rule_name")
+    ranked = with_rank(history, ["run_ts", "failed_pct"], "sort_rank")
+    return ranked.orderBy("sort_rank", "rule_name")
 
 
 def scorecard_history(spark: SparkSession, data_dir: str) -> DataFrame:

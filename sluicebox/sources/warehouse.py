@@ -30,6 +30,7 @@ from sluicebox.sources.datasets import from_rows
 from sluicebox.sources.scratch import new_folder, unique_name
 
 WRITE_ID = "write_id"
+WRITE_OPTIONS = {"timeZone": "UTC", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 TABLE_OPTIONS = "partitionOverwriteMode 'dynamic', timeZone 'UTC', mergeSchema 'true'"
 
 
@@ -163,7 +164,7 @@ class Warehouse:
         number = 1 + max((_folder_parts(folder)[0] for folder in self._folders(name)), default=0)
         folder = f"{self.location}/{name}/{number:06d}-{write_id}"
         with session_settings(df.sparkSession, WRITE_SETTINGS):
-            df.write.partitionBy(*partition_by).save(folder, self.file_format, timeZone="UTC")
+            df.write.partitionBy(*partition_by).save(folder, self.file_format, **WRITE_OPTIONS)
         self.link(name, folder, df.schema, partition_by)
         return self.read(name)
 

@@ -57,11 +57,6 @@ def rejected_trips(bronze: DataFrame, limits: TripLimits = STANDARD_LIMITS) -> D
     return rejected_rows(bronze, trip_rules(limits), QUARANTINE_COLUMNS)
 
 
-def silver_from(valid: DataFrame) -> DataFrame:
-    """One row per trip among valid rows. Features are derived after the shuffle, not carried."""
-    return with_time_features(deduplicate(valid, CORE))
-
-
 def trusted_trips(bronze: DataFrame, limits: TripLimits = STANDARD_LIMITS) -> DataFrame:
-    """The rows of silver and gold: each valid trip once, with its time features."""
-    return silver_from(valid_trips(bronze, limits))
+    """The rows of silver and gold: each valid trip once, its features added after the shuffle."""
+    return with_time_features(deduplicate(valid_trips(bronze, limits), CORE))

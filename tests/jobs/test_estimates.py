@@ -8,6 +8,7 @@ import pytest
 from sluicebox import RuleSet
 from sluicebox.crosscheck import crosscheck_sql
 from sluicebox.operators.sampling import sample_per_rule
+from sluicebox.operators.sketches import distinct_sketch, quantile_sketch, sketch_groups
 from sluicebox.plans.estimates.samples import quarantine_review_sample, sampled_scorecard
 from sluicebox.plans.estimates.sketches import (
     PER_MILLES,
@@ -67,6 +68,18 @@ def test_quantiles_lie_next_to_their_places(spark, any_dir):
         assert first - slack <= count * per_mille / 1000 <= last + slack
 
 
+def test_sketches_keep_their_accuracy_when_merged_from_many_tasks(spark):
+    count = 3_000_000
+    rows = spark.range(count, numPartitions=40).selectExpr(f"double(id * 7919 % {count}) AS x")
+    merged = sketch_groups(rows, [], {"kll": quantile_sketch("x"), "hll": distinct_sketch(["x"])})
+    quantiles, distinct = merged.selectExpr(
+        "kll_sketch_get_quantile_double(kll, array(0.01D, 0.5D, 0.999D))",
+        "hll_sketch_estimate(hll)",
+    ).first()
+    assert quantiles == pytest.approx([0.01 * count, 0.5 * count, 0.999 * count], abs=count / 2000)
+    assert distinct == pytest.approx(count, rel=0.03)
+
+
 def test_the_screen_misses_no_repeat_and_suspects_few_new_trips(spark, warehouse, any_dir):
     loads = f"""
         SELECT {TRIP}, min(ingestion_ts) < '2023-04-01', max(ingestion_ts) >= '2023-04-01'

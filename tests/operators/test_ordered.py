@@ -36,9 +36,10 @@ def rows(spark):
         yield from_rows(spark, made, "key int, step int, value bigint")
 
 
-def test_rank_counts_the_rows_of_earlier_blocks(rows):
-    plain = rows.select(F.rank().over(Window.orderBy(F.desc("value"))).cast("long").alias("r"), "*")
-    assert_same_rows(with_rank(rows, [F.desc("value")], "r"), plain)
+@pytest.mark.parametrize("columns", [["step"], ["key"], ["key", "value"]])
+def test_ties_share_a_rank_across_any_number_of_blocks(rows, columns):
+    rank = F.rank().over(Window.orderBy(*map(F.desc, columns))).cast("long")
+    assert_same_rows(with_rank(rows, columns, "rank"), rows.select(rank.alias("rank"), "*"))
 
 
 def test_running_sums_include_ties(rows):
