@@ -40,7 +40,8 @@ def _build(options: argparse.Namespace) -> int:
     print(f"To restart this run, repeat the command with --run-ts {options.run_ts.isoformat()}")
     spark = _session(options, *map(landing.path, landing.months))
     warehouse = _warehouse(spark, options)
-    result = build_layers(warehouse, Run(landing, limits, options.run_ts), options.stop_after)
+    run = Run(landing, limits, options.run_ts, [tuple(rule) for rule in options.rule])
+    result = build_layers(warehouse, run, options.stop_after)
     if options.stop_after:
         return 0
     for table in (stages.AMOUNT_IMPACT, stages.PASSENGER_IMPACT, stages.RECONCILIATION):
@@ -104,6 +105,14 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--file-pattern", default=Landing.file_pattern, help="in strftime notation")
     build.add_argument("--run-ts", type=instant, default=now(), help="time of a run to restart")
     build.add_argument("--stop-after", metavar="TABLE", help="last table to build")
+    build.add_argument(
+        "--rule",
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("NAME", "DIMENSION", "CONDITION"),
+        help="a further rule, whose SQL condition is true for a good row",
+    )
     for field in fields(TripLimits):
         flag = f"--{field.name.replace('_', '-')}"
         if isinstance(field.default, tuple):

@@ -21,8 +21,9 @@ def quoted(name: str) -> str:
 
 
 def sql_string(text: str) -> str:
-    """Write ``text`` as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Write ``text`` as a Spark SQL string literal, in which no ``${variable}`` is substituted."""
+    escapes = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+    return f"'{text.translate(escapes)}'"
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

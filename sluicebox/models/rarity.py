@@ -16,11 +16,15 @@ from sluicebox.operators.combine import as_lookup
 
 @dataclass(frozen=True)
 class Facet:
-    """One aspect of a row: a discrete column, judged among the rows with the same ``context``."""
+    """One aspect of a row: a discrete column, compared among the rows of the same ``context``.
+
+    The values of a ``stepped`` column are whole numbers on a scale, such as size classes.
+    """
 
     name: str
     value: str
     context: Sequence[str] = ()
+    stepped: bool = False
 
     @property
     def context_key(self) -> Column:
@@ -37,11 +41,21 @@ def fit_rarity(df: DataFrame, facets: Sequence[Facet]) -> DataFrame:
     """The ``surprise`` of each ``bin``: the log of how much commoner its context's usual value is.
 
     The usual value scores 0, and so does everything in a context with too few rows to have one.
+    On a scale, the log counts once for each step that lies between a value and the usual one, as
+    the thin edge of the normal range is just as rare as a gross error but far less suspect.
     """
-    keys = (F.struct(f.context_key.alias("context"), f.bin_key.alias("bin")) for f in facets)
-    bins = df.select(F.inline(F.array(*keys))).groupBy("context", "bin").count()
-    usual = bins.groupBy("context").agg(F.max("count").alias("usual"))
-    return bins.join(usual, "context").selectExpr("bin", "ln(usual / count) AS surprise")
+    cells = (
+        F.struct(
+            facet.context_key.alias("context"),
+            facet.bin_key.alias("bin"),
+            (F.col(facet.value) if facet.stepped else F.lit(None)).cast("long").alias("step"),
+        )
+        for facet in facets
+    )
+    bins = df.select(F.inline(F.array(*cells))).groupBy("context", "bin", "step").count()
+    usual = bins.groupBy("context").agg(F.max(F.struct("count", "step")).alias("usual"))
+    surprise = "ln(usual.count / count) * greatest(abs(step - usual.step) - 1, 1) AS surprise"
+    return bins.join(usual, "context").selectExpr("bin", surprise)
 
 
 def with_rarity(df: DataFrame, facets: Sequence[Facet], model: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from decimal import ROUND_CEILING, ROUND_FLOOR, Context
 from itertools import combinations, permutations
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ from sluicebox.functions.columns import sql_string
 from sluicebox.functions.numbers import finite_or_null
 from sluicebox.operators.rules import ACCURACY, COMPLETENESS, CONSISTENCY, VALIDITY, RuleSet
 from sluicebox.operators.scorecards import scorecard
+from sluicebox.operators.sketches import quantile_sketch, sketch_groups
 from sluicebox.sources.datasets import from_rows
 
 TAIL_SHARE = 0.002
@@ -66,11 +68,17 @@ def _presence(columns: Sequence[str]) -> Iterator[Candidate]:
 
 def _ranges(df: DataFrame, measures: Sequence[str]) -> Iterator[Candidate]:
     """The range that leaves out a thin tail at each end, widened to two significant digits."""
-    tails = (F.percentile_approx(finite_or_null(m), [TAIL_SHARE, 1 - TAIL_SHARE]) for m in measures)
-    for name, ends in zip(measures, df.agg(F.struct(*tails)).first()[0], strict=True):
+    sketches = {name: quantile_sketch(finite_or_null(name).cast("double")) for name in measures}
+    shares = F.lit([TAIL_SHARE, 1 - TAIL_SHARE])
+    tails = (
+        F.when(F.kll_sketch_get_n_double(name) > 0, F.kll_sketch_get_quantile_double(name, shares))
+        for name in measures
+    )
+    found = sketch_groups(df, [], sketches).select(*tails).first()
+    for name, ends in zip(measures, found, strict=True):
         if ends:
-            low, high = -_rounded_up(-ends[0]) + 0.0, _rounded_up(ends[1])
-            condition = f"{name} BETWEEN {low:g} AND {high:g}"
+            low, high = _two_digits(ends[0], ROUND_FLOOR), _two_digits(ends[1], ROUND_CEILING)
+            condition = f"{name} BETWEEN {low} AND {high}"
             yield Candidate(f"{name}_usual_range", ACCURACY, "in_range", name, condition)
 
 
@@ -104,8 +112,6 @@ def _relations(df: DataFrame, group: Sequence[str]) -> Iterator[Candidate]:
             yield Candidate(name, CONSISTENCY, "sum", total, condition)
 
 
-def _rounded_up(value: float) -> float:
-    if value == 0:
-        return 0.0
-    step = 10.0 ** (math.floor(math.log10(abs(value))) - 1)
-    return math.ceil(round(value / step, 9)) * step
+def _two_digits(value: float, direction: str) -> float:
+    rounded = float(Context(prec=2, rounding=direction).create_decimal(repr(value)))
+    return rounded if math.isfinite(rounded) else value

@@ -51,8 +51,9 @@ def as_lookup(df: DataFrame) -> DataFrame:
     stored = materialize(
         df.observe(size, F.expr("count(1) AS rows"), sum_of(lengths).alias("text_bytes"))
     )
-    fits = may_broadcast(df.sparkSession, columns=len(df.columns), **size.get)
-    return F.broadcast(stored) if fits else stored
+    measured = size.get
+    capacity = broadcast_capacity(df.sparkSession, len(df.columns), measured["text_bytes"])
+    return F.broadcast(stored) if measured["rows"] <= capacity else stored
 
 
 def shortlist(df: DataFrame, keys: Sequence[ColumnOrName], having: Column) -> DataFrame:
@@ -67,7 +68,7 @@ def shortlist(df: DataFrame, keys: Sequence[ColumnOrName], having: Column) -> Da
     return hashed.join(as_lookup(chosen), "_hash", "left_semi").drop("_hash")
 
 
-def may_broadcast(spark: SparkSession, rows: int, columns: int, text_bytes: int = 0) -> bool:
-    """Whether a table of this shape is within ``spark.sluicebox.maxBroadcastBytes`` in memory."""
-    size = rows * (ROW_OVERHEAD_BYTES + columns * COLUMN_BYTES) + text_bytes
-    return size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def broadcast_capacity(spark: SparkSession, columns: int, text_bytes: int = 0) -> int:
+    """How many rows fit ``spark.sluicebox.maxBroadcastBytes`` in memory, beside all their text."""
+    allowed = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return (allowed - text_bytes) // (ROW_OVERHEAD_BYTES + columns * COLUMN_BYTES)

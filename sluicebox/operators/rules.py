@@ -47,13 +47,16 @@ class Rule:
         return self.condition.eqNullSafe(False)
 
 
+RuleLike = Rule | tuple[str, str, Column | str]
+
+
 class RuleSet:
     """Rules in a fixed order, with the expressions that judge a row by all of them.
 
     Members are ``Rule`` objects or ``(name, dimension, condition)`` tuples.
     """
 
-    def __init__(self, rules: Iterable[Rule | tuple[str, str, Column | str]]) -> None:
+    def __init__(self, rules: Iterable[RuleLike]) -> None:
         self._rules = tuple(rule if isinstance(rule, Rule) else Rule(*rule) for rule in rules)
         self.names = tuple(rule.name for rule in self._rules)
         repeated = sorted(name for name, count in Counter(self.names).items() if count > 1)
@@ -66,7 +69,7 @@ class RuleSet:
     def __len__(self) -> int:
         return len(self._rules)
 
-    def __add__(self, others: Iterable[Rule | tuple[str, str, Column | str]]) -> Self:
+    def __add__(self, others: Iterable[RuleLike]) -> Self:
         others = list(others)
         return type(self)([*self, *others]) if others else self
 
@@ -94,9 +97,10 @@ class RuleSet:
     @cached_property
     def reasons(self) -> Column:
         """The names of the failed rules as a list, in rule order; empty for a valid row."""
-        # Unlike array_remove, array_compact would take the projection out of generated code.
-        slots = F.array(*(F.when(rule.fails, rule.name).otherwise("") for rule in self))
-        names = F.array_remove(slots.cast("array<string>"), "")
+        # A passed rule leaves a gap that is no name. Nulls cannot be dropped in generated code.
+        gap = max(self.names) + " " if "" in self.names else ""
+        slots = F.array(*(F.when(rule.fails, rule.name).otherwise(gap) for rule in self))
+        names = F.array_remove(slots.cast("array<string>"), gap)
         return F.when(self.any_fails, names).otherwise(F.array())
 
     @cached_property

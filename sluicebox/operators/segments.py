@@ -32,8 +32,8 @@ def concentrated_segments(
     rows = df.select(*attributes, invalid.alias("_invalid"))
     frequent = _frequent_values(rows.filter("_invalid"), attributes, min_invalid_share)
     all_invalid = frequent[0]["all_invalid"] if frequent else 0
-    values = {a: [row[a] for row in frequent if row[a] is not None] for a in attributes}
-    kept = (F.when(F.col(a).isin(values[a]), F.col(a)).alias(a) for a in attributes)
+    hashes = {a: {row[a] for row in frequent} for a in attributes}
+    kept = (F.when(F.xxhash64(a).isin(hashes[a]), F.col(a)).alias(a) for a in attributes)
     cells = rows.groupBy(*kept).agg(F.count("*").alias("rows"), F.count_if("_invalid").alias("bad"))
     subsets = [
         list(subset)
@@ -59,9 +59,13 @@ def concentrated_segments(
 
 
 def _frequent_values(invalid: DataFrame, attributes: Sequence[str], share: Fraction) -> list[Row]:
-    """Rows naming one value each that ``share`` of the rows hold: at most 1/share per attribute."""
+    """A row for each value that ``share`` of the rows hold: at most 1/share per attribute.
+
+    Values are fetched as hashes, which suits every type. A collision only spares a rare value.
+    """
     counts = invalid.groupingSets([[name] for name in attributes], *attributes).count()
     total = counts.agg(F.expr(f"sum(count) DIV {len(attributes)}")).scalar()
     held = exact_product("count", share.denominator)
     needed = exact_product("all_invalid", share.numerator)
-    return counts.withColumn("all_invalid", total).filter(held >= needed).collect()
+    frequent = counts.withColumn("all_invalid", total).filter(held >= needed)
+    return frequent.withColumns({name: F.xxhash64(name) for name in attributes}).collect()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.columns import ColumnOrName, fingerprint
-from sluicebox.operators.combine import may_broadcast
+from sluicebox.operators.combine import broadcast_capacity
 
 # With 16 bits per key and 6 bits set for each, about 0.4% of absent keys look present.
 KEYS_PER_WORD = 4
@@ -78,7 +78,7 @@ def with_membership(df: DataFrame, keys: Sequence[str], bloom: DataFrame, name:
     if header is None:
         return df.withColumn(name, F.lit(False))
     words = bloom.select(F.col("word").alias("_word"), F.col("bits").alias("_bits"))
-    if may_broadcast(df.sparkSession, rows=header.words, columns=2):
+    if header.words <= broadcast_capacity(df.sparkSession, columns=2):
         words = F.broadcast(words)
     probes = df.withColumn("_hash", fingerprint(*keys)).withColumn("_wanted", _bits_of("_hash"))
     probed = probes.join(words, F.pmod("_hash", header.words) == F.col("_word"), "left")

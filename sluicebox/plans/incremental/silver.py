@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicebox.operators.validation import rejected_rows
 from sluicebox.plans.layers.stages import QUARANTINE, SILVER
 from sluicebox.session import run_together
 from sluicebox.sources.merges import insert_missing
 from sluicebox.sources.scratch import materialize, unique_name
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.trips.layers import rejected_trips, time_features, trusted_trips, valid_trips
-from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits
+from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits, trip_rules
 from sluicebox.trips.schema import CORE, read_trips
 
 RELAXED_LIMITS = TripLimits(
@@ -61,15 +62,14 @@ def release_from_quarantine(warehouse: Warehouse, limits: TripLimits) -> DataFra
     Returns the released trips. Silver is written first, so a stop in between loses no row, and
     running it again finishes the job.
     """
-    quarantine, write_id = warehouse.read(QUARANTINE), unique_name("replay")
     provenance = [
         F.count("*").alias("released_rows"),
         F.min("ingestion_ts").alias("first_ingestion_ts"),
     ]
-    released = materialize(valid_trips(quarantine, limits).groupBy(*CORE).agg(*provenance))
-    add_to_silver(warehouse, released.select(*CORE), write_id)
-    remaining = rejected_trips(quarantine, limits)
-    warehouse.replace(QUARANTINE, remaining, write_id=write_id, appendable=True)
+    passing = valid_trips(warehouse.read(QUARANTINE), limits)
+    released = materialize(passing.groupBy(*CORE).agg(*provenance))
+    add_to_silver(warehouse, released.select(*CORE), unique_name("replay"))
+    warehouse.rewrite(QUARANTINE, lambda rows: rejected_rows(rows, trip_rules(limits)))
     return released
 
 

@@ -23,8 +23,8 @@ VERSION_ORDER = ("ingestion_ts", "total_amount", "passenger_count")
 def apply_file_loads(warehouse: Warehouse, batch: DataFrame, batch_number: int) -> None:
     """Store each file's newest load in the batch in place of its rows, unless these are as new.
 
-    A file stays in the partition of the batch that first brought it. New files thus rewrite
-    nothing, and a redelivery rewrites only that one partition.
+    A batch holds whole loads. A file stays in the partition of the batch that first brought it, so
+    new files rewrite nothing and a redelivery rewrites only that one partition.
     """
     loads = batch.groupBy("source_file").agg(F.max("ingestion_ts").alias("ingestion_ts"))
     if not warehouse.exists(LATEST_LOADS):

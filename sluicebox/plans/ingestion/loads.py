@@ -1,5 +1,7 @@
 """Loading deliveries into bronze."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,12 +67,13 @@ def load_new_files(warehouse: Warehouse, landing: Landing, load_number: int) ->
         pending = not_yet_loaded(pending, warehouse.read(BRONZE))
     # Spark plans a scan from a list of paths, so the new files' names, and no more, are fetched.
     paths: dict[str, list[str]] = {}
-    for month, uri in pending.select("source_month", "file_path").collect():
+    for month, uri in sorted(pending.select("source_month", "file_path").collect()):
         paths.setdefault(month, []).append(path_of(uri))
     if paths:
         rows = union_by_name(read_month(warehouse.spark, month, paths[month]) for month in paths)
         numbered = rows.withColumn("load_number", F.lit(load_number))
-        warehouse.append(BRONZE, numbered, f"load-{load_number}")
+        files = hashlib.sha256(repr(paths).encode()).hexdigest()[:16]
+        warehouse.append(BRONZE, numbered, f"load-{load_number}-{files}")
 
 
 def incremental_landing_load(

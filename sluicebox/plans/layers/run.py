@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.times import Moment, instant, now
 from sluicebox.operators.reconcile import count_layers
-from sluicebox.operators.rules import Rule
+from sluicebox.operators.rules import RuleLike
 from sluicebox.plans.layers import stages
 from sluicebox.session import run_together
 from sluicebox.sources.scratch import materialize
@@ -37,7 +37,7 @@ class Run:
     landing: Landing
     limits: TripLimits = STANDARD_LIMITS
     run_ts: Moment = field(default_factory=now)
-    extra_rules: Sequence[Rule] = ()
+    extra_rules: Sequence[RuleLike] = ()
 
 
 def build_layers(warehouse: Warehouse, run: Run, stop_after: str | None = None) -> DataFrame:

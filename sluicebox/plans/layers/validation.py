@@ -1,10 +1,13 @@
 """Validating the ``trips`` table as bronze: flags, quarantine, silver, and their accounts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.functions.times import now
 from sluicebox.operators.dedup import count_copies, count_duplicates, duplicate_figures
 from sluicebox.operators.reconcile import count_layers, reconcile
+from sluicebox.operators.rules import RuleLike
 from sluicebox.operators.validation import REASONS, with_reasons_as_text
 from sluicebox.plans.layers import stages
 from sluicebox.session import run_together
@@ -20,10 +23,11 @@ def trip_rule_flags(
     data_dir: str,
     warehouse: Warehouse | None = None,
     limits: TripLimits = STANDARD_LIMITS,
+    extra_rules: Sequence[RuleLike] = (),
 ) -> DataFrame:
     """Store every bronze row with a flag per rule, its failure reasons and its verdict."""
-    warehouse = _with_bronze(spark, data_dir, warehouse)
-    return with_reasons_as_text(stages.store_flags(warehouse, trip_rules(limits), now()))
+    warehouse, rules = _with_bronze(spark, data_dir, warehouse), trip_rules(limits) + extra_rules
+    return with_reasons_as_text(stages.store_flags(warehouse, rules, now()))
 
 
 def silver_build(
@@ -31,10 +35,11 @@ def silver_build(
     data_dir: str,
     warehouse: Warehouse | None = None,
     limits: TripLimits = STANDARD_LIMITS,
+    extra_rules: Sequence[RuleLike] = (),
 ) -> DataFrame:
     """Run the whole validation: flag, record the scorecard, quarantine, and store trusted trips."""
     warehouse = _with_bronze(spark, data_dir, warehouse)
-    rules, run_ts = trip_rules(limits), now()
+    rules, run_ts = trip_rules(limits) + extra_rules, now()
     stages.store_flags(warehouse, rules, run_ts)
     run_together(
         spark,

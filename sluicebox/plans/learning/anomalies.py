@@ -14,9 +14,9 @@ from sluicebox.trips.schema import CORE, ROUTE, read_trips
 
 # What can be odd about a trip, and among which trips each of these is judged.
 FACETS = (
-    Facet("amount_for_distance", "amount_class", ["distance_class"]),
-    Facet("duration_for_distance", "duration_class", ["distance_class"]),
-    Facet("distance_for_duration", "distance_class", ["duration_class"]),
+    Facet("amount_for_distance", "amount_class", ["distance_class"], stepped=True),
+    Facet("distance_for_duration", "distance_class", ["duration_class"], stepped=True),
+    Facet("duration_for_amount", "duration_class", ["amount_class"], stepped=True),
     Facet("distance_for_route", "distance_class", ROUTE),
     Facet("time_for_zone", "day_quarter", ["pickup_zone_id"]),
 )
@@ -25,7 +25,7 @@ FACETS = (
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each valid record by how rare its mix of amount, distance, duration, zones and time is.
 
-    A score of 0 is an entirely typical trip, and every 2.3 points mean ten times rarer.
+    A score of 0 is an entirely typical trip, and the higher a score the odder the trip.
     ``main_reason`` names the facet that contributes most.
     """
     classes = {

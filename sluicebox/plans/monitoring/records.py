@@ -3,7 +3,6 @@
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sluicebox.functions.numbers import cents
 from sluicebox.operators.combine import as_lookup

@@ -28,8 +28,8 @@ def read_drifted(
     """Stack deliveries with differing schemas as rows of ``schema`` plus ``source_file``.
 
     A delivery is a file, a folder, or a list of files that probably share a schema. Each file is
-    read with its own types, and all files of one schema share one scan. A missing path or column
-    raises here, before anything is written.
+    read with its own types, and all files of one schema share one scan. A missing path, or a
+    column that a delivery lacks, raises here, before anything is written.
     """
     paths_by_schema: dict[str, list[str]] = defaultdict(list)
     for delivery in deliveries:

@@ -1,12 +1,15 @@
 """Merging a batch into a stored table while reading and rewriting as little of it as possible."""
 
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.columns import fingerprint
-from sluicebox.operators.combine import join_null_safe, may_broadcast
+from sluicebox.functions.columns import any_of, fingerprint
+from sluicebox.functions.times import DAY_SECONDS, time_slot
+from sluicebox.operators.combine import broadcast_capacity, join_null_safe
 from sluicebox.operators.dedup import unseen_keys
 from sluicebox.sources.scratch import materialize
 from sluicebox.sources.warehouse import Warehouse
@@ -17,19 +20,21 @@ def overlapping(
 ) -> DataFrame:
     """Narrow a stored table, without a shuffle, to rows that may have a partner in the batch.
 
-    Partners agree on ``time_column``, so the batch's span of it goes to the scan, which skips files
-    of other times. If they also agree on ``keys`` and the batch is small enough, the hashes of its
-    keys are broadcast and weed out nearly all remaining rows.
+    Partners agree on ``time_column``, so only the batch's days remain. Late rows touch many days
+    with a few rows each. If partners also agree on ``keys``, the hashes of the batch's thinnest
+    days, as many as may be broadcast, weed out nearly all stored rows of those days.
     """
-    time = F.col(time_column)
-    ends = (F.unix_micros(end(time)) for end in (F.min, F.max))
-    rows, *span = batch.agg(F.count("*"), *ends).first()
-    in_span = time.between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in span))
-    narrowed = stored.filter(in_span | time.isNull())
-    if not keys or not may_broadcast(batch.sparkSession, rows, columns=1):
-        return narrowed
-    hashes = batch.select(fingerprint(*keys).alias("_hash"))
-    return narrowed.join(F.broadcast(hashes), fingerprint(*keys) == F.col("_hash"), "left_semi")
+    # One count per calendar day is fetched.
+    counts = dict(batch.groupBy(time_slot(time_column, DAY_SECONDS)).count().collect())
+    days = sorted(counts, key=counts.get)
+    room = broadcast_capacity(batch.sparkSession, columns=1) if keys else 0
+    thin = bisect_right(list(accumulate(map(counts.get, days))), room)
+    on_thin_days, on_others = (_on_days(time_column, some) for some in (days[:thin], days[thin:]))
+    if not thin:
+        return stored.filter(on_others)
+    hashes = F.broadcast(batch.filter(on_thin_days).select(fingerprint(*keys).alias("_hash")))
+    hit = stored.filter(on_thin_days).join(hashes, fingerprint(*keys) == F.col("_hash"), "semi")
+    return hit.union(stored.filter(on_others))
 
 
 def touched_partitions(stored: DataFrame, batch: DataFrame, partition_column: str) -> DataFrame:
@@ -94,3 +99,16 @@ def upsert(
     # A merge reads the rows three times, which must not repeat the work that produced them.
     once = materialize(rows) if warehouse.exists(table) else rows
     merge_partitions(warehouse, table, once, partition_column, newer_wins)
+
+
+def _on_days(time_column: str, days: Sequence[int | None]) -> Column:
+    """Whether a time lies on one of these days since 1970; ``None`` stands for a null time."""
+    time, known = F.col(time_column), [day for day in days if day is not None]
+    conditions = [time.isNull()] if None in days else []
+    if known:
+        # The plain range is what lets the scan skip files.
+        ends = (min(known), max(known) + 1)
+        start, end = (F.timestamp_seconds(F.lit(day * DAY_SECONDS)) for day in ends)
+        listed = time_slot(time, DAY_SECONDS).isin(known)
+        conditions.append((time >= start) & (time < end) & listed)
+    return any_of(conditions)

@@ -4,7 +4,6 @@ All of it lies under the folder that the cluster names in ``spark.checkpoint.dir
 DataFrames read from it lazily, so nothing is removed here; give that folder a retention policy.
 """
 
-import re
 import tempfile
 import uuid
 
@@ -21,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="sluicebox-"))
     return context.getCheckpointDir()

@@ -14,7 +14,7 @@ readers that still use them; ``superseded_folders`` lists them for a retention j
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import Self
 
@@ -137,7 +137,7 @@ class Warehouse:
             f"CREATE TABLE {staged} {columns} USING {self.file_format} {keys} "
             f"OPTIONS ({TABLE_OPTIONS}) LOCATION {sql_string(path)}"
         )
-        if partition_by or (not schema and self._describe(staged).get("partition_columns")):
+        if partition_by or (not schema and self._partition_columns(staged)):
             self.spark.catalog.recoverPartitions(staged)
         # Both tables are external, so these two statements change the catalog and no file.
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
@@ -168,6 +168,12 @@ class Warehouse:
         self.link(name, folder, df.schema, partition_by)
         return self.read(name)
 
+    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a table by a ``change`` of its rows, keeping their partitions and write ids."""
+        write_id, table = self.replaced_by(name), self.qualified(name)
+        rows, keys = change(self.spark.table(table)), self._partition_columns(table)
+        self.replace(name, rows, partition_by=keys, write_id=write_id)
+
     def replaced_by(self, name: str) -> str | None:
         """The write id of the last ``replace`` that finished; ``None`` without a table."""
         if not self.exists(name):
@@ -248,11 +254,14 @@ class Warehouse:
     def _describe(self, table: str) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").collect()[0][0])
 
+    def _partition_columns(self, table: str) -> list[str]:
+        return self._describe(table).get("partition_columns", [])
+
     def _writes(self, name: str, selection: str = "") -> list[str]:
         if not self.exists(name):
             return []
         table = self.qualified(name)
-        if self._describe(table).get("partition_columns") != [WRITE_ID]:
+        if self._partition_columns(table) != [WRITE_ID]:
             raise ValueError(f"{table} was not created as an appendable table")
         return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {table} {selection}").collect()]
 

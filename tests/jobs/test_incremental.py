@@ -64,6 +64,14 @@ def test_a_replay_equals_a_rebuild_and_a_second_one_changes_nothing(spark, wareh
     assert_same_rows(warehouse.read(QUARANTINE), rejected_trips(trips, RELAXED_LIMITS))
 
 
+def test_a_batch_repeated_after_a_replay_is_still_recognised(spark, warehouse):
+    batch = trips_frame(spark, [trip(), trip(passenger_count=8), trip(total_amount=-20)])
+    merge_batch(warehouse, batch, 1)
+    release_from_quarantine(warehouse, RELAXED_LIMITS)
+    merge_batch(warehouse, batch, 1)
+    assert (warehouse.read(SILVER).count(), warehouse.read(QUARANTINE).count()) == (2, 1)
+
+
 def test_a_backfill_replaces_or_empties_its_months_and_no_others(spark, warehouse):
     def january_files():
         return {file for file in warehouse.read(GOLD).inputFiles() if "=2023-01" in file}

@@ -100,6 +100,13 @@ def test_each_load_appends_only_the_files_that_are_new(warehouse, tmp_path):
     assert sorted(rows_of(warehouse.read(BRONZE).select("load_number"))) == [(1,), (1,), (2,)]
 
 
+def test_a_repeated_load_still_takes_a_file_that_landed_in_between(warehouse, tmp_path):
+    for _ in range(2):
+        add_file(tmp_path, JANUARY, [PUBLISHED])
+        load_new_files(warehouse, Landing(str(tmp_path), ["2023-01"]), 1)
+    assert warehouse.read(BRONZE).count() == 2
+
+
 def test_unreadable_text_is_quarantined_as_it_came(spark, warehouse, tmp_path):
     # The corrupted amount is made up for the test.
     rows = [{"vendorid": "2", "total_amount": amount} for amount in ("12,50", " 12.50")]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sluicebox import RuleSet
 from sluicebox.models.effects import fit_effects, with_estimate
 from sluicebox.models.linear import fit_linear
+from sluicebox.models.suggestions import suggest_rules
 from sluicebox.operators.validation import rejected_rows
 from sluicebox.plans.learning.anomalies import trip_anomaly_scores
 from sluicebox.plans.learning.calibration import rule_suggestions
@@ -18,6 +19,7 @@ from sluicebox.plans.learning.predictions import (
     passenger_imputation,
     quarantine_risk_model,
 )
+from sluicebox.sources.datasets import from_rows
 from sluicebox.trips.schema import CORE
 from tests.compare import answer, as_table, ask, assert_same_rows, rows_of
 from tests.tables import add_file, at, trip, trips_frame
@@ -141,7 +143,18 @@ def test_planted_oddities_score_highest_and_name_their_reason(spark, tmp_path):
     add_file(tmp_path, "trips", ordinary_trips(300) + planted * 500)
     odd = trip_anomaly_scores(spark, str(tmp_path)).filter("anomaly_score > 1")
     reasons = dict(rows_of(odd.select("total_amount", "main_reason")))
-    assert reasons == {200: "amount_for_distance", 21.5: "duration_for_distance"}
+    assert reasons == {200: "amount_for_distance", 21.5: "duration_for_amount"}
+
+
+def test_the_highest_scores_of_realistic_trips_go_to_gross_errors(spark, sample_dir):
+    gross_among_highest = f"""
+        SELECT count(*) FROM (FROM scores ORDER BY anomaly_score DESC LIMIT 40)
+        SEMI JOIN (FROM valid
+                   WHERE total_amount > 5 * (fare_amount + extra_amount + tip_amount)
+                      OR trip_distance > 100 OR seconds NOT BETWEEN 30 AND 4 * 3600)
+        USING ({TRIP})"""
+    [(gross,)] = ask(sample_dir, gross_among_highest, scores=trip_anomaly_scores(spark, sample_dir))
+    assert gross >= 36
 
 
 def test_suggested_rules_can_be_used_as_they_are(spark, tmp_path):
@@ -156,6 +169,12 @@ def test_suggested_rules_can_be_used_as_they_are(spark, tmp_path):
     ]
 
 
+def test_a_suggested_range_covers_even_the_most_extreme_numbers(spark):
+    rows = from_rows(spark, [(5e-324,), (1.79e308,)], "x double")
+    suggested = suggest_rules(rows, measures=["x"], codes=[]).filter("check_kind = 'in_range'")
+    assert rows_of(suggested.select("failed_records")) == [(0,)]
+
+
 def test_suggestions_from_odd_rows_reject_few_of_them(spark, odd_dir):
     shares = [share for (share,) in rows_of(rule_suggestions(spark, odd_dir).select("failed_pct"))]
     assert shares and max(shares) <= 2

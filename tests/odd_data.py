@@ -26,7 +26,8 @@ ODD_VALUES = {
     "tip_amount": [None, -1.0, nan, inf],
 }
 ODD_SECONDS = [-60, 0, 0.4, 1, 86_400, 86_401, 259_200, 259_201]
-ODD_PICKUPS = ["1969-12-31 23:59:59.5", "2022-12-31 23:59:59.999999", "2023-06-01", "2088-01-01"]
+ODD_PICKUPS = ["1969-12-31 23:59:59.5", "2022-12-31 23:59:59.999999", "2023-06-01"]
+ODD_PICKUPS += ["0001-01-02", "9999-11-30"]
 
 # Deliberately corrupted text.
 NUMBER_TEXTS = [None, "", "  ", "2", " -07 ", "2.50", "2.", ".5", "+2", "1e3", "2,5", "NaN", "２"]

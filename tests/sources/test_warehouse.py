@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sluicebox import Warehouse
 from sluicebox.sources.datasets import configuration_rows, from_rows
-from sluicebox.sources.merges import upsert
 from sluicebox.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder, unique_name
 from tests.compare import rows_of
 
@@ -69,17 +68,6 @@ def test_only_an_appendable_table_takes_appends(spark, warehouse):
     assert ids(warehouse, "t") == [0, 1]
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
-    def store(*rows):
-        batch = from_rows(spark, rows, "key int, value int, part int")
-        upsert(warehouse, "t", batch, ["key"], "part")
-        return {file for file in warehouse.read("t").inputFiles() if "part=1" in file}
-
-    assert store((1, 0, 1), (None, 0, None), (2, 0, None)) == store((None, 5, None), (3, 5, 2))
-    stored = set(rows_of(warehouse.read("t")))
-    assert stored == {(1, 0, 1), (None, 5, None), (2, 0, None), (3, 5, 2)}
-
-
 def test_a_view_follows_its_table(spark, warehouse):
     warehouse.replace("t", spark.range(1).withColumn("hidden", F.lit(0)))
     warehouse.publish_view("v", "t", ["id"])

@@ -22,11 +22,12 @@ def test_every_job_is_listed_with_its_purpose(command, capsys):
 
 
 def test_layers_built_by_one_command_are_queried_by_the_next(spark, command, tmp_path):
-    rows = [as_published(trip(total_amount=amount)) for amount in (10, 10, 60)]
+    rows = [as_published(trip(total_amount=amount)) for amount in (10, 10, 13, 60)]
     add_file(tmp_path, "cabs-2023-03", rows, SCHEMAS["landing_2023_03"])
     landing = ["--landing", tmp_path, "--months", "2023-03", "--file-pattern", "cabs-%Y-%m.parquet"]
     stored = ["--warehouse", tmp_path / "tables", "--namespace"]
-    assert command("build", *landing, "--max-total-amount", 50, *stored, unique_name("cli")) == 0
+    rules = ["--max-total-amount", 50, "--rule", "even", "validity", "total_amount % 2 = 0"]
+    assert command("build", *landing, *rules, *stored, unique_name("cli")) == 0
     query = ["SELECT total_amount FROM trusted_trips", "--output", tmp_path / "answer"]
     assert command("sql", *query, *stored, unique_name("cli")) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(10.0,)]

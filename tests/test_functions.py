@@ -103,6 +103,6 @@ def test_conditions_combine(values):
 
 
 def test_awkward_names_and_texts_are_escaped(spark):
-    text = "it's a `b`.c \\"
-    row = spark.sql(f"SELECT {sql_string(text)} AS {quoted(text)}").first()
-    assert row.asDict() == {text: text}
+    name, text = "it's a `b`.c \\", "it's ${spark.app.name} \\"
+    row = spark.sql(f"SELECT {sql_string(text)} AS {quoted(name)}").first()
+    assert row.asDict() == {name: text}
