@@ -16,7 +16,7 @@ from sluicebox.session import build_session, size_shuffles
 from sluicebox.sources.landing import stored_bytes
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.trips.landing import Landing
-from sluicebox.trips.rules import TripLimits
+from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -34,13 +34,11 @@ def _list_jobs(_: argparse.Namespace) -> int:
 
 
 def _build(options: argparse.Namespace) -> int:
-    chosen = {field.name: getattr(options, field.name) for field in fields(TripLimits)}
-    limits = TripLimits(**chosen | {"vendors": tuple(options.vendors)})
     landing = Landing(options.landing, options.months, options.file_pattern)
     print(f"To restart this run, repeat the command with --run-ts {options.run_ts.isoformat()}")
     spark = _session(options, *map(landing.path, landing.months))
     warehouse = _warehouse(spark, options)
-    run = Run(landing, limits, options.run_ts, [tuple(rule) for rule in options.rule])
+    run = Run(landing, _limits(options), options.run_ts, [tuple(rule) for rule in options.rule])
     result = build_layers(warehouse, run, options.stop_after)
     if options.stop_after:
         return 0
@@ -52,11 +50,16 @@ def _build(options: argparse.Namespace) -> int:
 
 def _run_job(options: argparse.Namespace) -> int:
     job = all_jobs()[options.job]
-    if options.warehouse and "warehouse" not in inspect.signature(job).parameters:
+    parameters, limits = inspect.signature(job).parameters, _limits(options)
+    if options.warehouse and "warehouse" not in parameters:
         raise SystemExit(f"{options.job} stores no tables; use --output to keep its result")
+    if limits != STANDARD_LIMITS and "limits" not in parameters:
+        raise SystemExit(f"{options.job} takes no rule limits")
     spark = _session(options, options.data)
-    stored_in = {"warehouse": _warehouse(spark, options)} if options.warehouse else {}
-    return _deliver(job(spark, options.data, **stored_in), options)
+    chosen = {"limits": limits} if "limits" in parameters else {}
+    if options.warehouse:
+        chosen["warehouse"] = _warehouse(spark, options)
+    return _deliver(job(spark, options.data, **chosen), options)
 
 
 def _query(options: argparse.Namespace) -> int:
@@ -75,6 +78,11 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     return 0
 
 
+def _limits(options: argparse.Namespace) -> TripLimits:
+    chosen = {field.name: getattr(options, field.name) for field in fields(TripLimits)}
+    return TripLimits(**chosen | {"vendors": tuple(options.vendors)})
+
+
 def _session(options: argparse.Namespace, *inputs: str) -> SparkSession:
     spark = build_session(options.master)
     size_shuffles(spark, stored_bytes(spark, *inputs))
@@ -92,12 +100,19 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--rows", type=int, default=30, help="rows of a result to print")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder for the whole result as Parquet")
+    limits = argparse.ArgumentParser(add_help=False)
+    for field in fields(TripLimits):
+        flag = f"--{field.name.replace('_', '-')}"
+        if isinstance(field.default, tuple):
+            limits.add_argument(flag, type=int, nargs="+", default=field.default)
+        else:
+            limits.add_argument(flag, type=type(field.default), default=field.default)
 
     parser = argparse.ArgumentParser(prog="sluicebox", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
 
-    build = commands.add_parser("build", parents=[common], help="build all layers from landing")
+    build = commands.add_parser("build", parents=[common, limits], help="build all layers")
     build.set_defaults(command=_build)
     build.add_argument("--landing", required=True, help="folder of the monthly deliveries")
     build.add_argument("--warehouse", required=True, help="folder of the stored tables")
@@ -113,14 +128,8 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("NAME", "DIMENSION", "CONDITION"),
         help="a further rule, whose SQL condition is true for a good row",
     )
-    for field in fields(TripLimits):
-        flag = f"--{field.name.replace('_', '-')}"
-        if isinstance(field.default, tuple):
-            build.add_argument(flag, type=int, nargs="+", default=field.default)
-        else:
-            build.add_argument(flag, type=type(field.default), default=field.default)
 
-    run = commands.add_parser("run", parents=[common, output], help="run one job")
+    run = commands.add_parser("run", parents=[common, limits, output], help="run one job")
     run.set_defaults(command=_run_job)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables")

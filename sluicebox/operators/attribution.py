@@ -80,7 +80,7 @@ def compare_rule_sets(
 ) -> DataFrame:
     """Per named rule set, the rows it rejects, and the distinct records it keeps and their mean.
 
-    A condition that several sets share is evaluated once. Records are tallied by which conditions
+    Conditions that read the same as text are evaluated once. Records are tallied by which of them
     they fail, and the sets are judged on those few tallies.
     """
     checks = {str(rule.condition): rule.fails for rules in candidates.values() for rule in rules}

@@ -51,7 +51,7 @@ RuleLike = Rule | tuple[str, str, Column | str]
 
 
 class RuleSet:
-    """Rules in a fixed order, with the expressions that judge a row by all of them.
+    """Rules in a fixed order, with the expressions that check a row against all of them.
 
     Members are ``Rule`` objects or ``(name, dimension, condition)`` tuples.
     """

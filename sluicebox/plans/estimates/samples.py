@@ -3,19 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.operators.sampling import estimate_scorecard, sample_per_rule
-from sluicebox.trips.rules import trip_rules
+from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits, trip_rules
 from sluicebox.trips.schema import CORE, read_trips
 
 
 def sampled_scorecard(
-    spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    one_in: int = 10,
+    seed: int = 1,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Estimate the scorecard from a random share of the rows, as a check before a full run."""
-    return estimate_scorecard(read_trips(spark, data_dir), trip_rules(), one_in, seed)
+    return estimate_scorecard(read_trips(spark, data_dir), trip_rules(limits), one_in, seed)
 
 
 def quarantine_review_sample(
-    spark: SparkSession, data_dir: str, size: int = 20, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    size: int = 20,
+    seed: int = 1,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Draw equally many rejected records for each rule, so that rare defects get looked at too."""
-    return sample_per_rule(read_trips(spark, data_dir), trip_rules(), CORE, size, seed)
+    return sample_per_rule(read_trips(spark, data_dir), trip_rules(limits), CORE, size, seed)

@@ -26,6 +26,7 @@ from sluicebox.trips.layers import (
     valid_trips,
     with_time_features,
 )
+from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits
 from sluicebox.trips.schema import CORE, ROUTE, read_trips
 
 DAILY_SKETCHES = "daily_trip_sketches"
@@ -47,16 +48,19 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.withColumns({name: F.hll_sketch_estimate(name) for name in sketches})
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_quantiles(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Estimate the median and tails of each month's amounts, raw and trusted.
 
     A reported amount's place in the order is off by no more than about 0.02% of the month's rows.
     """
     trips = read_trips(spark, data_dir)
-    naive = with_time_features(trips.filter(is_finite("total_amount") & picked_up_in_period()))
+    measured = trips.filter(is_finite("total_amount") & picked_up_in_period(limits))
+    layers = {NAIVE: with_time_features(measured), TRUSTED: trusted_trips(trips, limits)}
     amounts = union_by_name(
         rows.select(F.lit(layer).alias("layer"), "pickup_month", "total_amount")
-        for layer, rows in ((NAIVE, naive), (TRUSTED, trusted_trips(trips)))
+        for layer, rows in layers.items()
     )
     keys = ["layer", "pickup_month"]
     months = sketch_groups(amounts, keys, {"amounts": quantile_sketch("total_amount")})
@@ -66,9 +70,9 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.select(*keys, "per_mille", "row_count", "amount")
 
 
-def daily_trip_sketches(bronze: DataFrame) -> DataFrame:
+def daily_trip_sketches(bronze: DataFrame, limits: TripLimits = STANDARD_LIMITS) -> DataFrame:
     """Per day of loading, the valid rows and a sketch of their trips that is at most 64 KB."""
-    dated = valid_trips(bronze).withColumn("ingestion_date", utc_date("ingestion_ts"))
+    dated = valid_trips(bronze, limits).withColumn("ingestion_date", utc_date("ingestion_ts"))
     days = sketch_groups(dated, ["ingestion_date"], {"trips": distinct_sketch(CORE, precision=16)})
     return days.withColumnRenamed("row_count", "valid_rows")
 
@@ -90,14 +94,18 @@ def roll_up_sketches(daily: DataFrame) -> DataFrame:
 
 
 def distinct_trip_rollup(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Store a sketch of each day's trusted trips, and count distinct trips per month from them."""
     warehouse = warehouse or Warehouse.scratch(spark, "rollup")
+    daily = daily_trip_sketches(read_trips(spark, data_dir), limits)
     # A task that meets more than 128 days would otherwise stop hashing and sort all its rows.
     with session_settings(spark, {SKETCHES_PER_TASK: "1024"}):
-        daily = warehouse.replace(DAILY_SKETCHES, daily_trip_sketches(read_trips(spark, data_dir)))
-    return roll_up_sketches(daily)
+        stored = warehouse.replace(DAILY_SKETCHES, daily)
+    return roll_up_sketches(stored)
 
 
 def frequent_amounts(
@@ -117,10 +125,11 @@ def resent_trip_screen(
     data_dir: str,
     warehouse: Warehouse | None = None,
     new_since: Moment = "2023-04-01",
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Mark the newly loaded trips that a stored Bloom filter of earlier trips may already hold."""
     warehouse = warehouse or Warehouse.scratch(spark, "screen")
-    valid = valid_trips(read_trips(spark, data_dir))
+    valid = valid_trips(read_trips(spark, data_dir), limits)
     is_new = within_period("ingestion_ts", new_since, None)
     seen = warehouse.replace(SEEN_TRIPS, membership_filter(valid.filter(~is_new), CORE))
     return with_membership(deduplicate(valid.filter(is_new), CORE), CORE, seen, "maybe_seen")

@@ -9,15 +9,18 @@ from sluicebox.operators.reversals import with_reversed
 from sluicebox.sources.datasets import read_table
 from sluicebox.trips import questions
 from sluicebox.trips.layers import trusted_trips, valid_trips, with_time_features
+from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits
 from sluicebox.trips.schema import CORE, REFUND_KEY, read_trips
 
 OCCUPANCY_MONTH = "2023-05"
 
 
-def monthly_amount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_amount_impact(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Show how cleaning changes the mean amount per month, with the change in percent."""
     trips = read_trips(spark, data_dir)
-    return questions.amount_by_month(trips, trusted_trips(trips))
+    return questions.amount_by_month(trips, trusted_trips(trips, limits))
 
 
 def monthly_amount_naive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,25 +28,32 @@ def monthly_amount_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.naive_amount_by_month(read_trips(spark, data_dir)).orderBy("pickup_month")
 
 
-def monthly_amount_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_amount_trusted(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Give the mean amount and the number of trusted trips per month."""
-    trusted = trusted_trips(read_trips(spark, data_dir))
+    trusted = trusted_trips(read_trips(spark, data_dir), limits)
     return questions.trusted_amount_by_month(trusted).orderBy("pickup_month")
 
 
-def monthly_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue_impact(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Show how cleaning changes total revenue per month, with the change in percent."""
     trips = read_trips(spark, data_dir)
-    return questions.revenue_by_month(trips, trusted_trips(trips))
+    return questions.revenue_by_month(trips, trusted_trips(trips, limits))
 
 
-def monthly_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_net_revenue(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Give each month's trusted revenue with and without the trips that were refunded in full.
 
     The rules reject a refund but keep its charge, so trusted revenue alone is too high.
     """
     trips = read_trips(spark, data_dir)
-    marked = with_reversed(trusted_trips(trips), trips, REFUND_KEY, "total_amount", "refunded")
+    trusted = trusted_trips(trips, limits)
+    marked = with_reversed(trusted, trips, REFUND_KEY, "total_amount", "refunded")
     months = marked.groupBy("pickup_month").agg(
         F.expr("count(*) AS trips_trusted"),
         F.expr("count_if(refunded) AS trips_refunded"),
@@ -54,11 +64,14 @@ def monthly_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_passengers_impact(
-    spark: SparkSession, data_dir: str, month: str = OCCUPANCY_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    month: str = OCCUPANCY_MONTH,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Show how cleaning changes the mean number of passengers per hour of day in one month."""
     trips = read_trips(spark, data_dir)
-    return questions.passengers_by_hour(trips, trusted_trips(trips), month)
+    return questions.passengers_by_hour(trips, trusted_trips(trips, limits), month)
 
 
 def hourly_passengers_naive(
@@ -70,20 +83,25 @@ def hourly_passengers_naive(
 
 
 def hourly_passengers_trusted(
-    spark: SparkSession, data_dir: str, month: str = OCCUPANCY_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    month: str = OCCUPANCY_MONTH,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Give the trusted mean number of passengers per hour of day in one month."""
-    trusted = trusted_trips(read_trips(spark, data_dir))
+    trusted = trusted_trips(read_trips(spark, data_dir), limits)
     return questions.trusted_passengers_by_hour(trusted, month).orderBy("pickup_hour")
 
 
-def zone_amount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_amount_impact(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Show where cleaning matters most: the raw and trusted mean amount of each pickup zone.
 
     A trip reported from two zones counts once in each.
     """
     trips, zone = read_trips(spark, data_dir), "pickup_zone_id"
-    trusted = deduplicate(valid_trips(trips), [*CORE, zone])
+    trusted = deduplicate(valid_trips(trips, limits), [*CORE, zone])
     measures = {"avg": F.avg("total_amount"), "trips": F.count("*")}
     figures = compare_layers(trips, trusted, [zone], measures)
     names = read_table(spark, data_dir, "zones").withColumnRenamed("zone_id", zone)
@@ -91,12 +109,14 @@ def zone_amount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select(zone, "zone_name", "district", *figures.columns[1:])
 
 
-def impact_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def impact_cube(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Give raw and trusted figures for every combination of vendor, month and hour, with totals."""
     trips = read_trips(spark, data_dir)
     return compare_in_cube(
         with_time_features(trips),
-        trusted_trips(trips),
+        trusted_trips(trips, limits),
         keys={"vendor_id": "v", "pickup_month": "m", "pickup_hour": "h"},
         count_name="trips",
         means={"avg": "total_amount", "avg_pass": "passenger_count"},

@@ -39,14 +39,15 @@ def gold_month_backfill(
     warehouse: Warehouse | None = None,
     built_before: Moment = "2023-04-01",
     months: tuple[str, ...] = ("2023-02", "2023-03"),
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Build gold as of one load time, then rebuild chosen months with the rows that came later."""
     warehouse = warehouse or Warehouse.scratch(spark, "backfill")
     trips = read_trips(spark, data_dir)
-    early = trusted_trips(trips.filter(within_period("ingestion_ts", None, built_before)))
+    early = trusted_trips(trips.filter(within_period("ingestion_ts", None, built_before)), limits)
     gold = warehouse.replace(GOLD, early, partition_by=["pickup_month"])
     before = materialize(gold.groupBy("pickup_month").agg(F.count("*").alias("trips_before")))
-    rebuild_months(warehouse, trips, months)
+    rebuild_months(warehouse, trips, months, limits)
     after = (
         warehouse.read(GOLD)
         .groupBy("pickup_month")

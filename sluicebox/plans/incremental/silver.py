@@ -77,14 +77,15 @@ def quarantine_replay(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    limits: TripLimits = RELAXED_LIMITS,
+    limits: TripLimits = STANDARD_LIMITS,
+    relaxed: TripLimits = RELAXED_LIMITS,
 ) -> DataFrame:
-    """Store silver and quarantine under the standard limits, then release what wider ones admit."""
+    """Store silver and quarantine under one set of limits, then release what wider ones admit."""
     warehouse = warehouse or Warehouse.scratch(spark, "replay")
     trips = read_trips(spark, data_dir)
     run_together(
         spark,
-        lambda: warehouse.replace(SILVER, trusted_trips(trips), appendable=True),
-        lambda: warehouse.replace(QUARANTINE, rejected_trips(trips), appendable=True),
+        lambda: warehouse.replace(SILVER, trusted_trips(trips, limits), appendable=True),
+        lambda: warehouse.replace(QUARANTINE, rejected_trips(trips, limits), appendable=True),
     )
-    return release_from_quarantine(warehouse, limits)
+    return release_from_quarantine(warehouse, relaxed)

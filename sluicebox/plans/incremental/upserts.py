@@ -10,6 +10,7 @@ from sluicebox.plans.incremental.batches import batches_by_load_time
 from sluicebox.sources.merges import merge_partitions, touched_partitions
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.trips.layers import valid_trips
+from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits
 from sluicebox.trips.schema import CORE, LINEAGE, ROUTE, read_trips
 
 LATEST_LOADS = "bronze_latest"
@@ -54,12 +55,14 @@ def redelivered_file_upsert(
     return warehouse.read(LATEST_LOADS).select(*trips.columns)
 
 
-def apply_amendments(warehouse: Warehouse, batch: DataFrame) -> None:
+def apply_amendments(
+    warehouse: Warehouse, batch: DataFrame, limits: TripLimits = STANDARD_LIMITS
+) -> None:
     """Insert the batch's new valid trips and update known ones, rewriting only the months touched.
 
     The latest version wins, so batches may come in any order and any number of times.
     """
-    versions = valid_trips(batch).select(
+    versions = valid_trips(batch, limits).select(
         *TRIP_IDENTITY,
         *VERSION_ORDER,
         F.col("ingestion_ts").alias("first_ingestion_ts"),
@@ -69,12 +72,15 @@ def apply_amendments(warehouse: Warehouse, batch: DataFrame) -> None:
 
 
 def amended_trip_upsert(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Apply bronze batch by batch so that a trip sent again replaces its earlier version."""
     warehouse = warehouse or Warehouse.scratch(spark, "amendments")
     for batch in batches_by_load_time(read_trips(spark, data_dir)).values():
-        apply_amendments(warehouse, batch)
+        apply_amendments(warehouse, batch, limits)
     trip = ("vendor_id", "pickup_ts", "dropoff_ts", *ROUTE, "total_amount", "passenger_count")
     return warehouse.read(AMENDED_TRIPS).select(*trip, "ingestion_ts", "first_ingestion_ts")
 

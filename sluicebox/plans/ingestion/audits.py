@@ -13,8 +13,8 @@ from sluicebox.operators.lineage import (
 )
 from sluicebox.sources.datasets import from_rows, read_table, table_path
 from sluicebox.sources.landing import stored_schema
-from sluicebox.trips.landing import RENAMES, Landing
-from sluicebox.trips.rules import trip_rules
+from sluicebox.trips.landing import MONTHS, RENAMES, Landing
+from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits, trip_rules
 from sluicebox.trips.schema import CORE, CORE_SCHEMA, read_trips
 
 DRIFT_SCHEMA = """
@@ -23,14 +23,18 @@ DRIFT_SCHEMA = """
 """
 
 
-def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_manifest(
+    spark: SparkSession, data_dir: str, months: tuple[str, ...] = MONTHS
+) -> DataFrame:
     """List the landed monthly files with their sizes and modification times."""
-    return Landing(data_dir).files(spark).drop("source_month")
+    return Landing(data_dir, months).files(spark).drop("source_month")
 
 
-def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift_report(
+    spark: SparkSession, data_dir: str, months: tuple[str, ...] = MONTHS
+) -> DataFrame:
     """Show which columns of each delivery bronze keeps, casts, drops or misses."""
-    landing = Landing(data_dir)
+    landing = Landing(data_dir, months)
     tables = [*map(landing.table_name, landing.months), "landing_text"]
     schemas = {table: stored_schema(spark, table_path(data_dir, table)) for table in tables}
     entries = [
@@ -64,13 +68,15 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_loads(read_trips(spark, data_dir), CORE)
 
 
-def file_month_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_month_leakage(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Count rows by the month in their file's name and their own month, to find misplaced ones."""
     month = F.trunc(utc_date("pickup_ts"), "month").alias("month")
     per_file = (
         read_trips(spark, data_dir)
         .groupBy("source_file", month)
-        .agg(F.count("*").alias("rows"), F.count_if(trip_rules().is_valid).alias("valid"))
+        .agg(F.count("*").alias("rows"), F.count_if(trip_rules(limits).is_valid).alias("valid"))
     )
     # Paths are searched after the aggregation: once per file and month instead of once per row.
     pairs = per_file.groupBy(

@@ -15,7 +15,7 @@ from sluicebox.plans.layers import stages
 from sluicebox.session import run_together
 from sluicebox.sources.scratch import materialize
 from sluicebox.sources.warehouse import Warehouse
-from sluicebox.trips.landing import Landing
+from sluicebox.trips.landing import MONTHS, Landing
 from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits, trip_rules
 
 LAYERS = (
@@ -65,10 +65,16 @@ def build_layers(warehouse: Warehouse, run: Run, stop_after: str | None = None)
 
 
 def landing_to_gold_run(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    months: tuple[str, ...] = MONTHS,
+    limits: TripLimits = STANDARD_LIMITS,
+    run_ts: Moment | None = None,
 ) -> DataFrame:
     """Build every layer from the monthly files and show, in one row, that no row was lost."""
-    return build_layers(warehouse or Warehouse.scratch(spark, "layers"), Run(Landing(data_dir)))
+    run = Run(Landing(data_dir, months), limits, run_ts or now())
+    return build_layers(warehouse or Warehouse.scratch(spark, "layers"), run)
 
 
 def landing_to_gold_restart(spark: SparkSession, data_dir: str) -> DataFrame:

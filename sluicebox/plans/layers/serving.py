@@ -6,6 +6,7 @@ from sluicebox.functions.times import Moment, instant, now
 from sluicebox.plans.layers import stages
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.trips.layers import trusted_trips
+from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits
 from sluicebox.trips.schema import read_trips
 
 MONTHLY_SUMMARY = """
@@ -40,11 +41,15 @@ def daily_vendor_figures(spark: SparkSession, view: str, start: Moment, end: Mom
 
 
 def gold_publish(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Store silver, publish it as the gold table and view, and summarize each month through it."""
     warehouse = warehouse or Warehouse.scratch(spark, "gold")
-    warehouse.replace(stages.SILVER, trusted_trips(read_trips(spark, data_dir)), appendable=True)
+    trusted = trusted_trips(read_trips(spark, data_dir), limits)
+    warehouse.replace(stages.SILVER, trusted, appendable=True)
     stages.store_gold(warehouse, now())
     return monthly_summary(spark, stages.publish_gold_view(warehouse))
 
@@ -54,6 +59,7 @@ def view_period_query(
     data_dir: str,
     start: Moment = "2023-03-10 12:00",
     end: Moment = "2023-04-20 12:00",
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Ask a view of the trusted trips for daily figures per vendor in a period.
 
@@ -61,5 +67,5 @@ def view_period_query(
     only its trips are deduplicated.
     """
     view = "live_trusted_trips"
-    trusted_trips(read_trips(spark, data_dir)).createOrReplaceTempView(view)
+    trusted_trips(read_trips(spark, data_dir), limits).createOrReplaceTempView(view)
     return daily_vendor_figures(spark, view, start, end)

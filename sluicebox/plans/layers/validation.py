@@ -62,41 +62,52 @@ def quarantine_trips(
     return with_reasons_as_text(stages.replace_quarantine(warehouse, rejected, now()))
 
 
-def quarantine_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
+def quarantine_preview(
+    spark: SparkSession, data_dir: str, rows: int = 10, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Show a few rejected rows, whichever are found first, with amount, passengers and reasons."""
-    rejected = with_reasons_as_text(rejected_trips(read_trips(spark, data_dir)))
+    rejected = with_reasons_as_text(rejected_trips(read_trips(spark, data_dir), limits))
     return rejected.select("total_amount", "passenger_count", REASONS).limit(rows)
 
 
-def silver_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+def silver_preview(
+    spark: SparkSession, data_dir: str, rows: int = 5, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Show the earliest trusted trips with their time features."""
-    return trusted_trips(read_trips(spark, data_dir)).orderBy("pickup_ts", *CORE).limit(rows)
+    trusted = trusted_trips(read_trips(spark, data_dir), limits)
+    return trusted.orderBy("pickup_ts", *CORE).limit(rows)
 
 
-def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_report(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Measure uniqueness: the valid rows before and after removing copies."""
-    return count_duplicates(valid_trips(read_trips(spark, data_dir)), CORE)
+    return count_duplicates(valid_trips(read_trips(spark, data_dir), limits), CORE)
 
 
-def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_counts(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Count the rows of bronze, the quarantine and silver."""
-    return count_layers(_layers_of(read_trips(spark, data_dir)))
+    return count_layers(_layers_of(read_trips(spark, data_dir), limits))
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Show month by month that each bronze row was quarantined, a duplicate, or reached silver."""
     bronze = read_trips(spark, data_dir)
-    layers = {name: with_time_features(rows) for name, rows in _layers_of(bronze).items()}
-    copies = with_time_features(count_copies(valid_trips(bronze), CORE))
+    layers = {name: with_time_features(rows) for name, rows in _layers_of(bronze, limits).items()}
+    copies = with_time_features(count_copies(valid_trips(bronze, limits), CORE))
     duplicates = copies.groupBy("pickup_month").agg(*duplicate_figures())
     return reconcile(layers, duplicates, by=["pickup_month"])
 
 
-def _layers_of(bronze: DataFrame) -> dict[str, DataFrame]:
+def _layers_of(bronze: DataFrame, limits: TripLimits) -> dict[str, DataFrame]:
     return {
         stages.BRONZE: bronze,
-        stages.QUARANTINE: rejected_trips(bronze),
-        stages.SILVER: trusted_trips(bronze),
+        stages.QUARANTINE: rejected_trips(bronze, limits),
+        stages.SILVER: trusted_trips(bronze, limits),
     }
 
 

@@ -10,6 +10,7 @@ from sluicebox.models.rarity import Facet, fit_rarity, with_rarity
 from sluicebox.operators.dedup import deduplicate
 from sluicebox.sources.scratch import materialize
 from sluicebox.trips.layers import valid_trips
+from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits
 from sluicebox.trips.schema import CORE, ROUTE, read_trips
 
 # What can be odd about a trip, and among which trips each of these is judged.
@@ -22,7 +23,9 @@ FACETS = (
 )
 
 
-def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_anomaly_scores(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Score each valid record by how rare its mix of amount, distance, duration, zones and time is.
 
     A score of 0 is an entirely typical trip, and the higher a score the odder the trip.
@@ -34,7 +37,7 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "duration_class": _size_class(seconds_between("pickup_ts", "dropoff_ts")),
         "day_quarter": F.floor(utc_hour("pickup_ts") / 6),
     }
-    valid = valid_trips(read_trips(spark, data_dir))
+    valid = valid_trips(read_trips(spark, data_dir), limits)
     records = materialize(deduplicate(valid, [*CORE, "trip_distance", *ROUTE]).withColumns(classes))
     return with_rarity(records, FACETS, fit_rarity(records, FACETS)).drop(*classes)
 

@@ -7,7 +7,7 @@ from sluicebox.models.suggestions import suggest_rules
 from sluicebox.operators.iteration import clip_outliers, rake
 from sluicebox.sources.scratch import materialize
 from sluicebox.trips.layers import picked_up_in_period, valid_trips, with_time_features
-from sluicebox.trips.rules import trip_rules
+from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits, trip_rules
 from sluicebox.trips.schema import AMOUNT_COMPONENTS, ROUTE, read_trips
 
 MONEY_COLUMNS = ("total_amount", *AMOUNT_COMPONENTS)
@@ -15,31 +15,37 @@ CODE_COLUMNS = ("vendor_id", "passenger_count", "payment_type", "store_and_fwd_f
 TIME_COLUMNS = ("pickup_ts", "dropoff_ts", "ingestion_ts")
 
 
-def clipped_amount_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_amount_limits(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Derive an amount cap for each pickup zone by repeatedly removing its outliers."""
-    zoned = valid_trips(read_trips(spark, data_dir)).filter("pickup_zone_id IS NOT NULL")
+    zoned = valid_trips(read_trips(spark, data_dir), limits).filter("pickup_zone_id IS NOT NULL")
     return clip_outliers(zoned, ["pickup_zone_id"], "total_amount").withColumnsRenamed(
         {"cuts": "rounds", "mean": "mean_amount", "limit": "amount_limit"}
     )
 
 
-def trusted_reweighting(spark: SparkSession, data_dir: str) -> DataFrame:
+def trusted_reweighting(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Weight valid rows to stand in for rejected ones, evening out vendors, hours and zones."""
     margins = ["vendor_id", "pickup_hour", "pickup_zone_id"]
-    trips = with_time_features(read_trips(spark, data_dir).filter(picked_up_in_period()))
+    trips = with_time_features(read_trips(spark, data_dir).filter(picked_up_in_period(limits)))
     cells = trips.groupBy(*margins).agg(
-        F.count("*").alias("row_count"), F.count_if(trip_rules().is_valid).alias("valid_rows")
+        F.count("*").alias("row_count"), F.count_if(trip_rules(limits).is_valid).alias("valid_rows")
     )
     return rake(cells.filter("valid_rows > 0"), margins, "row_count", "valid_rows")
 
 
-def rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_suggestions(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Suggest ranges, allowed values and relations that nearly all valid records obey.
 
     Each suggestion carries its SQL condition and the number of records that it would reject.
     Copies count once, so that a stuck meter cannot make its own values look normal.
     """
-    valid = valid_trips(read_trips(spark, data_dir)).drop("source_file")
+    valid = valid_trips(read_trips(spark, data_dir), limits).drop("source_file")
     content = [column for column in valid.columns if column != "ingestion_ts"]
     records = materialize(valid.groupBy(*content).agg(F.min("ingestion_ts").alias("ingestion_ts")))
     return suggest_rules(

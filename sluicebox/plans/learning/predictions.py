@@ -39,10 +39,11 @@ def expected_amount_model(
     data_dir: str,
     warehouse: Warehouse | None = None,
     training_end: Moment = TRAINING_END,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Learn a trip's price from distance and duration, and flag later trips at over thrice that."""
     warehouse = warehouse or Warehouse.scratch(spark, "amounts")
-    measured = valid_trips(read_trips(spark, data_dir)).filter(
+    measured = valid_trips(read_trips(spark, data_dir), limits).filter(
         f"trip_distance > 0 AND trip_distance <= {MAX_PLAUSIBLE_MILES}"
     )
     records = with_duration(deduplicate(measured, [*CORE, "trip_distance"]))
@@ -67,7 +68,7 @@ def passenger_imputation(
 ) -> DataFrame:
     """Estimate the passengers of trips that lack only their count, from the kind of day and hour.
 
-    Trusted trips after the training period are estimated too, as a ``holdout`` by which to judge
+    Trusted trips after the training period are estimated too, as a ``holdout`` by which to assess
     the ``missing`` ones. Estimates are stored apart from silver, in a column of their own.
     """
     warehouse = warehouse or Warehouse.scratch(spark, "imputation")
@@ -100,10 +101,11 @@ def quarantine_risk_model(
     data_dir: str,
     warehouse: Warehouse | None = None,
     training_end: Moment = TRAINING_END,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Learn which kinds of record get rejected, and predict the invalid share in later loads."""
     warehouse = warehouse or Warehouse.scratch(spark, "risk")
-    trips, invalid = with_time_features(read_trips(spark, data_dir)), trip_rules().any_fails
+    trips, invalid = with_time_features(read_trips(spark, data_dir)), trip_rules(limits).any_fails
     terms = ("payment_type", ["vendor_id", "pickup_zone_id", "pickup_hour"])
     in_training = within_period("ingestion_ts", None, training_end)
     fitted = fit_effects(trips.filter(in_training), *terms, invalid.cast("int"))

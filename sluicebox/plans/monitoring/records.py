@@ -12,42 +12,53 @@ from sluicebox.operators.profile import profile_cleaning
 from sluicebox.operators.quantiles import exact_quantiles
 from sluicebox.operators.reversals import count_reversals
 from sluicebox.trips.layers import valid_trips
-from sluicebox.trips.rules import trip_rules
+from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits, trip_rules
 from sluicebox.trips.schema import CORE, REFUND_KEY, ROUTE, read_trips
 
 QUARTILES = {"q1_cents": Fraction(1, 4), "q3_cents": Fraction(3, 4)}
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profile(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Profile the core columns before and after cleaning: nulls, NaN, distinct values and range."""
-    return profile_cleaning(read_trips(spark, data_dir), trip_rules(), CORE)
+    return profile_cleaning(read_trips(spark, data_dir), trip_rules(limits), CORE)
 
 
-def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_groups(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Trace the trips that came more than once back to their files, as silver keeps no lineage."""
-    valid = valid_trips(read_trips(spark, data_dir))
+    valid = valid_trips(read_trips(spark, data_dir), limits)
     return trace_duplicates(valid, CORE, "source_file", "ingestion_ts")
 
 
 def near_duplicate_clusters(
-    spark: SparkSession, data_dir: str, tolerance_seconds: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    tolerance_seconds: int = 30,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Group valid records of one trip that were sent again with slightly shifted clocks."""
     keys = ["vendor_id", "passenger_count", "total_amount", *ROUTE]
-    valid = valid_trips(read_trips(spark, data_dir))
+    valid = valid_trips(read_trips(spark, data_dir), limits)
     members = cluster_shifted_records(valid, keys, "pickup_ts", "dropoff_ts", tolerance_seconds)
     return members.select(*CORE, *ROUTE, "cluster_pickup_ts", "cluster_dropoff_ts", "cluster_size")
 
 
-def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def refund_matching(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Match refunds to the charges they reverse, showing which still count as trusted revenue."""
     timed = read_trips(spark, data_dir).filter("pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL")
-    return count_reversals(timed, REFUND_KEY, "total_amount", trip_rules().is_valid)
+    return count_reversals(timed, REFUND_KEY, "total_amount", trip_rules(limits).is_valid)
 
 
-def route_amount_outliers(spark: SparkSession, data_dir: str, spreads: int = 3) -> DataFrame:
+def route_amount_outliers(
+    spark: SparkSession, data_dir: str, spreads: int = 3, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Find valid rows whose amount lies far above the upper quartile of their route."""
-    valid = valid_trips(read_trips(spark, data_dir))
+    valid = valid_trips(read_trips(spark, data_dir), limits)
     routed = valid.dropna(subset=ROUTE).withColumn("cents", cents("total_amount"))
     quartiles = as_lookup(exact_quantiles(routed, ROUTE, "cents", QUARTILES))
     return (

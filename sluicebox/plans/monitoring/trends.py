@@ -56,13 +56,16 @@ def arrival_lag(spark: SparkSession, data_dir: str, late_after_days: int = 14) -
 
 
 def month_completeness(
-    spark: SparkSession, data_dir: str, days_after: tuple[int, ...] = (0, 1, 3, 7, 14, 30)
+    spark: SparkSession,
+    data_dir: str,
+    days_after: tuple[int, ...] = (0, 1, 3, 7, 14, 30),
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Show what share of a month's trusted trips had been loaded some days after the month ended.
 
     This tells how long to wait before publishing a month, and when to backfill it.
     """
-    valid = valid_trips(read_trips(spark, data_dir))
+    valid = valid_trips(read_trips(spark, data_dir), limits)
     trips = valid.groupBy(*CORE).agg(F.min("ingestion_ts").alias("first_loaded"))
     delay = F.date_diff(utc_date("first_loaded"), F.last_day(utc_date("pickup_ts"))).alias("delay")
     per_delay = trips.groupBy(month_start("pickup_ts").alias("pickup_month"), delay).count()
@@ -109,9 +112,11 @@ def history_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard_regressions(read_table(spark, data_dir, "dq_history"))
 
 
-def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_drift(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Compare each vendor's distribution of trusted amounts with that of the month before."""
-    trusted = trusted_trips(read_trips(spark, data_dir))
+    trusted = trusted_trips(read_trips(spark, data_dir), limits)
     gaps = monthly_distribution_gap(trusted, ["vendor_id"], "pickup_month", "total_amount")
     return gaps.withColumnsRenamed(
         {"rows_current": "trips_current", "rows_previous": "trips_previous"}

@@ -11,14 +11,16 @@ from sluicebox.operators.rule_specs import read_specs, score_specs
 from sluicebox.operators.rules import CONSISTENCY, Rule
 from sluicebox.operators.scorecards import coverage, rule_catalog
 from sluicebox.sources.datasets import read_table
-from sluicebox.trips.rules import trip_rules
+from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits, trip_rules
 from sluicebox.trips.schema import AMOUNT_COMPONENTS, ROUTE, read_trips
 
 
-def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_coverage(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Report how many built-in and configured rules there are, and the dimensions they cover."""
     catalogs = {
-        "builtin": rule_catalog(spark, trip_rules()),
+        "builtin": rule_catalog(spark, trip_rules(limits)),
         "configured": read_table(spark, data_dir, "rule_specs"),
     }
     return union_by_name(
@@ -39,7 +41,9 @@ def components_add_up(tolerance: float = 0.005) -> Rule:
     return Rule("components_add_up", CONSISTENCY, F.abs(difference) <= tolerance)
 
 
-def amount_component_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_component_check(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Show per vendor what a rule that totals must equal their components would newly reject."""
     rule = components_add_up()
     return (
@@ -49,7 +53,7 @@ def amount_component_check(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("total_records"),
             F.count(rule.condition).alias("checked_records"),
             F.count_if(rule.fails).alias("failed_records"),
-            F.count_if(rule.fails & trip_rules().is_valid).alias("newly_rejected"),
+            F.count_if(rule.fails & trip_rules(limits).is_valid).alias("newly_rejected"),
         )
     )
 

@@ -13,29 +13,35 @@ from sluicebox.operators.segments import concentrated_segments
 from sluicebox.operators.validation import with_reasons_as_text
 from sluicebox.sources.datasets import configuration_rows, read_table
 from sluicebox.trips.layers import with_time_features
-from sluicebox.trips.rules import TripLimits, trip_rules
+from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits, trip_rules
 from sluicebox.trips.schema import CORE, read_trips
 
 SEGMENT_ATTRIBUTES = ("vendor_id", "payment_type", "pickup_zone_id", "pickup_date", "pickup_hour")
 
 
-def failure_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_combinations(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Show which rules fail together, by grouping rejected rows by their full list of reasons."""
     trips = read_trips(spark, data_dir)
-    return with_reasons_as_text(reason_combinations(trips, trip_rules(), "source_file"))
+    return with_reasons_as_text(reason_combinations(trips, trip_rules(limits), "source_file"))
 
 
-def rule_waiver_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_waiver_impact(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Show the rows that each rule alone keeps out, and the trusted answer without that rule."""
-    effects = waiver_effects(read_trips(spark, data_dir), trip_rules(), CORE, "total_amount")
+    effects = waiver_effects(read_trips(spark, data_dir), trip_rules(limits), CORE, "total_amount")
     return effects.withColumnsRenamed(
         {"records_if_waived": "trips_if_waived", "mean_if_waived": "avg_if_waived"}
     )
 
 
-def cleaning_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_waterfall(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Follow the row count and mean amount from raw to trusted, one cleaning step at a time."""
-    steps = waterfall(read_trips(spark, data_dir), trip_rules(), CORE, "total_amount")
+    steps = waterfall(read_trips(spark, data_dir), trip_rules(limits), CORE, "total_amount")
     return steps.withColumnRenamed("mean_left", "avg_amount_left")
 
 
@@ -49,8 +55,10 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.toDF("setting_name", "quarantine_rows", "trips_trusted", "avg_trusted")
 
 
-def failure_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_root_causes(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Find the mixes of vendor, payment type, zone, day and hour where invalid rows concentrate."""
     trips = with_time_features(read_trips(spark, data_dir))
     dated = trips.withColumn("pickup_date", utc_date("pickup_ts"))
-    return concentrated_segments(dated, SEGMENT_ATTRIBUTES, trip_rules().any_fails)
+    return concentrated_segments(dated, SEGMENT_ATTRIBUTES, trip_rules(limits).any_fails)

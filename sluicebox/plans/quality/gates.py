@@ -13,7 +13,7 @@ from sluicebox.operators.rule_specs import read_specs
 from sluicebox.operators.validation import with_reasons_as_text
 from sluicebox.sources.datasets import read_table
 from sluicebox.sources.warehouse import Warehouse
-from sluicebox.trips.rules import trip_rules
+from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits, trip_rules
 from sluicebox.trips.schema import CORE, LINEAGE, QUARANTINE_COLUMNS, read_trips
 
 LOAD_VERDICTS = "gate_verdicts"
@@ -26,13 +26,14 @@ def file_quality_gate(
     data_dir: str,
     warehouse: Warehouse | None = None,
     max_invalid_share: Fraction = Fraction(1, 10),
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Accept or hold back each load of a file by its share of invalid rows.
 
     The rows end up in the views ``gate_released``, ``gate_quarantine`` and ``gate_held``.
     """
     warehouse = warehouse or Warehouse.scratch(spark, "gate")
-    trips, rules = read_trips(spark, data_dir).select(*CORE, *LINEAGE), trip_rules()
+    trips, rules = read_trips(spark, data_dir).select(*CORE, *LINEAGE), trip_rules(limits)
     loads = judge_loads(trips, rules, LINEAGE, max_invalid_share)
     verdicts = warehouse.replace(LOAD_VERDICTS, loads)
     routed = route_by_load(trips, rules, LINEAGE, verdicts)

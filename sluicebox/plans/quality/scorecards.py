@@ -10,33 +10,42 @@ from sluicebox.plans.layers.stages import HISTORY, record_scorecard
 from sluicebox.sources.datasets import read_table
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.trips.layers import with_time_features
-from sluicebox.trips.rules import trip_rules
+from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits, trip_rules
 from sluicebox.trips.schema import CORE, read_trips
 
 
 def quality_scorecard(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Count the rows failing each rule, worst rule first, and record that in the history."""
     warehouse = warehouse or Warehouse.scratch(spark, "scorecard")
-    card = scorecard(read_trips(spark, data_dir), trip_rules(), digits=4)
+    card = scorecard(read_trips(spark, data_dir), trip_rules(limits), digits=4)
     return worst_first(record_scorecard(warehouse, card, now()).drop("run_ts"))
 
 
-def failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_rate(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Give one wide row with each rule's failures and the share of rows failing any rule."""
-    return failure_counts(read_trips(spark, data_dir), trip_rules())
+    return failure_counts(read_trips(spark, data_dir), trip_rules(limits))
 
 
-def dimension_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_scorecard(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Score the trips on the five dimensions of the rules and on uniqueness."""
-    return dimension_scores(read_trips(spark, data_dir), trip_rules(), CORE)
+    return dimension_scores(read_trips(spark, data_dir), trip_rules(limits), CORE)
 
 
-def vendor_month_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_month_scorecard(
+    spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
+) -> DataFrame:
     """Break the scorecard down by vendor and month, to show who sends which defects and when."""
     trips = with_time_features(read_trips(spark, data_dir))
-    return scorecard(trips, trip_rules(), by=["vendor_id", "pickup_month"])
+    return scorecard(trips, trip_rules(limits), by=["vendor_id", "pickup_month"])
 
 
 def scorecard_history_append(
@@ -45,6 +54,7 @@ def scorecard_history_append(
     warehouse: Warehouse | None = None,
     plain_run: Moment = "2023-08-01",
     labelled_run: Moment = "2023-08-02",
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Take over an existing history and record two runs, the second with a new ``dataset`` column.
 
@@ -52,7 +62,7 @@ def scorecard_history_append(
     """
     warehouse = warehouse or Warehouse.scratch(spark, "history")
     warehouse.append(HISTORY, read_table(spark, data_dir, "dq_history"), "imported")
-    card = scorecard(read_trips(spark, data_dir), trip_rules(), digits=4)
+    card = scorecard(read_trips(spark, data_dir), trip_rules(limits), digits=4)
     recorded = record_scorecard(warehouse, card, plain_run)
     record_scorecard(warehouse, recorded.withColumn("dataset", F.lit("trips")), labelled_run)
     return warehouse.read(HISTORY)

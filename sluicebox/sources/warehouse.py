@@ -130,7 +130,7 @@ class Warehouse:
 
         Without a ``schema`` the columns and the partitioning are taken from the files.
         """
-        table, staged = self.qualified(name), self.qualified(unique_name(f"{name}_staged"))
+        table, staged = self._replaceable(name), self.qualified(unique_name(f"{name}_staged"))
         columns = f"({schema.toNullable().toDDL()})" if schema else ""
         keys = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
         self.spark.sql(
@@ -157,6 +157,7 @@ class Warehouse:
         ``write_id`` is what ``replaced_by`` reports. Only an ``appendable`` table takes appends.
         """
         _check_write_id(write_id)
+        self._replaceable(name)
         if appendable:
             if partition_by:
                 raise ValueError("an appendable table is partitioned by write id only")
@@ -265,6 +266,13 @@ class Warehouse:
             raise ValueError(f"{table} was not created as an appendable table")
         return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {table} {selection}").collect()]
 
+    def _replaceable(self, name: str) -> str:
+        """The table's SQL name, provided that dropping it from the catalog deletes no file."""
+        table = self.qualified(name)
+        if self.spark.catalog.tableExists(table) and self._describe(table)["type"] != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table")
+        return table
+
     def _overwritable(self, name: str) -> str:
         """The table's SQL name, provided that an overwrite leaves its other partitions alone."""
         self.exists(name)

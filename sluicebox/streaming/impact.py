@@ -10,6 +10,7 @@ from sluicebox.sources.merges import insert_missing
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.streaming.queries import finish, start_batches
 from sluicebox.trips.layers import valid_trips, with_time_features
+from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits
 from sluicebox.trips.schema import CORE, stream_trips
 
 COUNTED_TRIPS = "counted_trips"
@@ -17,12 +18,15 @@ MONTHLY_TOTALS = "monthly_totals"
 
 
 def start_monthly_totals(
-    trips: DataFrame, warehouse: Warehouse, every: str | None = None
+    trips: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> StreamingQuery:
     """After each batch, store the previous monthly totals plus its rows and its new trips."""
 
     def store(batch: DataFrame, write_id: str) -> None:
-        valid = valid_trips(batch)
+        valid = valid_trips(batch, limits)
         new = insert_missing(
             warehouse, COUNTED_TRIPS, valid, keys=CORE, time_key="pickup_ts", write_id=write_id
         )
@@ -52,11 +56,14 @@ def current_monthly_impact(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_monthly_impact(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Keep the monthly raw against trusted comparison current without recomputing it."""
     warehouse = warehouse or Warehouse.scratch(spark, "stream_impact")
-    finish(start_monthly_totals(stream_trips(spark, data_dir), warehouse))
+    finish(start_monthly_totals(stream_trips(spark, data_dir), warehouse, limits=limits))
     return current_monthly_impact(warehouse)
 
 

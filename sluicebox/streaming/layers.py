@@ -10,8 +10,9 @@ from sluicebox.plans.layers.stages import BRONZE, QUARANTINE, SILVER
 from sluicebox.sources.landing import stream_drifted
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.streaming.queries import finish, start_batches
-from sluicebox.trips.landing import RENAMES, Landing, as_bronze
+from sluicebox.trips.landing import MONTHS, RENAMES, Landing, as_bronze
 from sluicebox.trips.layers import rejected_trips, valid_trips
+from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits
 from sluicebox.trips.schema import CORE, CORE_SCHEMA, LINEAGE, stream_trips
 
 ACCEPTED = "accepted"
@@ -43,16 +44,22 @@ def start_ingestion(
 
 
 def stream_landing_ingest(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    months: tuple[str, ...] = MONTHS,
 ) -> DataFrame:
     """Stream the monthly files, despite their drifting types, into one bronze table."""
     warehouse = warehouse or Warehouse.scratch(spark, "stream_bronze")
-    finish(*start_ingestion(Landing(data_dir), warehouse))
+    finish(*start_ingestion(Landing(data_dir, months), warehouse))
     return warehouse.read(BRONZE).select(*CORE, "source_month", "ingestion_ts")
 
 
 def start_routing(
-    trips: DataFrame, warehouse: Warehouse, every: str | None = None
+    trips: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> StreamingQuery:
     """Append each row to the accepted table or, with its reasons, to the quarantine.
 
@@ -60,18 +67,21 @@ def start_routing(
     """
 
     def store(batch: DataFrame, write_id: str) -> None:
-        warehouse.append(ACCEPTED, valid_trips(batch), write_id)
-        warehouse.append(QUARANTINE, rejected_trips(batch), write_id)
+        warehouse.append(ACCEPTED, valid_trips(batch, limits), write_id)
+        warehouse.append(QUARANTINE, rejected_trips(batch, limits), write_id)
 
     return start_batches(trips.select(*CORE, *LINEAGE), warehouse, "routing", store, every)
 
 
 def stream_validate_route(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Validate trips as they arrive, and return the rows of both destinations."""
     warehouse = warehouse or Warehouse.scratch(spark, "stream_routing")
-    finish(start_routing(stream_trips(spark, data_dir), warehouse))
+    finish(start_routing(stream_trips(spark, data_dir), warehouse, limits=limits))
     accepted = warehouse.read(ACCEPTED).withColumns(
         {"destination": F.lit(ACCEPTED), REASONS: F.lit("")}
     )
@@ -82,7 +92,10 @@ def stream_validate_route(
 
 
 def start_silver(
-    trips: DataFrame, warehouse: Warehouse, every: str | None = None
+    trips: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> StreamingQuery:
     """Append each valid trip to silver the first time that it comes.
 
@@ -93,13 +106,16 @@ def start_silver(
     def store(batch: DataFrame, write_id: str) -> None:
         add_to_silver(warehouse, batch, write_id)
 
-    return start_batches(valid_trips(trips).select(*CORE), warehouse, SILVER, store, every)
+    return start_batches(valid_trips(trips, limits).select(*CORE), warehouse, SILVER, store, every)
 
 
 def stream_silver_dedup(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Maintain silver from a stream, storing each trip once however late its copies come."""
     warehouse = warehouse or Warehouse.scratch(spark, "stream_silver")
-    finish(start_silver(stream_trips(spark, data_dir), warehouse))
+    finish(start_silver(stream_trips(spark, data_dir), warehouse, limits=limits))
     return warehouse.read(SILVER)

@@ -9,7 +9,7 @@ from sluicebox.operators.intervals import event_slots, stitch_bursts
 from sluicebox.operators.scorecards import scorecard
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.streaming.queries import finish, start_totals
-from sluicebox.trips.rules import trip_rules
+from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits, trip_rules
 from sluicebox.trips.schema import stream_trips
 
 LIVE_SCORECARD = "live_scorecard"
@@ -22,28 +22,37 @@ BURST_GAP_SECONDS = 30 * 60
 
 
 def start_scorecard(
-    trips: DataFrame, warehouse: Warehouse, every: str | None = None
+    trips: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> StreamingQuery:
     """Keep a stored scorecard per load time current, in whatever batches a load's rows come."""
-    cards = _with_year(scorecard(trips, trip_rules(), by=["ingestion_ts"]), "ingestion_ts")
+    cards = _with_year(scorecard(trips, trip_rules(limits), by=["ingestion_ts"]), "ingestion_ts")
     keys = ["ingestion_ts", "rule_name"]
     return start_totals(cards, warehouse, LIVE_SCORECARD, keys, YEAR, every)
 
 
 def stream_scorecard(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Count each rule's failures per load time as rows arrive."""
     warehouse = warehouse or Warehouse.scratch(spark, "stream_scorecard")
-    finish(start_scorecard(stream_trips(spark, data_dir), warehouse))
+    finish(start_scorecard(stream_trips(spark, data_dir), warehouse, limits=limits))
     return warehouse.read(LIVE_SCORECARD).drop(YEAR)
 
 
 def start_hourly_quality(
-    trips: DataFrame, warehouse: Warehouse, every: str | None = None
+    trips: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> StreamingQuery:
     """Keep stored figures per vendor and hour of pickup current; a late row updates its hour."""
-    rules = trip_rules()
+    rules = trip_rules(limits)
     windows = trips.groupBy(F.window("pickup_ts", "1 hour"), "vendor_id").agg(
         F.count("*").alias("row_count"),
         F.count_if(rules.any_fails).alias("invalid_rows"),
@@ -55,23 +64,29 @@ def start_hourly_quality(
 
 
 def stream_hourly_quality(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Monitor volume, invalid rows and occupancy per vendor in hourly windows of pickup time."""
     warehouse = warehouse or Warehouse.scratch(spark, "stream_hours")
-    finish(start_hourly_quality(stream_trips(spark, data_dir), warehouse))
+    finish(start_hourly_quality(stream_trips(spark, data_dir), warehouse, limits=limits))
     return warehouse.read(HOURLY_QUALITY).drop(YEAR)
 
 
 def start_failure_bursts(
-    trips: DataFrame, warehouse: Warehouse, every: str | None = None
+    trips: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> StreamingQuery:
     """Keep the invalid rows of each zone and half hour summarized, for ``current_bursts``.
 
     A session window would bring all rows of a busy zone into one task and cannot emit updates.
     """
     placed = trips.filter("pickup_ts IS NOT NULL AND pickup_zone_id IS NOT NULL")
-    invalid = placed.filter(trip_rules().any_fails)
+    invalid = placed.filter(trip_rules(limits).any_fails)
     slots = _with_year(event_slots(invalid, BY_ZONE, "pickup_ts", BURST_GAP_SECONDS), "first_ts")
     return start_totals(slots, warehouse, FAILURE_SLOTS, [*BY_ZONE, "slot"], YEAR, every)
 
@@ -84,11 +99,14 @@ def current_bursts(warehouse: Warehouse, min_rows: int = 2) -> DataFrame:
 
 
 def stream_failure_bursts(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    limits: TripLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Group arriving invalid rows into incidents: failures in one zone at most 30 minutes apart."""
     warehouse = warehouse or Warehouse.scratch(spark, "stream_bursts")
-    finish(start_failure_bursts(stream_trips(spark, data_dir), warehouse))
+    finish(start_failure_bursts(stream_trips(spark, data_dir), warehouse, limits=limits))
     return current_bursts(warehouse)
 
 

@@ -40,6 +40,13 @@ def test_a_failed_replace_leaves_the_table_as_it_was(spark, warehouse):
         assert (ids(view, "t"), view.replaced_by("t")) == ([0, 1], "good")
 
 
+def test_somebody_elses_managed_table_is_not_dropped(spark, warehouse):
+    spark.range(2).write.saveAsTable(warehouse.qualified("theirs"))
+    with pytest.raises(ValueError, match="external"):
+        warehouse.replace("theirs", spark.range(5))
+    assert ids(warehouse, "theirs") == [0, 1]
+
+
 def test_an_append_is_stored_once_however_often_it_is_tried(spark, warehouse):
     warehouse.append("t", spark.range(1), "first")
     with pytest.raises(Exception, match="lost executor"):

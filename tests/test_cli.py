@@ -38,6 +38,14 @@ def test_a_job_prints_its_result(command, odd_dir, capsys):
     assert "duplicates_removed" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("job", ["silver_preview", "amended_trip_upsert", "stream_silver_dedup"])
+def test_a_job_can_be_run_for_another_period(spark, command, tmp_path, job):
+    add_file(tmp_path / "in", "trips", [trip(), trip("2025-03-01", total_amount=7)])
+    period = ["--period-start", "2025-01-01", "--period-end", "2026-01-01"]
+    assert command("run", job, "--data", tmp_path / "in", *period, "--output", tmp_path / job) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / job)).select("total_amount")) == [(7.0,)]
+
+
 def test_a_warehouse_is_refused_for_a_job_that_stores_nothing(command, odd_dir, tmp_path):
     with pytest.raises(SystemExit, match="stores no tables"):
         command("run", "duplicate_report", "--data", odd_dir, "--warehouse", tmp_path)
