@@ -6,7 +6,7 @@ from decimal import ROUND_CEILING, ROUND_FLOOR, Context
 from itertools import combinations, permutations
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -14,7 +14,6 @@ from sluicebox.functions.columns import sql_string
 from sluicebox.functions.numbers import finite_or_null
 from sluicebox.operators.rules import ACCURACY, COMPLETENESS, CONSISTENCY, VALIDITY, RuleSet
 from sluicebox.operators.scorecards import scorecard
-from sluicebox.operators.sketches import quantile_sketch, sketch_groups
 from sluicebox.sources.datasets import from_rows
 
 TAIL_SHARE = 0.002
@@ -67,19 +66,30 @@ def _presence(columns: Sequence[str]) -> Iterator[Candidate]:
 
 
 def _ranges(df: DataFrame, measures: Sequence[str]) -> Iterator[Candidate]:
-    """The range that leaves out a thin tail at each end, widened to two significant digits."""
-    sketches = {name: quantile_sketch(finite_or_null(name).cast("double")) for name in measures}
-    shares = F.lit([TAIL_SHARE, 1 - TAIL_SHARE])
+    """The range that leaves out a thin tail at each end, widened to two significant digits.
+
+    The tails are read from a histogram with bins about 1% wide. It is bounded like a sketch, but
+    the same rows always give the same limits.
+    """
+    numbers = F.array(*(finite_or_null(name).cast("double") for name in measures))
+    bins = (
+        df.select(F.posexplode(numbers).alias("position", "value"))
+        .dropna()
+        .groupBy("position", F.signum("value"), F.floor(F.log(F.abs("value")) * 100))
+        .agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
+    )
+    column = Window.partitionBy("position")
+    reached = F.sum("rows").over(column.orderBy("low")) / F.sum("rows").over(column)
     tails = (
-        F.when(F.kll_sketch_get_n_double(name) > 0, F.kll_sketch_get_quantile_double(name, shares))
-        for name in measures
+        F.expr(f"min(low) FILTER (WHERE reached > {TAIL_SHARE})"),
+        F.expr(f"min(high) FILTER (WHERE reached >= 1 - {TAIL_SHARE})"),
     )
-    found = sketch_groups(df, [], sketches).select(*tails).first()
-    for name, ends in zip(measures, found, strict=True):
-        if ends:
-            low, high = _two_digits(ends[0], ROUND_FLOOR), _two_digits(ends[1], ROUND_CEILING)
-            condition = f"{name} BETWEEN {low} AND {high}"
-            yield Candidate(f"{name}_usual_range", ACCURACY, "in_range", name, condition)
+    ends = bins.withColumn("reached", reached).groupBy("position").agg(*tails)
+    for position, low, high in sorted(ends.collect()):
+        name = measures[position]
+        low, high = _two_digits(low, ROUND_FLOOR), _two_digits(high, ROUND_CEILING)
+        condition = f"{name} BETWEEN {low} AND {high}"
+        yield Candidate(f"{name}_usual_range", ACCURACY, "in_range", name, condition)
 
 
 def _code_lists(df: DataFrame, codes: Sequence[str]) -> Iterator[Candidate]:
