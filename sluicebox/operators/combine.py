@@ -5,7 +5,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    NumericType,
+    StringType,
+    StructField,
+)
 
 from sluicebox.functions.columns import ColumnOrName, fingerprint, quoted, sum_of
 from sluicebox.sources.scratch import materialize
@@ -43,10 +50,10 @@ def as_lookup(df: DataFrame) -> DataFrame:
     broadcast. Beyond that it is left to a shuffle join, whose hot keys adaptive execution splits;
     it would not do so for a join directly on top of an aggregation.
     """
-    if not all(isinstance(field.dataType, AtomicType) for field in df.schema):
+    extras = [_variable_bytes(field) for field in df.schema]
+    if None in extras:
         return materialize(df)
-    texts = [f.name for f in df.schema if isinstance(f.dataType, StringType | BinaryType)]
-    lengths = (F.expr(f"coalesce(sum(octet_length({quoted(name)})), 0)") for name in texts)
+    lengths = (F.expr(f"coalesce(sum({extra}), 0)") for extra in extras if extra)
     size = Observation()
     stored = materialize(
         df.observe(size, F.expr("count(1) AS rows"), sum_of(lengths).alias("text_bytes"))
@@ -56,6 +63,16 @@ def as_lookup(df: DataFrame) -> DataFrame:
     return F.broadcast(stored) if measured["rows"] <= capacity else stored
 
 
+def _variable_bytes(field: StructField) -> str | None:
+    """SQL for a value's bytes beyond its slot: empty if there are none, ``None`` if unknown."""
+    kind, name = field.dataType, quoted(field.name)
+    if isinstance(kind, StringType | BinaryType):
+        return f"octet_length({name})"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"{COLUMN_BYTES}L * (array_size({name}) + 2)"
+    return "" if isinstance(kind, AtomicType) else None
+
+
 def shortlist(df: DataFrame, keys: Sequence[ColumnOrName], having: Column) -> DataFrame:
     """The rows of the groups for which the aggregate ``having`` holds, and perhaps a few more.
 

@@ -4,7 +4,6 @@ All of it lies under the folder that the cluster names in ``spark.checkpoint.dir
 DataFrames read from it lazily, so nothing is removed here; give that folder a retention policy.
 """
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from sluicebox.session import WRITE_SETTINGS, session_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sluicebox-"))
-    return context.getCheckpointDir()
+    """The session's checkpoint folder or, if it has none, a folder in Spark's own warehouse."""
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return (folder or f"{spark.conf.get(WAREHOUSE_SETTING).rstrip('/')}/scratch").rstrip("/")
 
 
 def unique_name(label: str) -> str:
