@@ -1,54 +1,19 @@
-"""Fits that pass over a table of counts many times, each pass using totals of its groups."""
+"""Fits that pass over a table of counts many times.
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from typing import Self
+The counts are stored once. Each pass is one aggregation over them, which updates a small table of
+parameters; that table is broadcast to the next pass if its measured size allows.
+"""
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.combine import as_lookup, join_null_safe
 from sluicebox.operators.dedup import COPIES, count_copies
 from sluicebox.sources.scratch import materialize
 
-WINDOW_SETTING = "spark.sluicebox.maxWindowRows"
-DEFAULT_WINDOW_ROWS = 200_000
-
-
-@dataclass(frozen=True)
-class Passes:
-    """A pre-aggregated table under repeated passes.
-
-    While no independent part exceeds ``spark.sluicebox.maxWindowRows``, all passes run as windows
-    after a single shuffle. Beyond that each pass is an aggregation joined back, with its result
-    stored, so that no group has to fit a task and the lineage stays short.
-    """
-
-    rows: DataFrame
-    in_windows: bool
-
-    @classmethod
-    def over(cls, counts: DataFrame, parts: Sequence[str] = ()) -> Self:
-        """Store ``counts`` and measure it. Every pass will group by at least ``parts``."""
-        stored = materialize(counts)
-        largest = stored.groupBy(*parts).count().agg(F.max("count")).first()[0] or 0
-        if largest > int(counts.sparkSession.conf.get(WINDOW_SETTING, str(DEFAULT_WINDOW_ROWS))):
-            return cls(stored, in_windows=False)
-        return cls(stored.repartition(*parts) if parts else stored.repartition(1), in_windows=True)
-
-    def update(
-        self, keys: Sequence[str], totals: Mapping[str, str], columns: Mapping[str, str]
-    ) -> Self:
-        """One pass: set ``columns`` from each row and the ``totals`` of its group, all in SQL."""
-        if self.in_windows:
-            group = Window.partitionBy(*keys)
-            known = self.rows.withColumns({n: F.expr(sql).over(group) for n, sql in totals.items()})
-        else:
-            sums = (F.expr(sql).alias(name) for name, sql in totals.items())
-            known = join_null_safe(self.rows, as_lookup(self.rows.groupBy(*keys).agg(*sums)), keys)
-        rows = known.withColumns({name: F.expr(sql) for name, sql in columns.items()}).drop(*totals)
-        return replace(self, rows=rows if self.in_windows else materialize(rows))
-
 
 def clip_outliers(
     df: DataFrame,
@@ -61,33 +26,35 @@ def clip_outliers(
     """Per key, repeatedly cut the values above mean + ``deviations`` standard deviations + slack.
 
     Returns ``row_count``, ``rows_kept``, the ``cuts`` that removed something, and the ``mean`` and
-    ``limit`` of the kept values. The rows are read once, into a count per distinct value.
+    ``limit`` of the kept values. A key leaves the passes once it has nothing above its limit, and
+    they end when none is left.
     """
-    counts = count_copies(df.select(*keys, F.col(value).alias("value")), [*keys, "value"])
-    start = counts.selectExpr(
-        "*", "0D AS mean", "double('inf') AS cutoff", "-1L AS rows_kept", "-1 AS cuts"
-    )
-    passes = Passes.over(start, keys)
-    # Moments are taken around the previous mean, where they lose no precision.
-    kept = f"if(value <= cutoff, {COPIES}, 0)"
-    totals = {
-        "n": f"sum({kept})",
-        "shift": f"sum({kept} * (value - mean))",
-        "square": f"sum({kept} * (value - mean) * (value - mean))",
-    }
-    spread = "sqrt(greatest(square / n - (shift / n) * (shift / n), 0))"
-    limit = f"mean + shift / n + {float(deviations)}D * {spread} + {float(slack)}D"
-    columns = {
-        "mean": "mean + shift / n",
-        "limit": limit,
-        "cutoff": f"least(cutoff, {limit})",
-        "cuts": "cuts + int(n != rows_kept)",
-        "rows_kept": "n",
-    }
-    for _ in range(max_cuts + 1):
-        passes = passes.update(keys, totals, columns)
-    results = (F.max(name).alias(name) for name in ("rows_kept", "cuts", "mean", "limit"))
-    return passes.rows.groupBy(*keys).agg(F.sum(COPIES).alias("row_count"), *results)
+    values = df.select(*keys, F.col(value).alias("value"))
+    counts = materialize(count_copies(values, [*keys, "value"]))
+
+    def measure(kept: DataFrame, cuts: int) -> DataFrame:
+        # Moments are taken around the previous mean, where they lose no precision.
+        shift, square = (f"sum({COPIES} * pow(value - mean, {n})) / sum({COPIES})" for n in (1, 2))
+        mean = f"max(mean) + {shift}"
+        spread = f"sqrt(greatest({square} - pow({shift}, 2), 0))"
+        return kept.groupBy(*keys).agg(
+            F.expr(f"coalesce(max(row_count), sum({COPIES})) AS row_count"),
+            F.expr(f"sum({COPIES}) AS rows_kept"),
+            F.expr(f"{cuts} AS cuts"),
+            F.expr(f"{mean} AS mean"),
+            F.expr(f"{mean} + {float(deviations)}D * {spread} + {float(slack)}D AS limit"),
+            F.expr("max(value) AS greatest"),
+        )
+
+    start = counts.selectExpr("*", "0D AS mean", "CAST(NULL AS long) AS row_count")
+    state = as_lookup(measure(start, 0))
+    for cuts in range(1, max_cuts + 1):
+        unsettled = state.filter("greatest > limit")
+        if unsettled.isEmpty():
+            break
+        kept = join_null_safe(counts, unsettled, keys).filter("value <= limit")
+        state = as_lookup(state.filter("greatest <= limit").union(measure(kept, cuts)))
+    return state.drop("greatest")
 
 
 def rake(
@@ -95,10 +62,21 @@ def rake(
 ) -> DataFrame:
     """Add the ``weight`` that makes ``observed`` sum to ``target`` along each margin in turn.
 
-    This is iterative proportional fitting (Deming and Stephan 1940). ``observed`` is positive.
+    This is iterative proportional fitting (Deming and Stephan 1940). ``observed`` is positive. A
+    cell's weight is the product of one factor per margin, and each pass renews one margin's.
     """
-    passes = Passes.over(cells.withColumn("weight", F.lit(1.0)))
-    totals = {"wanted": f"sum({target})", "reached": f"sum(weight * {observed})"}
+    stored, factors = materialize(cells), {}
+
+    def weighted() -> DataFrame:
+        joined = stored
+        for margin, table in factors.items():
+            joined = join_null_safe(joined, table, [margin])
+        weight = math.prod((F.col(f"_factor_{margin}") for margin in factors), start=F.lit(1.0))
+        return joined.select(*cells.columns, weight.alias("weight"))
+
     for margin in list(margins) * sweeps:
-        passes = passes.update([margin], totals, {"weight": "weight * (wanted / reached)"})
-    return passes.rows
+        factors.pop(margin, None)
+        factor = F.sum(target) / F.sum(F.col("weight") * F.col(observed))
+        renewed = weighted().groupBy(margin).agg(factor.alias(f"_factor_{margin}"))
+        factors[margin] = as_lookup(renewed)
+    return weighted()

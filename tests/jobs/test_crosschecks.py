@@ -5,14 +5,12 @@ import pytest
 from sluicebox.catalog import all_jobs
 from sluicebox.crosscheck import crosscheck_sql
 from sluicebox.operators.combine import BROADCAST_SETTING
-from sluicebox.operators.iteration import WINDOW_SETTING
 from sluicebox.session import session_settings
 from tests.compare import assert_same_rows, run_sql
 
 EXACT_JOBS = {name: job for name, job in all_jobs().items() if crosscheck_sql(job)}
 NOTHING_IS_SMALL = {
     BROADCAST_SETTING: "0",
-    WINDOW_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -32,6 +30,7 @@ def test_job_matches_its_sql(spark, any_dir, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "amended_trip_upsert",
         "amount_drift",
         "arrival_lag",
         "clipped_amount_limits",
@@ -40,6 +39,7 @@ def test_job_matches_its_sql(spark, any_dir, name):
         "history_regressions",
         "near_duplicate_clusters",
         "redelivered_file_upsert",
+        "refund_matching",
         "route_amount_outliers",
         "scorecard_history",
     ],

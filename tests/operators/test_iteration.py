@@ -1,16 +1,18 @@
-"""Iterative fits give the same result in windows and by joins."""
+"""Iterative fits give the hand-computed result, whether or not parameters are broadcast."""
 
 import pytest
 
-from sluicebox.operators.iteration import WINDOW_SETTING, clip_outliers, rake
+from sluicebox.operators import iteration
+from sluicebox.operators.combine import BROADCAST_SETTING, as_lookup
+from sluicebox.operators.iteration import clip_outliers, rake
 from sluicebox.session import session_settings
 from sluicebox.sources.datasets import from_rows
 from tests.compare import rows_of
 
 
-@pytest.fixture(autouse=True, params=["0", "1000"], ids=["by joins", "in windows"])
-def window_limit(spark, request):
-    with session_settings(spark, {WINDOW_SETTING: request.param}):
+@pytest.fixture(autouse=True, params=["0", "1000000"], ids=["shuffled", "broadcast"])
+def broadcast_limit(spark, request):
+    with session_settings(spark, {BROADCAST_SETTING: request.param}):
         yield
 
 
@@ -29,3 +31,13 @@ def test_clipping_stops_after_its_last_allowed_cut(spark):
     [row] = clip_outliers(rows, ["key"], "amount", max_cuts=2).collect()
     assert (row.row_count, row.rows_kept, row.cuts) == (53, 51, 2)
     assert row.mean == pytest.approx(150 / 51)
+
+
+def test_clipping_ends_as_soon_as_no_key_changes(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(iteration, "as_lookup", lambda df: passes.append(df) or as_lookup(df))
+    values = [(1, 1.0)] * 50 + [(1, 100.0), (2, 7.0)]
+    clipped = clip_outliers(from_rows(spark, values, "key int, amount double"), ["key"], "amount")
+    expected = [(1, 51, 50, 1, 1.0, 1.005), (2, 1, 1, 0, 7.0, 7.005)]
+    assert sorted(rows_of(clipped)) == [pytest.approx(row) for row in expected]
+    assert len(passes) == 2
