@@ -1,4 +1,4 @@
-"""The command line: build the layers, run one job, query the stored tables, or list the jobs."""
+"""The command line: build and maintain the layers, query them, and list or run single jobs."""
 
 import argparse
 import inspect
@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.catalog import all_jobs, purpose
 from sluicebox.functions.times import instant, now
+from sluicebox.plans.incremental.restatement import restate_month
+from sluicebox.plans.incremental.roll_forward import roll_forward
 from sluicebox.plans.layers import stages
 from sluicebox.plans.layers.run import Run, build_layers
+from sluicebox.plans.layers.single_stage import STAGE_INPUTS, run_stage
+from sluicebox.plans.quality.scorecards import own_history
 from sluicebox.session import build_session, size_shuffles
 from sluicebox.sources.landing import stored_bytes
 from sluicebox.sources.warehouse import Warehouse
@@ -42,12 +46,37 @@ def _build(options: argparse.Namespace) -> int:
     result = build_layers(warehouse, run, options.stop_after)
     if options.stop_after:
         return 0
-    for table in (stages.AMOUNT_IMPACT, stages.PASSENGER_IMPACT, stages.RECONCILIATION):
-        answer = warehouse.read(table)
-        answer.orderBy(answer.columns[0]).show(options.rows, truncate=False)
+    _show(warehouse, options, stages.AMOUNT_IMPACT, stages.PASSENGER_IMPACT, stages.RECONCILIATION)
     return 0 if result.first().balanced else 1
 
 
+def _stage(options: argparse.Namespace) -> int:
+    warehouse = _warehouse(_session(options, options.warehouse), options)
+    rules = [tuple(rule) for rule in options.rule]
+    run_stage(warehouse, options.stage, _limits(options), options.run_ts, rules)
+    if options.stage == "analyse":
+        _show(warehouse, options, stages.AMOUNT_IMPACT, stages.PASSENGER_IMPACT)
+    return 0
+
+
+def _add_month(options: argparse.Namespace) -> int:
+    landing = Landing(options.landing, [options.month], options.file_pattern)
+    warehouse = _warehouse(_session(options, landing.path(options.month)), options)
+    roll_forward(warehouse, landing, options.month, options.run_ts, _limits(options)).show()
+    return 0
+
+
+def _restate(options: argparse.Namespace) -> int:
+    warehouse = _warehouse(_session(options, options.delivery), options)
+    month, limits = options.month, _limits(options)
+    changes = restate_month(warehouse, month, options.delivery, options.run_ts, limits)
+    return _deliver(changes, options)
+
+
+def _history(options: argparse.Namespace) -> int:
+    return _deliver(own_history(_warehouse(build_session(options.master), options)), options)
+
+
 def _run_job(options: argparse.Namespace) -> int:
     job = all_jobs()[options.job]
     parameters, limits = inspect.signature(job).parameters, _limits(options)
@@ -70,6 +99,11 @@ def _query(options: argparse.Namespace) -> int:
     return _deliver(warehouse.sql(options.statement), options)
 
 
+def _show(warehouse: Warehouse, options: argparse.Namespace, *tables: str) -> None:
+    for answer in map(warehouse.read, tables):
+        answer.orderBy(answer.columns[0]).show(options.rows, truncate=False)
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.output:
         result.write.parquet(options.output)
@@ -96,7 +130,7 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; leave out under spark-submit")
-    common.add_argument("--namespace", default="trips", help="schema that holds the tables")
+    common.add_argument("--namespace", default="trips", help="schema, or catalog.schema")
     common.add_argument("--rows", type=int, default=30, help="rows of a result to print")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder for the whole result as Parquet")
@@ -107,27 +141,47 @@ def _parser() -> argparse.ArgumentParser:
             limits.add_argument(flag, type=int, nargs="+", default=field.default)
         else:
             limits.add_argument(flag, type=type(field.default), default=field.default)
+    stored = argparse.ArgumentParser(add_help=False, parents=[common])
+    stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    writing = argparse.ArgumentParser(add_help=False, parents=[stored, limits])
+    writing.add_argument("--run-ts", type=instant, default=now(), help="time of a run to restart")
+    landing = argparse.ArgumentParser(add_help=False)
+    landing.add_argument("--landing", required=True, help="folder of the monthly deliveries")
+    landing.add_argument("--file-pattern", default=Landing.file_pattern, help="as for strftime")
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument(
+        "--rule",
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("NAME", "DIMENSION", "CONDITION"),
+        help="a further rule, whose SQL condition is true for a good row",
+    )
 
     parser = argparse.ArgumentParser(prog="sluicebox", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
 
-    build = commands.add_parser("build", parents=[common, limits], help="build all layers")
+    build = commands.add_parser("build", parents=[writing, landing, rules], help="build all layers")
     build.set_defaults(command=_build)
-    build.add_argument("--landing", required=True, help="folder of the monthly deliveries")
-    build.add_argument("--warehouse", required=True, help="folder of the stored tables")
     build.add_argument("--months", nargs="+", default=Landing.months, metavar="YYYY-MM")
-    build.add_argument("--file-pattern", default=Landing.file_pattern, help="in strftime notation")
-    build.add_argument("--run-ts", type=instant, default=now(), help="time of a run to restart")
     build.add_argument("--stop-after", metavar="TABLE", help="last table to build")
-    build.add_argument(
-        "--rule",
-        nargs=3,
-        action="append",
-        default=[],
-        metavar=("NAME", "DIMENSION", "CONDITION"),
-        help="a further rule, whose SQL condition is true for a good row",
-    )
+
+    stage = commands.add_parser("stage", parents=[writing, rules], help="run one stage alone")
+    stage.set_defaults(command=_stage)
+    stage.add_argument("stage", choices=STAGE_INPUTS)
+
+    month = commands.add_parser("add-month", parents=[writing, landing], help="add the next month")
+    month.set_defaults(command=_add_month)
+    month.add_argument("month", metavar="YYYY-MM")
+
+    restate = commands.add_parser("restate", parents=[writing, output], help="replace a delivery")
+    restate.set_defaults(command=_restate)
+    restate.add_argument("month", metavar="YYYY-MM")
+    restate.add_argument("delivery", help="file or folder of the corrected delivery")
+
+    history = commands.add_parser("history", parents=[stored, output], help="rank the scorecards")
+    history.set_defaults(command=_history)
 
     run = commands.add_parser("run", parents=[common, limits, output], help="run one job")
     run.set_defaults(command=_run_job)
@@ -135,8 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--warehouse", help="folder in which the job keeps its tables")
 
-    sql = commands.add_parser("sql", parents=[common, output], help="query the stored tables")
+    sql = commands.add_parser("sql", parents=[stored, output], help="query the stored tables")
     sql.set_defaults(command=_query)
     sql.add_argument("statement")
-    sql.add_argument("--warehouse", required=True, help="folder of the stored tables")
     return parser

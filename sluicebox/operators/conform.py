@@ -3,6 +3,7 @@
 ``renames`` maps a delivery's column name to its name in the schema. Names match in any case.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -61,23 +62,30 @@ def conform_text(
 
 
 def schema_treatments(
-    delivered: StructType, schema: StructType, renames: Mapping[str, str] | None = None
+    delivered: Sequence[StructType], schema: StructType, renames: Mapping[str, str] | None = None
 ) -> list[tuple[str, int | None, str | None, str | None, str]]:
-    """What conforming does to each column: keep, cast or drop it, or find it missing.
+    """What conforming does to each column of a delivery: keep, cast or drop it, or miss it.
 
-    Each entry is ``(name, position from 1, delivered type, required type, treatment)``.
+    Each entry is ``(name, position from 1, delivered type, required type, treatment)``. Where the
+    delivery's files differ, it has the first position, all types, and the gravest treatment.
     """
     required = {
         source: schema[target].dataType.simpleString()
         for target, source in _source_names(schema, renames).items()
     }
+    sightings = defaultdict(list)
+    for variant in delivered:
+        for position, field in enumerate(variant, 1):
+            sightings[field.name.lower()].append((position, field.dataType.simpleString()))
     entries = []
-    for position, field in enumerate(delivered, 1):
-        name, found = field.name.lower(), field.dataType.simpleString()
-        wanted = required.pop(name, None)
-        treatment = "drop" if wanted is None else "keep" if wanted == found else "cast"
-        entries.append((name, position, found, wanted, treatment))
-    return entries + [(name, None, None, wanted, "missing") for name, wanted in required.items()]
+    for name in sightings | required:
+        seen, wanted = sightings[name], required.get(name)
+        found = " | ".join(sorted({kind for _, kind in seen})) or None
+        treatment = "keep" if found == wanted else "cast"
+        treatment = "missing" if len(seen) < len(delivered) else treatment
+        position = min(seen)[0] if seen else None
+        entries.append((name, position, found, wanted, treatment if wanted else "drop"))
+    return entries
 
 
 def with_source_file(df: DataFrame, source: str | None = None) -> DataFrame:

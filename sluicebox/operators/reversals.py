@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.functions.columns import fingerprint
 from sluicebox.functions.times import MICROS_PER_SECOND, time_slot
 from sluicebox.operators.combine import as_lookup, join_null_safe
 
@@ -12,10 +13,14 @@ from sluicebox.operators.combine import as_lookup, join_null_safe
 def count_reversals(df: DataFrame, keys: Sequence[str], amount: str, trusted: Column) -> DataFrame:
     """Per refunded key and amount: its refund rows, its charge rows, and if a charge is trusted.
 
-    Both sides meet in one aggregation on the unsigned amount, so copies are never paired up.
+    Refunds are few, so their hashes first weed out nearly all charges. What is left of both sides
+    meets in one aggregation on the unsigned amount, and copies are never paired up.
     """
     is_refund, is_charge = F.col(amount) < 0, F.col(amount) > 0
-    matched = df.groupBy(*keys, F.abs(amount).alias("refund_amount")).agg(
+    hashed = df.withColumn("_hash", fingerprint(*keys, F.abs(amount)))
+    refunded = as_lookup(hashed.filter(is_refund).select("_hash").distinct())
+    partners = hashed.join(refunded, "_hash", "left_semi")
+    matched = partners.groupBy(*keys, F.abs(amount).alias("refund_amount")).agg(
         F.count_if(is_refund).alias("refund_rows"),
         F.count_if(is_charge).alias("charge_rows"),
         F.bool_or(is_charge & trusted).alias("charge_trusted"),

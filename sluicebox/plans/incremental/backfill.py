@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.columns import any_of
@@ -22,15 +22,11 @@ def rebuild_months(
     limits: TripLimits = STANDARD_LIMITS,
 ) -> None:
     """Replace the given pickup months of gold from bronze. No other month is read or written."""
-    periods = {month: within_period("pickup_ts", *month_bounds(month)) for month in months}
-    if not periods:
-        return
-    trips, written = trusted_trips(bronze.filter(any_of(periods.values())), limits), Observation()
-    counts = (F.count_if(in_month).alias(month) for month, in_month in periods.items())
-    warehouse.replace_partitions(GOLD, trips.observe(written, *counts))
-    for month, rows in written.get.items():
-        if rows == 0:
-            warehouse.empty_partition(GOLD, "pickup_month", month_bounds(month)[0])
+    periods = [month_bounds(month) for month in months]
+    if periods:
+        rows = bronze.filter(any_of(within_period("pickup_ts", *period) for period in periods))
+        in_months = F.col("pickup_month").isin([start for start, _ in periods])
+        warehouse.replace_partitions(GOLD, trusted_trips(rows, limits), in_months)
 
 
 def gold_month_backfill(

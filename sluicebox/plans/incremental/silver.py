@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.operators.validation import rejected_rows
+from sluicebox.operators.validation import REASONS, rejected_rows
 from sluicebox.plans.layers.stages import QUARANTINE, SILVER
 from sluicebox.session import run_together
-from sluicebox.sources.merges import insert_missing
+from sluicebox.sources.merges import insert_missing, store_by_day
 from sluicebox.sources.scratch import materialize, unique_name
-from sluicebox.sources.warehouse import Warehouse
+from sluicebox.sources.warehouse import WRITE_ID, Warehouse
 from sluicebox.trips.layers import rejected_trips, time_features, trusted_trips, valid_trips
 from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits, trip_rules
 from sluicebox.trips.schema import CORE, read_trips
@@ -69,10 +69,26 @@ def release_from_quarantine(warehouse: Warehouse, limits: TripLimits) -> DataFra
     passing = valid_trips(warehouse.read(QUARANTINE), limits)
     released = materialize(passing.groupBy(*CORE).agg(*provenance))
     add_to_silver(warehouse, released.select(*CORE), unique_name("replay"))
-    warehouse.rewrite(QUARANTINE, lambda rows: rejected_rows(rows, trip_rules(limits)))
+    refresh_quarantine(warehouse, limits)
     return released
 
 
+def refresh_quarantine(
+    warehouse: Warehouse, limits: TripLimits, among: Column | str = "true"
+) -> None:
+    """Drop the quarantined rows that pass under ``limits``, and renew the others' reasons.
+
+    Only the batches in which some row's reasons change are rewritten. ``among`` narrows the search
+    for such rows.
+    """
+    rules, stored = trip_rules(limits), warehouse.read_with_layout(QUARANTINE)
+    changed = stored.filter(among).filter(rules.reasons != F.col(REASONS))
+    batches = [batch for (batch,) in changed.select(WRITE_ID).distinct().collect()]
+    if batches:
+        in_batches = F.col(WRITE_ID).isin(batches)
+        warehouse.rewrite(QUARANTINE, lambda rows: rejected_rows(rows, rules), in_batches)
+
+
 def quarantine_replay(
     spark: SparkSession,
     data_dir: str,
@@ -85,7 +101,7 @@ def quarantine_replay(
     trips = read_trips(spark, data_dir)
     run_together(
         spark,
-        lambda: warehouse.replace(SILVER, trusted_trips(trips, limits), appendable=True),
+        lambda: store_by_day(warehouse, SILVER, trusted_trips(trips, limits), "pickup_ts", "built"),
         lambda: warehouse.replace(QUARANTINE, rejected_trips(trips, limits), appendable=True),
     )
     return release_from_quarantine(warehouse, relaxed)

@@ -1,47 +1,65 @@
 """Letting a later version replace an earlier one: of a whole file, or of a single trip."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.functions.times import month_start
 from sluicebox.operators.combine import as_lookup
 from sluicebox.operators.dedup import keep_greatest
 from sluicebox.plans.incremental.batches import batches_by_load_time
-from sluicebox.sources.merges import merge_partitions, touched_partitions
-from sluicebox.sources.warehouse import Warehouse
+from sluicebox.sources.merges import in_partitions_of, merge_by_key
+from sluicebox.sources.scratch import materialize
+from sluicebox.sources.warehouse import LAYOUT_SUFFIX, Warehouse
 from sluicebox.trips.layers import valid_trips
 from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits
 from sluicebox.trips.schema import CORE, LINEAGE, ROUTE, read_trips
 
 LATEST_LOADS = "bronze_latest"
+LATEST_FILES = "bronze_latest_files"
 AMENDED_TRIPS = "amended_trips"
 
+BUCKET = f"file{LAYOUT_SUFFIX}"
+MIN_BUCKETS = 16
+BUCKET_ROWS = 10_000_000
+
 # Versions are sorted by these columns, which is fastest if the first one tells most trips apart.
 TRIP_IDENTITY = ("pickup_ts", "dropoff_ts", *ROUTE, "vendor_id")
 VERSION_ORDER = ("ingestion_ts", "total_amount", "passenger_count")
 
 
 def apply_file_loads(warehouse: Warehouse, batch: DataFrame, batch_number: int) -> None:
-    """Store each file's newest load in the batch in place of its rows, unless these are as new.
+    """Store each file's newest load in the batch in place of its rows, unless these are newer.
 
-    A batch holds whole loads. A file stays in the partition of the batch that first brought it, so
-    new files rewrite nothing and a redelivery rewrites only that one partition.
+    A batch holds whole loads. The files that it brings for the first time get buckets of their
+    own and stay there, so new files rewrite nothing and a redelivery rewrites one bucket. A table
+    with a row per file says where each is. It is written first, and a load as new as the listed
+    one is applied again, so that repeating a stopped batch completes it.
     """
-    loads = batch.groupBy("source_file").agg(F.max("ingestion_ts").alias("ingestion_ts"))
+    loads = batch.groupBy("source_file").agg(
+        F.max("ingestion_ts").alias("ingestion_ts"), F.count("*").alias("row_count")
+    )
+    size = Observation()
+    loads = materialize(loads.observe(size, F.sum("row_count").alias("rows")))
+    n_buckets = max(MIN_BUCKETS, (size.get["rows"] or 0) // BUCKET_ROWS)
+    own_bucket = F.expr(f"concat('{batch_number}-', pmod(xxhash64(source_file), {n_buckets}))")
+    loads = loads.select(*LINEAGE, own_bucket.alias(BUCKET))
+
+    known = loads.limit(0)
+    if warehouse.exists(LATEST_FILES):
+        known = warehouse.read_with_layout(LATEST_FILES)
+    due = as_lookup(
+        loads.join(known.toDF("source_file", "known_ts", "known_bucket"), "source_file", "left")
+        .filter("known_ts IS NULL OR known_ts <= ingestion_ts")
+        .select(*LINEAGE, F.coalesce("known_bucket", BUCKET).alias(BUCKET))
+    )
+    warehouse.replace(LATEST_FILES, known.join(due, "source_file", "left_anti").union(due))
+
+    arrived = batch.join(due, list(LINEAGE)).hint("rebalance", BUCKET)
     if not warehouse.exists(LATEST_LOADS):
-        first = batch.join(as_lookup(loads), list(LINEAGE))
-        rows = first.withColumn("first_batch", F.lit(batch_number))
-        warehouse.replace(LATEST_LOADS, rows, partition_by=["first_batch"])
+        warehouse.replace(LATEST_LOADS, arrived, partition_by=[BUCKET])
         return
-    stored = warehouse.read(LATEST_LOADS)
-    known = stored.selectExpr("source_file", "first_batch", "ingestion_ts AS stored_ts").distinct()
-    newer = as_lookup(
-        loads.join(known, "source_file", "left")
-        .filter("stored_ts IS NULL OR stored_ts < ingestion_ts")
-        .select(*LINEAGE, F.coalesce("first_batch", F.lit(batch_number)).alias("first_batch"))
-    )
-    kept = touched_partitions(stored, newer, "first_batch").join(newer, "source_file", "left_anti")
-    warehouse.replace_partitions(LATEST_LOADS, kept.unionByName(batch.join(newer, list(LINEAGE))))
+    touched = warehouse.read_with_layout(LATEST_LOADS).filter(in_partitions_of(due, BUCKET))
+    kept = touched.join(due, "source_file", "left_anti")
+    warehouse.replace_partitions(LATEST_LOADS, kept.unionByName(arrived))
 
 
 def redelivered_file_upsert(
@@ -58,17 +76,14 @@ def redelivered_file_upsert(
 def apply_amendments(
     warehouse: Warehouse, batch: DataFrame, limits: TripLimits = STANDARD_LIMITS
 ) -> None:
-    """Insert the batch's new valid trips and update known ones, rewriting only the months touched.
+    """Insert the batch's new valid trips and update known ones, rewriting only the days touched.
 
     The latest version wins, so batches may come in any order and any number of times.
     """
     versions = valid_trips(batch, limits).select(
-        *TRIP_IDENTITY,
-        *VERSION_ORDER,
-        F.col("ingestion_ts").alias("first_ingestion_ts"),
-        month_start("pickup_ts").alias("pickup_month"),
+        *TRIP_IDENTITY, *VERSION_ORDER, F.col("ingestion_ts").alias("first_ingestion_ts")
     )
-    merge_partitions(warehouse, AMENDED_TRIPS, versions, "pickup_month", _latest_versions)
+    merge_by_key(warehouse, AMENDED_TRIPS, versions, TRIP_IDENTITY, "pickup_ts", _latest_versions)
 
 
 def amended_trip_upsert(
@@ -87,5 +102,4 @@ def amended_trip_upsert(
 
 def _latest_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     first_seen = F.min("first_ingestion_ts").alias("first_ingestion_ts")
-    latest = keep_greatest(stored.unionByName(arrived), TRIP_IDENTITY, VERSION_ORDER, first_seen)
-    return latest.withColumn("pickup_month", month_start("pickup_ts"))
+    return keep_greatest(stored.unionByName(arrived), TRIP_IDENTITY, VERSION_ORDER, first_seen)

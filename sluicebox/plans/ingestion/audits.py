@@ -12,7 +12,7 @@ from sluicebox.operators.lineage import (
     not_yet_loaded,
 )
 from sluicebox.sources.datasets import from_rows, read_table, table_path
-from sluicebox.sources.landing import stored_schema
+from sluicebox.sources.landing import split_by_schema
 from sluicebox.trips.landing import MONTHS, RENAMES, Landing
 from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits, trip_rules
 from sluicebox.trips.schema import CORE, CORE_SCHEMA, read_trips
@@ -36,12 +36,10 @@ def schema_drift_report(
     """Show which columns of each delivery bronze keeps, casts, drops or misses."""
     landing = Landing(data_dir, months)
     tables = [*map(landing.table_name, landing.months), "landing_text"]
-    schemas = {table: stored_schema(spark, table_path(data_dir, table)) for table in tables}
-    entries = [
-        (table, *entry)
-        for table, schema in schemas.items()
-        for entry in schema_treatments(schema, CORE_SCHEMA, RENAMES)
-    ]
+    entries = []
+    for table in tables:
+        schemas = [own for own, _ in split_by_schema(spark, [table_path(data_dir, table)])]
+        entries += [(table, *entry) for entry in schema_treatments(schemas, CORE_SCHEMA, RENAMES)]
     return from_rows(spark, entries, DRIFT_SCHEMA)
 
 

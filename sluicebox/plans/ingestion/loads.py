@@ -11,7 +11,13 @@ from sluicebox.operators.conform import BAD_COLUMNS, ORIGINAL_TEXT, conform_text
 from sluicebox.operators.lineage import not_yet_loaded
 from sluicebox.operators.reconcile import compare_contents
 from sluicebox.operators.validation import with_reasons_as_text
-from sluicebox.plans.layers.stages import BRONZE, store_bronze, store_source_counts
+from sluicebox.plans.layers.stages import (
+    BRONZE,
+    append_to_bronze,
+    loaded_files,
+    store_bronze,
+    store_source_counts,
+)
 from sluicebox.sources.datasets import read_table
 from sluicebox.sources.landing import path_of
 from sluicebox.sources.warehouse import Warehouse
@@ -33,9 +39,9 @@ def bronze_ingest(
 
     Nothing is filtered. A missing month or column raises and leaves bronze as it was.
     """
-    warehouse, run_ts = warehouse or Warehouse.scratch(spark, "bronze"), now()
-    bronze = store_bronze(warehouse, Landing(data_dir, months), run_ts)
-    store_source_counts(warehouse, run_ts)
+    warehouse = warehouse or Warehouse.scratch(spark, "bronze")
+    bronze = store_bronze(warehouse, Landing(data_dir, months), now())
+    store_source_counts(warehouse)
     return bronze
 
 
@@ -60,11 +66,12 @@ def bronze_content_check(
 def load_new_files(warehouse: Warehouse, landing: Landing, load_number: int) -> None:
     """Append to bronze the landed files of which it has no row yet.
 
-    A load becomes visible as a whole, so one that was stopped can simply be run again.
+    They are found from bronze's table of files, not from its rows. A load becomes visible as a
+    whole, so one that was stopped can simply be run again.
     """
     pending = landing.files(warehouse.spark)
     if warehouse.exists(BRONZE):
-        pending = not_yet_loaded(pending, warehouse.read(BRONZE))
+        pending = not_yet_loaded(pending, loaded_files(warehouse))
     # Spark plans a scan from a list of paths, so the new files' names, and no more, are fetched.
     paths: dict[str, list[str]] = {}
     for month, uri in sorted(pending.select("source_month", "file_path").collect()):
@@ -73,7 +80,7 @@ def load_new_files(warehouse: Warehouse, landing: Landing, load_number: int) ->
         rows = union_by_name(read_month(warehouse.spark, month, paths[month]) for month in paths)
         numbered = rows.withColumn("load_number", F.lit(load_number))
         files = hashlib.sha256(repr(paths).encode()).hexdigest()[:16]
-        warehouse.append(BRONZE, numbered, f"load-{load_number}-{files}")
+        append_to_bronze(warehouse, numbered, f"load-{load_number}-{files}")
 
 
 def incremental_landing_load(

@@ -1,6 +1,7 @@
 """One restartable run from the monthly files to the gold view and its answers."""
 
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.times import Moment, instant, now
 from sluicebox.operators.reconcile import count_layers
-from sluicebox.operators.rules import RuleLike
+from sluicebox.operators.rules import RuleLike, RuleSet
 from sluicebox.plans.layers import stages
 from sluicebox.session import run_together
 from sluicebox.sources.scratch import materialize
@@ -38,6 +39,17 @@ class Run:
     limits: TripLimits = STANDARD_LIMITS
     run_ts: Moment = field(default_factory=now)
     extra_rules: Sequence[RuleLike] = ()
+    silver_by_day: bool = False
+
+    def describe(self) -> str:
+        """The inputs, limits and rules, as text that is the same in every session."""
+        period = {end: instant(getattr(self.limits, end)) for end in ("period_start", "period_end")}
+        cap = float(self.limits.max_total_amount)
+        limits = replace(self.limits, **period, max_total_amount=cap)
+        # The variables of a condition's lambda functions are numbered anew in each session.
+        rules = (re.sub(r"\b([xyz])_\d+\b", r"\1", repr(r)) for r in RuleSet(self.extra_rules))
+        paths = sorted(map(self.landing.path, self.landing.months))
+        return "\n".join([*paths, repr(limits), *rules])
 
 
 def build_layers(warehouse: Warehouse, run: Run, stop_after: str | None = None) -> DataFrame:
@@ -45,7 +57,8 @@ def build_layers(warehouse: Warehouse, run: Run, stop_after: str | None = None)
 
     A table carries a run's id only once it is completely written. A restarted run skips the stages
     whose tables carry its id and goes on from the first other one. A run with a new time replaces
-    every layer and adds one scorecard to the history.
+    every layer and adds one scorecard to the history. A restart with other months, limits or rules
+    is refused, as it would mix them with those of the finished stages.
     """
     waves = _waves_of(warehouse, run)
     names = [table for wave in waves for table in wave]
@@ -53,6 +66,9 @@ def build_layers(warehouse: Warehouse, run: Run, stop_after: str | None = None)
         raise ValueError(f"unknown stage {stop_after!r}; the stages are {', '.join(names)}")
     wanted = names[: names.index(stop_after) + 1] if stop_after else names
     run_id, resuming = stages.run_id(run.run_ts), True
+    begun_with = warehouse.first_known(run_id, run.describe())
+    if begun_with != run.describe():
+        raise ValueError(f"take a new run time; {run_id} began with other settings:\n{begun_with}")
     for wave in waves:
         due = [table for table in wave if table in wanted]
         if resuming:
@@ -102,13 +118,13 @@ def _waves_of(warehouse: Warehouse, run: Run) -> list[dict[str, Callable[[], obj
     return [
         {stages.BRONZE: lambda: stages.store_bronze(warehouse, run.landing, at)},
         {
-            stages.BRONZE_SOURCES: lambda: stages.store_source_counts(warehouse, at),
+            stages.BRONZE_SOURCES: lambda: stages.store_source_counts(warehouse),
             stages.FLAGGED: lambda: stages.store_flags(warehouse, rules, at),
         },
         {
             stages.HISTORY: lambda: stages.store_scorecard(warehouse, rules, at),
             stages.QUARANTINE: lambda: stages.store_quarantine(warehouse, at),
-            stages.SILVER: lambda: stages.store_silver(warehouse, at),
+            stages.SILVER: lambda: stages.store_silver(warehouse, at, run.silver_by_day),
         },
         {stages.GOLD: lambda: stages.store_gold(warehouse, at)},
         {stages.GOLD_VIEW: lambda: stages.publish_gold_view(warehouse)},

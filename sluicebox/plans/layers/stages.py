@@ -13,6 +13,8 @@ from sluicebox.operators.reconcile import reconcile
 from sluicebox.operators.rules import RuleSet
 from sluicebox.operators.scorecards import scorecard
 from sluicebox.operators.validation import VERDICT
+from sluicebox.session import run_together
+from sluicebox.sources import merges
 from sluicebox.sources.datasets import from_rows
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.trips import questions
@@ -33,6 +35,8 @@ RECONCILIATION = "reconciliation"
 AMOUNT_IMPACT = "monthly_amount_impact"
 PASSENGER_IMPACT = "hourly_passengers_impact"
 
+BY_DELIVERY = ("source_month",)
+
 log = logging.getLogger(__name__)
 
 
@@ -42,20 +46,44 @@ def run_id(run_ts: Moment) -> str:
 
 
 def store_bronze(warehouse: Warehouse, landing: Landing, run_ts: Moment) -> DataFrame:
-    """Replace bronze with the conformed rows of all landed months."""
+    """Replace bronze with the conformed rows of all landed months, a partition for each."""
     rows = landing.read(warehouse.spark, run_ts)
-    return warehouse.replace(BRONZE, rows, write_id=run_id(run_ts), appendable=True)
+    stored = warehouse.replace(
+        BRONZE, rows, partition_by=BY_DELIVERY, write_id=run_id(run_ts), appendable=True
+    )
+    return stored.select(*rows.columns)
 
 
-def store_source_counts(warehouse: Warehouse, run_ts: Moment) -> DataFrame:
+def store_source_counts(warehouse: Warehouse) -> DataFrame:
     """Report the rows of bronze per source file, as a table since files may be many."""
-    counts = count_per_source(warehouse.read(BRONZE))
-    return warehouse.replace(BRONZE_SOURCES, counts, write_id=run_id(run_ts))
+    counts, write_id = count_per_source(warehouse.read(BRONZE)), warehouse.last_write(BRONZE)
+    return warehouse.replace(BRONZE_SOURCES, counts, write_id=write_id, appendable=True)
+
+
+def append_to_bronze(warehouse: Warehouse, rows: DataFrame, write_id: str) -> DataFrame:
+    """Add conformed rows to bronze and their files to its report, once; returns the stored rows."""
+    warehouse.append(BRONZE, rows, write_id, BY_DELIVERY)
+    stored = warehouse.read(BRONZE, write_id)
+    warehouse.append(BRONZE_SOURCES, count_per_source(stored), write_id)
+    return stored
 
 
-def store_flags(warehouse: Warehouse, rules: RuleSet, run_ts: Moment) -> DataFrame:
+def loaded_files(warehouse: Warehouse) -> DataFrame:
+    """One row per file in bronze. Only a write that stopped before reporting its files is read."""
+    last = warehouse.last_write(BRONZE)
+    if not warehouse.has_write(BRONZE_SOURCES, last):
+        if warehouse.exists(BRONZE_SOURCES) and last != warehouse.replaced_by(BRONZE):
+            warehouse.append(BRONZE_SOURCES, count_per_source(warehouse.read(BRONZE, last)), last)
+        else:
+            store_source_counts(warehouse)
+    return warehouse.read(BRONZE_SOURCES)
+
+
+def store_flags(
+    warehouse: Warehouse, rules: RuleSet, run_ts: Moment, source: str = BRONZE
+) -> DataFrame:
     """Evaluate the rules once, so that scorecard, quarantine and silver share the verdicts."""
-    flagged = flagged_trips(warehouse.read(BRONZE), rules)
+    flagged = flagged_trips(warehouse.read(source), rules)
     return warehouse.replace(FLAGGED, flagged, write_id=run_id(run_ts))
 
 
@@ -86,15 +114,18 @@ def replace_quarantine(warehouse: Warehouse, rejected: DataFrame, run_ts: Moment
     return stored
 
 
-def store_silver(warehouse: Warehouse, run_ts: Moment) -> DataFrame:
+def store_silver(warehouse: Warehouse, run_ts: Moment, by_day: bool = False) -> DataFrame:
     """Replace silver with each valid trip of the flagged table once, and report the repeats.
 
     The copies are counted in the shuffle that merges them, so the report costs no second one.
+    ``by_day`` partitions silver for merges right away; otherwise the first merge does.
     """
     merged, write_id = Observation(), run_id(run_ts)
     copies = count_copies(warehouse.read(FLAGGED).filter(VERDICT), CORE)
-    trips = with_time_features(copies.observe(merged, *duplicate_figures()).select(*CORE))
-    silver = warehouse.replace(SILVER, trips, write_id=write_id, appendable=True)
+    days = [merges.day_column("pickup_ts")] if by_day else []
+    laid_out = merges.by_day(copies, "pickup_ts") if by_day else copies
+    trips = with_time_features(laid_out.observe(merged, *duplicate_figures()).select(*CORE, *days))
+    silver = warehouse.replace(SILVER, trips, partition_by=days, write_id=write_id, appendable=True)
     figures = merged.get
     log.info("%(rows_before)d valid rows became %(rows_after)d trips", figures)
     schema = ", ".join(f"{name} bigint" for name in figures)
@@ -103,10 +134,23 @@ def store_silver(warehouse: Warehouse, run_ts: Moment) -> DataFrame:
     return silver
 
 
+def validate(warehouse: Warehouse, rules: RuleSet, run_ts: Moment, source: str = BRONZE) -> None:
+    """Flag a stored table, and from the flags record the scorecard, quarantine and silver."""
+    store_flags(warehouse, rules, run_ts, source)
+    run_together(
+        warehouse.spark,
+        lambda: store_scorecard(warehouse, rules, run_ts),
+        lambda: store_quarantine(warehouse, run_ts),
+        lambda: store_silver(warehouse, run_ts),
+    )
+
+
 def store_gold(warehouse: Warehouse, run_ts: Moment) -> DataFrame:
     """Replace gold with the consumption columns of silver, partitioned by month."""
     rows = warehouse.read(SILVER).select(*GOLD_COLUMNS)
-    return warehouse.replace(GOLD, rows, partition_by=["pickup_month"], write_id=run_id(run_ts))
+    return warehouse.replace(
+        GOLD, rows, partition_by=questions.BY_MONTH, write_id=run_id(run_ts), appendable=True
+    )
 
 
 def publish_gold_view(warehouse: Warehouse) -> str:

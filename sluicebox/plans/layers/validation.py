@@ -3,20 +3,24 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sluicebox.functions.times import now
+from sluicebox.functions.times import now, time_slot
 from sluicebox.operators.dedup import count_copies, count_duplicates, duplicate_figures
 from sluicebox.operators.reconcile import count_layers, reconcile
 from sluicebox.operators.rules import RuleLike
 from sluicebox.operators.validation import REASONS, with_reasons_as_text
 from sluicebox.plans.layers import stages
-from sluicebox.session import run_together
 from sluicebox.sources.datasets import table_path
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.trips.layers import rejected_trips, trusted_trips, valid_trips, with_time_features
 from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits, trip_rules
 from sluicebox.trips.schema import CORE, TRIPS_SCHEMA, read_trips
 
+# The input is linked under a name of its own, so a bronze table in the same namespace stays.
+INPUT = "input_trips"
+PREVIEW_SLOT_SECONDS = 600
+
 
 def trip_rule_flags(
     spark: SparkSession,
@@ -26,8 +30,8 @@ def trip_rule_flags(
     extra_rules: Sequence[RuleLike] = (),
 ) -> DataFrame:
     """Store every bronze row with a flag per rule, its failure reasons and its verdict."""
-    warehouse, rules = _with_bronze(spark, data_dir, warehouse), trip_rules(limits) + extra_rules
-    return with_reasons_as_text(stages.store_flags(warehouse, rules, now()))
+    warehouse, rules = _with_input(spark, data_dir, warehouse), trip_rules(limits) + extra_rules
+    return with_reasons_as_text(stages.store_flags(warehouse, rules, now(), INPUT))
 
 
 def silver_build(
@@ -38,15 +42,8 @@ def silver_build(
     extra_rules: Sequence[RuleLike] = (),
 ) -> DataFrame:
     """Run the whole validation: flag, record the scorecard, quarantine, and store trusted trips."""
-    warehouse = _with_bronze(spark, data_dir, warehouse)
-    rules, run_ts = trip_rules(limits) + extra_rules, now()
-    stages.store_flags(warehouse, rules, run_ts)
-    run_together(
-        spark,
-        lambda: stages.store_scorecard(warehouse, rules, run_ts),
-        lambda: stages.store_quarantine(warehouse, run_ts),
-        lambda: stages.store_silver(warehouse, run_ts),
-    )
+    warehouse = _with_input(spark, data_dir, warehouse)
+    stages.validate(warehouse, trip_rules(limits) + extra_rules, now(), INPUT)
     return warehouse.read(stages.SILVER)
 
 
@@ -73,8 +70,16 @@ def quarantine_preview(
 def silver_preview(
     spark: SparkSession, data_dir: str, rows: int = 5, limits: TripLimits = STANDARD_LIMITS
 ) -> DataFrame:
-    """Show the earliest trusted trips with their time features."""
-    trusted = trusted_trips(read_trips(spark, data_dir), limits)
+    """Show the earliest trusted trips with their time features.
+
+    Each slot of time with a valid row holds a trip, so only the earliest ``rows`` such slots are
+    deduplicated.
+    """
+    trips, slot = read_trips(spark, data_dir), time_slot("pickup_ts", PREVIEW_SLOT_SECONDS)
+    slots = valid_trips(trips, limits).select(slot.alias("slot")).distinct()
+    last = max((row.slot for row in slots.orderBy("slot").limit(rows).collect()), default=0)
+    end = F.timestamp_seconds(F.lit((last + 1) * PREVIEW_SLOT_SECONDS))
+    trusted = trusted_trips(trips.filter(F.col("pickup_ts") < end), limits)
     return trusted.orderBy("pickup_ts", *CORE).limit(rows)
 
 
@@ -111,7 +116,7 @@ def _layers_of(bronze: DataFrame, limits: TripLimits) -> dict[str, DataFrame]:
     }
 
 
-def _with_bronze(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
+def _with_input(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
     warehouse = warehouse or Warehouse.scratch(spark, "validation")
-    warehouse.link(stages.BRONZE, table_path(data_dir, "trips"), TRIPS_SCHEMA)
+    warehouse.link(INPUT, table_path(data_dir, "trips"), TRIPS_SCHEMA)
     return warehouse

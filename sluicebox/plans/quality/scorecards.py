@@ -1,9 +1,11 @@
 """Scorecards of the built-in trip rules, and their history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.functions.times import Moment, now
+from sluicebox.functions.times import Moment, now, within_period
 from sluicebox.operators.ordered import with_rank
 from sluicebox.operators.scorecards import dimension_scores, failure_counts, scorecard, worst_first
 from sluicebox.plans.layers.stages import HISTORY, record_scorecard
@@ -13,6 +15,13 @@ from sluicebox.trips.layers import with_time_features
 from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits, trip_rules
 from sluicebox.trips.schema import CORE, read_trips
 
+# Validation runs, each with its time, the end of the loads that it checks, and its limits.
+EXAMPLE_RUNS = (
+    ("2023-03-01", "2023-03-01", STANDARD_LIMITS),
+    ("2023-05-01", "2023-05-01", STANDARD_LIMITS),
+    ("2023-08-01", None, TripLimits(max_total_amount=150.0)),
+)
+
 
 def quality_scorecard(
     spark: SparkSession,
@@ -77,3 +86,23 @@ def ranked_history(history: DataFrame) -> DataFrame:
 def scorecard_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the whole quality history, newest run first and worst rule first within a run."""
     return ranked_history(read_table(spark, data_dir, "dq_history"))
+
+
+def own_history(warehouse: Warehouse) -> DataFrame:
+    """The ranked scorecards that the runs in a namespace have recorded. No trip is read."""
+    return ranked_history(warehouse.read(HISTORY))
+
+
+def stored_run_history(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    runs: Sequence[tuple[Moment, Moment | None, TripLimits]] = EXAMPLE_RUNS,
+) -> DataFrame:
+    """Record the scorecards of several validation runs, then rank the history that they left."""
+    warehouse = warehouse or Warehouse.scratch(spark, "history")
+    trips = read_trips(spark, data_dir)
+    for run_ts, loaded_before, limits in runs:
+        checked = trips.filter(within_period("ingestion_ts", None, loaded_before))
+        record_scorecard(warehouse, scorecard(checked, trip_rules(limits), digits=4), run_ts)
+    return own_history(warehouse)

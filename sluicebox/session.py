@@ -16,6 +16,8 @@ WRITE_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task fills a few partitions side by side, and sorts its rows only if it meets more.
     "spark.sql.maxConcurrentOutputFileWriters": "6",
+    # A partition's value is taken as its folder spells it, not passed through the session's zone.
+    "spark.sql.legacy.skipTypeValidationOnAlterPartition": "true",
 }
 
 RECOMMENDED_SETTINGS = {

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_CONFIGURATION_ROWS = 10_000
 FILES_PER_BATCH = 2_000
 
 
@@ -34,14 +33,19 @@ def read_table(
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    files_per_batch: int = FILES_PER_BATCH,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Read a Parquet file, or a folder to which files keep being added, as a stream."""
+    """Read a file, or a folder to which files keep being added, as a stream. It may come later."""
     folder, _, name = literal_path(path.rstrip("/")).rpartition("/")
     # The file source accepts a single file only when it is named by a pattern.
     pattern = f"{folder}/{{{name}}}"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    # By default, a file that is a week older than the newest one would be passed over.
+    return reader.option("maxFileAge", "36500d").load(pattern, file_format)
 
 
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -51,12 +55,6 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def configuration_rows(df: DataFrame, max_rows: int = MAX_CONFIGURATION_ROWS) -> list[dict]:
-    """All rows of a table of settings that are to become part of a query plan.
-
-    A table too large to be configuration is refused rather than read in part.
-    """
-    rows = df.limit(max_rows + 1).toArrow().to_pylist()
-    if len(rows) > max_rows:
-        raise ValueError(f"a configuration table may have at most {max_rows} rows")
-    return rows
+def configuration_rows(df: DataFrame) -> list[dict]:
+    """All rows of a table of settings that are to become part of a query plan."""
+    return df.toArrow().to_pylist()

@@ -1,10 +1,13 @@
 """Landed Parquet deliveries, whose columns drift in type and order from one to the next."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
-from py4j.protocol import Py4JJavaError
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
@@ -12,11 +15,28 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType, Timesta
 from sluicebox.operators.combine import union_by_name
 from sluicebox.operators.conform import SOURCE_FILE, conform_schema, with_source_file
 from sluicebox.sources.datasets import FILES_PER_BATCH, literal_path, stream_files
+from sluicebox.sources.scratch import materialize
+from sluicebox.sources.storage import Storage
 
+FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
-def stored_schema(spark: SparkSession, *paths: str) -> StructType:
-    """The columns of the files under ``paths``, read from their footers by the executors."""
-    return spark.read.parquet(*map(literal_path, paths), mergeSchema=True).schema
+
+def split_by_schema(
+    spark: SparkSession, paths: Sequence[str]
+) -> list[tuple[StructType, Sequence[str]]]:
+    """Each schema that files under ``paths`` have, with those files.
+
+    The executors read every footer once. Names of single files are fetched only if they differ.
+    """
+    groups = [paths]
+    if len(paths) > 1 or not Storage(spark, paths[0]).is_file(paths[0]):
+        footers = materialize(_with_footers(list_files(spark, *paths).select("file_path")))
+        if footers.select("footer").distinct().count() > 1:
+            alike = defaultdict(list)
+            for uri, footer in sorted(footers.collect()):
+                alike[footer].append(path_of(uri))
+            groups = alike.values()
+    return [(spark.read.parquet(literal_path(group[0])).schema, group) for group in groups]
 
 
 def read_drifted(
@@ -29,12 +49,12 @@ def read_drifted(
 
     A delivery is a file, a folder, or a list of files that probably share a schema. Each file is
     read with its own types, and all files of one schema share one scan. A missing path, or a
-    column that a delivery lacks, raises here, before anything is written.
+    column that any one file lacks, raises here, before anything is written.
     """
     paths_by_schema: dict[str, list[str]] = defaultdict(list)
     for delivery in deliveries:
         paths = [delivery] if isinstance(delivery, str) else list(delivery)
-        for own_schema, alike in _split_by_schema(spark, paths):
+        for own_schema, alike in split_by_schema(spark, paths):
             paths_by_schema[_with_utc_times(own_schema).toDDL()].extend(alike)
     return union_by_name(
         _conformed(spark.read.schema(own).parquet(*map(literal_path, paths)), schema, renames)
@@ -42,16 +62,15 @@ def read_drifted(
     )
 
 
-def stream_drifted(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    renames: Mapping[str, str] | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+def stream_file_paths(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream one delivery, read with its own types, as rows of ``schema`` plus ``source_file``."""
-    own_schema = _with_utc_times(stored_schema(spark, path))
-    return _conformed(stream_files(spark, path, own_schema, files_per_batch), schema, renames)
+    """A stream of the ``file_path`` of each file that lands at or under ``path``.
+
+    A stream of rows would have to fix one schema for all files before the first has landed.
+    """
+    files = stream_files(spark, path, FILE_COLUMNS, files_per_batch, "binaryFile")
+    return files.select("_metadata.file_path")
 
 
 def list_files(spark: SparkSession, *paths: str) -> DataFrame:
@@ -78,19 +97,25 @@ def path_of(uri: str) -> str:
     return unquote(uri)
 
 
-def _split_by_schema(
-    spark: SparkSession, paths: list[str]
-) -> Iterator[tuple[StructType, list[str]]]:
-    """Halve a delivery until the files of each part agree on their column types."""
-    try:
-        yield stored_schema(spark, *paths), paths
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE_SCHEMAS" not in str(error):
-            raise
-        uris = spark.read.parquet(*map(literal_path, paths)).inputFiles()
-        files = sorted(map(path_of, uris))
-        yield from _split_by_schema(spark, files[: len(files) // 2])
-        yield from _split_by_schema(spark, files[len(files) // 2 :])
+def _with_footers(files: DataFrame) -> DataFrame:
+    """Add a ``footer`` that two files share only if their columns and types are the same."""
+
+    # Nested so that they travel with the task, and executors need not have this package installed.
+    def footer(uri: str) -> str:
+        try:
+            system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe=":/%@")))
+            schema = pq.read_metadata(path, filesystem=system).schema
+        except (OSError, ValueError):
+            # Spark may reach a store that Arrow cannot. It then reads this file's schema itself.
+            return uri
+        return repr([(c.path, c.physical_type, c.logical_type.to_json()) for c in schema])
+
+    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            footers = pa.array(map(footer, batch["file_path"].to_pylist()), pa.string())
+            yield batch.append_column("footer", footers)
+
+    return files.mapInArrow(read_footers, "file_path string, footer string")
 
 
 def _with_utc_times(schema: StructType) -> StructType:

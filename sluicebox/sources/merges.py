@@ -1,18 +1,53 @@
-"""Merging a batch into a stored table while reading and rewriting as little of it as possible."""
+"""Merging a batch into a stored table while reading and rewriting as little of it as possible.
+
+Tables that take merges are partitioned by the UTC day of a time that is part of their key, so a
+batch meets only the files of its own days.
+"""
 
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.columns import any_of, fingerprint
-from sluicebox.functions.times import DAY_SECONDS, time_slot
-from sluicebox.operators.combine import broadcast_capacity, join_null_safe
+from sluicebox.functions.columns import any_of, fingerprint, quoted
+from sluicebox.functions.times import DAY_SECONDS, time_slot, utc_date
+from sluicebox.operators.combine import as_lookup, broadcast_capacity, join_null_safe
 from sluicebox.operators.dedup import unseen_keys
 from sluicebox.sources.scratch import materialize
-from sluicebox.sources.warehouse import Warehouse
+from sluicebox.sources.warehouse import LAYOUT_SUFFIX, Warehouse
+
+
+def day_column(time_column: str) -> str:
+    """The name of the partition column that holds the day of a time."""
+    return f"{time_column.removesuffix('_ts')}_day{LAYOUT_SUFFIX}"
+
+
+def by_day(df: DataFrame, time_column: str) -> DataFrame:
+    """Add the ``day_column``, and gather each day in as many tasks as its size calls for."""
+    day = day_column(time_column)
+    return df.withColumn(day, utc_date(time_column)).hint("rebalance", day)
+
+
+def store_by_day(
+    warehouse: Warehouse, table: str, rows: DataFrame, time_column: str, write_id: str
+) -> DataFrame:
+    """Replace a table by an appendable one that is partitioned by day."""
+    rows, days = by_day(rows, time_column), [day_column(time_column)]
+    return warehouse.replace(table, rows, partition_by=days, write_id=write_id, appendable=True)
+
+
+def read_by_day(warehouse: Warehouse, table: str, time_column: str) -> DataFrame:
+    """A table with its layout columns. One that was stored in bulk is first partitioned by day.
+
+    So a table that is only ever rebuilt is spared that shuffle, and any other pays for it once.
+    """
+    if day_column(time_column) not in warehouse.read_with_layout(table).columns:
+        rows, write_id = warehouse.read(table), warehouse.replaced_by(table)
+        store_by_day(warehouse, table, rows, time_column, write_id)
+    return warehouse.read_with_layout(table)
 
 
 def overlapping(
@@ -29,21 +64,23 @@ def overlapping(
     days = sorted(counts, key=counts.get)
     room = broadcast_capacity(batch.sparkSession, columns=1) if keys else 0
     thin = bisect_right(list(accumulate(map(counts.get, days))), room)
-    on_thin_days, on_others = (_on_days(time_column, some) for some in (days[:thin], days[thin:]))
+    on_thin_days, on_others = (_on_days(stored, time_column, d) for d in (days[:thin], days[thin:]))
     if not thin:
-        return stored.filter(on_others)
-    hashes = F.broadcast(batch.filter(on_thin_days).select(fingerprint(*keys).alias("_hash")))
-    hit = stored.filter(on_thin_days).join(hashes, fingerprint(*keys) == F.col("_hash"), "semi")
-    return hit.union(stored.filter(on_others))
+        return on_others
+    hashes = _on_days(batch, time_column, days[:thin]).select(fingerprint(*keys).alias("_hash"))
+    hit = on_thin_days.join(F.broadcast(hashes), fingerprint(*keys) == F.col("_hash"), "semi")
+    return hit.union(on_others)
 
 
-def touched_partitions(stored: DataFrame, batch: DataFrame, partition_column: str) -> DataFrame:
-    """The stored rows of just those partitions in which the batch has rows."""
+def in_partitions_of(batch: DataFrame, partition_column: str) -> Column:
+    """Whether a row lies in one of the partitions in which the batch has rows."""
     # One value per partition is fetched, as many as the catalog itself lists for the table.
-    values = batch.select(partition_column).distinct().toArrow().column(0).to_pylist()
+    values = batch.select(partition_column).distinct().toArrow().column(0)
+    # Dates go as text, because those of stray years do not survive the way through Python.
+    values = (values.cast(pa.string()) if pa.types.is_date(values.type) else values).to_pylist()
     partition = F.col(partition_column)
     wanted = partition.isin([value for value in values if value is not None])
-    return stored.filter(wanted | partition.isNull() if None in values else wanted)
+    return wanted | partition.isNull() if None in values else wanted
 
 
 def insert_missing(
@@ -59,56 +96,72 @@ def insert_missing(
     """Append each key of ``rows`` that the table lacks, and return what this write id has stored.
 
     Keys may repeat, and null keys match. ``columns`` are stored with each key and may aggregate
-    its rows. ``time_key`` is the key column by which the search of the table is narrowed.
+    its rows. ``time_key`` is the key column by whose day the table is partitioned.
     """
     if not warehouse.has_write(table, write_id):
         seen = rows.limit(0)
         if warehouse.exists(table):
-            seen = overlapping(warehouse.read(table), rows, time_key, keys)
-        warehouse.append(table, unseen_keys(rows, seen, keys, *columns), write_id)
+            seen = overlapping(read_by_day(warehouse, table, time_key), rows, time_key, keys)
+        new = by_day(unseen_keys(rows, seen, keys, *columns), time_key)
+        warehouse.append(table, new, write_id, [day_column(time_key)])
     return warehouse.read(table, write_id)
 
 
-def merge_partitions(
+def merge_by_key(
     warehouse: Warehouse,
     table: str,
     rows: DataFrame,
-    partition_column: str,
+    keys: Sequence[str],
+    time_column: str,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    """Rewrite each partition that ``rows`` touches as ``merge(stored rows, rows)``.
+    """Replace the stored rows of the keys in ``rows`` by ``merge(those stored rows, rows)``.
 
-    ``rows`` has the table's columns. If merging the same rows twice changes nothing, neither does
-    repeating or restarting this call.
+    A key never changes its day of ``time_column``. Only the days of ``rows`` are rewritten, and
+    their other rows are merely copied. If merging the same rows twice changes nothing, neither
+    does repeating or restarting this call.
     """
-    if warehouse.exists(table):
-        stored = touched_partitions(warehouse.read(table), rows, partition_column)
-        warehouse.replace_partitions(table, merge(stored, rows))
-    else:
-        warehouse.replace(table, merge(rows.limit(0), rows), partition_by=[partition_column])
+    day = day_column(time_column)
+    if not warehouse.exists(table):
+        first = by_day(merge(rows.limit(0), rows), time_column)
+        warehouse.replace(table, first, partition_by=[day])
+        return
+    hashes = rows.select(utc_date(time_column).alias(day), fingerprint(*keys).alias("_hash"))
+    hashes = as_lookup(hashes.distinct())
+    stored = warehouse.read_with_layout(table).filter(in_partitions_of(hashes, day))
+    held, others = (
+        stored.join(hashes.drop(day), fingerprint(*keys) == F.col("_hash"), side)
+        for side in ("semi", "anti")
+    )
+    merged = by_day(merge(held.drop(day), rows), time_column)
+    warehouse.replace_partitions(table, others.unionByName(merged))
 
 
 def upsert(
-    warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str], partition_column: str
+    warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str], time_column: str
 ) -> None:
-    """Store ``rows`` in place of those with the same key. A key never changes its partition."""
+    """Store ``rows`` in place of those with the same key, rewriting only their days."""
 
     def newer_wins(stored: DataFrame, newer: DataFrame) -> DataFrame:
         return join_null_safe(stored, newer.select(*keys), keys, "left_anti").unionByName(newer)
 
-    # A merge reads the rows three times, which must not repeat the work that produced them.
-    once = materialize(rows) if warehouse.exists(table) else rows
-    merge_partitions(warehouse, table, once, partition_column, newer_wins)
+    # A merge reads the rows several times, which must not repeat the work that produced them.
+    merge_by_key(warehouse, table, materialize(rows), keys, time_column, newer_wins)
 
 
-def _on_days(time_column: str, days: Sequence[int | None]) -> Column:
-    """Whether a time lies on one of these days since 1970; ``None`` stands for a null time."""
+def _on_days(df: DataFrame, time_column: str, days: Sequence[int | None]) -> DataFrame:
+    """The rows on these days since 1970; ``None`` stands for a null time."""
     time, known = F.col(time_column), [day for day in days if day is not None]
-    conditions = [time.isNull()] if None in days else []
-    if known:
-        # The plain range is what lets the scan skip files.
+    partition = quoted(day_column(time_column)) if day_column(time_column) in df.columns else None
+    conditions = [F.isnull(partition or time)] if None in days else []
+    if known and partition:
+        dates = ", ".join(f"date_from_unix_date({day})" for day in known)
+        conditions.append(F.expr(f"{partition} IN ({dates})"))
+    elif known:
+        # Without partitions, the plain range is what lets the scan skip files.
         ends = (min(known), max(known) + 1)
         start, end = (F.timestamp_seconds(F.lit(day * DAY_SECONDS)) for day in ends)
-        listed = time_slot(time, DAY_SECONDS).isin(known)
+        number = f"floor(unix_seconds({quoted(time_column)}) / {DAY_SECONDS})"
+        listed = F.expr(f"{number} IN ({', '.join(map(str, known))})")
         conditions.append((time >= start) & (time < end) & listed)
-    return any_of(conditions)
+    return df.filter(any_of(conditions))

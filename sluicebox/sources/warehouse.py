@@ -1,41 +1,55 @@
 """The stored tables and views of one namespace.
 
-Tables are ordinary external Spark tables, written in three ways that are each safe to repeat:
+Tables are ordinary external Spark tables. Each write first fills a new folder and only then points
+the catalog at it, so a failed write loses nothing and a table may be rebuilt from its own rows:
 
-* ``replace`` fills a new folder and only then points the table at it. A failed write leaves the
-  table as it was, and a table may be rebuilt from its own rows.
-* ``append`` puts each write into a partition named by the caller's write id, so a write is stored
-  once however often it is tried.
-* ``replace_partitions`` is Spark's dynamic partition overwrite.
+* ``replace`` points the whole table at the folder.
+* ``replace_partitions`` points single partitions at it.
+* ``append`` adds partitions named by the caller's write id. They stay in the catalog even without
+  rows, so a write is stored once however often it is tried and whatever becomes of its rows.
 
-Each table expects one writing job at a time. Folders that ``replace`` leaves behind are kept for
-readers that still use them; ``superseded_folders`` lists them for a retention job.
+Each table expects one writing application at a time. Folders that are no longer pointed at are kept
+for readers that still use them; ``superseded_folders`` lists them for a retention job.
 """
 
 import json
 import re
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from threading import RLock
 from typing import Self
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from sluicebox.functions.columns import quoted, sql_string
-from sluicebox.functions.times import instant
 from sluicebox.session import WRITE_SETTINGS, session_settings
 from sluicebox.sources.datasets import from_rows
 from sluicebox.sources.scratch import new_folder, unique_name
+from sluicebox.sources.storage import Storage
+from sluicebox.sources.table_folders import Label, TableFolders, version_parts
 
 WRITE_ID = "write_id"
-WRITE_OPTIONS = {"timeZone": "UTC", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-TABLE_OPTIONS = "partitionOverwriteMode 'dynamic', timeZone 'UTC', mergeSchema 'true'"
+DEFAULT_WRITE = "rows"
+# A column with this ending only lays a table out in partitions, and ``read`` does not show it.
+LAYOUT_SUFFIX = "_partition"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# The types that hold every value of another one.
+WIDER_TYPES = {
+    "tinyint": ("smallint", "int", "bigint", "float", "double"),
+    "smallint": ("int", "bigint", "float", "double"),
+    "int": ("bigint", "double"),
+    "float": ("double",),
+}
 
 
 class Warehouse:
-    """A namespace, created if it is absent, whose tables are stored under ``location``."""
+    """A namespace, ``schema`` or ``catalog.schema``, whose tables are stored under ``location``.
+
+    The schema is created if it is absent; setting it up again changes nothing.
+    """
 
     def __init__(
         self, spark: SparkSession, namespace: str, location: str, file_format: str = "parquet"
@@ -43,12 +57,14 @@ class Warehouse:
         self.spark = spark
         self.namespace = namespace
         self.file_format = file_format
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.location = self._files.makeQualified(self._path(location)).toString()
-        spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)} LOCATION {sql_string(self.location)}"
-        )
+        self.storage = Storage(spark, location)
+        self.location = self.storage.location
+        catalog, _, self._schema = namespace.rpartition(".")
+        self._catalog = catalog or spark.catalog.currentCatalog()
+        self._prefix = f"{quoted(self._catalog)}.{quoted(self._schema)}"
+        self._locks: dict[str, RLock] = {}
+        folder = sql_string(self.location)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._prefix} LOCATION {folder}")
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Self:
@@ -56,92 +72,72 @@ class Warehouse:
         return cls(spark, unique_name(label), new_folder(spark, label))
 
     def qualified(self, name: str) -> str:
-        """The name by which SQL refers to a table or view of this namespace."""
-        return f"{quoted(self.namespace)}.{quoted(name)}"
+        """The three-part name by which SQL refers to a table or view of this namespace."""
+        return f"{self._prefix}.{quoted(name)}"
 
     def checkpoint_folder(self, stream_name: str) -> str:
         """Where a stream that feeds this namespace keeps its progress."""
         return f"{self.location}/_streams/{stream_name}"
 
+    def first_known(self, writer: str, description: str) -> str:
+        """The first ``description`` that a run or stream gave of itself, to compare with later."""
+        path = f"{self.location}/_writers/{writer}"
+        known = self.storage.read_text(path)
+        if description and not known:
+            self.storage.write_text(path, description)
+        return known or description
+
     def exists(self, name: str) -> bool:
         """Whether the table is there.
 
         A session without a lasting catalog finds the tables of earlier sessions in their folders.
         """
-        if self.spark.catalog.tableExists(self.qualified(name)):
-            return True
-        finished = [
-            folder
-            for folder in self._folders(name)
-            if self._files.exists(self._path(folder, "_SUCCESS"))
-        ]
-        if not finished:
-            return False
-        try:
-            self.link(name, finished[-1])
-        except AnalysisException as error:
-            # A partitioned table without rows has no file to take the schema from.
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return False
-            raise
-        return True
+        with self._lock(name):
+            if self.spark.catalog.tableExists(self.qualified(name)):
+                return True
+            folders = self._folders(name)
+            version = next(filter(folders.is_finished, reversed(folders.versions())), None)
+            if version:
+                self._point_table(name, version, folders.label(version))
+                self._apply_updates(name)
+            return version is not None
 
     def tables(self) -> list[str]:
         """The names of the tables stored under this location."""
-        names = (folder.rpartition("/")[2] for folder in self._children(self.location))
-        return sorted(name for name in names if re.fullmatch(r"\w+", name) and self.exists(name))
+        names = self.storage.matching(self.location, "[^_]*")
+        return [name for name in names if re.fullmatch(r"\w+", name) and self.exists(name)]
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run SQL in which this namespace's tables and views go by their plain names."""
-        previous = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(quoted(self.namespace))
+        previous = self.spark.catalog.currentCatalog(), self.spark.catalog.currentDatabase()
+        self.spark.sql(f"USE {self._prefix}")
         try:
             return self.spark.sql(statement, parameters)
         finally:
-            self.spark.catalog.setCurrentDatabase(previous)
+            self.spark.catalog.setCurrentCatalog(previous[0])
+            self.spark.catalog.setCurrentDatabase(previous[1])
 
     def read(self, name: str, write_id: str | None = None) -> DataFrame:
         """The rows of a table or view, or only those that one append stored."""
-        self.exists(name)
-        rows = self.spark.table(self.qualified(name))
-        if write_id is not None:
-            rows = rows.filter(F.col(WRITE_ID) == write_id)
-        return rows.drop(WRITE_ID)
+        rows = self.read_with_layout(name)
+        return without_layout(rows if write_id is None else rows.filter(rows[WRITE_ID] == write_id))
 
-    def read_others(self, name: str, write_id: str) -> DataFrame:
-        """The rows of an appendable table except those that one append stored."""
+    def read_with_layout(self, name: str) -> DataFrame:
+        """The rows of a table with all its partition columns, by which a scan can be narrowed."""
         self.exists(name)
-        rows = self.spark.table(self.qualified(name))
-        return rows.filter(F.col(WRITE_ID) != write_id).drop(WRITE_ID)
+        return self.spark.table(self.qualified(name))
 
-    def create_if_absent(self, name: str, schema: StructType) -> None:
-        """Create an empty appendable table, so that several writers can then append at once."""
-        if not self.exists(name):
-            self.replace(name, from_rows(self.spark, [], schema.toDDL()), appendable=True)
-
-    def link(
-        self,
-        name: str,
-        path: str,
-        schema: StructType | None = None,
-        partition_by: Sequence[str] = (),
+    def create_if_absent(
+        self, name: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> None:
-        """Point a table at existing files, without copying them.
+        """Create an empty appendable table."""
+        if not self.exists(name):
+            nothing = from_rows(self.spark, [], schema.toDDL())
+            self.replace(name, nothing, partition_by=partition_by, appendable=True)
 
-        Without a ``schema`` the columns and the partitioning are taken from the files.
-        """
-        table, staged = self._replaceable(name), self.qualified(unique_name(f"{name}_staged"))
-        columns = f"({schema.toNullable().toDDL()})" if schema else ""
-        keys = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {staged} {columns} USING {self.file_format} {keys} "
-            f"OPTIONS ({TABLE_OPTIONS}) LOCATION {sql_string(path)}"
-        )
-        if partition_by or (not schema and self._partition_columns(staged)):
-            self.spark.catalog.recoverPartitions(staged)
-        # Both tables are external, so these two statements change the catalog and no file.
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
+    def link(self, name: str, path: str, schema: StructType) -> None:
+        """Point a table at existing files, without copying them."""
+        self._point_table(name, path, Label(schema.toNullable().toDDL(), ()))
 
     def replace(
         self,
@@ -149,7 +145,7 @@ class Warehouse:
         df: DataFrame,
         *,
         partition_by: Sequence[str] = (),
-        write_id: str = "rows",
+        write_id: str = DEFAULT_WRITE,
         appendable: bool = False,
     ) -> DataFrame:
         """Replace the rows and schema of a table, and return the stored rows.
@@ -157,73 +153,76 @@ class Warehouse:
         ``write_id`` is what ``replaced_by`` reports. Only an ``appendable`` table takes appends.
         """
         _check_write_id(write_id)
-        self._replaceable(name)
+        self._check_replaceable(name)
         if appendable:
-            if partition_by:
-                raise ValueError("an appendable table is partitioned by write id only")
-            df, partition_by = df.withColumn(WRITE_ID, F.lit(write_id)), [WRITE_ID]
-        number = 1 + max((_folder_parts(folder)[0] for folder in self._folders(name)), default=0)
-        folder = f"{self.location}/{name}/{number:06d}-{write_id}"
-        with session_settings(df.sparkSession, WRITE_SETTINGS):
-            df.write.partitionBy(*partition_by).save(folder, self.file_format, **WRITE_OPTIONS)
-        self.link(name, folder, df.schema, partition_by)
+            df, partition_by = df.withColumn(WRITE_ID, F.lit(write_id)), [WRITE_ID, *partition_by]
+        appended = write_id if appendable else None
+        label = Label(df.schema.toNullable().toDDL(), partition_by, appended)
+        folders = self._folders(name)
+        version = folders.new_version(write_id)
+        folders.write(version, df, label, _receipt(label))
+        self._point_table(name, version, label)
         return self.read(name)
 
-    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace a table by a ``change`` of its rows, keeping their partitions and write ids."""
-        write_id, table = self.replaced_by(name), self.qualified(name)
-        rows, keys = change(self.spark.table(table)), self._partition_columns(table)
-        self.replace(name, rows, partition_by=keys, write_id=write_id)
-
     def replaced_by(self, name: str) -> str | None:
         """The write id of the last ``replace`` that finished; ``None`` without a table."""
-        if not self.exists(name):
-            return None
-        return _folder_parts(self._describe(self.qualified(name))["location"])[1]
+        return version_parts(self._describe(name)["location"])[1] if self.exists(name) else None
 
-    def append(self, name: str, df: DataFrame, write_id: str) -> None:
-        """Add rows unless a write with this id is stored already. Earlier rows are not touched.
+    def append(
+        self, name: str, df: DataFrame, write_id: str, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Add rows unless a write with this id has finished. Earlier rows are not touched.
 
-        The table is created on first use. New columns are added to it, and columns that a write
-        lacks read as null.
+        The table is created on first use, partitioned by ``partition_by``. New columns are added
+        to it, and columns that a write lacks read as null. A type that would lose values raises.
         """
         _check_write_id(write_id)
+        with self._lock(name):
+            if not self.exists(name):
+                self.replace(
+                    name, df, partition_by=partition_by, write_id=write_id, appendable=True
+                )
+            elif not self.has_write(name, write_id):
+                self._update(name, df.withColumn(WRITE_ID, F.lit(write_id)), appended=write_id)
+
+    def has_write(self, name: str, write_id: str) -> bool:
+        """Whether an append with this id has finished, even if none of its rows is there."""
         if not self.exists(name):
-            self.replace(name, df, write_id=write_id, appendable=True)
-        elif not self.has_write(name, write_id):
-            self._add_columns(name, df.schema)
-            self.replace_partitions(name, df.withColumn(WRITE_ID, F.lit(write_id)))
+            return False
+        if WRITE_ID not in self._apply_updates(name).get("partition_columns", []):
+            raise ValueError(f"{self.qualified(name)} was not created as an appendable table")
+        selection = f"{self.qualified(name)} PARTITION ({WRITE_ID} = {sql_string(write_id)})"
+        return bool(self.spark.sql(f"SHOW PARTITIONS {selection}").collect())
 
-    def write_ids(self, name: str) -> list[str]:
-        """The ids of the appends that stored rows in the table, in ascending order."""
-        return sorted(partition.removeprefix(f"{WRITE_ID}=") for partition in self._writes(name))
+    def last_write(self, name: str) -> str | None:
+        """The write id of the last append or ``replace``; ``None`` without a table."""
+        if not self.exists(name):
+            return None
+        properties = self._apply_updates(name).get("table_properties", {})
+        return properties.get("last_write") or self.replaced_by(name)
 
-    def has_write(self, name: str, write_id: str) -> bool:
-        """Whether an append with this id has stored rows in the table."""
-        return bool(self._writes(name, f"PARTITION ({WRITE_ID} = {sql_string(write_id)})"))
-
-    def replace_partitions(self, name: str, df: DataFrame) -> None:
-        """Replace the partitions for which ``df`` has rows, matching columns by name."""
-        table = self._overwritable(name)
-        given = {column.lower() for column in df.columns}
-        aligned = [
-            quoted(field.name) if field.name.lower() in given else F.lit(None).cast(field.dataType)
-            for field in self.spark.table(table).schema
-        ]
-        with session_settings(df.sparkSession, WRITE_SETTINGS):
-            df.select(*aligned).write.insertInto(table, overwrite=True)
-        # A stream's batch writes through a session of its own, which leaves this one's cache stale.
-        self.spark.catalog.refreshTable(table)
-
-    def empty_partition(self, name: str, column: str, value: datetime | int | str) -> None:
-        """Replace one partition with no rows, which ``replace_partitions`` cannot express."""
-        table = self._overwritable(name)
-        text = f"{instant(value):%Y-%m-%d %H:%M:%S}" if isinstance(value, datetime) else str(value)
-        nulls = ", ".join("NULL" for other in self.spark.table(table).columns if other != column)
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION ({quoted(column)} = {sql_string(text)}) "
-            f"SELECT {nulls} WHERE false"
-        )
+    def replace_partitions(self, name: str, df: DataFrame, where: Column | None = None) -> None:
+        """Replace the partitions for which ``df`` has rows, and empty all others ``where`` holds.
+
+        Columns are matched by name. After a stop midway, each partition is either old or new, and
+        the next write to the table first completes this one.
+        """
+        with self._lock(name):
+            stored, cleared = self.read_with_layout(name), []
+            keys = self._apply_updates(name).get("partition_columns")
+            if not keys or self.replaced_by(name) is None:
+                raise ValueError(f"{name} is not a partitioned table of this warehouse")
+            if where is not None:
+                file = F.substring_index("_metadata.file_path", "/", -len(keys) - 1)
+                paths = stored.filter(where).select(F.substring_index(file, "/", len(keys)))
+                cleared = [unquote(partition) for (partition,) in paths.distinct().collect()]
+            if WRITE_ID in keys and WRITE_ID not in df.columns:
+                df = df.withColumn(WRITE_ID, F.lit(DEFAULT_WRITE))
+            self._update(name, df, cleared)
+
+    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame], where: Column) -> None:
+        """Replace the partitions ``where`` holds by a ``change`` of their rows and layout."""
+        self.replace_partitions(name, change(self.read_with_layout(name).filter(where)), where)
 
     def publish_view(
         self, view: str, table: str, columns: Sequence[str], where: str | None = None
@@ -238,66 +237,139 @@ class Warehouse:
 
     def superseded_folders(self, name: str) -> list[str]:
         """Folders of the table's earlier contents, which nothing here reads any more."""
-        if not self.exists(name):
+        if self.replaced_by(name) is None:
             return []
-        current, _ = _folder_parts(self._describe(self.qualified(name))["location"])
-        return [folder for folder in self._folders(name) if _folder_parts(folder)[0] < current]
+        return self._folders(name).superseded(self._version(name, self._describe(name)))
 
-    def _children(self, folder: str) -> list[str]:
-        path = self._path(folder)
-        entries = self._files.listStatus(path) if self._files.exists(path) else []
-        return [entry.getPath().toString() for entry in entries]
+    def _update(
+        self, name: str, df: DataFrame, cleared: Sequence[str] = (), appended: str | None = None
+    ) -> None:
+        details, folders = self._describe(name), self._folders(name)
+        keys, given = details["partition_columns"], {column.lower() for column in df.columns}
+        if lacking := [key for key in keys if key.lower() not in given]:
+            raise ValueError(f"rows for {name} need its partition columns {', '.join(lacking)}")
+        rows = _aligned(df, self.spark.table(self.qualified(name)).schema)
+        label = Label(rows.schema.toNullable().toDDL(), keys, appended)
+        folder = folders.update(self._version(name, details), _updates_seen(details) + 1)
+        folders.write(folder, rows, label, [*cleared, *_receipt(label)])
+        self._apply_updates(name)
+
+    def _apply_updates(self, name: str) -> dict:
+        """Point the table at the finished updates that it has not seen, and describe it."""
+        with self._lock(name):
+            details, folders = self._describe(name), self._folders(name)
+            seen, table = _updates_seen(details), self.qualified(name)
+            unseen = list(folders.updates(self._version(name, details), seen))
+            if not unseen:
+                return details
+            properties = {"updates": str(seen + len(unseen))}
+            for folder in filter(folders.is_finished, unseen):
+                label = folders.label(folder)
+                self._add_columns(table, details, StructType.fromDDL(label.columns))
+                self._point_partitions(table, name, folder, label, are_new=bool(label.appended))
+                properties |= {"last_write": label.appended} if label.appended else {}
+            listed = ", ".join(f"{key} = {sql_string(value)}" for key, value in properties.items())
+            self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({listed})")
+            return self._describe(name)
+
+    def _point_table(self, name: str, folder: str, label: Label) -> None:
+        self._check_replaceable(name)
+        staged, keys = self.qualified(unique_name(f"{name}_staged")), label.partition_by
+        self.spark.sql(
+            f"CREATE TABLE {staged} ({label.columns}) USING {self.file_format} "
+            + (f"PARTITIONED BY ({', '.join(map(quoted, keys))}) " if keys else "")
+            + f"OPTIONS (timeZone 'UTC') LOCATION {sql_string(folder)}"
+        )
+        self._point_partitions(staged, name, folder, label, are_new=True)
+        # Both tables are external, so these two statements change the catalog and no file.
+        with self._lock(name):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self.spark.sql(f"ALTER TABLE {staged} RENAME TO {quoted(self._schema)}.{quoted(name)}")
 
-    def _folders(self, name: str) -> list[str]:
-        folders = self._children(f"{self.location}/{name}")
-        return sorted((f for f in folders if _folder_parts(f)[1] is not None), key=_folder_parts)
+    def _point_partitions(
+        self, table: str, name: str, folder: str, label: Label, are_new: bool
+    ) -> None:
+        places = {
+            _partition_clause(partition): f"LOCATION {sql_string(f'{folder}/{partition}')}"
+            for partition in self._folders(name).partitions(folder, label.partition_by)
+        }
+        if not places:
+            return
+        with session_settings(self.spark, WRITE_SETTINGS):
+            listed = " ".join(f"{partition} {place}" for partition, place in places.items())
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {listed}")
+            for partition, place in ({} if are_new else places).items():
+                self.spark.sql(f"ALTER TABLE {table} {partition} SET {place}")
+
+    def _add_columns(self, table: str, details: dict, schema: StructType) -> None:
+        if len(schema) > len(details["columns"]):
+            known = {column.lower() for column in self.spark.table(table).columns}
+            added = StructType([field for field in schema if field.name.lower() not in known])
+            if added.fields:
+                self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toDDL()})")
+
+    def _check_replaceable(self, name: str) -> None:
+        """Dropping the table from the catalog must not delete a file."""
+        table = self.qualified(name)
+        if self.spark.catalog.tableExists(table) and self._describe(name)["type"] != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table")
 
-    def _describe(self, table: str) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").collect()[0][0])
+    def _describe(self, name: str) -> dict:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON")
+        return json.loads(described.collect()[0][0])
 
-    def _partition_columns(self, table: str) -> list[str]:
-        return self._describe(table).get("partition_columns", [])
+    def _version(self, name: str, details: dict) -> str:
+        return f"{self.location}/{name}/{details['location'].rstrip('/').rpartition('/')[2]}"
 
-    def _writes(self, name: str, selection: str = "") -> list[str]:
-        if not self.exists(name):
-            return []
-        table = self.qualified(name)
-        if self._partition_columns(table) != [WRITE_ID]:
-            raise ValueError(f"{table} was not created as an appendable table")
-        return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {table} {selection}").collect()]
+    def _folders(self, name: str) -> TableFolders:
+        return TableFolders(self.storage, f"{self.location}/{name}", self.file_format)
 
-    def _replaceable(self, name: str) -> str:
-        """The table's SQL name, provided that dropping it from the catalog deletes no file."""
-        table = self.qualified(name)
-        if self.spark.catalog.tableExists(table) and self._describe(table)["type"] != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table")
-        return table
+    def _lock(self, name: str) -> RLock:
+        """Streams of one application that feed the same table take turns."""
+        return self._locks.setdefault(name, RLock())
 
-    def _overwritable(self, name: str) -> str:
-        """The table's SQL name, provided that an overwrite leaves its other partitions alone."""
-        self.exists(name)
-        table = self.qualified(name)
-        details = self._describe(table)
-        mode = details.get("storage_properties", {}).get("partitionOverwriteMode")
-        if mode != "dynamic" or not details.get("partition_columns"):
-            raise ValueError(f"{table} is not a partitioned table of this warehouse")
-        return table
 
-    def _add_columns(self, name: str, schema: StructType) -> None:
-        table = self.qualified(name)
-        known = {column.lower() for column in self.spark.table(table).columns}
-        added = StructType([field for field in schema if field.name.lower() not in known])
-        if added.fields:
-            self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toNullable().toDDL()})")
+def without_layout(rows: DataFrame) -> DataFrame:
+    """Drop the partition columns that only lay a table out."""
+    return rows.drop(WRITE_ID, *(name for name in rows.columns if name.endswith(LAYOUT_SUFFIX)))
+
+
+def _updates_seen(details: dict) -> int:
+    return int(details.get("table_properties", {}).get("updates", 0))
+
+
+def _receipt(label: Label) -> list[str]:
+    """The partition that stands for an append whether or not it has rows."""
+    values = (label.appended if key == WRITE_ID else NULL_PARTITION for key in label.partition_by)
+    path = "/".join(f"{key}={value}" for key, value in zip(label.partition_by, values))
+    return [path] if label.appended else []
+
+
+def _partition_clause(path: str) -> str:
+    entries = []
+    for part in path.split("/"):
+        key, value = map(unquote, part.split("=", 1))
+        literal = "NULL" if value == NULL_PARTITION else sql_string(value)
+        entries.append(f"{quoted(key)} = {literal}")
+    return f"PARTITION ({', '.join(entries)})"
+
+
+def _aligned(df: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` in its types, null where absent, and then any others of ``df``."""
+    given = {field.name.lower(): field for field in df.schema}
+    columns = [_as_stored(given.pop(field.name.lower(), None), field) for field in schema]
+    return df.select(*columns, *(quoted(field.name) for field in given.values()))
+
+
+def _as_stored(given: StructField | None, stored: StructField) -> Column:
+    wanted = stored.dataType.simpleString()
+    found = given.dataType.simpleString() if given else "void"
+    if found not in (wanted, "void") and wanted not in WIDER_TYPES.get(found, ()):
+        raise ValueError(f"column {stored.name} is {wanted} and would lose values of type {found}")
+    value = F.col(quoted(given.name)) if given else F.lit(None)
+    return value.cast(stored.dataType).alias(stored.name)
 
 
 def _check_write_id(write_id: str) -> None:
-    # Starting with a letter keeps Spark from reading the partition back as a number or a date.
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_.-]*", write_id):
         raise ValueError(f"a write id is a letter, then letters, digits or '_.-': {write_id!r}")
-
-
-def _folder_parts(folder: str) -> tuple[int, str | None]:
-    """The number and write id in a table folder's name; ``(0, None)`` for any other path."""
-    match = re.search(r"/([0-9]{6,})-([A-Za-z][^/]*)/?$", folder)
-    return (int(match[1]), match[2]) if match else (0, None)

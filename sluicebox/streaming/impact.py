@@ -77,4 +77,4 @@ def _totals(trips: DataFrame, side: str) -> DataFrame:
 
 
 def _latest_totals(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(MONTHLY_TOTALS, max(warehouse.write_ids(MONTHLY_TOTALS), default=None))
+    return warehouse.read(MONTHLY_TOTALS, warehouse.last_write(MONTHLY_TOTALS))

@@ -13,35 +13,47 @@ from sluicebox.functions.times import DAY_SECONDS, MICROS_PER_SECOND
 from sluicebox.operators.combine import as_lookup
 from sluicebox.operators.ordered import with_earlier_max
 from sluicebox.sources.merges import overlapping
-from sluicebox.sources.warehouse import Warehouse
-from sluicebox.streaming.queries import finish, start_batches
+from sluicebox.sources.warehouse import WRITE_ID, Warehouse
+from sluicebox.streaming.queries import finish, previous_write, start_batches
 from sluicebox.trips.schema import CORE, LINEAGE, read_trips, stream_trips
 
 LOAD_PARTS = "load_parts"
-CLOSING_TIMES = "closing_times"
+NEWEST_LOAD = "newest_load"
 LATE_ROWS = "late_rows"
 
+GRACE_DAYS = 14
+
 # A part is what one stored file of the trips table holds of one load.
 PART = ["ingestion_ts", "stored_in"]
 
 
 def start_late_rows(
-    data_dir: str, warehouse: Warehouse, every: str | None = None, grace_days: int = 14
+    data_dir: str, warehouse: Warehouse, every: str | None = None, grace_days: int = GRACE_DAYS
 ) -> StreamingQuery:
     """Follow the trips table, and copy its late rows to a side table with their lineage.
 
-    Loads normally come in order. One that was overtaken can move the closing time of later loads;
-    just those are then read again from the table, so the outcome is the same in any order.
+    Loads normally come in order, and a batch then needs only the stored closing time of the newest
+    one. A load that was overtaken can move the closing time of later loads; just those are then
+    read again from the table, so the outcome is the same in any order.
     """
     spark = warehouse.spark
 
     def store(batch: DataFrame, write_id: str) -> None:
         warehouse.append(LOAD_PARTS, _parts(batch), write_id)
-        closing = _closing_times(warehouse.read(LOAD_PARTS), grace_days)
-        closing = warehouse.replace(CLOSING_TIMES, closing, write_id=write_id)
+        parts, previous = warehouse.read(LOAD_PARTS, write_id), previous_write(write_id)
+        newest = warehouse.read(NEWEST_LOAD, previous) if previous else None
+        looks_back = newest is not None and _is_overtaken(parts, newest)
+        if looks_back:
+            parts = warehouse.read(LOAD_PARTS)
+        elif newest is not None:
+            parts = parts.unionByName(_as_parts(newest), allowMissingColumns=True)
+        closing = as_lookup(_closing_times(parts, grace_days))
+        last = closing.orderBy(F.desc("ingestion_ts")).limit(1)
+        warehouse.append(NEWEST_LOAD, last, write_id)
         late = _late(batch.join(closing, "ingestion_ts"))
-        if set(warehouse.write_ids(LOAD_PARTS)) - {write_id}:
-            moved = _moved_parts(warehouse.read_others(LOAD_PARTS, write_id), closing, grace_days)
+        if looks_back:
+            earlier = warehouse.read_with_layout(LOAD_PARTS).filter(F.col(WRITE_ID) != write_id)
+            moved = _moved_parts(earlier, closing, grace_days)
             late = late.union(_newly_late(_with_part(read_trips(spark, data_dir)), moved))
         warehouse.append(LATE_ROWS, late, write_id)
 
@@ -49,10 +61,12 @@ def start_late_rows(
     return start_batches(trips, warehouse, LATE_ROWS, store, every)
 
 
-def late_rows_per_load(warehouse: Warehouse) -> DataFrame:
+def late_rows_per_load(warehouse: Warehouse, grace_days: int = GRACE_DAYS) -> DataFrame:
     """Each load time so far with its closing time, its rows and its late rows."""
     late = warehouse.read(LATE_ROWS).groupBy("ingestion_ts").agg(F.count("*").alias("late_rows"))
-    return warehouse.read(CLOSING_TIMES).join(late, "ingestion_ts", "left").fillna(0, ["late_rows"])
+    closing = _closing_times(warehouse.read(LOAD_PARTS), grace_days)
+    loads = closing.select("ingestion_ts", "closed_before", "row_count")
+    return loads.join(late, "ingestion_ts", "left").fillna(0, ["late_rows"])
 
 
 def stream_late_rows(
@@ -75,6 +89,19 @@ def _parts(rows: DataFrame) -> DataFrame:
     )
 
 
+def _is_overtaken(parts: DataFrame, newest: DataFrame) -> bool:
+    """Whether some part belongs to a load before the newest one so far."""
+    times = parts.unionByName(newest.selectExpr("ingestion_ts AS newest"), allowMissingColumns=True)
+    return bool(times.agg(F.min("ingestion_ts") < F.max("newest")).first()[0])
+
+
+def _as_parts(newest: DataFrame) -> DataFrame:
+    """The newest load as a part, after one without a time that stands for all earlier loads."""
+    return newest.selectExpr(
+        "stack(2, NULL, reached, ingestion_ts, latest_pickup) AS (ingestion_ts, latest_pickup)"
+    )
+
+
 def _closing_times(parts: DataFrame, grace_days: int) -> DataFrame:
     loads = parts.groupBy("ingestion_ts").agg(
         F.sum("row_count").alias("row_count"), F.max("latest_pickup").alias("latest_pickup")
@@ -82,7 +109,7 @@ def _closing_times(parts: DataFrame, grace_days: int) -> DataFrame:
     reached = with_earlier_max(loads, "ingestion_ts", "latest_pickup", "reached")
     grace = grace_days * DAY_SECONDS * MICROS_PER_SECOND
     closed_before = F.timestamp_micros(F.unix_micros("reached") - grace).alias("closed_before")
-    return reached.select("ingestion_ts", closed_before, "row_count")
+    return reached.select("*", closed_before)
 
 
 def _late(rows: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.operators.validation import REASONS
 from sluicebox.plans.incremental.silver import add_to_silver
-from sluicebox.plans.layers.stages import BRONZE, QUARANTINE, SILVER
-from sluicebox.sources.landing import stream_drifted
+from sluicebox.plans.layers.stages import BRONZE, BY_DELIVERY, QUARANTINE, SILVER, append_to_bronze
+from sluicebox.sources.landing import path_of, stream_file_paths
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.streaming.queries import finish, start_batches
-from sluicebox.trips.landing import MONTHS, RENAMES, Landing, as_bronze
+from sluicebox.trips.landing import BRONZE_SCHEMA, MONTHS, Landing, read_month
 from sluicebox.trips.layers import rejected_trips, valid_trips
 from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits
-from sluicebox.trips.schema import CORE, CORE_SCHEMA, LINEAGE, stream_trips
+from sluicebox.trips.schema import CORE, LINEAGE, stream_trips
 
 ACCEPTED = "accepted"
 
@@ -23,24 +23,22 @@ def start_ingestion(
 ) -> list[StreamingQuery]:
     """Append each month's files to bronze as they land, every row exactly once.
 
-    Each month is a query of its own with its own schema, so months can be added later.
+    Each month is a query of its own, which waits for a delivery that has not landed yet. Every
+    file is read with its own schema, and one that lacks a column stops its month's query.
     """
-    streams = {
-        month: as_bronze(
-            stream_drifted(warehouse.spark, landing.path(month), CORE_SCHEMA, RENAMES), month
-        )
-        for month in landing.months
-    }
-    # The months write side by side, so none of them may be the one to create the table.
-    warehouse.create_if_absent(BRONZE, streams[landing.months[0]].schema)
+    spark = warehouse.spark
+    warehouse.create_if_absent(BRONZE, BRONZE_SCHEMA, BY_DELIVERY)
 
-    def store(batch: DataFrame, write_id: str) -> None:
-        warehouse.append(BRONZE, batch, write_id)
+    def start(month: str) -> StreamingQuery:
+        def store(files: DataFrame, write_id: str) -> None:
+            # A batch has a bounded number of files.
+            if paths := sorted(path_of(uri) for (uri,) in files.collect()):
+                append_to_bronze(warehouse, read_month(spark, month, paths), write_id)
+
+        landed = stream_file_paths(spark, landing.path(month))
+        return start_batches(landed, warehouse, f"landing-{month}", store, every)
 
-    return [
-        start_batches(stream, warehouse, f"landing-{month}", store, every)
-        for month, stream in streams.items()
-    ]
+    return [start(month) for month in landing.months]
 
 
 def stream_landing_ingest(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluicebox.functions.times import utc_date
 from sluicebox.operators.intervals import event_slots, stitch_bursts
 from sluicebox.operators.scorecards import scorecard
 from sluicebox.sources.warehouse import Warehouse
@@ -16,7 +15,6 @@ LIVE_SCORECARD = "live_scorecard"
 HOURLY_QUALITY = "hourly_quality"
 FAILURE_SLOTS = "failure_slots"
 
-YEAR = "year"
 BY_ZONE = ["pickup_zone_id"]
 BURST_GAP_SECONDS = 30 * 60
 
@@ -28,9 +26,9 @@ def start_scorecard(
     limits: TripLimits = STANDARD_LIMITS,
 ) -> StreamingQuery:
     """Keep a stored scorecard per load time current, in whatever batches a load's rows come."""
-    cards = _with_year(scorecard(trips, trip_rules(limits), by=["ingestion_ts"]), "ingestion_ts")
+    cards = scorecard(trips, trip_rules(limits), by=["ingestion_ts"])
     keys = ["ingestion_ts", "rule_name"]
-    return start_totals(cards, warehouse, LIVE_SCORECARD, keys, YEAR, every)
+    return start_totals(cards, warehouse, LIVE_SCORECARD, keys, "ingestion_ts", every)
 
 
 def stream_scorecard(
@@ -42,7 +40,7 @@ def stream_scorecard(
     """Count each rule's failures per load time as rows arrive."""
     warehouse = warehouse or Warehouse.scratch(spark, "stream_scorecard")
     finish(start_scorecard(stream_trips(spark, data_dir), warehouse, limits=limits))
-    return warehouse.read(LIVE_SCORECARD).drop(YEAR)
+    return warehouse.read(LIVE_SCORECARD)
 
 
 def start_hourly_quality(
@@ -59,8 +57,8 @@ def start_hourly_quality(
         F.avg(F.when(rules.is_valid, F.col("passenger_count"))).alias("avg_passengers"),
     )
     hours = windows.select(F.col("window.start").alias("window_start"), *windows.columns[1:])
-    totals, keys = _with_year(hours, "window_start"), ["window_start", "vendor_id"]
-    return start_totals(totals, warehouse, HOURLY_QUALITY, keys, YEAR, every)
+    keys = ["window_start", "vendor_id"]
+    return start_totals(hours, warehouse, HOURLY_QUALITY, keys, "window_start", every)
 
 
 def stream_hourly_quality(
@@ -72,7 +70,7 @@ def stream_hourly_quality(
     """Monitor volume, invalid rows and occupancy per vendor in hourly windows of pickup time."""
     warehouse = warehouse or Warehouse.scratch(spark, "stream_hours")
     finish(start_hourly_quality(stream_trips(spark, data_dir), warehouse, limits=limits))
-    return warehouse.read(HOURLY_QUALITY).drop(YEAR)
+    return warehouse.read(HOURLY_QUALITY)
 
 
 def start_failure_bursts(
@@ -87,8 +85,8 @@ def start_failure_bursts(
     """
     placed = trips.filter("pickup_ts IS NOT NULL AND pickup_zone_id IS NOT NULL")
     invalid = placed.filter(trip_rules(limits).any_fails)
-    slots = _with_year(event_slots(invalid, BY_ZONE, "pickup_ts", BURST_GAP_SECONDS), "first_ts")
-    return start_totals(slots, warehouse, FAILURE_SLOTS, [*BY_ZONE, "slot"], YEAR, every)
+    slots = event_slots(invalid, BY_ZONE, "pickup_ts", BURST_GAP_SECONDS)
+    return start_totals(slots, warehouse, FAILURE_SLOTS, [*BY_ZONE, "slot"], "first_ts", every)
 
 
 def current_bursts(warehouse: Warehouse, min_rows: int = 2) -> DataFrame:
@@ -108,7 +106,3 @@ def stream_failure_bursts(
     warehouse = warehouse or Warehouse.scratch(spark, "stream_bursts")
     finish(start_failure_bursts(stream_trips(spark, data_dir), warehouse, limits=limits))
     return current_bursts(warehouse)
-
-
-def _with_year(df: DataFrame, ts: str) -> DataFrame:
-    return df.withColumn(YEAR, F.year(utc_date(ts)))

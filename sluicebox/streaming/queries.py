@@ -5,11 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sluicebox.session import SHUFFLE_PARTITIONS, session_settings
 from sluicebox.sources.merges import upsert
 from sluicebox.sources.warehouse import Warehouse
 
 
+class LostCheckpointError(RuntimeError):
+    """A stream's tables were written under another checkpoint than the one that it has now."""
+
+
 def start_batches(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -20,40 +23,56 @@ def start_batches(
 ) -> StreamingQuery:
     """Call ``store(batch, write_id)`` for each batch. A repeated batch gets the same write id.
 
-    Write ids sort in the order of their batches. The query stops once it has caught up, unless
-    ``every`` gives an interval such as ``"1 minute"`` at which to keep looking for new rows.
+    The query stops once it has caught up, unless ``every`` gives an interval such as ``"1 minute"``
+    at which to keep looking for new rows. A new checkpoint would number its batches from 0 again
+    and take them for stored, so one is refused for a stream that has written before.
     """
+    checkpoint = warehouse.checkpoint_folder(name)
+
+    def check_query_id() -> None:
+        query_id = warehouse.storage.read_text(f"{checkpoint}/metadata")
+        if warehouse.first_known(f"stream-{name}", query_id) != query_id:
+            raise LostCheckpointError(
+                f"stream {name} has stored rows under another checkpoint; "
+                f"restore {checkpoint}, or stream into a new namespace"
+            )
+
+    def store_batch(batch: DataFrame, number: int) -> None:
+        if number == 0:
+            check_query_id()
+        store(batch, _write_id(name, number))
+
+    check_query_id()
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: store(batch, f"{name}-{number:012d}"))
-        .option("checkpointLocation", warehouse.checkpoint_folder(name))
+        .foreachBatch(store_batch)
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
 
 
+def previous_write(write_id: str) -> str | None:
+    """The write id of the batch before this one; ``None`` for a stream's first batch."""
+    name, _, number = write_id.rpartition("-")
+    return _write_id(name, int(number) - 1) if int(number) else None
+
+
 def start_totals(
     totals: DataFrame,
     warehouse: Warehouse,
     table: str,
     keys: list[str],
-    partition_column: str,
+    time_column: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregation, rewriting only partitions that changed."""
-    spark = warehouse.spark
-    # Totals are few, and every partition of the state costs files in every batch.
-    partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
-        return start_batches(
-            totals,
-            warehouse,
-            table,
-            lambda changed, _: upsert(warehouse, table, changed, keys, partition_column),
-            every,
-            output_mode="update",
-        )
+    """Keep a table equal to a streaming aggregation, rewriting only the days that changed."""
+
+    def store(changed: DataFrame, _: str) -> None:
+        upsert(warehouse, table, changed, keys, time_column)
+
+    return start_batches(totals, warehouse, table, store, every, output_mode="update")
 
 
 def finish(*queries: StreamingQuery) -> None:
@@ -64,3 +83,7 @@ def finish(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _write_id(name: str, number: int) -> str:
+    return f"{name}-{number:012d}"

@@ -1,13 +1,14 @@
 """Pairing refunds with their charges as both stream in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.functions.times import DAY_SECONDS
 from sluicebox.operators.reversals import pair_reversals
 from sluicebox.sources.merges import insert_missing, overlapping
-from sluicebox.sources.warehouse import Warehouse
-from sluicebox.streaming.queries import finish, start_batches
+from sluicebox.sources.warehouse import WRITE_ID, Warehouse, without_layout
+from sluicebox.streaming.queries import finish, previous_write, start_batches
 from sluicebox.trips.schema import REFUND_KEY, stream_trips
 
 POSTINGS = "postings"
@@ -34,8 +35,9 @@ def start_refund_matching(
         new = insert_missing(
             warehouse, POSTINGS, batch, keys=POSTING, time_key="pickup_ts", write_id=write_id
         )
-        if set(warehouse.write_ids(POSTINGS)) - {write_id}:
-            old = overlapping(warehouse.read_others(POSTINGS, write_id), new, "pickup_ts")
+        if previous_write(write_id):
+            earlier = warehouse.read_with_layout(POSTINGS).filter(F.col(WRITE_ID) != write_id)
+            old = without_layout(overlapping(earlier, new, "pickup_ts", REFUND_KEY))
             matches = pairs(new, new.union(old)).union(pairs(old, new))
         else:
             matches = pairs(new, new)

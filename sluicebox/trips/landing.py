@@ -5,12 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sluicebox.functions.times import Moment, month_bounds
 from sluicebox.operators.combine import union_by_name
 from sluicebox.operators.conform import with_run_time
 from sluicebox.sources.landing import list_files, read_drifted
-from sluicebox.trips.schema import CORE, CORE_SCHEMA, LINEAGE
+from sluicebox.trips.schema import CORE_SCHEMA, LINEAGE, TRIPS_SCHEMA
 
 MONTHS = ("2023-01", "2023-02", "2023-03", "2023-04", "2023-05")
 
@@ -21,6 +22,10 @@ RENAMES = {
     "tpep_dropoff_datetime": "dropoff_ts",
 }
 
+BRONZE_SCHEMA = StructType(
+    [*CORE_SCHEMA, StructField("source_month", StringType()), *(TRIPS_SCHEMA[n] for n in LINEAGE)]
+)
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -69,4 +74,4 @@ def read_month(
 def as_bronze(conformed: DataFrame, month: str, loaded_at: Moment | None = None) -> DataFrame:
     """Complete the lineage of conformed rows with their delivery's month and the load time."""
     rows = with_run_time(conformed, "ingestion_ts", loaded_at)
-    return rows.select(*CORE, F.lit(month).alias("source_month"), *LINEAGE)
+    return rows.withColumn("source_month", F.lit(month)).select(*BRONZE_SCHEMA.names)

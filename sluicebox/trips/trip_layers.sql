@@ -74,18 +74,19 @@ landed AS (
         FROM landing_2023_05
     )
 ),
+landed_checked AS (
+    SELECT *,
+           coalesce(vendor_id IN (1, 2, 6, 7), true)
+           AND passenger_count BETWEEN 1 AND 6
+           AND total_amount > 0 AND total_amount <= 1000
+           AND pickup_ts >= TIMESTAMP '2023-01-01' AND pickup_ts < TIMESTAMP '2023-06-01'
+           AND date_diff('second', pickup_ts, dropoff_ts) BETWEEN 1 AND 86400 AS is_valid
+    FROM landed
+),
 landed_counts AS (
     SELECT count(*) AS all_rows,
            count(*) FILTER (is_valid) AS valid_rows,
            count(DISTINCT (vendor_id, passenger_count, total_amount, pickup_ts, dropoff_ts))
                FILTER (is_valid) AS trip_count
-    FROM (
-        SELECT *,
-               coalesce(vendor_id IN (1, 2, 6, 7), true)
-               AND passenger_count BETWEEN 1 AND 6
-               AND total_amount > 0 AND total_amount <= 1000
-               AND pickup_ts >= TIMESTAMP '2023-01-01' AND pickup_ts < TIMESTAMP '2023-06-01'
-               AND date_diff('second', pickup_ts, dropoff_ts) BETWEEN 1 AND 86400 AS is_valid
-        FROM landed
-    )
+    FROM landed_checked
 )

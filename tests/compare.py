@@ -1,10 +1,12 @@
 """Comparing Spark results with DuckDB's, or with each other, as bags of rows."""
 
 import math
+from collections.abc import Iterable
 from contextlib import redirect_stdout
 from datetime import date
 from io import StringIO
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -78,6 +80,14 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def spoil(uris: Iterable[str]) -> None:
+    """Make stored files unreadable, so that a job which opens one of them fails."""
+    files = [Path(unquote(urlparse(uri).path)) for uri in uris]
+    assert files
+    for file in files:
+        file.write_bytes(bytes(file.stat().st_size))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, "list" if pa.types.is_list(f.type) else str(f.type)) for f in table.schema]
 

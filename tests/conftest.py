@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -33,9 +34,31 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, unique_name("test"), str(tmp_path / "tables"))
 
 
+@pytest.fixture
+def stop_before(warehouse, monkeypatch):
+    """A block that must end in a made-up crash, just before the warehouse writes a given table."""
+
+    @contextmanager
+    def crash(method, table):
+        write = getattr(warehouse, method)
+
+        def write_others(name, *arguments, **options):
+            if name == table:
+                raise ConnectionError
+            return write(name, *arguments, **options)
+
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(warehouse, method, write_others)
+            yield
+
+    return crash
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables with about 32,000 trips."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

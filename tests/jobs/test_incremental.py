@@ -1,5 +1,7 @@
 """Batches may repeat and overtake each other, and still give what a full rebuild gives."""
 
+import re
+
 import pytest
 
 from sluicebox.crosscheck import crosscheck_sql
@@ -14,6 +16,7 @@ from sluicebox.plans.incremental.silver import (
 )
 from sluicebox.plans.incremental.upserts import (
     AMENDED_TRIPS,
+    BUCKET,
     LATEST_LOADS,
     amended_trip_upsert,
     apply_amendments,
@@ -22,9 +25,10 @@ from sluicebox.plans.incremental.upserts import (
 )
 from sluicebox.plans.layers.stages import GOLD, QUARANTINE, SILVER
 from sluicebox.session import session_settings
+from sluicebox.sources.merges import overlapping
 from sluicebox.trips.layers import rejected_trips, trusted_trips
 from sluicebox.trips.schema import CORE, GOLD_COLUMNS, LINEAGE, read_trips
-from tests.compare import answer, assert_same_rows, rows_of, run_sql
+from tests.compare import answer, assert_same_rows, plan_of, rows_of, run_sql, spoil
 from tests.tables import at, trip, trips_frame
 
 DISORDERLY = (2, 3, 1, 2)
@@ -64,12 +68,63 @@ def test_a_replay_equals_a_rebuild_and_a_second_one_changes_nothing(spark, wareh
     assert_same_rows(warehouse.read(QUARANTINE), rejected_trips(trips, RELAXED_LIMITS))
 
 
-def test_a_batch_repeated_after_a_replay_is_still_recognised(spark, warehouse):
-    batch = trips_frame(spark, [trip(), trip(passenger_count=8), trip(total_amount=-20)])
-    merge_batch(warehouse, batch, 1)
+@pytest.mark.parametrize("refunds", [0, 1])
+def test_a_batch_repeated_after_a_replay_is_still_recognised(spark, warehouse, refunds):
+    rows = [trip(), trip(passenger_count=8), *[trip(total_amount=-20)] * refunds]
+    merge_batch(warehouse, trips_frame(spark, rows), 1)
     release_from_quarantine(warehouse, RELAXED_LIMITS)
-    merge_batch(warehouse, batch, 1)
-    assert (warehouse.read(SILVER).count(), warehouse.read(QUARANTINE).count()) == (2, 1)
+    merge_batch(warehouse, trips_frame(spark, rows), 1)
+    assert (warehouse.read(SILVER).count(), warehouse.read(QUARANTINE).count()) == (2, refunds)
+
+
+def test_a_merged_trip_keeps_the_batch_and_load_that_first_brought_it(spark, warehouse):
+    first, second, third = (at(f"2023-03-0{day}") for day in (2, 3, 4))
+    copies = [trip(vendor_id=None, ingestion_ts=loaded) for loaded in (second, first, third)]
+    merge_batch(warehouse, trips_frame(spark, copies[:2]), 1)
+    merge_batch(warehouse, trips_frame(spark, [copies[2], trip(ingestion_ts=third)]), 2)
+    stored = warehouse.read(SILVER).select("vendor_id", "batch_number", "first_ingestion_ts")
+    assert set(rows_of(stored)) == {(None, 1, first), (1, 2, third)}
+
+
+def test_a_batch_with_a_january_and_a_may_trip_reads_no_other_day(spark, warehouse):
+    days = ["2023-01-05", "2023-01-06", "2023-03-01", "2023-05-19", "2023-05-20"]
+    built = trusted_trips(trips_frame(spark, [trip(day) for day in days]))
+    warehouse.replace(SILVER, built, appendable=True)
+    merge_batch(warehouse, trips_frame(spark, [trip(day, vendor_id=2) for day in days]), 1)
+    spoil(filter(re.compile("|".join(days[1:-1])).search, warehouse.read(SILVER).inputFiles()))
+    batch = trips_frame(spark, [trip(days[0]), trip(days[-1], vendor_id=6)])
+    merge_batch(warehouse, batch, 2)
+    assert rows_of(warehouse.read(SILVER, "batch-2").select("vendor_id")) == [(6,)]
+    plan = plan_of(overlapping(warehouse.read_with_layout(SILVER), batch, "pickup_ts", CORE))
+    assert re.search("PartitionFilters: .*pickup_day.*2023-05-20", plan)
+
+
+def test_one_amendment_rewrites_one_day(spark, warehouse):
+    days = ["2023-03-01", "2023-03-02", "2023-03-02 12:00", "2023-03-03"]
+    apply_amendments(warehouse, trips_frame(spark, [trip(day) for day in days]))
+    before = set(warehouse.read(AMENDED_TRIPS).inputFiles())
+    apply_amendments(warehouse, trips_frame(spark, [trip("2023-03-02", total_amount=25)]))
+    stored = warehouse.read(AMENDED_TRIPS)
+    assert all("=2023-03-02/" in file for file in before ^ set(stored.inputFiles()))
+    assert sorted(row.total_amount for row in stored.collect()) == [20, 20, 20, 25]
+
+
+def test_a_redelivery_touches_one_bucket_and_survives_a_stop(spark, warehouse, stop_before):
+    def apply(number, files):
+        rows = [trip(source_file=file, ingestion_ts=at(f"2023-03-0{number}")) for file in files]
+        apply_file_loads(warehouse, trips_frame(spark, rows), number)
+
+    apply(1, map(str, range(100)))
+    stored = warehouse.read_with_layout(LATEST_LOADS)
+    places = dict(rows_of(stored.select("source_file", BUCKET)))
+    spoil(file for file in stored.inputFiles() if f"={places['7']}/" not in file)
+    with stop_before("replace_partitions", LATEST_LOADS):
+        apply(2, ["7", "7"])
+    apply(2, ["7", "7"])
+    rewritten = warehouse.read_with_layout(LATEST_LOADS).filter(f"{BUCKET} = '{places['7']}'")
+    neighbours = [file for file in places if places[file] == places["7"]]
+    assert sorted(row.source_file for row in rewritten.collect()) == sorted([*neighbours, "7"])
+    assert len(neighbours) < 20
 
 
 def test_a_backfill_replaces_or_empties_its_months_and_no_others(spark, warehouse):

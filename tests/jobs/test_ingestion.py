@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from sluicebox.operators.conform import MissingColumnsError, conform_schema
-from sluicebox.plans.ingestion.audits import landing_manifest
+from sluicebox.plans.ingestion.audits import landing_manifest, schema_drift_report
 from sluicebox.plans.ingestion.loads import (
     TEXT_ACCEPTED,
     TEXT_QUARANTINE,
@@ -20,7 +20,7 @@ from sluicebox.sources.datasets import read_table
 from sluicebox.sources.landing import read_drifted
 from sluicebox.trips.landing import RENAMES, Landing
 from sluicebox.trips.schema import CORE, CORE_SCHEMA
-from tests.compare import answer, assert_same_rows, plan_of, rows_of
+from tests.compare import answer, assert_same_rows, plan_of, rows_of, spoil
 from tests.tables import SCHEMAS, add_file, as_published, at, trip
 
 JANUARY = "landing_2023_01"
@@ -115,3 +115,54 @@ def test_unreadable_text_is_quarantined_as_it_came(spark, warehouse, tmp_path):
     [held] = warehouse.read(TEXT_QUARANTINE).collect()
     assert (held.original_text.total_amount, held.bad_columns) == ("12,50", ["total_amount"])
     assert rows_of(warehouse.read(TEXT_ACCEPTED)) == [(2, None, 12.5, None, None)]
+
+
+@pytest.mark.parametrize("rows", [[PUBLISHED], []])
+def test_one_file_without_a_required_column_stops_its_month(spark, warehouse, tmp_path, rows):
+    add_file(tmp_path, JANUARY, [PUBLISHED])
+    bronze_ingest(spark, str(tmp_path), warehouse, ("2023-01",))
+    add_file(tmp_path, JANUARY, [PUBLISHED])
+    add_file(tmp_path, JANUARY, rows, SCHEMAS[JANUARY].remove(0))
+    with pytest.raises(MissingColumnsError, match="vendorid"):
+        bronze_ingest(spark, str(tmp_path), warehouse, ("2023-01",))
+    with pytest.raises(MissingColumnsError, match="vendorid"):
+        load_new_files(warehouse, Landing(str(tmp_path), ["2023-01"]), 1)
+    assert rows_of(warehouse.read(BRONZE).select(*CORE)) == [CONFORMED]
+
+
+def test_drift_within_a_month_is_reported(spark, tmp_path):
+    add_file(tmp_path, "landing_text", [])
+    for schema in (SCHEMAS[JANUARY], SCHEMAS["landing_2023_05"].remove(0)):
+        add_file(tmp_path, JANUARY, [], schema)
+    report = schema_drift_report(spark, str(tmp_path), ("2023-01",))
+    found = {row[1]: row[2:] for row in rows_of(report) if row[0] == JANUARY}
+    assert found["vendorid"] == (1, "bigint", "bigint", "missing")
+    assert found["passenger_count"] == (3, "bigint | double", "double", "cast")
+    assert found["total_amount"] == (4, "double", "double", "keep")
+    assert found["note"] == (5, "string", None, "drop")
+
+
+def test_a_load_finds_its_files_without_reading_earlier_rows(warehouse, tmp_path):
+    landing = Landing(str(tmp_path), ["2023-01"])
+    add_file(tmp_path, JANUARY, [PUBLISHED])
+    load_new_files(warehouse, landing, 1)
+    spoil(warehouse.read(BRONZE).inputFiles())
+    add_file(tmp_path, JANUARY, [PUBLISHED] * 2)
+    load_new_files(warehouse, landing, 2)
+    assert sorted(row.row_count for row in warehouse.read(BRONZE_SOURCES).collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("finished_loads", [0, 1])
+def test_a_load_that_stopped_before_listing_its_files_is_not_doubled(
+    warehouse, tmp_path, stop_before, finished_loads
+):
+    def load(number):
+        add_file(tmp_path, JANUARY, [PUBLISHED])
+        load_new_files(warehouse, Landing(str(tmp_path), ["2023-01"]), number)
+
+    for number in range(finished_loads):
+        load(number)
+    with stop_before("append", BRONZE_SOURCES):
+        load(1)
+    load(2)
+    assert warehouse.read(BRONZE).count() == finished_loads + 2

@@ -1,5 +1,7 @@
 """A run stores every layer, and can be stopped and restarted anywhere."""
 
+from dataclasses import replace
+
 import pytest
 
 from sluicebox import Rule, TripLimits, Warehouse
@@ -8,9 +10,16 @@ from sluicebox.operators.validation import with_reasons_as_text
 from sluicebox.plans.layers import stages
 from sluicebox.plans.layers.run import Run, build_layers
 from sluicebox.plans.layers.serving import gold_publish
-from sluicebox.plans.layers.validation import duplicate_report, quarantine_trips, silver_build
+from sluicebox.plans.layers.single_stage import STAGE_INPUTS, run_stage
+from sluicebox.plans.layers.validation import (
+    duplicate_report,
+    quarantine_trips,
+    silver_build,
+    trip_rule_flags,
+)
 from sluicebox.plans.quality.scorecards import quality_scorecard
 from sluicebox.sources.scratch import unique_name
+from sluicebox.streaming.layers import stream_silver_dedup
 from sluicebox.trips.landing import Landing
 from tests.compare import answer, assert_same_rows, rows_of, run_sql
 from tests.tables import add_file, as_published, at, trip
@@ -54,20 +63,52 @@ def test_a_run_restarted_in_a_new_catalog_after_each_stage_writes_nothing_twice(
     assert not any(restarted.superseded_folders(table) for table in written)
 
 
-def test_a_stage_that_died_between_its_two_tables_is_done_again(warehouse, landing, monkeypatch):
-    run, replace = Run(landing), warehouse.replace
-
-    def die_after_silver(name, *arguments, **options):
-        if name == stages.DUPLICATES:
-            raise ConnectionError
-        return replace(name, *arguments, **options)
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(warehouse, "replace", die_after_silver)
+def test_a_stage_that_died_between_its_two_tables_is_done_again(warehouse, landing, stop_before):
+    run = Run(landing)
+    with stop_before("replace", stages.DUPLICATES):
         build_layers(warehouse, run)
     assert rows_of(build_layers(warehouse, run)) == BALANCED
 
 
+def test_a_restart_with_other_settings_is_refused(warehouse, landing):
+    run = Run(landing, extra_rules=[("short", "validity", "trip_duration_sec < 9000")])
+    build_layers(warehouse, run, stop_after=stages.BRONZE)
+    changes = [
+        {"limits": TripLimits(max_total_amount=100.0)},
+        {"landing": replace(landing, months=["2023-05"])},
+        {"extra_rules": [("short", "validity", "trip_duration_sec < 10")]},
+    ]
+    for change in changes:
+        with pytest.raises(ValueError, match="other settings"):
+            build_layers(warehouse, replace(run, **change))
+
+
+def test_validating_a_data_folder_leaves_stored_bronze_alone(spark, warehouse, landing, odd_dir):
+    build_layers(warehouse, Run(landing), stop_after=stages.BRONZE)
+    trip_rule_flags(spark, odd_dir, warehouse)
+    assert warehouse.read(stages.BRONZE).count() == 4
+
+
+def test_a_streamed_silver_is_published_and_analysed_as_it_is(spark, warehouse, landing, tmp_path):
+    bronze = build_layers(warehouse, Run(landing), stop_after=stages.BRONZE)
+    bronze.write.parquet(str(tmp_path / "trips.parquet"))
+    files = stream_silver_dedup(spark, str(tmp_path), warehouse).inputFiles()
+    for stage in ("publish", "analyse"):
+        run_stage(warehouse, stage)
+    assert warehouse.read(stages.SILVER).inputFiles() == files
+    assert warehouse.read(stages.GOLD_VIEW).count() == 2
+    amounts = rows_of(warehouse.read(stages.AMOUNT_IMPACT))
+    assert amounts == [(at("2023-05-01"), 10.0, 20.0, 100.0, 4, 2)]
+    assert rows_of(warehouse.read(stages.PASSENGER_IMPACT)) == [(0, 1.25, 1.5)]
+
+
+@pytest.mark.parametrize("stage", STAGE_INPUTS)
+def test_a_stage_without_its_input_changes_nothing(warehouse, stage):
+    with pytest.raises(LookupError, match=STAGE_INPUTS[stage][0]):
+        run_stage(warehouse, stage)
+    assert warehouse.tables() == []
+
+
 def test_reconciliation_of_stored_layers_notices_a_lost_trip(warehouse, landing):
     run = Run(landing)
     build_layers(warehouse, run, stop_after=stages.GOLD_VIEW)

@@ -16,6 +16,7 @@ from sluicebox.plans.learning.anomalies import trip_anomaly_scores
 from sluicebox.plans.learning.calibration import rule_suggestions
 from sluicebox.plans.learning.predictions import (
     expected_amount_model,
+    hourly_volume_forecast,
     passenger_imputation,
     quarantine_risk_model,
 )
@@ -114,6 +115,25 @@ def test_nothing_is_learnt_from_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("job", "prediction", "other_label"),
+    [
+        (expected_amount_model, "predicted_amount", {"total_amount": 900}),
+        (passenger_imputation, "estimated_passengers", {"passenger_count": 6}),
+        (quarantine_risk_model, "risk", {"total_amount": -1}),
+        (hourly_volume_forecast, "expected_trips", {"total_amount": -1}),
+    ],
+)
+def test_held_out_labels_do_not_change_a_prediction(spark, tmp_path, job, prediction, other_label):
+    def predictions(folder, **label):
+        late = [trip(f"2023-05-03 10:{n}", ingestion_ts=at("2023-05-04")) for n in range(10, 60)]
+        add_file(tmp_path / folder, "trips", ordinary_trips(100) + [row | label for row in late])
+        return sorted(row[prediction] for row in job(spark, str(tmp_path / folder)).collect())
+
+    usual = predictions("usual")
+    assert usual and predictions("changed", **other_label) == pytest.approx(usual)
+
+
 def test_a_linear_relation_is_recovered_despite_a_constant_feature(spark):
     rows = spark.range(50).selectExpr("id AS x", "7 AS constant", "3 + 2 * id AS y")
     model = dict(rows_of(fit_linear(rows, ["x", "constant"], "y")))

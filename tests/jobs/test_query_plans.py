@@ -1,12 +1,17 @@
 """The plans that decide the cost at scale: what is read, and what is shuffled."""
 
 import re
+from fractions import Fraction
 
 import pytest
 
+from sluicebox import RuleSet
 from sluicebox.catalog import all_jobs
+from sluicebox.operators.combine import BROADCAST_SETTING
+from sluicebox.operators.gates import judge_loads, route_by_load
 from sluicebox.plans.layers.serving import gold_publish
 from sluicebox.plans.layers.stages import GOLD
+from sluicebox.session import session_settings
 from sluicebox.trips.layers import flagged_trips, trusted_trips
 from sluicebox.trips.questions import trusted_passengers_by_hour
 from sluicebox.trips.rules import trip_rules
@@ -26,7 +31,6 @@ def lines_of(plan, label):
         "dimension_scorecard",
         "duplicate_report",
         "failure_rate",
-        "refund_matching",
         "rule_waiver_impact",
         "threshold_sensitivity",
         "vendor_month_scorecard",
@@ -57,3 +61,32 @@ def test_a_month_of_stored_gold_is_one_partition(spark, warehouse, odd_dir):
     gold_publish(spark, odd_dir, warehouse)
     plan = plan_of(trusted_passengers_by_hour(warehouse.read(GOLD), "2023-05"))
     assert "pickup_month" in lines_of(plan, "PartitionFilters")[0]
+
+
+def test_only_the_partners_of_refunds_are_shuffled(spark, sample_dir):
+    plan = plan_of(all_jobs()["refund_matching"](spark, sample_dir))
+    trips, hashes = lines_of(plan, "ReadSchema")
+    assert (tuple(re.findall(r"(\w+):", trips)), hashes) == (CORE, "struct<_hash:bigint>")
+    assert plan.index(" Exchange") < plan.index("BroadcastHashJoin LeftSemi")
+    assert plan.count("hashpartitioning") == 1
+
+
+def test_a_preview_of_silver_deduplicates_only_the_first_hours(spark, sample_dir):
+    plan = plan_of(all_jobs()["silver_preview"](spark, sample_dir))
+    assert "LessThan(pickup_ts,2023-01-01" in lines_of(plan, "PushedFilters")[0]
+
+
+def test_a_hot_load_is_split_when_nothing_may_be_broadcast(spark):
+    settings = {
+        BROADCAST_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    rows = spark.range(100_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id) AS load")
+    rules = RuleSet([("not_a_seventh", "validity", "id % 7 != 0")])
+    with session_settings(spark, settings):
+        verdicts = judge_loads(rows, rules, ["load"], Fraction(1, 10))
+        routed = route_by_load(rows, rules, ["load"], verdicts)
+        tasks = routed.selectExpr("if(load = 0, spark_partition_id(), NULL) AS task", "destination")
+        assert len(tasks.toArrow()["task"].drop_null().unique()) > 4

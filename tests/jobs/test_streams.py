@@ -8,16 +8,30 @@ from pyspark.errors import StreamingQueryException
 
 from sluicebox.catalog import all_jobs
 from sluicebox.crosscheck import crosscheck_sql
-from sluicebox.plans.layers.stages import QUARANTINE, SILVER
+from sluicebox.plans.layers.stages import BRONZE, QUARANTINE, SILVER
+from sluicebox.session import SHUFFLE_PARTITIONS, session_settings
+from sluicebox.streaming import late_rows
 from sluicebox.streaming.impact import MONTHLY_TOTALS, stream_monthly_impact
 from sluicebox.streaming.late_rows import LATE_ROWS, stream_late_rows
-from sluicebox.streaming.layers import start_silver, stream_landing_ingest, stream_validate_route
-from sluicebox.streaming.monitors import stream_failure_bursts
+from sluicebox.streaming.layers import (
+    start_ingestion,
+    start_silver,
+    stream_landing_ingest,
+    stream_silver_dedup,
+    stream_validate_route,
+)
+from sluicebox.streaming.monitors import (
+    HOURLY_QUALITY,
+    stream_failure_bursts,
+    stream_hourly_quality,
+)
+from sluicebox.streaming.queries import LostCheckpointError
 from sluicebox.streaming.refunds import REFUND_MATCHES, stream_refund_matching
+from sluicebox.trips.landing import Landing
 from sluicebox.trips.schema import stream_trips
 from tests.compare import answer, assert_same_rows, rows_of, run_sql
 from tests.odd_data import odd_tables, odd_trips
-from tests.tables import add_file, at, trip, write_folder
+from tests.tables import SCHEMAS, add_file, as_published, at, trip, write_folder
 
 TRIP_STREAMS = [j for name, j in all_jobs().items() if "stream" in name and crosscheck_sql(j)]
 
@@ -101,3 +115,83 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, warehouse, tmp_path
     finally:
         query.stop()
     assert warehouse.read(SILVER).count() == 2
+
+
+def test_ingestion_starts_with_one_month_and_takes_up_mixed_files_of_the_next(warehouse, tmp_path):
+    add_file(tmp_path, "landing_2023_01", [as_published(trip())])
+    for types in ("landing_2023_01", "landing_2023_02"):
+        add_file(tmp_path / "upload", "february", [as_published(trip())], SCHEMAS[types])
+    landing = Landing(str(tmp_path), ["2023-01", "2023-02"])
+    queries = start_ingestion(landing, warehouse, every="100 milliseconds")
+
+    def months():
+        for query in queries:
+            query.processAllAvailable()
+        return sorted(row.source_month for row in warehouse.read(BRONZE).collect())
+
+    try:
+        assert months() == ["2023-01"]
+        Path(landing.path("2023-02")).symlink_to(tmp_path / "upload" / "february.parquet")
+        assert months() == ["2023-01", "2023-02", "2023-02"]
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def test_a_streamed_file_without_a_required_column_stores_nothing(spark, warehouse, tmp_path):
+    for schema in (SCHEMAS["landing_2023_01"], SCHEMAS["landing_2023_01"].remove(0)):
+        add_file(tmp_path, "landing_2023_01", [as_published(trip())], schema)
+    with pytest.raises(StreamingQueryException, match="lacks vendorid"):
+        stream_landing_ingest(spark, str(tmp_path), warehouse)
+    assert warehouse.read(BRONZE).isEmpty()
+
+
+def test_a_new_checkpoint_over_stored_rows_is_refused(spark, warehouse, tmp_path, monkeypatch):
+    add_file(tmp_path, "trips", [trip()])
+    stream_silver_dedup(spark, str(tmp_path), warehouse)
+    add_file(tmp_path, "trips", [trip(vendor_id=2)])
+    with monkeypatch.context() as patch, pytest.raises(LostCheckpointError):
+        patch.setattr(warehouse, "checkpoint_folder", lambda name: str(tmp_path / "new" / name))
+        stream_silver_dedup(spark, str(tmp_path), warehouse)
+    assert stream_silver_dedup(spark, str(tmp_path), warehouse).count() == 2
+
+
+def test_one_more_trip_rewrites_one_day_and_the_state_keeps_its_partitions(
+    spark, warehouse, tmp_path
+):
+    def files_after(*pickups):
+        add_file(tmp_path, "trips", [trip(pickup) for pickup in pickups])
+        stream_hourly_quality(spark, str(tmp_path), warehouse)
+        return set(warehouse.read(HOURLY_QUALITY).inputFiles())
+
+    partitions = spark.sparkContext.defaultParallelism + 3
+    with session_settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+        before = files_after("2023-03-01", "2023-03-02", "2023-04-01")
+    changed = before ^ files_after("2023-03-02 12:00")
+    assert changed and all("=2023-03-02/" in file for file in changed)
+    state = Path(urlparse(warehouse.checkpoint_folder(HOURLY_QUALITY)).path, "state", "0")
+    assert len(list(state.glob("[0-9]*"))) == partitions
+
+
+def test_loads_in_order_are_judged_by_the_stored_closing_time_alone(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.delattr(late_rows, "read_trips")
+    first, second, third = (at(f"2023-03-{day}") for day in (20, 21, 22))
+    batches = [
+        [trip("2023-03-15", ingestion_ts=first), trip("2023-09-01", ingestion_ts=first)],
+        [trip("2023-03-01", ingestion_ts=second), trip("2023-03-16", ingestion_ts=second)],
+        [
+            trip("2023-02-28 23:59:59.999999", ingestion_ts=second),
+            trip("2023-03-01", ingestion_ts=third),
+            trip(pickup_ts=None, ingestion_ts=third),
+        ],
+    ]
+    for rows in batches:
+        add_file(tmp_path, "trips", rows)
+        report = stream_late_rows(spark, str(tmp_path), warehouse)
+    assert sorted(rows_of(report)) == [
+        (first, None, 2, 0),
+        (second, at("2023-03-01"), 3, 1),
+        (third, at("2023-03-02"), 2, 1),
+    ]

@@ -86,7 +86,8 @@ def odd_tables() -> dict[str, list[dict]]:
         table: [dict(zip(SCHEMAS[table].names, row, strict=True)) for row in rows]
         for table, rows in others.items()
     }
-    return {"trips": trips, **landed, **named}
+    corrected = landed["landing_2023_03"][40:] + list(map(as_published, random.sample(trips, 60)))
+    return {"trips": trips, **landed, "landing_corrected": corrected, **named}
 
 
 def odd_trips() -> list[dict]:

@@ -6,7 +6,7 @@ from sluicebox.sources.datasets import from_rows
 from sluicebox.sources.merges import overlapping, upsert
 from sluicebox.trips.schema import CORE
 from tests.compare import assert_same_rows, rows_of
-from tests.tables import trip, trips_frame
+from tests.tables import at, trip, trips_frame
 
 
 def test_a_large_batch_takes_its_full_day_but_only_the_partners_of_its_late_rows(spark):
@@ -21,12 +21,14 @@ def test_a_large_batch_takes_its_full_day_but_only_the_partners_of_its_late_rows
     assert overlapping(stored, batch.limit(0), "pickup_ts", CORE).isEmpty()
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
+def test_an_upsert_rewrites_only_the_days_it_touches(spark, warehouse):
     def store(*rows):
-        batch = from_rows(spark, rows, "key int, value int, part int")
-        upsert(warehouse, "t", batch, ["key"], "part")
-        return {file for file in warehouse.read("t").inputFiles() if "part=1" in file}
+        batch = from_rows(spark, rows, "key int, value int, seen_ts timestamp")
+        upsert(warehouse, "t", batch, ["key"], "seen_ts")
+        return {file for file in warehouse.read("t").inputFiles() if "=2023-01-01" in file}
 
-    assert store((1, 0, 1), (None, 0, None), (2, 0, None)) == store((None, 5, None), (3, 5, 2))
+    first, second = at("2023-01-01 23:59"), at("2023-01-02")
+    untouched = store((1, 0, first), (None, 0, None), (2, 0, None))
+    assert untouched and untouched == store((None, 5, None), (3, 5, second))
     stored = set(rows_of(warehouse.read("t")))
-    assert stored == {(1, 0, 1), (None, 5, None), (2, 0, None), (3, 5, 2)}
+    assert stored == {(1, 0, first), (None, 5, None), (2, 0, None), (3, 5, second)}

@@ -95,12 +95,64 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_checkpoint_folder_scratch_space_lies_in_the_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/w/"})
+    assert shared_folder(session) == "hdfs:/w/scratch"
 
 
-def test_an_oversized_configuration_table_is_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="at most 3 rows"):
-        configuration_rows(spark.range(4), max_rows=3)
+def test_a_configuration_table_is_read_whole(spark):
+    assert len(configuration_rows(spark.range(10_001))) == 10_001
+
+
+def test_an_append_that_would_lose_values_is_refused(spark, warehouse):
+    warehouse.append("t", spark.range(1), "first")
+    with pytest.raises(ValueError, match="id is bigint .* double"):
+        warehouse.append("t", spark.sql("SELECT 2.7D AS id, 'x' AS note"), "second")
+    warehouse.append("t", spark.sql("SELECT int(2) AS id"), "second")
+    assert sorted(rows_of(warehouse.read("t"))) == [(0,), (2,)]
+
+
+@pytest.mark.parametrize("keys", [[], ["parity"]])
+def test_an_append_is_remembered_without_its_rows(spark, warehouse, keys):
+    rows = spark.range(3).withColumn("parity", F.expr("id % 2"))
+    warehouse.append("t", rows, "emptied", keys)
+    warehouse.append("t", rows.limit(0), "empty", keys)
+    warehouse.rewrite("t", lambda stored: stored.limit(0), F.lit(True))
+    for view in (warehouse, reopened(warehouse)):
+        assert [view.has_write("t", w) for w in ("emptied", "empty", "other")] == [1, 1, 0]
+        assert (ids(view, "t"), view.last_write("t")) == ([], "empty")
+
+
+@pytest.mark.parametrize("in_new_catalog", [False, True])
+@pytest.mark.parametrize("step", ["ADD IF NOT EXISTS", "'2') SET LOCATION"])
+def test_a_stop_while_partitions_are_swapped_loses_no_row(
+    spark, warehouse, monkeypatch, step, in_new_catalog
+):
+    def numbers(*values):
+        return from_rows(spark, [(n, n % 10 or None) for n in values], "id int, part int")
+
+    def stop_at_the_step(statement, *arguments, sql=spark.sql):
+        if step in statement:
+            raise ConnectionError
+        return sql(statement, *arguments)
+
+    warehouse.replace("t", numbers(0, 1, 2, 3), partition_by=["part"])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(spark, "sql", stop_at_the_step)
+        warehouse.replace_partitions("t", numbers(0, 10, 1, 11, 2, 12))
+    assert ids(warehouse, "t")[:4] == [0, 1, 2, 3]
+    restarted = reopened(warehouse) if in_new_catalog else warehouse
+    restarted.replace_partitions("t", numbers(3, 13))
+    assert ids(restarted, "t") == [0, 1, 2, 3, 10, 11, 12, 13]
+    assert len(restarted.superseded_folders("t")) == 4
+
+
+def test_a_namespace_may_name_its_catalog(spark, tmp_path):
+    schema = unique_name("qualified")
+    warehouse = Warehouse(spark, f"spark_catalog.{schema}", str(tmp_path / "é [1] 100%"))
+    for write_id in ("first", "second"):
+        warehouse.append("t", spark.range(1), write_id)
+    assert rows_of(spark.sql(f"SELECT id FROM spark_catalog.{schema}.t")) == [(0,), (0,)]
+    assert rows_of(warehouse.sql("SELECT count(*) FROM t")) == [(2,)]
+    assert spark.catalog.currentDatabase() == "default"

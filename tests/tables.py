@@ -41,6 +41,7 @@ SCHEMAS = {
     "landing_2023_03": landing_schema(INT, LONG, ZONELESS),
     "landing_2023_04": pa.schema(reversed(landing_schema(INT, DOUBLE, ZONELESS))),
     "landing_2023_05": landing_schema(LONG, LONG, INSTANT, note=TEXT),
+    "landing_corrected": landing_schema(LONG, DOUBLE, INSTANT),
     "landing_text": landing_schema(TEXT, TEXT, TEXT, TEXT, note=TEXT),
     "file_listing": _schema(file_path=TEXT, size_bytes=LONG, modified_ts=INSTANT),
     "zones": _schema(zone_id=LONG, zone_name=TEXT, district=TEXT),

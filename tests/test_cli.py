@@ -49,3 +49,18 @@ def test_a_job_can_be_run_for_another_period(spark, command, tmp_path, job):
 def test_a_warehouse_is_refused_for_a_job_that_stores_nothing(command, odd_dir, tmp_path):
     with pytest.raises(SystemExit, match="stores no tables"):
         command("run", "duplicate_report", "--data", odd_dir, "--warehouse", tmp_path)
+
+
+def test_stored_layers_are_maintained_command_by_command(spark, command, tmp_path, capsys):
+    def on_tables(*words):
+        stored = ["--warehouse", tmp_path / "tables", "--namespace", unique_name("cli")]
+        assert command(*words, *stored) == 0
+        return capsys.readouterr().out
+
+    add_file(tmp_path, "landing_2023_03", [as_published(trip())])
+    corrected = add_file(tmp_path, "landing_corrected", [as_published(trip(total_amount=21.5))])
+    assert "20.0" in on_tables("add-month", "2023-03", "--landing", tmp_path)
+    assert "removed" in on_tables("restate", "2023-03", corrected)
+    assert "21.5" in on_tables("stage", "analyse")
+    on_tables("stage", "validate", "--max-total-amount", 21)
+    assert "total_amount_within_cap" in on_tables("history", "--rows", 1)
