@@ -64,7 +64,7 @@ class Field:
         ending, starts, entering = [None], [None], [self.transitions[BACKGROUND]]
         for segment in segments:
             if segment.start == len(entering):
-                entering.append((ending[-1][:, None] + self.transitions).max(axis=0))
+                entering.append((ending[segment.start][:, None] + self.transitions).max(axis=0))
             totals = entering[segment.start] + self.scores(segment)
             if segment.end == len(ending):
                 ending.append(totals)
