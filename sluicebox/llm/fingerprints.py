@@ -36,16 +36,8 @@ def sketch(text: ColumnOrName, k: int = SKETCH_SIZE, width: int = SHINGLE_WORDS)
         raise ValueError("a sketch needs room for at least two hashes")
 
     @F.arrow_udf("array<long>")
-    def bottom_k(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for rows in slices(batch):
-                data, _ = bytes_of(batch[rows])
-                if len(data) <= SLICE_BYTES:
-                    yield _sketch_each(batch[rows], k, width)
-                else:
-                    parts = _overlapping_parts(data.tobytes(), width)
-                    of_parts = [_sketch_each(pa.array([part]), k, width) for part in parts]
-                    yield pa.array([_bottom(pa.concat_arrays(of_parts), k)], pa.list_(pa.int64()))
+    def bottom_k(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_sketch_run(texts[rows], k, width) for rows in slices(texts)])
 
     return bottom_k(F.coalesce(text, F.lit("")))
 
@@ -121,6 +113,16 @@ def _common(first: ColumnOrName, second: ColumnOrName) -> Column:
     return F.array_size(F.array_intersect(first, second))
 
 
+def _sketch_run(texts: pa.Array, k: int, width: int) -> pa.Array:
+    """The sketches of a few short texts, or of a single long one."""
+    data, _ = bytes_of(texts)
+    if len(data) <= SLICE_BYTES:
+        return _sketch_each(texts, k, width)
+    parts = _overlapping_parts(data.tobytes(), width)
+    of_parts = pa.concat_arrays([_sketch_each(pa.array([part]), k, width) for part in parts])
+    return pa.array([_bottom(of_parts, k)], pa.list_(pa.int64()))
+
+
 def _sketch_each(texts: pa.Array, k: int, width: int) -> pa.Array:
     hashes, offsets = shingle_sets(texts, width)
     sizes = np.minimum(np.diff(offsets), k)
