@@ -71,7 +71,7 @@ class Page:
 
     def __init__(self, html: str) -> None:
         self.blocks: list[Block] = []
-        self.elements = [Element("", "", None, False, 0)]
+        self.elements = [Element("document", "", None, False, 0)]
         self._current, self._open = self.elements[0], Counter()
         self._parts, self._link_chars, self._in_link, self._lead = [], 0, False, ""
         pieces = MARKUP.split(html)

@@ -26,12 +26,21 @@ class _Layout:
         self._main_text: list[str] = []
 
     def page(self) -> tuple[str, str]:
+        if self._chance(0.05):
+            texts = [self._random_text() for _ in range(self._random.randint(1, 3))]
+            bare = "".join(self._kept(self._random.choice(["p", None]), text) for text in texts)
+            return bare, "\n".join(texts)
         above = self._some(0.5, self._notice, self._header, self._menu, self._advert, self._form)
-        middle = self._article() + self._some(0.3, self._advert, self._teasers, self._comments)
+        middle, style = self._article(), self._style
+        # Even a page that names its parts may leave those below the article unnamed.
+        self._style = "anonymous" if self._chance(0.4) else style
+        middle += self._some(0.3, self._advert, self._teasers, self._cards, self._comments)
+        self._style = style
         if self._chance(0.4):
             middle = self._part(ARTICLE, self._some(0.3, self._menu) + middle)
         columns = [middle, self._some(0.5, self._sidebar)][:: self._random.choice([1, -1])]
         if self._chance(0.1):
+            columns.append(self._some(0.5, lambda: self._sentences(2)))
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
         below = self._some(0.3, self._form) + self._some(0.9, self._footer)
         body = above + "".join(columns) + below + self._some(0.2, self._notice)
@@ -44,8 +53,14 @@ class _Layout:
         paragraph = self._random.choice(["p", "p", "p", "p", "div", None])
         n_parts = self._random.choice([1, 2, 4, 6, 10])
         body = "".join(self._article_part(paragraph) for _ in range(n_parts))
-        if self._chance(0.25):
+        if self._chance(0.2):
             body = self._part(ARTICLE, body) if self._style == "named" else f"<div>{body}</div>"
+        elif self._chance(0.2):
+            pause = self._some(0.5, self._teasers)
+            rest = "".join(self._article_part(paragraph) for _ in range(1 + n_parts // 2))
+            body = f"<div>{body}</div>{pause}<div>{rest}</div>"
+        elif self._style == "anonymous" and self._chance(0.15):
+            return f"{headline}{body}<p>&copy; {self._sentences(1)}</p>"
         inner = [] if self._style == "anonymous" else [self._menu, self._footer, self._comments]
         return self._part(ARTICLE, headline + body + self._some(0.15, *inner))
 
@@ -65,7 +80,7 @@ class _Layout:
         inserts = [self._advert, self._teasers, self._form, self._notice, self._sidebar]
         inserts = inserts[1:3] if self._style == "anonymous" else inserts
         first = self._kept(paragraph, self._random_text())
-        return first + self._some(0.06, *own) + self._some(0.03, *inserts)
+        return first + self._some(0.06, *own) + self._some(0.05, *inserts)
 
     def _kept(self, tag: str | None, text: str, markup: str = "{}") -> str:
         self._main_text.append(text)
@@ -89,6 +104,13 @@ class _Layout:
         heading = self._some(0.5, lambda: f"<h3>{self._words(1, 3)}</h3>")
         return self._part("sidebar", f"{heading}<ul>{links}</ul>")
 
+    def _cards(self) -> str:
+        def card() -> str:
+            tag = self._random.choice(["article", "div"])
+            return f"<{tag}><h3>{self._link(3, 8)}</h3><p>{self._sentences(2)}</p></{tag}>"
+
+        return self._part("sidebar", card() + self._some(0.6, card, card))
+
     def _sidebar(self) -> str:
         return self._part("sidebar", self._filler(3) + self._some(0.5, self._teasers, self._advert))
 
@@ -110,7 +132,8 @@ class _Layout:
 
     def _comments(self) -> str:
         def comment() -> str:
-            author = self._words(1, 2) + self._random.choice([" says:", " wrote:", ""])
+            author = self._link(1, 2) if self._chance(0.4) else self._words(1, 2)
+            author += self._random.choice([" says:", " wrote:", ""])
             text = self._some(0.7, lambda: f"<div>{author}</div>") + f"<p>{self._sentences(4)}</p>"
             return self._part(self._random.choice(["comments", ARTICLE]), text)
 
@@ -127,8 +150,9 @@ class _Layout:
             tag = self._random.choice(tags)
             return f"<{tag}>{content}</{tag}>"
         name = self._random.choice(ROLE_WORDS[role].split())
-        name = made_up_word(self._random) if self._style == "anonymous" else name
-        return f'<div class="{name}">{content}</div>'
+        if self._style == "anonymous":
+            name = self._some(0.7, lambda: made_up_word(self._random))
+        return f'<div class="{name}">{content}</div>' if name else f"<div>{content}</div>"
 
     def _filler(self, most_sentences: int) -> str:
         markup = self._random.choice(["<div>{}</div>", "<p>{}</p>"])
@@ -137,8 +161,9 @@ class _Layout:
     def _random_text(self) -> str:
         if self._chance(0.3):
             return self._words(1, self._random.choice([2, 10, 60]))
-        mention = " We accept cookies." * self._chance(0.02)
-        return self._sentences(self._random.choice([1, 3, 8])) + mention
+        if self._chance(0.04):
+            return self._random.choice(["We bake cookies.", "All rights reserved.", "She wrote:"])
+        return self._sentences(self._random.choice([1, 3, 8]))
 
     def _sentences(self, most: int) -> str:
         return " ".join(self._words(1, 16) + "." for _ in range(self._random.randint(1, most)))

@@ -44,6 +44,7 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 # Elements that shape running text, unlike the containers that lay out a page.
 TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+PAGE_TAGS = ("document", "html", "body")
 KNOWN_TAGS = TEXT_TAGS | ROLE_TAGS.keys() | {"table"}
 BOILERPLATE_PHRASE = re.compile(
     r"©|all rights reserved|cookie|privacy policy|advertisement|sponsored|subscribe|sign up|log in"
@@ -51,6 +52,8 @@ BOILERPLATE_PHRASE = re.compile(
 )
 SHORT_BLOCK_CHARS = 200
 WRAPPER_SHARE = 0.8
+HEADLINE_CHARS = 30
+TELLING_FACTOR = 4
 
 
 class Ancestry(NamedTuple):
@@ -70,32 +73,39 @@ class Ancestry(NamedTuple):
 def block_segments(page: Page) -> Iterator[Segment]:
     """The page as a chain, with one segment for each block."""
     ancestries = _ancestries(page)
-    main = _main_container(page, ancestries)
+    headlines = (block for block in page.blocks if block.element.tag == "h1")
+    headed = {ancestries[block.element].container for block in headlines if not block.link_share}
+    main = _main_container(page, ancestries, headed)
+    story = _story_around(main, page, ancestries)
     has_article = any(ARTICLE in ancestry.roles for ancestry in ancestries.values())
     for position, block in enumerate(page.blocks):
         ancestry, tag = ancestries[block.element], block.element.tag
-        place = "before" if position < main.first else "within" if position < main.last else "after"
+        place = "before" if position < story.first else "after"
+        place = "story" if story.first <= position < story.last else place
+        place = "main" if main.first <= position < main.last else place
         standing = "furniture" if ancestry.is_furniture else ancestry.nearest_role
         form = "heading" if tag in HEADINGS else tag if tag in TEXT_TAGS else "bare"
         links = "all" if block.link_share > 0.7 else "some" if block.link_share > 0.3 else "few"
+        setting = f"{standing}:{place}"
         features = [
-            f"{standing}:{place}",
-            f"{standing}:{place}:has_article={has_article}",
-            f"{standing}:{place}:{form}:links={links}",
-            f"{standing}:direct={ancestry.container is main}",
-            f"{standing}:{place}:h1={tag == 'h1'}",
+            setting,
+            f"{setting}:has_article={has_article}",
+            f"{setting}:{form}:links={links}",
+            f"{setting}:h1={tag == 'h1'}",
+            f"{setting}:{form}:like_main={_is_alike(ancestry.container, main)}",
+            f"{standing}:headed={ancestry.container in headed}",
             f"nearest={ancestry.nearest_role}",
             f"links={links}",
-            *sorted(ancestry.tags),
+            *(f"{place}:in={name}" for name in sorted(ancestry.tags)),
             *(f"role={role}" for role in sorted(ancestry.roles)),
-            *_text_features(block),
+            *(f"{standing}:{feature}" for feature in _text_features(block)),
         ]
         yield Segment(position, position + 1, features)
 
 
 def role_of(tag: str, attributes: str) -> str | None:
     """What an element is for, by its tag and the names that the page gives it."""
-    if not attributes and "-" not in tag or tag in ("html", "body"):
+    if not attributes and "-" not in tag or tag in PAGE_TAGS:
         return ROLE_TAGS.get(tag)
     values = attribute_values(attributes)
     names = " ".join([tag, *(values.get(name, "") for name in ("class", "id", "role", "itemprop"))])
@@ -113,41 +123,74 @@ def _ancestries(page: Page) -> dict[Element, Ancestry]:
     for element in elements:
         tags, roles, nearest, container = ancestries[element.parent]
         role = role_of(element.tag, element.attributes)
-        if role not in (None, ARTICLE):
+        is_own_header = False
+        if role not in (None, ARTICLE) and headlines[element.last] > headlines[element.first]:
             # A form or "has-sidebar" around the whole page is harmless, as is an article's header.
             is_large = chars[element.last] - chars[element.first] > WRAPPER_SHARE * chars[-1]
-            has_headline = headlines[element.last] > headlines[element.first]
-            if has_headline and (is_large or role == "header" and nearest == ARTICLE):
-                role = None
+            is_own_header = role == "header" and nearest == ARTICLE
+            role = None if is_large or is_own_header else role
         ancestries[element] = Ancestry(
             tags | {element.tag} if element.tag in KNOWN_TAGS else tags,
             roles | {role} if role else roles,
             role or nearest,
-            container if element.tag in TEXT_TAGS else element,
+            container if element.tag in TEXT_TAGS or is_own_header else element,
         )
     return ancestries
 
 
-def _main_container(page: Page, ancestries: dict[Element, Ancestry]) -> Element:
-    """The container with the most running text, where its children's text counts half."""
-    scores = Counter({page.elements[0]: 0})
+def _main_container(
+    page: Page, ancestries: dict[Element, Ancestry], headed: set[Element]
+) -> Element:
+    """The container with the most running text, where its children's text counts half.
+
+    Text counts several times within an element that is named as the article, and beside a headline.
+    """
+    own_text = Counter()
     for block in page.blocks:
-        ancestry = ancestries[block.element]
+        ancestry, is_headline = ancestries[block.element], block.element.tag == "h1"
         if not ancestry.is_furniture:
-            chars = len(block.text) + SHORT_BLOCK_CHARS * (block.element.tag == "h1")
-            score = chars * (1 - block.link_share) * (4 if ancestry.roles else 1)
-            scores[ancestry.container] += score
-            if ancestry.container.parent:
-                scores[ancestry.container.parent] += score / 2
+            chars = (len(block.text) + HEADLINE_CHARS * is_headline) * (1 - block.link_share)
+            own_text[ancestry.container] += chars * (TELLING_FACTOR if ancestry.roles else 1)
+    scores = Counter({page.elements[0]: 0})
+    for container, chars in own_text.items():
+        scores[container] += chars * (TELLING_FACTOR if container in headed else 1)
+        if container.parent:
+            scores[container.parent] += chars / 2
     return max(scores, key=scores.get)
 
 
+def _story_around(main: Element, page: Page, ancestries: dict[Element, Ancestry]) -> Element:
+    """The smallest element with the main container and a headline; else the article it lies in."""
+    headlines = [
+        position
+        for position, block in enumerate(page.blocks[: main.last])
+        if block.element.tag == "h1" and not block.link_share
+    ]
+    has_headline = headlines and not ancestries[page.blocks[headlines[-1]].element].is_furniture
+    story = main
+    if has_headline:
+        while story.first > headlines[-1]:
+            story = story.parent
+    elif ancestries[main].roles:
+        while role_of(story.tag, story.attributes) != ARTICLE:
+            story = story.parent
+    return main if story.tag in PAGE_TAGS else story
+
+
+def _is_alike(one: Element, other: Element) -> bool:
+    """Whether two elements are one, or siblings written alike as the parts of a split text are."""
+    same = (one.parent, one.tag, one.attributes) == (other.parent, other.tag, other.attributes)
+    return one is other or same and one.tag != "td"
+
+
 def _text_features(block: Block) -> Iterator[str]:
     yield f"length={min(len(block.text).bit_length(), 10) // 2}"
     if block.text[-1] in ".!?":
         yield "sentence"
     if len(block.text) < SHORT_BLOCK_CHARS and BOILERPLATE_PHRASE.search(block.text.lower()):
         yield "phrase"
+    if block.text.startswith(("©", "Copyright ©")):
+        yield "copyright"
     lead = block.lead_attributes
     if "class" in lead and role_of("", lead) not in (None, ARTICLE):
         yield f"lead_is_furniture:{block.element.tag in TEXT_TAGS}"

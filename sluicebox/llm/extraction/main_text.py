@@ -15,9 +15,9 @@ from sluicebox.llm.extraction.features import block_segments
 from sluicebox.llm.frames import map_texts, text_of
 
 MAIN_TEXT = 1
-MAX_PAGES = 600
-PENALTY = 1.0
-ITERATIONS = 50
+MAX_PAGES = 800
+PENALTY = 0.5
+ITERATIONS = 70
 
 
 def extract_main_text(

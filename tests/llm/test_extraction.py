@@ -37,6 +37,10 @@ LAYOUTS = {
         <div id="content">{STORY}</div></div></form>""",
     "inserts": f"""<article><header><h1>High water</h1></header><p>{FIRST}<aside>Read on</aside>
         <p>Yes.<form><p>Get our letter.</p><input></form><p>{SECOND}</article>""",
+    "unnamed parts in main": f"""<main><div class="x1">{STORY}</div><section class="x2"><div><a
+        href="/u">Kim</a> <p>It was far worse than that.</p></div></section></main>""",
+    "teasers as articles": f"""<div class="story">{STORY}</div><div><article><h3><a href="/b">Snow
+        in May</a></h3><p>The passes are closed again.</p></article></div>""",
     "bare": STORY,
 }
 
