@@ -30,6 +30,11 @@ def reconcile(
     """
     counts = [df.groupBy(*by).agg(F.count("*").alias(f"{n}_rows")) for n, df in layers.items()]
     counts.insert(list(layers).index("silver"), duplicates.select(*by, "duplicates_removed"))
+    return balance(counts, by)
+
+
+def balance(counts: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:
+    """The result of ``reconcile`` from tables that hold its figures per group already."""
     return _align(counts, by).withColumn("balanced", F.expr(BALANCE))
 
 

@@ -14,7 +14,7 @@ from sluicebox.operators.validation import with_reasons_as_text
 from sluicebox.plans.layers.stages import (
     BRONZE,
     append_to_bronze,
-    loaded_files,
+    complete_file_list,
     store_bronze,
     store_source_counts,
 )
@@ -71,7 +71,7 @@ def load_new_files(warehouse: Warehouse, landing: Landing, load_number: int) ->
     """
     pending = landing.files(warehouse.spark)
     if warehouse.exists(BRONZE):
-        pending = not_yet_loaded(pending, loaded_files(warehouse))
+        pending = not_yet_loaded(pending, complete_file_list(warehouse))
     # Spark plans a scan from a list of paths, so the new files' names, and no more, are fetched.
     paths: dict[str, list[str]] = {}
     for month, uri in sorted(pending.select("source_month", "file_path").collect()):

@@ -1,12 +1,11 @@
 """Running validation, publishing or analysis alone, on the tables that a namespace holds."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.functions.times import Moment, instant, month_bounds, now, within_period
+from sluicebox.functions.times import Moment, month_bounds, now, within_period
 from sluicebox.operators.combine import union_by_name
 from sluicebox.operators.rules import RuleLike
 from sluicebox.plans.incremental.batches import BATCH_CUTS
@@ -17,7 +16,7 @@ from sluicebox.sources.datasets import from_rows
 from sluicebox.sources.scratch import materialize, new_folder, unique_name
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.trips.landing import MONTHS, Landing
-from sluicebox.trips.layers import valid_trips, with_time_features
+from sluicebox.trips.layers import last_month, valid_trips, with_time_features
 from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits, trip_rules
 from sluicebox.trips.schema import CORE, LINEAGE, read_trips
 
@@ -56,11 +55,10 @@ def run_stage(
         stages.store_gold(warehouse, at)
         stages.publish_gold_view(warehouse)
     else:
-        last_month = f"{instant(limits.period_end) - timedelta.resolution:%Y-%m}"
         run_together(
             warehouse.spark,
             lambda: stages.store_amount_impact(warehouse, at),
-            lambda: stages.store_passenger_impact(warehouse, last_month, at),
+            lambda: stages.store_passenger_impact(warehouse, last_month(limits), at),
         )
 
 

@@ -62,13 +62,15 @@ def store_source_counts(warehouse: Warehouse) -> DataFrame:
 
 def append_to_bronze(warehouse: Warehouse, rows: DataFrame, write_id: str) -> DataFrame:
     """Add conformed rows to bronze and their files to its report, once; returns the stored rows."""
+    if warehouse.exists(BRONZE):
+        complete_file_list(warehouse)
     warehouse.append(BRONZE, rows, write_id, BY_DELIVERY)
     stored = warehouse.read(BRONZE, write_id)
     warehouse.append(BRONZE_SOURCES, count_per_source(stored), write_id)
     return stored
 
 
-def loaded_files(warehouse: Warehouse) -> DataFrame:
+def complete_file_list(warehouse: Warehouse) -> DataFrame:
     """One row per file in bronze. Only a write that stopped before reporting its files is read."""
     last = warehouse.last_write(BRONZE)
     if not warehouse.has_write(BRONZE_SOURCES, last):

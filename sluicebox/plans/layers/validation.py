@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.times import now, time_slot
 from sluicebox.operators.dedup import count_copies, count_duplicates, duplicate_figures
-from sluicebox.operators.reconcile import count_layers, reconcile
+from sluicebox.operators.reconcile import balance, count_layers
 from sluicebox.operators.rules import RuleLike
 from sluicebox.operators.validation import REASONS, with_reasons_as_text
 from sluicebox.plans.layers import stages
 from sluicebox.sources.datasets import table_path
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.trips.layers import rejected_trips, trusted_trips, valid_trips, with_time_features
+from sluicebox.trips.questions import BY_MONTH
 from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits, trip_rules
 from sluicebox.trips.schema import CORE, TRIPS_SCHEMA, read_trips
 
@@ -102,10 +103,18 @@ def layer_reconciliation(
 ) -> DataFrame:
     """Show month by month that each bronze row was quarantined, a duplicate, or reached silver."""
     bronze = read_trips(spark, data_dir)
-    layers = {name: with_time_features(rows) for name, rows in _layers_of(bronze, limits).items()}
-    copies = with_time_features(count_copies(valid_trips(bronze, limits), CORE))
-    duplicates = copies.groupBy("pickup_month").agg(*duplicate_figures())
-    return reconcile(layers, duplicates, by=["pickup_month"])
+    valid = valid_trips(bronze, limits)
+    raw, copies, silver = (
+        with_time_features(rows).groupBy(*BY_MONTH)
+        for rows in (bronze, count_copies(valid, CORE), trusted_trips(bronze, limits))
+    )
+    rejected = F.count_if(trip_rules(limits).any_fails)
+    counts = [
+        raw.agg(F.count("*").alias("bronze_rows"), rejected.alias("quarantine_rows")),
+        copies.agg(*duplicate_figures()).select(*BY_MONTH, "duplicates_removed"),
+        silver.agg(F.count("*").alias("silver_rows")),
+    ]
+    return balance(counts, BY_MONTH)
 
 
 def _layers_of(bronze: DataFrame, limits: TripLimits) -> dict[str, DataFrame]:

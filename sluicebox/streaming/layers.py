@@ -6,7 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.operators.validation import REASONS
 from sluicebox.plans.incremental.silver import add_to_silver
-from sluicebox.plans.layers.stages import BRONZE, BY_DELIVERY, QUARANTINE, SILVER, append_to_bronze
+from sluicebox.plans.layers.stages import (
+    BRONZE,
+    BY_DELIVERY,
+    QUARANTINE,
+    SILVER,
+    append_to_bronze,
+    complete_file_list,
+)
 from sluicebox.sources.landing import path_of, stream_file_paths
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.streaming.queries import finish, start_batches
@@ -27,7 +34,9 @@ def start_ingestion(
     file is read with its own schema, and one that lacks a column stops its month's query.
     """
     spark = warehouse.spark
+    # The months write side by side, so none of them may be the one to create the tables.
     warehouse.create_if_absent(BRONZE, BRONZE_SCHEMA, BY_DELIVERY)
+    complete_file_list(warehouse)
 
     def start(month: str) -> StreamingQuery:
         def store(files: DataFrame, write_id: str) -> None:

@@ -1,9 +1,18 @@
 """From bronze rows to trusted trips, as lazy transformations."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.times import month_start, seconds_between, utc_hour, within_period
+from sluicebox.functions.times import (
+    instant,
+    month_bounds,
+    month_start,
+    seconds_between,
+    utc_hour,
+    within_period,
+)
 from sluicebox.operators.dedup import deduplicate
 from sluicebox.operators.rules import RuleSet
 from sluicebox.operators.validation import flag_rows, rejected_rows, valid_rows
@@ -16,6 +25,17 @@ def picked_up_in_period(limits: TripLimits = STANDARD_LIMITS) -> Column:
     return within_period("pickup_ts", limits.period_start, limits.period_end)
 
 
+def in_months_of_period(limits: TripLimits = STANDARD_LIMITS) -> Column:
+    """Whether the pickup lies in a month that the reporting period touches."""
+    start, _ = month_bounds(f"{instant(limits.period_start):%Y-%m}")
+    return within_period("pickup_ts", start, month_bounds(last_month(limits))[1])
+
+
+def last_month(limits: TripLimits) -> str:
+    """The month in which the reporting period ends, written like ``2023-05``."""
+    return f"{instant(limits.period_end) - timedelta.resolution:%Y-%m}"
+
+
 def with_duration(trips: DataFrame) -> DataFrame:
     """Add ``trip_duration_sec``: signed whole seconds, null if either time is missing."""
     return trips.withColumn("trip_duration_sec", seconds_between("pickup_ts", "dropoff_ts"))
