@@ -1,10 +1,12 @@
 """Scratch space that every executor can reach and that outlives any one of them.
 
 All of it lies under the folder that the cluster names in ``spark.checkpoint.dir``. Returned
-DataFrames read from it lazily, so nothing is removed here; give that folder a retention policy.
+DataFrames read from it lazily, so little is removed here; give that folder a retention policy.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,8 +37,23 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors, and gives the optimizer the real size.
     """
-    spark = df.sparkSession
-    folder = new_folder(spark, "step")
-    with session_settings(spark, WRITE_SETTINGS):
+    return _store(df, new_folder(df.sparkSession, "step"))
+
+
+@contextmanager
+def materialized_briefly(df: DataFrame) -> Iterator[DataFrame]:
+    """As ``materialize``, for a bulky step. The folder made for it is removed after the block."""
+    folder = new_folder(df.sparkSession, "step")
+    stored = _store(df, folder)
+    try:
+        yield stored
+    finally:
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _store(df: DataFrame, folder: str) -> DataFrame:
+    """Create ``folder``, which must not exist, with the rows of ``df``."""
+    with session_settings(df.sparkSession, WRITE_SETTINGS):
         df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -1,13 +1,21 @@
 """Stored tables stay right when writes fail, repeat or change the schema."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from sluicebox import Warehouse
 from sluicebox.sources.datasets import configuration_rows, from_rows
-from sluicebox.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder, unique_name
+from sluicebox.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    materialized_briefly,
+    shared_folder,
+    unique_name,
+)
 from tests.compare import rows_of
 
 
@@ -95,6 +103,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_a_brief_step_takes_only_its_own_folder_with_it(spark):
+    lasting = materialize(spark.range(3))
+    with materialized_briefly(lasting) as brief:
+        folder = Path(urlparse(brief.inputFiles()[0]).path).parent
+        assert folder.exists() and brief.count() == 3
+    assert not folder.exists() and lasting.count() == 3
+
+
 def test_without_a_checkpoint_folder_scratch_space_lies_in_the_warehouse():
     context = SimpleNamespace(getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/w/"})
