@@ -66,6 +66,18 @@ def map_texts(
     ``work`` gets at most ``block_bytes`` of text, or one longer text, and no nulls. That bounds a
     task's memory however many rows the session puts into a batch.
     """
+    return map_texts_in_runs(docs, lambda texts: [work(texts)], results, text, keep, block_bytes)
+
+
+def map_texts_in_runs(
+    docs: DataFrame,
+    work: Callable[[pa.Array], Iterable[Sequence[pa.Array]]],
+    results: str,
+    text: str,
+    keep: Sequence[str],
+    block_bytes: int,
+) -> DataFrame:
+    """As ``map_texts``, but ``work`` hands on a large block's results a few texts at a time."""
     added = StructType.fromDDL(results)
     keep = not_replaced(keep, added.names)
     source = docs.select(*carried(keep), text_of(text).alias("_text"))
@@ -74,9 +86,14 @@ def map_texts(
 
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            done = 0
             for rows in slices(batch["_text"], block_bytes):
-                *kept, texts = batch[rows].columns
-                yield pa.record_batch([*kept, *work(texts)], names=names)
+                for columns in work(batch["_text"][rows]):
+                    *kept, texts = batch.slice(done, len(columns[0])).columns
+                    done += len(texts)
+                    yield pa.record_batch([*kept, *columns], names=names)
+        # The worker lives on, idle, while later stages need the memory.
+        pa.default_memory_pool().release_unused()
 
     return restored(source.mapInArrow(in_blocks, schema), keep, added.names)
 

@@ -4,7 +4,7 @@ Token ids travel as ``ids``, a binary column of little-endian unsigned 32-bit nu
 training loader can map into memory as it is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.llm.arrays import binary_array, list_array, offsets_of, ranges
-from sluicebox.llm.frames import DOC_ID, carried, carried_names, map_texts, restored, text_of
-from sluicebox.llm.tokens.encoding import BLOCK_BYTES, token_ids
+from sluicebox.llm.frames import (
+    DOC_ID,
+    carried,
+    carried_names,
+    map_texts_in_runs,
+    restored,
+    text_of,
+)
+from sluicebox.llm.tokens.encoding import BLOCK_BYTES, Encoder
 from sluicebox.llm.tokens.vocabulary import Vocabulary
 
 SEQUENCE_TOKENS = 4096
@@ -33,6 +40,7 @@ def cut_pieces(
     Returns the ``piece`` number from 0, its ``start`` in the document, its ``length`` and ``ids``.
     A null or empty text is one piece that holds only ``end_id``.
     """
+    encoder = Encoder(vocabulary)
 
     def cut(lists: pa.ListArray) -> pa.Array:
         offsets = lists.offsets.to_numpy().astype(np.int64)
@@ -43,11 +51,12 @@ def cut_pieces(
         cuts = np.append(np.repeat(offsets[:-1], n_pieces) + capacity * numbers, len(ids))
         return list_array(binary_array(ids, cuts * ID_BYTES), offsets_of(n_pieces))
 
-    def encode_and_cut(texts: pa.Array) -> list[pa.Array]:
-        return [pa.concat_arrays([cut(lists) for lists in token_ids(texts, vocabulary)])]
+    def encode_and_cut(texts: pa.Array) -> Iterator[list[pa.Array]]:
+        return ([cut(lists)] for lists in encoder.token_ids(texts))
 
     source, kept = docs.select(*carried(keep), text_of(text).alias("text")), carried_names(keep)
-    encoded = map_texts(source, encode_and_cut, "pieces array<binary>", "text", kept, BLOCK_BYTES)
+    results = "pieces array<binary>"
+    encoded = map_texts_in_runs(source, encode_and_cut, results, "text", kept, BLOCK_BYTES)
     pieces = encoded.select(*kept, F.posexplode("pieces").alias("piece", "ids")).withColumns(
         {
             "start": F.col("piece").cast("long") * capacity,

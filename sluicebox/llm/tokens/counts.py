@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.columns import ColumnOrName
 from sluicebox.llm.arrays import bytes_of, offsets_of, ranges
-from sluicebox.llm.frames import DOC_ID, map_texts
-from sluicebox.llm.tokens.encoding import BLOCK_BYTES, special_words
-from sluicebox.llm.tokens.trie import TokenMatcher, WordTrie
+from sluicebox.llm.frames import DOC_ID, map_texts_in_runs
+from sluicebox.llm.tokens.encoding import BLOCK_BYTES, Encoder, special_words
+from sluicebox.llm.tokens.trie import WordTrie
 from sluicebox.llm.tokens.vocabulary import Vocabulary
-from sluicebox.llm.tokens.words import SPACE, Run, WordSplitter, code_points
+from sluicebox.llm.tokens.words import SPACE, Run, code_points
 
 # Cut short, these contractions fall apart into an apostrophe and a letter.
 LONG_CONTRACTIONS = (b"'re", b"'ve", b"'ll")
-TABLE_BLOCK_BYTES = BLOCK_BYTES // 4
 
 
 def count_tokens(
@@ -40,19 +39,21 @@ def count_tokens(
     The cut is the length, in code points, of the longest prefix that has at most that many tokens
     when encoded on its own. A null or empty text has no tokens and is cut at 0.
     """
-    _require_unchanged_texts(vocabulary)
+    counter = PrefixCounter(vocabulary)
     if any(budget < 0 for budget in budgets):
         raise ValueError("a budget cannot be negative")
 
-    def answer(texts: pa.Array) -> list[pa.Array]:
-        totals, cuts = [], []
-        for table in PrefixCounter(vocabulary).tables(texts):
-            totals.append(table[-1] if len(table) else 0)
-            cuts.append([np.flatnonzero(table <= budget).max(initial=-1) + 1 for budget in budgets])
-        return [pa.array(totals, pa.int64()), pa.array(cuts, pa.list_(pa.int64()))]
+    def answer(texts: pa.Array) -> Iterator[list[pa.Array]]:
+        for tables in counter.tables(texts):
+            totals = [table[-1] if len(table) else 0 for table in tables]
+            cuts = [
+                [np.flatnonzero(table <= budget).max(initial=-1) + 1 for budget in budgets]
+                for table in tables
+            ]
+            yield [pa.array(totals, pa.int64()), pa.array(cuts, pa.list_(pa.int64()))]
 
     results = "n_tokens long, fitting_chars array<long>"
-    return map_texts(docs, answer, results, text, keep, BLOCK_BYTES)
+    return map_texts_in_runs(docs, answer, results, text, keep, BLOCK_BYTES)
 
 
 def prefix_token_counts(
@@ -63,12 +64,12 @@ def prefix_token_counts(
     Its n-th element counts the tokens of the first n code points, so a null or empty text has an
     empty table. ``tokens_in_prefix`` and ``longest_prefix_within`` read it in plain SQL.
     """
-    _require_unchanged_texts(vocabulary)
+    counter = PrefixCounter(vocabulary)
 
-    def tabulate(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array(list(PrefixCounter(vocabulary).tables(texts)), pa.list_(pa.int32()))]
+    def tabulate(texts: pa.Array) -> Iterator[list[pa.Array]]:
+        return ([pa.array(tables, pa.list_(pa.int32()))] for tables in counter.tables(texts))
 
-    return map_texts(docs, tabulate, "prefix_tokens array<int>", text, keep, TABLE_BLOCK_BYTES)
+    return map_texts_in_runs(docs, tabulate, "prefix_tokens array<int>", text, keep, BLOCK_BYTES)
 
 
 def tokens_in_prefix(table: ColumnOrName, n_chars: Column | int) -> Column:
@@ -86,17 +87,16 @@ def longest_prefix_within(table: ColumnOrName, budget: Column | int) -> Column:
 
 
 class PrefixCounter:
-    """Fills the tables of one block of texts."""
+    """Fills the tables of one task's texts."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary = vocabulary
-        self._splitter = WordSplitter(vocabulary)
-        self._matcher = TokenMatcher(vocabulary)
-        self._token_lengths = [len(spelling) for spelling in vocabulary.spellings]
-
-    def tables(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """For each text, the token counts of its first 1, 2, ... code points."""
-        words, runs = self._splitter.distinct_words(texts)
+        if vocabulary.marks_word_ends:
+            raise ValueError("prefix counts need a tokenizer that does not normalize its texts")
+        self._vocabulary, self._encoder = vocabulary, Encoder(vocabulary)
+
+    def tables(self, texts: pa.Array) -> Iterator[list[np.ndarray]]:
+        """The counts of each text's first 1, 2, ... code points, for a few texts at a time."""
+        words, runs = self._encoder.splitter.distinct_words(texts)
         within_word, offsets = self._word_tables(words)
         lengths, totals = np.diff(offsets), within_word[offsets[1:] - 1]
         is_fragile = np.array(pc.is_in(words, pa.array(LONG_CONTRACTIONS)))
@@ -108,13 +108,13 @@ class PrefixCounter:
             counts[1:] = within_word[ranges(offsets[run.words], n_chars)]
             counts[1:] += np.repeat(before[:-1], n_chars)
             self._mend(counts, run, starts, np.flatnonzero(is_fragile[run.words]))
-            for start, end in pairwise(starts[run.offsets].tolist()):
-                yield counts[start + 1 : end + 1] - counts[start]
+            spans = pairwise(starts[run.offsets].tolist())
+            yield [counts[start + 1 : end + 1] - counts[start] for start, end in spans]
 
     def _word_tables(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The counts after each code point of each word, end to end, and the words' offsets."""
-        token_lengths, counts, by_byte = self._token_lengths, [0], array("i")
-        for fork, last in WordTrie(words, self._matcher).last_tokens():
+        token_lengths, counts, by_byte = self._encoder.matcher.token_lengths, [0], array("i")
+        for fork, last in WordTrie(words, self._encoder.matcher).last_tokens():
             del counts[fork + 1 :]
             for token in last[fork + 1 :]:
                 counts.append(counts[-token_lengths[token]] + 1)
@@ -132,7 +132,7 @@ class PrefixCounter:
         splits for the sake of the word after it. At most their last two words differ.
         """
         joined = "".join(run.texts.to_pylist())
-        is_space = self._splitter.classes(code_points(joined)) == SPACE
+        is_space = self._encoder.splitter.classes(code_points(joined)) == SPACE
         inner = starts[1:-1]
         after_split_space = inner[is_space[inner - 1] & is_space[inner]] + 1
         within_fragile = ranges(starts[fragile] + 1, starts[fragile + 1] - starts[fragile] - 1)
@@ -146,12 +146,7 @@ class PrefixCounter:
         counts[ends] = counts[anchors] + self._totals(pa.array(tails))
 
     def _totals(self, texts: pa.Array) -> np.ndarray:
-        words, runs = self._splitter.distinct_words(texts)
+        words, runs = self._encoder.splitter.distinct_words(texts)
         within_word, offsets = self._word_tables(words)
         totals = within_word[offsets[1:] - 1]
         return np.concatenate([np.diff(offsets_of(totals[run.words])[run.offsets]) for run in runs])
-
-
-def _require_unchanged_texts(vocabulary: Vocabulary) -> None:
-    if vocabulary.marks_word_ends:
-        raise ValueError("prefix counts need a tokenizer that does not normalize its texts")

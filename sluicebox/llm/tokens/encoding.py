@@ -6,6 +6,7 @@ memory does not depend on the corpus, and only the vocabulary is sent to it.
 
 from array import array
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sluicebox.llm.arrays import binary_array, bytes_of, list_array, offsets_of, ranges
-from sluicebox.llm.frames import DOC_ID, carried, column, map_texts, restored
+from sluicebox.llm.frames import DOC_ID, carried, column, map_texts_in_runs, restored
 from sluicebox.llm.tokens.trie import TokenMatcher, WordTrie
 from sluicebox.llm.tokens.vocabulary import Vocabulary
 from sluicebox.llm.tokens.words import WordSplitter
 
-# Larger blocks share more words and prefixes, and need about six times their size in memory.
-BLOCK_BYTES = 32 * 1024 * 1024
+# Larger blocks share more words and prefixes, and need about five times their size in memory.
+BLOCK_BYTES = 16 * 1024 * 1024
 DECODED_ROWS = 256
 
 
@@ -32,11 +33,12 @@ def encode(
     No token is added or cut off. A special token's string within a text becomes that token. A null
     or empty text has no ids.
     """
+    encoder = Encoder(vocabulary)
 
-    def encode_block(texts: pa.Array) -> list[pa.Array]:
-        return [pa.concat_arrays(list(token_ids(texts, vocabulary)))]
+    def encode_block(texts: pa.Array) -> Iterator[list[pa.Array]]:
+        return ([lists] for lists in encoder.token_ids(texts))
 
-    return map_texts(docs, encode_block, "token_ids array<int>", text, keep, BLOCK_BYTES)
+    return map_texts_in_runs(docs, encode_block, "token_ids array<int>", text, keep, BLOCK_BYTES)
 
 
 def decode(
@@ -63,13 +65,46 @@ def decode(
     return restored(source.mapInArrow(decode_batches, schema), keep, ["decoded"])
 
 
-def token_ids(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
-    """The ids of a block of texts, for a few consecutive texts at a time."""
-    words, runs = WordSplitter(vocabulary).distinct_words(texts)
-    ids, starts, lengths = _encode_words(words, vocabulary)
-    for run in runs:
-        counts = lengths[run.words]
-        yield list_array(ids[ranges(starts[run.words], counts)], offsets_of(counts)[run.offsets])
+class Encoder:
+    """Encodes the blocks of one task, which share what its matcher has worked out."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
+
+    @cached_property
+    def splitter(self) -> WordSplitter:
+        """Made on first use, so that it is not sent to the task."""
+        return WordSplitter(self.vocabulary)
+
+    @cached_property
+    def matcher(self) -> TokenMatcher:
+        """Made on first use, so that it is not sent to the task."""
+        return TokenMatcher(self.vocabulary)
+
+    def token_ids(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of a block of texts, for a few consecutive texts at a time."""
+        words, runs = self.splitter.distinct_words(texts)
+        ids, starts, lengths = self._encode_words(words)
+        for run in runs:
+            counts = lengths[run.words]
+            offsets = offsets_of(counts)[run.offsets]
+            yield list_array(ids[ranges(starts[run.words], counts)], offsets)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words, and for each word where its ids start and how many they are."""
+        token_lengths, backwards, ends = self.matcher.token_lengths, array("i"), array("q")
+        for _, last in WordTrie(words, self.matcher).last_tokens():
+            depth = len(last) - 1
+            while depth:
+                token = last[depth]
+                backwards.append(token)
+                depth -= token_lengths[token]
+            ends.append(len(backwards))
+        ids, ends = np.array(backwards[::-1], np.int32), np.array(ends, np.int64)
+        starts, lengths = len(ids) - ends, np.diff(ends, prepend=0)
+        for word, token in special_words(words, self.vocabulary).items():
+            ids[starts[word]], lengths[word] = token, 1
+        return ids, starts, lengths
 
 
 def special_words(words: pa.Array, vocabulary: Vocabulary) -> dict[int, int]:
@@ -78,26 +113,6 @@ def special_words(words: pa.Array, vocabulary: Vocabulary) -> dict[int, int]:
     return {at: token for at, token in zip(places, vocabulary.specials.values()) if at >= 0}
 
 
-def _encode_words(
-    words: pa.Array, vocabulary: Vocabulary
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids of all words, and for each word where its ids start and how many they are."""
-    token_lengths = [len(spelling) for spelling in vocabulary.spellings]
-    backwards, ends = array("i"), array("q")
-    for _, last in WordTrie(words, TokenMatcher(vocabulary)).last_tokens():
-        depth = len(last) - 1
-        while depth:
-            token = last[depth]
-            backwards.append(token)
-            depth -= token_lengths[token]
-        ends.append(len(backwards))
-    ids, ends = np.array(backwards[::-1], np.int32), np.array(ends, np.int64)
-    starts, lengths = len(ids) - ends, np.diff(ends, prepend=0)
-    for word, token in special_words(words, vocabulary).items():
-        ids[starts[word]], lengths[word] = token, 1
-    return ids, starts, lengths
-
-
 def _spell(lists: pa.Array, spelled: pa.Array) -> pa.Array:
     """Join the bytes of each list's tokens; the last of ``spelled`` stands in for unusable ids."""
     skipped = len(spelled) - 1

@@ -15,6 +15,8 @@ from sluicebox.llm.arrays import bytes_of, offsets_of, ranges, slices
 from sluicebox.llm.tokens.vocabulary import BASE_RANK, WORD_END, Vocabulary
 
 NO_TOKEN = -1
+# How many moves and verdicts on pairs a matcher keeps; further ones are worked out each time.
+REMEMBERED_ANSWERS = 1_000_000
 
 
 class WordTrie:
@@ -81,6 +83,8 @@ class TokenMatcher:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
+        self.token_lengths = [len(spelling) for spelling in vocabulary.spellings]
+        self._room = REMEMBERED_ANSWERS
         self._merge_ranks = dict(zip(vocabulary.halves, vocabulary.ranks))
         self._tokens = {
             spelling: token
@@ -121,6 +125,13 @@ class TokenMatcher:
                 return True
         return False
 
+    def remember[Answer](self, answers: dict, question: object, answer: Answer) -> Answer:
+        """Return ``answer``, and keep it if there is room."""
+        if self._room:
+            answers[question] = answer
+            self._room -= 1
+        return answer
+
     def _can_arise(self, token: int) -> bool:
         """Whether BPE encodes the token's own spelling as this token."""
         halves, rank = self.vocabulary.halves[token], self.vocabulary.ranks[token]
@@ -134,8 +145,7 @@ class _State(dict):
         self.matcher, self.symbols, self.endings = matcher, symbols, endings
 
     def __missing__(self, symbol: str) -> "_State":
-        state = self[symbol] = self.matcher.state_after(self.symbols + symbol)
-        return state
+        return self.matcher.remember(self, symbol, self.matcher.state_after(self.symbols + symbol))
 
 
 class _MayFollow(dict):
@@ -146,5 +156,4 @@ class _MayFollow(dict):
         self[NO_TOKEN] = True
 
     def __missing__(self, previous: int) -> bool:
-        verdict = self[previous] = self.matcher.stay_apart(previous, self.token)
-        return verdict
+        return self.matcher.remember(self, previous, self.matcher.stay_apart(previous, self.token))
