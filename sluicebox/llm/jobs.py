@@ -8,8 +8,8 @@ from sluicebox.llm.extraction.main_text import extract_main_text
 from sluicebox.llm.frames import text_of
 from sluicebox.llm.jaccard.join import similarity_classes
 from sluicebox.llm.language.evidence import declared_language
-from sluicebox.llm.language.fusion import identify_languages
-from sluicebox.llm.language.text_model import fit_text_model
+from sluicebox.llm.language.fusion import MIN_CONFIDENCE, identify_languages
+from sluicebox.llm.language.text_model import UNDETERMINED, fit_text_model
 from sluicebox.llm.packing.islands import pack
 from sluicebox.llm.packing.pieces import cut_pieces
 from sluicebox.llm.pii.detection import find_personal_data
@@ -121,7 +121,9 @@ def document_token_counts(
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify each document's language from its text, its label and the rest of its source."""
     docs = read_table(spark, data_dir, "documents")
-    return identify_languages(docs, fit_text_model(docs))
+    identified = identify_languages(docs, fit_text_model(docs))
+    is_clear = (F.col("language") != UNDETERMINED) & (F.col("confidence") >= MIN_CONFIDENCE)
+    return identified.withColumn("kept", is_clear)
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """How likely a text is in each language, by naive Bayes over the byte trigrams of its letters."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.llm.arrays import SLICE_BYTES, bytes_of, list_array, slices
@@ -22,6 +23,7 @@ UNSEEN_SHARE = 0.02
 OVERLAP = 3
 
 EXAMPLES_PER_LANGUAGE = 1_000
+BANDS_PER_UNIT = 16
 # With BUCKETS, this bounds the model that every task gets to 32 MB.
 MAX_LANGUAGES = 255
 
@@ -39,14 +41,16 @@ class TextModel:
 
     def score(self, docs: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
         """Give each document its ``n_trigrams`` and its ``log_likelihoods`` by language."""
+        # The task takes the numbers alone; this class would draw the whole library after it.
+        log_ratios = self.log_ratios
 
         def score_block(texts: pa.Array) -> list[pa.Array]:
             buckets, offsets = trigrams(texts)
-            sums = np.zeros((len(texts), len(self.languages)))
+            sums = np.zeros((len(texts), len(log_ratios)))
             filled = np.flatnonzero(np.diff(offsets))
-            for language, ratios in enumerate(self.log_ratios[:-1]):
+            for language, ratios in enumerate(log_ratios[:-1]):
                 sums[filled, language] = np.add.reduceat(ratios.take(buckets), offsets[filled])
-            firsts = np.arange(len(texts) + 1) * len(self.languages)
+            firsts = np.arange(len(texts) + 1) * len(log_ratios)
             return [pa.array(np.diff(offsets)), list_array(sums.ravel() / OVERLAP, firsts)]
 
         results = "n_trigrams long, log_likelihoods array<double>"
@@ -71,12 +75,8 @@ def fit_text_model(
     """
     labelled = docs.select(language_code(column(label)), text_of(text)).toDF("language", "text")
     labelled = labelled.filter("language IS NOT NULL AND text != ''")
-    lots = labelled.withColumn("lot", F.xxhash64("text"))
-    # Each task passes on only its smallest lots, so a dominant language is no hot key.
-    rank = F.dense_rank().over(Window.partitionBy("language").orderBy("lot"))
-    drawn = lots.select("language", "lot").distinct().withColumn("rank", rank)
-    last_lots = drawn.filter(F.col("rank") <= examples_per_language).groupBy("language").max("lot")
-    last_lots = dict(sorted(last_lots.collect()))
+    lots = labelled.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    last_lots = _last_lots(lots.select("language", "lot").distinct(), examples_per_language)
     if len(last_lots) > MAX_LANGUAGES:
         raise ValueError(f"column {label} names more than {MAX_LANGUAGES} languages")
 
@@ -109,6 +109,22 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets.astype(np.intp), np.searchsorted(letters, offsets)
 
 
+def _last_lots(lots: DataFrame, wanted: int) -> dict[str, int]:
+    """For each language in order, a lot up to which it has nearly ``wanted`` lots, and no more.
+
+    Lots are counted in some hundred bands of growing width, so no language is sorted in one task.
+    """
+    bands = lots.groupBy("language", F.floor(BANDS_PER_UNIT * F.log1p("lot")))
+    counted = bands.agg(F.min("lot"), F.max("lot"), F.count("*"))
+    last_lots, drawn = {}, Counter()
+    for language, _, smallest, largest, count in sorted(counted.collect()):
+        drawn[language] += count
+        last_lots.setdefault(language, smallest)
+        if drawn[language] <= wanted:
+            last_lots[language] = largest
+    return last_lots
+
+
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["language"].unique():

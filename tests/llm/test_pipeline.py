@@ -1,12 +1,26 @@
 """Each stage's decisions reach the packed sequences."""
 
+import subprocess
+import sys
+from itertools import count
+
 import numpy as np
+from pyspark import Broadcast
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from sluicebox.llm import jobs
 from sluicebox.sources.scratch import materialize
 from tests.llm.documents import bag, documents, prose, with_clashing_columns
 
+OTHER_PYTHON_JOBS = (
+    jobs.page_main_texts,
+    jobs.source_fingerprints,
+    jobs.token_round_trip,
+    jobs.document_token_counts,
+)
+
 
 def test_each_stage_removes_or_changes_its_own_cases_and_no_others(spark, word_tokenizer):
     clean = [(n, prose(80, n, lang), lang) for n, lang in enumerate(["en", "de"] * 60)]
@@ -38,6 +52,21 @@ def test_each_stage_removes_or_changes_its_own_cases_and_no_others(spark, word_t
     }
 
 
-def test_an_empty_table_passes_through_all_stages(spark, no_docs, tmp_path):
+def test_an_empty_table_passes_and_no_task_needs_the_library_installed(
+    spark, no_docs, sample_dir, tmp_path, monkeypatch
+):
+    def dump_and_keep(serializer, task, dumps=CloudPickleSerializer.dumps, numbers=count()):
+        pickled = dumps(serializer, task)
+        if not isinstance(task, Broadcast):
+            (tmp_path / f"{next(numbers)}.task").write_bytes(pickled)
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", dump_and_keep)
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    for job in OTHER_PYTHON_JOBS:
+        job(spark, sample_dir)
+    tasks = list(tmp_path.glob("*.task"))
+    load = "import pickle, sys; [pickle.load(open(task, 'rb')) for task in sys.argv[1:]]"
+    assert len(tasks) > 10
+    subprocess.run([sys.executable, "-I", "-c", load, *tasks], cwd=tmp_path, check=True)
