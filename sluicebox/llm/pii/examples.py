@@ -59,7 +59,7 @@ RECIPES = [
     ("iban", "DE{d20}|GB{d2}{u4}{d14}|FR{d25}|ES{d22}|NL{d2}{u4}{d10}", "||IBAN |IBAN: |account "),
     (
         "secret",
-        "AKIA{k15}{n1}|ghp_{x35}{d1}|sk-{x31}{d1}|sk_live_{x23}{d1}|xoxb-{d11}-{x24}|AIza{x34}{d1}"
+        "AKIA{k16}|ghp_{x35}{d1}|sk-{x31}{d1}|sk_live_{x23}{d1}|xoxb-{d11}-{x24}|AIza{x34}{d1}"
         "|eyJ{x17}.{x40}.{x26}{d1}",
         '|||key |KEY="|use ',
     ),

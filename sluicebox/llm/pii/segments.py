@@ -16,9 +16,9 @@ MAX_TOKENS = 8
 CONTEXT_CHARS = 40
 CONTEXT_WORDS = 3
 
-# A digit, an at sign, "(at)", or a capitalized word after another one or after a title.
+# A digit, an at sign, "(at)", an access key, or a capitalized word after another or after a title.
 WORTH_READING = re.compile(
-    r"[0-9@(\[A-ZÀ-Þ](?:(?<=[0-9@])|at[)\]]"
+    r"[0-9@(\[A-ZÀ-Þ](?:(?<=[0-9@])|at[)\]]|KIA"
     r"|[a-zß-ÿ]*+(?:\.(?:(?<=(?:Mr|Ms|Dr)\.)|(?<=(?:Mrs|rof)\.)))? [A-ZÀ-Þ])"
 )
 TOKEN = re.compile(
@@ -26,7 +26,7 @@ TOKEN = re.compile(
     r"|\(\+?[0-9]+\)"
     r"|\+?\w++(?:(?:[-.%+@/'!#$&*]{1,2}| ?[(\[](?:at|dot)[)\]] ?)\w++)*+"
 )
-CODE_SIGN = re.compile(r"[0-9@]|[(\[]at[)\]]")
+CODE_SIGN = re.compile(r"[0-9@]|[(\[]at[)\]]|AKIA[A-Z]{16}")
 INNER_GAPS = frozenset(["", " ", "-", " - ", " / ", "\xa0"])
 CONTEXT_WORD = re.compile(r"[^\W\d_]+")
 NUMBER_GROUP = re.compile(r"[0-9]+")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.combine import as_lookup
+from sluicebox.session import session_settings
 
 SUPPORT = 0.6
 MAX_STEPS = 20
@@ -25,6 +26,8 @@ TOLERANCE = 0.002
 REWEIGHTING_QUANTILE = 0.975
 # Points are ranked by rings of squared distance, each about 3% wider than the one before.
 RINGS_PER_UNIT = 32
+# With too many models to broadcast, a large group is a hot key of the join with its model.
+SPLIT_HOT_GROUPS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 class RobustGaussians:
@@ -51,11 +54,12 @@ class RobustGaussians:
     def fit(self, points: DataFrame) -> DataFrame:
         """The reweighted estimate of each group: that of all points which the raw one accepts."""
         limit = chi_square_quantile(REWEIGHTING_QUANTILE, len(self._axes))
-        near = points.join(as_lookup(self.raw_fit(points)), "group")
-        moments = self._sum_moments(near.filter(f"{self.squared_distance} <= {limit}"), "group")
-        return self._models(moments, ["group"], REWEIGHTING_QUANTILE)
+        with session_settings(points.sparkSession, SPLIT_HOT_GROUPS):
+            near = points.join(as_lookup(self._raw_fit(points)), "group")
+            moments = self._sum_moments(near.filter(f"{self.squared_distance} <= {limit}"), "group")
+            return as_lookup(self._models(moments, ["group"], REWEIGHTING_QUANTILE))
 
-    def raw_fit(self, points: DataFrame) -> DataFrame:
+    def _raw_fit(self, points: DataFrame) -> DataFrame:
         """Concentrate from each group's mean and from its median, and keep the better result."""
         models = as_lookup(self._starts(points))
         for _ in range(MAX_STEPS):

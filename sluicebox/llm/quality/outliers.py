@@ -93,7 +93,7 @@ def judge_quality(
     memberships = points.filter(is_modelled).withColumn("group", F.explode("groups"))
     fitted = memberships.join(chosen.select("group"), "group", "left_semi")
     gaussians = RobustGaussians(len(FEATURES), rules.support)
-    models = as_lookup(gaussians.fit(materialize(fitted.drop(*measured.columns))))
+    models = gaussians.fit(materialize(fitted.drop(*measured.columns)))
 
     squared = F.expr(f"({gaussians.squared_distance}) * n_words / (n_words + {NOISY_WORDS})")
     cutoff = chi_square_quantile(1 - rules.false_alarms, len(FEATURES)) ** 0.5
