@@ -21,7 +21,7 @@ from sluicebox.llm.frames import (
     text_of,
     without_rows,
 )
-from sluicebox.llm.jaccard.sets import ROW_KEY, candidate_sets, profile_rows, shared_tokens
+from sluicebox.llm.jaccard.sets import ROW_KEY, profile_rows, shared_tokens
 from sluicebox.llm.jaccard.tiles import TILE_TOKENS, Tiling, tile_sets
 from sluicebox.llm.shingles import SHINGLE_WORDS
 from sluicebox.operators.combine import as_lookup
@@ -125,7 +125,7 @@ def _prepare(
     threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
     rows = docs.select(*aliased(row_key(id_column, text)), text_of(text).alias("text"))
     profiles = profile_rows(rows, threshold, similarity.shingle_words)
-    candidates = candidate_sets(profiles)
+    candidates = profiles.filter("is_candidate")
     sets = shared_tokens(rows, candidates, threshold, similarity.shingle_words)
     return profiles, candidates, tile_sets(sets, threshold, similarity.tile_tokens)
 

@@ -11,6 +11,7 @@ from fractions import Fraction
 import numpy as np
 
 from sluicebox.llm.arrays import offsets_of, ranges
+from sluicebox.llm.shingles import mix
 
 FANOUT = 16
 TOKENS_PER_GROUP = 2
@@ -66,7 +67,8 @@ class IndexedSets:
     ) -> None:
         n_sets = len(sizes)
         n_groups = min(max(len(tokens) // n_sets // TOKENS_PER_GROUP, 1), MAX_GROUPS)
-        coordinates = np.repeat(np.arange(n_sets) * n_groups, lengths) + tokens % n_groups
+        groups = mix(tokens.view(np.uint64)).view(np.int64) % n_groups
+        coordinates = np.repeat(np.arange(n_sets) * n_groups, lengths) + groups
         counts = np.bincount(coordinates, minlength=n_sets * n_groups)
         self._points = counts.astype(np.int32).reshape(n_sets, n_groups)
         self._tree = CountTree(self._points, sizes)

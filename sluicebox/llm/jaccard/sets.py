@@ -1,7 +1,7 @@
 """From documents to the distinct shingle sets that can have a similar one at all.
 
 Two sets are similar only if each shares most of its shingles with some other set. That is tested
-twice, both times by counting over all documents and without losing a link: first on a quarter of
+twice, both times by counting over all documents and without losing a link: first on a third of
 each set, which rules out most documents, and then on the whole sets of the rest.
 """
 
@@ -11,18 +11,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.llm.arrays import list_array, offsets_of, ranges
 from sluicebox.llm.frames import map_texts
 from sluicebox.llm.shingles import shingle_sets
 from sluicebox.operators.combine import as_lookup, join_null_safe
-from sluicebox.sources.scratch import materialize
+from sluicebox.sources.scratch import materialize, materialized_briefly
 
 ROW_KEY = ("id", "content")
 # A prefix is longer than it has to be by one in so many shingles, which makes its test stricter.
-PREFIX_SURPLUS = 20
+PREFIX_SURPLUS = 10
+# Room for the row numbers of eight million partitions, below a class of up to 2**42 sets.
+NUMBER_BITS = 56
+CLASSES_PER_DOUBLING = 3
 
 
 def least_overlap(size: str, threshold: Fraction) -> Column:
@@ -31,11 +34,59 @@ def least_overlap(size: str, threshold: Fraction) -> Column:
 
 
 def profile_rows(rows: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    """Store for each row its set's ``size``, a ``digest`` that equal sets share, and its prefix.
+    """Store each row's number as ``node``, its set's ``size`` and ``digest``, and ``is_candidate``.
 
-    A set lacks at most ``size - least_overlap`` of its shingles in a similar one. So if its
-    ``prefix``, its smallest hashes, has ``n`` more than that, it holds their ``n`` smallest common
-    hashes. At least ``common`` of these lie in the other set's prefix too.
+    A candidate is the first row of a distinct set that has enough of its prefix in other prefixes.
+    """
+    with materialized_briefly(_with_prefixes(rows, threshold, width)) as profiles:
+        first = F.min(F.struct(F.isnull("id"), *ROW_KEY, "node"))["node"].alias("first")
+        copied = profiles.groupBy("digest").agg(first, F.count("*").alias("rows"))
+        marked = profiles.join(as_lookup(copied.filter("rows > 1").drop("rows")), "digest", "left")
+        is_first = F.expr("size > 0 AND (first IS NULL OR first = node)")
+        tokens = marked.filter(is_first).select("node", F.explode("prefix").alias("token"))
+        holders = tokens.groupBy("token").agg(F.min("node").alias("node"), F.count("*").alias("n"))
+        unshared = holders.filter("n = 1").groupBy("node").agg(F.count("*").alias("own"))
+        is_candidate = (is_first & F.expr("coalesce(own, 0) <= may_own")).alias("is_candidate")
+        judged = marked.join(unshared, "node", "left")
+        return materialize(judged.select("node", *ROW_KEY, "size", "digest", is_candidate))
+
+
+def shared_tokens(
+    rows: DataFrame, candidates: DataFrame, threshold: Fraction, width: int
+) -> DataFrame:
+    """Each ``node`` with its ``size`` and the ``tokens`` that another candidate has, rarest first.
+
+    ``centrality`` is about the set's cosine to the sum of all sets, up to a factor. Among variants
+    of one text, it is highest for the original.
+    """
+
+    def whole_sets(texts: pa.Array) -> list[pa.Array]:
+        return [list_array(*shingle_sets(texts, width))]
+
+    chosen = join_null_safe(rows, as_lookup(candidates.select("node", *ROW_KEY)), ROW_KEY)
+    texts = chosen.select("node", "text").dropDuplicates(["node"])
+    sets = map_texts(texts, whole_sets, "shingles array<long>", "text", ["node"])
+    with materialized_briefly(sets) as stored:
+        shingles = stored.select("node", F.explode("shingles").alias("shingle"))
+        shared = shingles.join(materialize(_number_by_rarity(shingles)), "shingle")
+        holders = f"pow(2, shiftright(token, {NUMBER_BITS}) / {CLASSES_PER_DOUBLING})"
+        # Partial lists would be no smaller than their rows, so these are shuffled as they are.
+        gathered = shared.repartition("node").groupBy("node")
+        described = (
+            gathered.agg(F.sort_array(F.collect_list("token")), F.expr(f"sum({holders})"))
+            .toDF("node", "tokens", "holders")
+            .join(candidates.select("node", "size"), "node")
+            .selectExpr("node", "size", "tokens", "holders / sqrt(size) AS centrality")
+        )
+        return materialize(described.filter(F.size("tokens") >= least_overlap("size", threshold)))
+
+
+def _with_prefixes(rows: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+    """Describe each row's set, with its smallest hashes as its ``prefix``.
+
+    A set lacks at most ``size - least_overlap`` of its shingles in a similar one. So if its prefix
+    has ``n`` more than that, it holds their ``n`` smallest common hashes. Most of these lie in the
+    other set's prefix too, which bounds how much of its prefix a set ``may_own`` alone.
     """
 
     def describe(texts: pa.Array) -> list[pa.Array]:
@@ -48,60 +99,17 @@ def profile_rows(rows: DataFrame, threshold: Fraction, width: int) -> DataFrame:
             for start, stop in pairwise(offsets.tolist())
         ]
         prefixes = list_array(hashes[ranges(offsets[:-1], lengths)], offsets_of(lengths))
-        common = 1 + overlap // PREFIX_SURPLUS
-        return [pa.array(sizes), pa.array(digests), prefixes, pa.array(common)]
-
-    results = "size long, digest binary, prefix array<long>, common long"
-    return materialize(map_texts(rows, describe, results, "text", ROW_KEY))
-
+        may_own = lengths - (1 + overlap // PREFIX_SURPLUS)
+        return [pa.array(sizes), pa.array(digests), prefixes, pa.array(may_own)]
 
-def candidate_sets(profiles: DataFrame) -> DataFrame:
-    """The distinct sets with enough of their prefix in other prefixes, each with its first row.
+    results = "size long, digest binary, prefix array<long>, may_own long"
+    profiles = map_texts(rows, describe, results, "text", ROW_KEY)
+    return profiles.withColumn("node", F.monotonically_increasing_id())
 
-    They are numbered as ``node``.
-    """
-    tag = F.xxhash64("digest").alias("tag")
-    holders = profiles.select(tag, F.explode("prefix").alias("token")).groupBy("token")
-    own_tokens = holders.agg(F.min("tag").alias("tag"), F.max("tag").alias("last_tag"))
-    unshared = own_tokens.filter("tag = last_tag").groupBy("tag").agg(F.count("*").alias("own"))
-    sets = (
-        profiles.filter("size > 0")
-        .groupBy("digest")
-        .agg(
-            F.min(F.struct(F.isnull("id"), *ROW_KEY)).alias("first"),
-            F.min(F.size("prefix") - F.col("common")).alias("may_own"),
-        )
-        .withColumn("tag", tag)
-    )
-    # Should two sets have the same tag, their counts are mixed, and both stay.
-    is_ambiguous = F.count("*").over(Window.partitionBy("tag")) > 1
-    judged = sets.join(unshared, "tag", "left").withColumn("is_ambiguous", is_ambiguous)
-    candidates = judged.filter("coalesce(own, 0) <= may_own OR is_ambiguous")
-    node = F.monotonically_increasing_id().alias("node")
-    return materialize(candidates.select(node, "digest", "first.id", "first.content"))
 
-
-def shared_tokens(
-    rows: DataFrame, candidates: DataFrame, threshold: Fraction, width: int
-) -> DataFrame:
-    """Each ``node`` with its ``size`` and the ``tokens`` that another candidate has, rarest first.
-
-    ``centrality`` is the set's cosine to the sum of all sets, up to a factor. Among variants of
-    one text, it is highest for the original.
-    """
-
-    def whole_sets(texts: pa.Array) -> list[pa.Array]:
-        return [list_array(*shingle_sets(texts, width))]
-
-    chosen = join_null_safe(rows, as_lookup(candidates.drop("digest")), ROW_KEY)
-    texts = chosen.select("node", "text").dropDuplicates(["node"])
-    sets = materialize(map_texts(texts, whole_sets, "tokens array<long>", "text", ["node"]))
-    size = F.size("tokens").cast("long").alias("size")
-    tokens = sets.select("node", size, "tokens").withColumn("token", F.explode("tokens"))
-    frequencies = materialize(tokens.groupBy("token").count().filter("count > 1"))
-    shared = tokens.join(frequencies, "token").repartition("node").groupBy("node", "size")
-    described = shared.agg(
-        F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),
-        (F.sum("count") / F.sqrt("size")).alias("centrality"),
-    )
-    return materialize(described.filter(F.size("tokens") >= least_overlap("size", threshold)))
+def _number_by_rarity(shingles: DataFrame) -> DataFrame:
+    """Give each shingle of several sets a ``token``: its class of frequency, then its number."""
+    repeated = shingles.groupBy("shingle").count().filter("count > 1")
+    frequency_class = F.floor(CLASSES_PER_DOUBLING * F.log2("count"))
+    token = F.shiftleft(frequency_class, NUMBER_BITS) + F.monotonically_increasing_id()
+    return repeated.select("shingle", token.alias("token"))

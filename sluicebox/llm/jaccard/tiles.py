@@ -22,8 +22,8 @@ from sluicebox.operators.combine import as_lookup
 from sluicebox.sources.scratch import materialize
 
 TILE_TOKENS = 500_000
-# What a set weighs besides its tokens, which bounds the number of very small sets in a tile.
-SET_WEIGHT = 100
+# What a set weighs besides its tokens: each is a probe, which takes longer than its tokens do.
+SET_WEIGHT = 2_000
 PAIRS = "source long, target long, n_common long, n_union long"
 
 

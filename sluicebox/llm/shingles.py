@@ -46,7 +46,7 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     def hash_eight(positions: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         content = eight_bytes_at[positions] & LOW_BYTES[np.minimum(remaining, 8)]
-        return _mix(_mix(content) + remaining.view(np.uint64) * GOLDEN_GAMMA)
+        return mix(mix(content) + remaining.view(np.uint64) * GOLDEN_GAMMA)
 
     # A word's hash sums those of its eight-byte parts, each tied to its distance from the end.
     hashes = hash_eight(starts, lengths)
@@ -70,10 +70,11 @@ def _shingle_hashes(
         windows += padded[position : position + len(windows)]
     n_shingles = np.maximum(n_words - width + 1, np.minimum(n_words, 1))
     firsts = offsets[:-1] + width * np.arange(len(n_words))
-    return _mix(windows[ranges(firsts, n_shingles)]).view(np.int64), offsets_of(n_shingles)
+    return mix(windows[ranges(firsts, n_shingles)]).view(np.int64), offsets_of(n_shingles)
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
+def mix(values: np.ndarray) -> np.ndarray:
+    """Hash unsigned 64-bit numbers one to one."""
     values = (values ^ (values >> 30)) * MIX_FIRST
     values = (values ^ (values >> 27)) * MIX_SECOND
     return values ^ (values >> 31)
