@@ -29,6 +29,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default every partition folder is listed by a task of its own, which is mostly overhead.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # A run, or one batch of a stream, generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression dominates the planning of wide rule sets.
