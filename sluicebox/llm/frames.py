@@ -1,18 +1,23 @@
 """What the text operators share on the Spark side: their input, their output and their tasks."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluicebox.functions.columns import fingerprint, quoted
 from sluicebox.llm.arrays import SLICE_BYTES, slices
 from sluicebox.operators.combine import as_lookup, join_null_safe
+from sluicebox.session import session_settings
 from sluicebox.sources.scratch import materialize
 
 DOC_ID = ("doc_id",)
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_BYTES
 
 
 def column(name: str) -> Column:
@@ -53,6 +58,14 @@ def restored(df: DataFrame, keep: Sequence[str], results: Sequence[str]) -> Data
     return df.select(*kept, *results)
 
 
+def small_batches(spark: SparkSession, max_bytes: int = BATCH_BYTES) -> AbstractContextManager:
+    """Within the block, actions send their rows to Python in batches of about ``max_bytes``.
+
+    Each running task holds several copies of its batch, all of them outside the JVM's heap.
+    """
+    return session_settings(spark, {BATCH_SETTING: str(max_bytes)})
+
+
 def map_texts(
     docs: DataFrame,
     work: Callable[[pa.Array], Sequence[pa.Array]],
@@ -84,18 +97,21 @@ def map_texts_in_runs(
     schema = StructType([*source.schema.fields[:-1], *added.fields])
     names = schema.names
 
-    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for rows in slices(batch["_text"], block_bytes):
-                for columns in work(batch["_text"][rows]):
-                    *kept, texts = batch.slice(done, len(columns[0])).columns
-                    done += len(texts)
-                    yield pa.record_batch([*kept, *columns], names=names)
-        # The worker lives on, idle, while later stages need the memory.
+    def in_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        done = 0
+        for rows in slices(batch["_text"], block_bytes):
+            for columns in work(batch["_text"][rows]):
+                *kept, texts = batch.slice(done, len(columns[0])).columns
+                done += len(texts)
+                yield pa.record_batch([*kept, *columns], names=names)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from chain.from_iterable(map(in_blocks, batches))
+        # The worker lives on, idle, while later stages need what Arrow and NumPy have freed.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
-    return restored(source.mapInArrow(in_blocks, schema), keep, added.names)
+    return restored(source.mapInArrow(task, schema), keep, added.names)
 
 
 def stored_with(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.llm.frames import (
+    BATCH_BYTES,
+    BATCH_SETTING,
     aliased,
     keyed_rows,
     restored,
@@ -28,6 +30,7 @@ from sluicebox.operators.combine import as_lookup
 from sluicebox.session import session_settings
 
 JOIN_SETTINGS = {
+    BATCH_SETTING: str(BATCH_BYTES),
     # A passage that a third of the documents share is a hot key of the joins on tokens.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Each step is stored, so its shuffle files are of no use once it has ended.

@@ -23,6 +23,7 @@ from sluicebox.llm.frames import (
     once,
     restored,
     row_key,
+    small_batches,
     stored_with,
     text_of,
 )
@@ -71,7 +72,9 @@ def identify_languages(
     languages, has_letters = model.languages, F.col("n_trigrams") > 0
     scored = model.score(evidence, "text", evidence.columns[:-1])
     votes = _scaled(_softmax(F.col("log_likelihoods")), has_letters.cast("double"))
-    scored, totals = stored_with(scored.withColumn("votes", votes), all=_sum("votes", languages))
+    with small_batches(docs.sparkSession):
+        voting = scored.withColumn("votes", votes)
+        scored, totals = stored_with(voting, all=_sum("votes", languages))
     counts = [(votes or 0) + 1 for votes in totals["all"]]
     corpus = dict(zip(languages, counts))
 
