@@ -9,6 +9,7 @@ repeated rows one is left after the third. An empty table gives empty results th
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicebox.llm.frames import small_batches
 from sluicebox.llm.jaccard.join import drop_near_duplicates
 from sluicebox.llm.jobs import END_OF_DOCUMENT, PLACEMENT, WORD_TOKENIZER
 from sluicebox.llm.language.fusion import keep_languages
@@ -45,7 +46,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each document its place in a training sequence, and its token ``ids``."""
     pieces = cut_pieces(docs, load_vocabulary(WORD_TOKENIZER), END_OF_DOCUMENT)
-    return pack(pieces).withColumn("ids_crc32", F.crc32("ids")).select(*PLACEMENT, "ids")
+    # The joins before this stage have grown the executors' heaps, so each trie is kept small.
+    with small_batches(spark):
+        packed = pack(pieces)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).select(*PLACEMENT, "ids")
 
 
 STAGES = [
