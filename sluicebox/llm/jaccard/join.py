@@ -28,6 +28,7 @@ from sluicebox.llm.jaccard.tiles import TILE_TOKENS, Tiling, tile_sets
 from sluicebox.llm.shingles import SHINGLE_WORDS
 from sluicebox.operators.combine import as_lookup
 from sluicebox.session import session_settings
+from sluicebox.sources.scratch import materialize
 
 JOIN_SETTINGS = {
     BATCH_SETTING: str(BATCH_BYTES),
@@ -118,6 +119,37 @@ def similar_pairs(
     )
 
 
+def link_counts(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    text: str = "text",
+    id_column: str = "doc_id",
+) -> DataFrame:
+    """Give each row its id, the ``set_id`` by which ``similar_pairs`` names it, and ``n_links``.
+
+    ``n_links`` counts the other rows that it is linked with, its own copies included. Copies are
+    counted and never paired, but near copies cost as much as in ``similar_pairs``. A row without
+    words has no links and its own id as ``set_id``.
+    """
+    with _join_settings(docs):
+        profiles, candidates, tiling = _prepare(docs, similarity, text, id_column)
+        by_set = profiles.filter("size > 0").groupBy("digest")
+        sets = materialize(by_set.agg(F.min("id").alias("set_id"), F.count("*").alias("copies")))
+        nodes = as_lookup(candidates.select("node", "digest").join(sets, "digest"))
+        both_ways = "stack(2, source, target, target, source) AS (node, partner)"
+        partners = nodes.selectExpr("node AS partner", "copies")
+        ends = tiling.pairs().selectExpr(both_ways).join(partners, "partner")
+        near = ends.groupBy("node").agg(F.sum("copies").alias("near"))
+        counted = sets.join(near.join(nodes.select("node", "digest"), "node"), "digest", "left")
+        linked = counted.selectExpr("digest", "set_id", "copies - 1 + coalesce(near, 0) AS n_links")
+        linked = as_lookup(linked.filter("n_links > 0"))
+    return profiles.join(linked, "digest", "left").select(
+        F.col("id").alias(id_column),
+        F.coalesce("set_id", "id").alias("set_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
+
+
 def _join_settings(docs: DataFrame) -> AbstractContextManager:
     return session_settings(docs.sparkSession, JOIN_SETTINGS)
 

@@ -1,5 +1,6 @@
 """The join finds exactly the links that comparing all pairs finds."""
 
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from random import Random
@@ -11,6 +12,7 @@ from sluicebox.llm.jaccard.components import connected_components
 from sluicebox.llm.jaccard.join import (
     Similarity,
     drop_near_duplicates,
+    link_counts,
     similar_pairs,
     similarity_classes,
 )
@@ -86,6 +88,21 @@ def test_every_link_between_different_sets_is_listed(spark):
     assert sorted(rows_of(found)) == sorted(expected)
 
 
+def test_each_row_has_as_many_links_as_among_all_pairs(spark, odd_docs, no_docs):
+    more = list(families().items())
+    docs = odd_docs.unionByName(documents(spark, more), allowMissingColumns=True)
+    rows = sorted([*more, *(row[:2] for row in ODD_ROWS)], key=lambda r: (r[0] is None, r[0]))
+    links = all_links({position: text for position, (_, text) in enumerate(rows)})
+    counts = Counter(position for *ends, _ in links for position in ends)
+    set_ids = {shingles_of(text): key for key, text in reversed(rows) if shingles_of(text)}
+    expected = [
+        (key, set_ids.get(shingles_of(text), key), counts[position])
+        for position, (key, text) in enumerate(rows)
+    ]
+    assert bag(rows_of(link_counts(docs, Similarity(tile_tokens=SMALL_TILES)))) == bag(expected)
+    assert link_counts(no_docs).isEmpty()
+
+
 def test_the_job_agrees_with_all_pairs_of_a_whole_table(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(sample_dir)}
     assert sorted(rows_of(near_duplicate_documents(spark, sample_dir))) == expected_classes(texts)
