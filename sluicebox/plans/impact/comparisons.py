@@ -8,12 +8,7 @@ from sluicebox.operators.impact import compare_in_cube, compare_layers
 from sluicebox.operators.reversals import with_reversed
 from sluicebox.sources.datasets import read_table
 from sluicebox.trips import questions
-from sluicebox.trips.layers import (
-    in_months_of_period,
-    trusted_trips,
-    valid_trips,
-    with_time_features,
-)
+from sluicebox.trips.layers import trusted_trips, valid_trips, with_time_features
 from sluicebox.trips.rules import STANDARD_LIMITS, TripLimits
 from sluicebox.trips.schema import CORE, REFUND_KEY, read_trips
 
@@ -24,8 +19,7 @@ def monthly_amount_impact(
     spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
 ) -> DataFrame:
     """Show how cleaning changes the mean amount per month, with the change in percent."""
-    trips = read_trips(spark, data_dir).filter(in_months_of_period(limits))
-    return questions.amount_by_month(trips, trusted_trips(trips, limits))
+    return questions.amount_impact(read_trips(spark, data_dir), limits)
 
 
 def monthly_amount_naive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +39,7 @@ def monthly_revenue_impact(
     spark: SparkSession, data_dir: str, limits: TripLimits = STANDARD_LIMITS
 ) -> DataFrame:
     """Show how cleaning changes total revenue per month, with the change in percent."""
-    trips = read_trips(spark, data_dir).filter(in_months_of_period(limits))
-    return questions.revenue_by_month(trips, trusted_trips(trips, limits))
+    return questions.revenue_impact(read_trips(spark, data_dir), limits)
 
 
 def monthly_net_revenue(

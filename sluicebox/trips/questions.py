@@ -3,19 +3,17 @@
 The functions take stored tables and lazily derived layers alike.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.times import month_bounds, within_period
-from sluicebox.operators.impact import (
-    NAIVE,
-    TRUSTED,
-    compare_layers,
-    side_by_side,
-    summarize,
-    with_change,
-)
-from sluicebox.trips.layers import with_time_features
+from sluicebox.operators.dedup import COPIES, count_copies
+from sluicebox.operators.impact import NAIVE, TRUSTED, side_by_side, summarize, with_change
+from sluicebox.trips.layers import in_months_of_period, with_time_features
+from sluicebox.trips.rules import TripLimits, trip_rules
+from sluicebox.trips.schema import CORE
 
 BY_MONTH = ["pickup_month"]
 BY_HOUR = ["pickup_hour"]
@@ -37,11 +35,19 @@ def amount_by_month(bronze: DataFrame, gold: DataFrame) -> DataFrame:
     return with_change(both, "avg").orderBy(*BY_MONTH)
 
 
-def revenue_by_month(bronze: DataFrame, gold: DataFrame) -> DataFrame:
+def amount_impact(bronze: DataFrame, limits: TripLimits) -> DataFrame:
+    """The result of ``amount_by_month`` where no gold is stored, from one scan of bronze."""
+
+    def mean(weight: Column) -> Column:
+        counted = F.sum(F.when(F.isnotnull("total_amount"), weight))
+        return F.try_divide(_weighted_amount(weight), counted)
+
+    return _impact_by_month(bronze, limits, "avg", mean)
+
+
+def revenue_impact(bronze: DataFrame, limits: TripLimits) -> DataFrame:
     """Both summed amounts per trusted month, and the change between the rounded sums."""
-    measures = {"revenue": F.round(F.sum("total_amount"), 2), "trips": F.count("*")}
-    both = compare_layers(with_time_features(bronze), gold, BY_MONTH, measures)
-    return with_change(both, "revenue").orderBy(*BY_MONTH)
+    return _impact_by_month(bronze, limits, "revenue", _weighted_amount)
 
 
 def naive_passengers_by_hour(bronze: DataFrame, month: str) -> DataFrame:
@@ -64,6 +70,23 @@ def passengers_by_hour(bronze: DataFrame, gold: DataFrame, month: str) -> DataFr
     return side_by_side(naive, trusted_passengers_by_hour(gold, month), BY_HOUR).orderBy(*BY_HOUR)
 
 
+def _impact_by_month(
+    bronze: DataFrame, limits: TripLimits, name: str, measure: Callable[[Column], Column]
+) -> DataFrame:
+    """A distinct record weighs as much as its copies when naive, and one if valid when trusted."""
+    records = with_time_features(count_copies(bronze.filter(in_months_of_period(limits)), CORE))
+    weights = {NAIVE: F.col(COPIES), TRUSTED: F.when(trip_rules(limits).is_valid, 1)}
+    months = records.groupBy(*BY_MONTH).agg(
+        *(F.round(measure(weight), 2).alias(f"{name}_{side}") for side, weight in weights.items()),
+        *(F.sum(weight).alias(f"trips_{side}") for side, weight in weights.items()),
+    )
+    return with_change(months.filter(F.col(f"trips_{TRUSTED}") > 0), name).orderBy(*BY_MONTH)
+
+
+def _weighted_amount(weight: Column) -> Column:
+    return F.sum(F.col("total_amount") * weight)
+
+
 def _amount_measures() -> dict[str, Column]:
     return {"avg": F.round(F.avg("total_amount"), 2), "trips": F.count("*")}
 
