@@ -1,6 +1,7 @@
 """Finding personal data in a table of texts, and replacing it. Neither step shuffles."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import cache
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from sluicebox.llm.crf import BACKGROUND, Example, Field, train
 from sluicebox.llm.frames import DOC_ID, column, map_texts, text_of
 from sluicebox.llm.pii.examples import labelled_sentences
 from sluicebox.llm.pii.patterns import PATTERN_KINDS, Span, pattern_spans
-from sluicebox.llm.pii.segments import stretches
+from sluicebox.llm.pii.segments import CUES, missing_cues, stretches
 
 KINDS = (*PATTERN_KINDS, "ssn", "iban", "secret", "name", "address")
 LABELS = {kind: label for label, kind in enumerate(KINDS, BACKGROUND + 1)}
@@ -25,8 +26,15 @@ SPAN_TYPE = pa.struct(
 )
 
 
+@dataclass(frozen=True)
+class Model(Field):
+    """A trained field, and the ``cues`` from which on it is shown words of any form."""
+
+    cues: frozenset[str]
+
+
 def find_personal_data(
-    docs: DataFrame, model: Field | None = None, text: str = "text", keep: Sequence[str] = DOC_ID
+    docs: DataFrame, model: Model | None = None, text: str = "text", keep: Sequence[str] = DOC_ID
 ) -> DataFrame:
     """Give each document its ``spans``: ``kind``, ``start``, ``end`` and ``by_pattern``.
 
@@ -44,7 +52,7 @@ def find_personal_data(
     return map_texts(docs, find, results, text, keep)
 
 
-def redact(docs: DataFrame, model: Field | None = None, text: str = "text") -> DataFrame:
+def redact(docs: DataFrame, model: Model | None = None, text: str = "text") -> DataFrame:
     """Replace each span by its kind, as in ``[EMAIL]``, and leave all else as it is, also nulls.
 
     Spans that overlap are replaced together, under the kind of the first.
@@ -65,7 +73,7 @@ def redact(docs: DataFrame, model: Field | None = None, text: str = "text") -> D
 
 def fit_model(
     labelled: DataFrame, text: str = "text", spans: str = "spans", max_examples: int = MAX_EXAMPLES
-) -> Field:
+) -> Model:
     """Train on at most ``max_examples`` texts with their true spans, chosen by their hashes."""
     rows = labelled.select(text_of(text).alias("text"), column(spans).alias("spans"))
     sample = rows.orderBy(F.xxhash64("text")).limit(max_examples).collect()
@@ -76,20 +84,20 @@ def fit_model(
 
 
 @cache
-def default_model() -> Field:
+def default_model() -> Model:
     """The model of the built-in made-up sentences, trained once in a process."""
     return _train(labelled_sentences(MAX_EXAMPLES))
 
 
-def model_spans(text: str, model: Field) -> Iterator[Span]:
+def model_spans(text: str, model: Model) -> Iterator[Span]:
     """The entities on the model's best path through a text."""
-    for stretch in stretches(text):
+    for stretch in stretches(text, model.cues):
         for start, end, label in model.best_path(stretch.segments()):
             if label != BACKGROUND:
                 yield Span(KINDS[label - 1], *stretch.characters(start, end))
 
 
-def spans_in(text: str, model: Field) -> list[tuple[str, int, int, bool]]:
+def spans_in(text: str, model: Model) -> list[tuple[str, int, int, bool]]:
     """The spans of one text, as ``find_personal_data`` returns them."""
     spans, is_covered = [], bytearray(len(text))
     for span in pattern_spans(text):
@@ -110,13 +118,17 @@ def _replaced(text: str, spans: Iterable[tuple]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _train(labelled: Iterable[tuple[str, list[Span]]]) -> Field:
-    examples = []
-    for text, spans in labelled:
-        truth = {(span.start, span.end): LABELS[span.kind] for span in spans}
-        for stretch in stretches(text):
+def _train(labelled: Iterable[tuple[str, list[Span]]]) -> Model:
+    truths = [
+        (text, {(span.start, span.end): LABELS[span.kind] for span in spans})
+        for text, spans in labelled
+    ]
+    cues, examples = CUES.union(*(missing_cues(text, truth) for text, truth in truths)), []
+    for text, truth in truths:
+        for stretch in stretches(text, cues):
             segments = list(stretch.segments())
             places = {stretch.characters(*segment[:2]): segment[:2] for segment in segments}
             labels = {places[place]: truth[place] for place in places.keys() & truth.keys()}
             examples.append(Example(segments, labels))
-    return train(examples, len(KINDS) + 1, PENALTY, ITERATIONS)
+    field = train(examples, len(KINDS) + 1, PENALTY, ITERATIONS)
+    return Model(field.features, field.weights, field.transitions, cues)

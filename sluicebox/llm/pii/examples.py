@@ -9,7 +9,14 @@ from collections.abc import Iterator
 from random import Random
 
 from sluicebox.llm.pii.patterns import Span, digits_of, iban_remainder, luhn_remainder
-from sluicebox.llm.pii.segments import GIVEN_NAMES, STREET_TYPES, TITLES
+from sluicebox.llm.pii.segments import (
+    GIVEN_NAMES,
+    STAND_INS,
+    STREET_TYPES,
+    TITLES,
+    USUAL_WORDS,
+    WORD_ENDINGS,
+)
 from sluicebox.llm.prose import FUNCTION_WORDS, made_up_word, made_up_words
 
 # In a layout, {d4} stands for four digits, and likewise for the other alphabets.
@@ -17,6 +24,9 @@ ALPHABETS = {
     "d": string.digits,
     "n": "2345678",
     "h": string.digits + "abcdef",
+    "f": "abcdef",
+    "l": string.ascii_lowercase,
+    "a": string.ascii_letters,
     "u": string.ascii_uppercase,
     "k": string.ascii_uppercase + "234567",
     "x": string.ascii_letters + string.digits,
@@ -34,7 +44,7 @@ RECIPES = [
     (
         "ip",
         "{byte}.{byte}.{byte}.{byte}|10.{byte}.{byte}.{byte}|2001:db8::{h4}:{h3}|fe80::{d1}{h3}"
-        "|2{d3}:{h4}:{h4}:{h4}:{h4}:{h4}:{h4}:{h4}",
+        "|2{d3}:{h4}:{h4}:{h4}:{h4}:{h4}:{h4}:{h4}|fd{f2}:{f4}::{f4}",
         "|||IP |from |host=|Server ",
     ),
     (
@@ -59,19 +69,41 @@ RECIPES = [
     ("iban", "DE{d20}|GB{d2}{u4}{d14}|FR{d25}|ES{d22}|NL{d2}{u4}{d10}", "||IBAN |IBAN: |account "),
     (
         "secret",
-        "AKIA{k16}|ghp_{x35}{d1}|sk-{x31}{d1}|sk_live_{x23}{d1}|xoxb-{d11}-{x24}|AIza{x34}{d1}"
-        "|eyJ{x17}.{x40}.{x26}{d1}",
+        "AKIA{k16}|ASIA{u16}|ghp_{x36}|ghp_{a36}|sk-{x32}|sk_live_{x24}|sk_live_{a24}|AIza{x35}"
+        "|xoxb-{d11}-{x24}|glpat-{a20}|eyJ{x17}.{x40}.{x27}",
         '|||key |KEY="|use ',
     ),
     (
         "secret",
-        "a{h38}{d1}|{d1}{h30}f|{h16}b{d1}|{x10}{d1}z|{x22}{d1}Q|{name}{d4}!{x3}|{word}{word}pw{d3}",
+        "{h40}|{h32}|{h18}|{x12}|{x24}|{name}{d4}!{x3}|{word}{word}pw{d3}",
         'password=|Password: |password is |passwd: |token = "|token=|api_key = "|API key: |secret: '
         "|client_secret=|Bearer |Passwort: |mot de passe : |contraseña: |apikey=|pwd=",
     ),
+    (
+        "secret",
+        "{l5}|{l8}|{l12}|{word}{l4}|{l5}{ending}|{name}{name}|{plain}|{u10}|{a12}|{l5}-{l5}-{l6}"
+        "|{usual}|{informal}",
+        'password=|Password: |passwd: |pwd=|DB_PASSWORD=|"password": "|password = "|Passwort: '
+        "|mot de passe : |contraseña: |secret: |client_secret=",
+    ),
+    (
+        "secret",
+        "{l9}|{l12}|{l16}|{l24}|{a16}|{a32}|{u20}|{f32}|{plain}{plain}|{l7}_{l5}",
+        'password is |password is |Passwort ist |token = "|token=|api_key=|API key: |Bearer ',
+    ),
+    (
+        "secret",
+        "{l7} {l5}|{l4} {word} {l6}|{l7} {l5} {word} {l6}|{plain} {l3} {word} {l4} {l6}",
+        'password = "|passphrase: "|password is "|secret="',
+    ),
     ("name", "{given} {name}|{given} {name}|{given} {u1}. {name}|{given} {given} {name}", "||by "),
     ("name", "{name}|{name}|{name} {name}|{given} {name}", "{title} |Mr. |Mrs. |Ms. |Dr. |Prof. "),
     ("name", "{name} {name}", "my name is |Name: |Dear |Sincerely, |Regards, |ich heiße |llamo "),
+    (
+        "name",
+        "{given}|{informal}|{name}|{name}",
+        "my name is |My name is |mein Name ist |Name: |Dear |Regards, |ich heiße |me llamo ",
+    ),
     (
         "address",
         "{n3} {plain} {street}|{n2} {plain} {plain} {street}|{n4} {plain} {street}"
@@ -99,6 +131,24 @@ RECIPES = [
         "|{u3} {name} {name} {name}|{u2} {u2}-{u2} {n1}.0|{u1}. {name}|{name} {street}",
         "||||the |by |from |in |is |to |with ",
     ),
+    (
+        None,
+        "{usual}|{word}{ending}",
+        "password |password is |the password was |token |token is |secret |the secret is |key "
+        "|the key is |name |name is |dear |regards |bearer |Passwort ist |mot de passe ",
+    ),
+    (
+        None,
+        "{word}|{word}|{usual}|{name}|{common}|{l8}|{l12}|{word}_{word}|{word} {word}|{name}{name}"
+        "|{word}.{word}|{u4}|{f3}::{f3}",
+        '{word}=|{word} = |{word}: |{name}: |{word} = "|Note: |type=|key=|https://|the key '
+        "|secret ",
+    ),
+    (
+        None,
+        "None|False|{common}|{standin}|{standin}|{standin}|self.{word}|get_{word}",
+        "password=|password: |token = |secret: |api_key=|name=|name: ",
+    ),
 ]
 LOOK_ALIKE_WEIGHT = 4
 
@@ -116,7 +166,8 @@ def labelled_sentences(count: int, seed: int = 0) -> Iterator[tuple[str, list[Sp
             layout = random.choice(layouts.split("|"))
             value = _with_check_digits(kind, _fill(layout, random), random)
             spans += [Span(kind, len(text), len(text) + len(value))] if kind else []
-            text += value + random.choice([" ", " ", ", ", ". "])
+            closing = '"' if text.endswith('"') else ""
+            text += value + closing + random.choice([" ", " ", ", ", ". "])
         ending = made_up_words(random, 0, 3)
         is_capital = kind not in ("name", "address") and random.random() < 0.2
         yield text + (ending.capitalize() if is_capital else ending), spans
@@ -131,7 +182,11 @@ def _fill(layout: str, random: Random) -> str:
         "name": name,
         "plain": lambda: "".join(random.choices(string.ascii_lowercase, k=6)).capitalize(),
         "common": lambda: random.choice(FUNCTION_WORDS).capitalize(),
+        "usual": lambda: random.choice(USUAL_WORDS),
+        "standin": lambda: random.choice(STAND_INS),
+        "ending": lambda: random.choice(WORD_ENDINGS),
         "given": lambda: random.choice(sorted(GIVEN_NAMES)),
+        "informal": lambda: random.choice(sorted(GIVEN_NAMES)).lower(),
         "title": lambda: random.choice(TITLES),
         "street": lambda: random.choice(STREET_TYPES),
         "byte": lambda: str(random.randrange(256)),

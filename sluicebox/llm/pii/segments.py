@@ -1,32 +1,40 @@
 """The candidate segments of a text, and the features of each as a whole.
 
-An entity consists of at most ``MAX_TOKENS`` adjacent *marked* tokens: those with a digit, an at
-sign or a leading capital. Every other token is background, so the best path through a text is the
-best path through each *stretch* of marked tokens, and ordinary prose costs only one scan.
+An entity consists of at most ``MAX_TOKENS`` adjacent *marked* tokens. A token is marked by its form
+(a digit, an at sign, a leading capital or one of ``FORMATS``) or, whatever its form, by its place:
+in an assigned value, or from a *cue* word on for as far as the model sees that word. Every other
+token is background, so the best path through a text is the best path through each *stretch* of
+marked tokens. A model adds to ``CUES`` the words that it needs to reach the spans it learns from.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from sluicebox.llm.crf import Segment
 from sluicebox.llm.pii.patterns import digits_of, iban_remainder, is_card_number, is_ipv4
+from sluicebox.llm.prose import FUNCTION_WORDS
 
 MAX_TOKENS = 8
 CONTEXT_CHARS = 40
 CONTEXT_WORDS = 3
 
-# A digit, an at sign, "(at)", an access key, or a capitalized word after another or after a title.
-WORTH_READING = re.compile(
-    r"[0-9@(\[A-ZÀ-Þ](?:(?<=[0-9@])|at[)\]]|KIA"
-    r"|[a-zß-ÿ]*+(?:\.(?:(?<=(?:Mr|Ms|Dr)\.)|(?<=(?:Mrs|rof)\.)))? [A-ZÀ-Þ])"
-)
 TOKEN = re.compile(
     r"[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){1,7}(?![\w-]|\.\w)"
     r"|\(\+?[0-9]+\)"
     r"|\+?\w++(?:(?:[-.%+@/'!#$&*]{1,2}| ?[(\[](?:at|dot)[)\]] ?)\w++)*+"
 )
-CODE_SIGN = re.compile(r"[0-9@]|[(\[]at[)\]]|AKIA[A-Z]{16}")
+KEY_PREFIXES = tuple(
+    """AKIA ASIA AIza ghp_ gho_ ghu_ ghs_ glpat- sk- sk_live_ pk_live_ rk_live_ xoxb- xoxp-
+    eyJ""".split()
+)
+ACCESS_KEY = rf"(?:{'|'.join(KEY_PREFIXES)})[\w.-]{{16,}}"
+# Whatever has one of the formats has one of these signs.
+CODE_SIGN = re.compile(rf"[0-9@:]|[(\[]at[)\]]|(?<![^\W_]){ACCESS_KEY}")
+QUOTES = ('"', "'", "`")
+QUOTED = re.compile("|".join(rf"{q}(?:[^\s{q}]++ ?){{1,{MAX_TOKENS}}}+{q}" for q in QUOTES))
+# The value after an assignment: a few words in quotes, or else all up to the next space or sign.
+ASSIGNED = re.compile(rf"[=:]>?(?=\s*+({QUOTED.pattern}|[^\s=:]++))")
 INNER_GAPS = frozenset(["", " ", "-", " - ", " / ", "\xa0"])
 CONTEXT_WORD = re.compile(r"[^\W\d_]+")
 NUMBER_GROUP = re.compile(r"[0-9]+")
@@ -42,6 +50,32 @@ GIVEN_NAMES = frozenset(
     Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang""".split()
 )
 STREET_TYPES = ("Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Boulevard", "Blvd", "Drive")
+# Words that may announce an entity. What the model learns about one holds for its whole group.
+CUE_GROUPS = {
+    "password": "password passwd pwd passphrase passcode passwort kennwort passe contraseña",
+    "token": "token secret apikey",
+    "key": "key",
+    "bearer": "bearer",
+    "name": "name surname firstname lastname vorname nachname nom prénom nombre",
+    "called": "heiße llamo appelle",
+    "greeting": "dear regards sincerely",
+}
+GROUP_OF_CUE = {word: group for group, words in CUE_GROUPS.items() for word in words.split()}
+CUES = frozenset(word.lower() for word in (*GROUP_OF_CUE, *TITLES, *GIVEN_NAMES))
+COMPOUND_CUE = re.compile(r"(?:password|passwd|token|secret|apikey)$")
+DIRECT_GAP = re.compile(r"\w(?: |,\s+)\Z")
+COPULAS = frozenset(["is", "was", "ist", "lautet", "est", "es"])
+# What prose says about a password, a key or a name, and what code puts in its place.
+USUAL_WORDS = """not too a the in now also very never always wrong weak strong short long empty
+    valid invalid correct incorrect unknown optional secure sent set reset kept shown hidden manager
+    policy field file friend customer important necessary different case-sensitive falsch""".split()
+STAND_INS = "none null true false str string required password token".split()
+WORD_CLASSES = {
+    **{name.lower(): "given_name" for name in GIVEN_NAMES},
+    **dict.fromkeys(USUAL_WORDS, "usual"),
+    **dict.fromkeys([*FUNCTION_WORDS, *STAND_INS], "stand_in"),
+}
+WORD_ENDINGS = ("ed", "ing", "ly", "able", "ible", "tion", "ment", "ive", "ory", "ous")
 
 # Formats that a whole segment may have. The model learns what each is worth, in which context.
 FORMATS = {
@@ -51,7 +85,7 @@ FORMATS = {
     "american_phone": r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}",
     "trunk_phone": r"(?:\(?\+|\(?0)(?:[ ()./-]{0,3}[0-9]){9,14}",
     "card_groups": r"[2-6][0-9]{3}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})",
-    "access_key": r"(?:AKIA|ASIA|AIza|gh[pous]_|glpat-|sk-|[spr]k_live_|xox[bp]-|eyJ)[\w.-]{16,}",
+    "access_key": ACCESS_KEY,
     "street": rf"[0-9]{{1,5}}[A-Za-z]?(?: [A-Z][a-z]+){{1,3}} (?:{'|'.join(STREET_TYPES)})"
     r"|[A-ZÄÖÜ]\w+(?:straße|strasse|weg|allee|platz|gasse) [0-9]{1,3}[a-z]?"
     r"|(?:Calle|Avenida|Plaza)(?: [A-Z]\w+){1,2} [0-9]{1,3}"
@@ -82,12 +116,13 @@ class Stretch:
         return self.tokens[start][0], self.tokens[end - 1][1]
 
     def _context(self, token: int) -> list[str]:
-        """The words and the sign that come before a token."""
+        """The words and the sign that come before a token and, last, how a cue leads up to it."""
         position = self.tokens[token][0]
+        words = _words_before(self.text, position)
         before = self.text[max(position - CONTEXT_CHARS, 0) : position]
-        words = CONTEXT_WORD.findall(before.lower())[-CONTEXT_WORDS:]
-        assigned = ["assigned"] if before.rstrip(" \"'").endswith(("=", ":")) else []
-        return [f"near={word}" for word in words] + [f"after={w}" for w in words[-1:]] + assigned
+        assigned = ["assigned"] * before.rstrip(" \t\r\n\"'`").endswith(("=", ":", "=>"))
+        clues = [f"near={word}" for word in words] + [f"after={w}" for w in words[-1:]] + assigned
+        return [*clues, f"cue={_cue(before, words, bool(assigned))}"]
 
     def _features(self, start: int, end: int, context: list[str]) -> list[str]:
         span = self.text[slice(*self.characters(start, end))]
@@ -102,8 +137,9 @@ class Stretch:
             bulk = f"{material}:{'long' if len(span) >= 7 else 'short'}"
         else:
             words = span.split()
-            material = bulk = "words" if span.istitle() else "capitals"
-            size, details = len(words), []
+            material = bulk = "words" if span.istitle() else "letters"
+            size, look = len(words), self._look(start, end)
+            details = [f"{look}:{context[-1]}", f"{material}:{look}"]
             formats += ["given_name"] * (words[0] in GIVEN_NAMES and len(words) > 1)
             details += [f"first={words[0].lower()}", f"last={words[-1].lower()}"]
         sides = self._neighbour(start - 1), self._neighbour(end)
@@ -120,41 +156,103 @@ class Stretch:
             *(f"{bulk}:{clue}" for clue in context),
         ]
 
+    def _look(self, start: int, end: int) -> str:
+        """Whether a run of words reads like prose or like a value."""
+        first, last = self.characters(start, end)
+        span = self.text[first:last].lower()
+        quoted = QUOTED.match(self.text, first - 1)
+        if quoted and " " in self.text[last : quoted.end()]:
+            return "fragment"
+        if end - start > 1:
+            return "quotation" if quoted else "phrase"
+        if span in WORD_CLASSES:
+            return WORD_CLASSES[span]
+        if span.startswith(("self.", "get_")) or self.text.startswith(("(", "["), last):
+            return "expression"
+        return "inflected" if span.endswith(WORD_ENDINGS) else "value"
+
     def _neighbour(self, token: int) -> str:
         if not 0 <= token < len(self.tokens):
             return "none"
         word = self.text[slice(*self.tokens[token])]
-        return "title" if word in TITLES else "code" if CODE_SIGN.search(word) else "word"
+        if CODE_SIGN.search(word):
+            return "code"
+        return "title" if word in TITLES else "word" if word[0].isupper() else "none"
+
 
+def stretches(text: str, cues: frozenset[str] = CUES) -> Iterator[Stretch]:
+    """The stretches that could hold an entity. Capitals alone take two title-case words."""
+    run, previous, evidence = [], "", 0
+    for token, only_by_capital in _marked_tokens(text, cues):
+        word, gap = token[0], text[run[-1][1] : token.start()] if run else ""
+        is_abbreviation = previous in TITLES or len(previous) == 1 and previous.isupper()
+        is_adjacent = gap in INNER_GAPS or gap == ". " and is_abbreviation
+        # Digits may repeat within an entity, but a word does not.
+        if not is_adjacent or word == previous and word.isalpha():
+            if evidence > 1:
+                yield Stretch(text, run)
+            run, evidence = [], 0
+        run.append(token.span())
+        evidence += word.istitle() if only_by_capital else 2
+        previous = word
+    if evidence > 1:
+        yield Stretch(text, run)
 
-def stretches(text: str) -> Iterator[Stretch]:
-    """The stretches that could hold an entity. A lone capitalized word is none without a title."""
-    line_end = 0
-    while found := WORTH_READING.search(text, line_end):
-        line_start = text.rfind("\n", 0, found.start()) + 1
-        line_end = text.find("\n", found.start()) + 1 or len(text)
-        for tokens in _adjacent_marked_tokens(text, line_start, line_end):
-            n_names = sum(text[start:end].istitle() for start, end in tokens)
-            if n_names > 1 or CODE_SIGN.search(text, tokens[0][0], tokens[-1][1]):
-                yield Stretch(text, tokens)
 
+def missing_cues(text: str, places: Iterable[tuple[int, int]]) -> Iterator[str]:
+    """The words in and just before each of these places that ``CUES`` do not make a candidate."""
+    reached = {
+        stretch.characters(start, end)
+        for stretch in stretches(text)
+        for end in range(1, len(stretch.tokens) + 1)
+        for start in range(max(end - MAX_TOKENS, 0), end)
+    }
+    for start, end in set(places) - reached:
+        yield from _words_before(text, start)[-1:]
+        yield from CONTEXT_WORD.findall(text[start:end].lower())
 
-def _adjacent_marked_tokens(text: str, start: int, end: int) -> Iterator[list[tuple[int, int]]]:
-    run, previous = [], ""
-    for token in TOKEN.finditer(text, start, end):
+
+def _marked_tokens(text: str, cues: frozenset[str]) -> Iterator[tuple[re.Match, bool]]:
+    """Each marked token, and whether a leading capital is all that marks it."""
+    is_assigned, reach = bytearray(len(text)), 0
+    for found in ASSIGNED.finditer(text):
+        is_assigned[slice(*found.span(1))] = b"\1" * len(found[1])
+    for number, token in enumerate(TOKEN.finditer(text)):
         word = token[0]
-        if word[0].isupper() or not word.isalpha() and CODE_SIGN.search(word):
-            gap = text[run[-1][1] : token.start()] if run else ""
-            is_abbreviation = previous in TITLES or len(previous) == 1 and previous.isupper()
-            is_adjacent = gap in INNER_GAPS or gap == ". " and is_abbreviation
-            # Digits may repeat within an entity, but a word does not.
-            if not is_adjacent or word == previous and word.isalpha():
-                yield run
-                run = []
-            run.append(token.span())
-            previous = word
-    if run:
-        yield run
+        if word.isalpha() and not word.startswith(KEY_PREFIXES):
+            is_cue, is_code = word.lower() in cues, False
+        else:
+            is_cue = not cues.isdisjoint(CONTEXT_WORD.findall(word.lower()))
+            is_code = CODE_SIGN.search(word)
+        if number < reach and (quoted := QUOTED.match(text, token.start() - 1)):
+            is_assigned[slice(*quoted.span())] = b"\1" * len(quoted[0])
+        if is_cue:
+            reach = number + 1 + CONTEXT_WORDS
+        if is_code or number < reach or is_assigned[token.start()]:
+            yield token, False
+        elif word[0].isupper():
+            yield token, True
+
+
+def _cue(before: str, words: list[str], is_assigned: bool) -> str:
+    """The group of the cue that ``before`` ends in, and how it is tied to what follows."""
+    if not words:
+        return "none"
+    is_stated = len(words) > 1 and words[-1] in COPULAS
+    word = words[-1 - is_stated]
+    group = GROUP_OF_CUE.get(found[0] if (found := COMPOUND_CUE.search(word)) else word)
+    if group == "key" and not {"api", "access", "secret"}.isdisjoint(words):
+        group = "token"
+    if group and (is_assigned or is_stated and before.endswith(QUOTES)):
+        return f"{group}:assigned"
+    if group and DIRECT_GAP.search(before):
+        return f"{group}:{'stated' if is_stated else 'next'}"
+    return "none"
+
+
+def _words_before(text: str, position: int) -> list[str]:
+    before = text[max(position - CONTEXT_CHARS, 0) : position]
+    return CONTEXT_WORD.findall(before.lower())[-CONTEXT_WORDS:]
 
 
 def _shape(span: str) -> str:
