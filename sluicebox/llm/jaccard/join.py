@@ -9,7 +9,7 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.llm.frames import (
@@ -64,13 +64,22 @@ def similarity_classes(
     a repeated or null id take part like any other; a component of only null ids has a null id.
     """
     with _join_settings(docs):
-        members = _members(docs, similarity, text, id_column)
-    return members.select(
-        F.col("id").alias(id_column),
-        F.col("size").alias("n_shingles"),
-        "component_id",
-        "component_size",
-    )
+        members = _members(*_prepare(docs, similarity, text, id_column))
+    return members.select(*_class_columns(id_column))
+
+
+def classes_with_link_counts(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    text: str = "text",
+    id_column: str = "doc_id",
+) -> DataFrame:
+    """The columns of ``similarity_classes`` and the ``n_links`` of ``link_counts``, at its cost."""
+    with _join_settings(docs):
+        prepared = _prepare(docs, similarity, text, id_column)
+        members = _members(*prepared).join(_linked_sets(*prepared), "digest", "left")
+    n_links = F.coalesce("n_links", F.lit(0)).alias("n_links")
+    return members.select(*_class_columns(id_column), n_links)
 
 
 def drop_near_duplicates(
@@ -82,7 +91,8 @@ def drop_near_duplicates(
     """Keep one row of each component, with all its columns: any one that has the smallest id."""
     key = row_key(id_column, text)
     with _join_settings(docs):
-        members = _members(docs, similarity, text, id_column).filter("component_size > 1")
+        prepared = _prepare(docs, similarity, text, id_column)
+        members = _members(*prepared).filter("component_size > 1")
         is_first = F.col("id").eqNullSafe(F.col("component_id"))
         firsts = members.filter(is_first)
         ties = firsts.groupBy("component").count().filter("count > 1").select("component")
@@ -128,21 +138,12 @@ def link_counts(
     """Give each row its id, the ``set_id`` by which ``similar_pairs`` names it, and ``n_links``.
 
     ``n_links`` counts the other rows that it is linked with, its own copies included. Copies are
-    counted and never paired, but near copies cost as much as in ``similar_pairs``. A row without
-    words has no links and its own id as ``set_id``.
+    counted and never paired, and near copies are compared in pairs that are never listed. A row
+    without words has no links and its own id as ``set_id``.
     """
     with _join_settings(docs):
         profiles, candidates, tiling = _prepare(docs, similarity, text, id_column)
-        by_set = profiles.filter("size > 0").groupBy("digest")
-        sets = materialize(by_set.agg(F.min("id").alias("set_id"), F.count("*").alias("copies")))
-        nodes = as_lookup(candidates.select("node", "digest").join(sets, "digest"))
-        both_ways = "stack(2, source, target, target, source) AS (node, partner)"
-        partners = nodes.selectExpr("node AS partner", "copies")
-        ends = tiling.pairs().selectExpr(both_ways).join(partners, "partner")
-        near = ends.groupBy("node").agg(F.sum("copies").alias("near"))
-        counted = sets.join(near.join(nodes.select("node", "digest"), "node"), "digest", "left")
-        linked = counted.selectExpr("digest", "set_id", "copies - 1 + coalesce(near, 0) AS n_links")
-        linked = as_lookup(linked.filter("n_links > 0"))
+        linked = _linked_sets(profiles, candidates, tiling)
     return profiles.join(linked, "digest", "left").select(
         F.col("id").alias(id_column),
         F.coalesce("set_id", "id").alias("set_id"),
@@ -165,14 +166,29 @@ def _prepare(
     return profiles, candidates, tile_sets(sets, threshold, similarity.tile_tokens)
 
 
-def _members(docs: DataFrame, similarity: Similarity, text: str, id_column: str) -> DataFrame:
-    """Each row's key and set size, and its ``component``: the digest of one of the sets in it."""
-    profiles, candidates, tiling = _prepare(docs, similarity, text, id_column)
+def _class_columns(id_column: str) -> list[Column | str]:
+    own = [F.col("id").alias(id_column), F.col("size").alias("n_shingles")]
+    return [*own, "component_id", "component_size"]
+
+
+def _linked_sets(profiles: DataFrame, candidates: DataFrame, tiling: Tiling) -> DataFrame:
+    """The ``digest`` and ``set_id`` of each set whose rows have links, and their ``n_links``."""
+    by_set = profiles.filter("size > 0").groupBy("digest")
+    sets = materialize(by_set.agg(F.min("id").alias("set_id"), F.count("*").alias("copies")))
+    nodes = as_lookup(candidates.select("node", "digest").join(sets, "digest"))
+    near = tiling.linked_rows(nodes.select("node", "copies"))
+    counted = sets.join(near.join(nodes.select("node", "digest"), "node"), "digest", "left")
+    linked = counted.selectExpr("digest", "set_id", "copies - 1 + coalesce(near, 0) AS n_links")
+    return as_lookup(linked.filter("n_links > 0"))
+
+
+def _members(profiles: DataFrame, candidates: DataFrame, tiling: Tiling) -> DataFrame:
+    """Each row's key and set, and its ``component``: the digest of one of the sets in it."""
     digests = candidates.select("node", "digest")
     leaders = digests.toDF("label", "leader")
     linked = tiling.components().join(digests, "node").join(leaders, "label")
     rows = profiles.join(as_lookup(linked.select("digest", "leader")), "digest", "left").select(
-        *ROW_KEY, "size", F.coalesce("leader", "digest").alias("component")
+        *ROW_KEY, "size", "digest", F.coalesce("leader", "digest").alias("component")
     )
     components = (
         rows.filter("size > 0")

@@ -11,7 +11,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.llm.frames import stored_with
@@ -74,6 +74,36 @@ class Tiling:
         meetings = self._across_tiles(self.seats, F.col("shares_enough"))
         return self._search(meetings, link_all, PAIRS).distinct()
 
+    def linked_rows(self, copies: DataFrame) -> DataFrame:
+        """For each ``node`` with a link, the sum of its partners' ``copies`` as ``near``.
+
+        Tasks return sums instead of pairs. A link counts in the first cell that has both its ends.
+        """
+        threshold = self.threshold
+
+        def count(tile: pa.Table) -> pa.Table:
+            sets, near = _indexed(tile, threshold), np.zeros(len(tile), np.int64)
+            nodes, weights = tile["node"].to_numpy(), tile["copies"].to_numpy()
+            is_probe, earlier = tile["is_probe"].to_numpy(), tile["earlier"].combine_chunks()
+            cells = earlier.flatten().to_numpy()
+            owners = np.repeat(np.arange(len(tile)), earlier.value_lengths().to_numpy())
+            for probe in np.flatnonzero(is_probe):
+                is_wanted = ~is_probe & (nodes > nodes[probe])
+                is_wanted[owners[np.isin(cells, cells[owners == probe])]] = False
+                if is_wanted.any():
+                    others, _ = sets.links(probe, is_wanted)
+                    near[others] += weights[probe]
+                    near[probe] += weights[others].sum()
+            return pa.table({"node": nodes[near > 0], "near": near[near > 0]})
+
+        in_order = Window.partitionBy("node").orderBy("cell")
+        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        seats = self.seats.filter("shares_enough").join(copies, "node")
+        seats = seats.withColumn("earlier", F.collect_list("cell").over(before))
+        meetings = self._across_tiles(seats, F.lit(True))
+        sums = self._search(meetings, count, "node long, near long", "copies", "earlier")
+        return sums.groupBy("node").agg(F.sum("near").alias("near"))
+
     def _across_tiles(self, seats: DataFrame, is_probe: Column) -> DataFrame:
         """Split each cell's probes into bands of a tile's weight, and send each to every tile."""
         probes = seats.filter(is_probe)

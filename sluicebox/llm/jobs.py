@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sluicebox.llm import fingerprints
 from sluicebox.llm.extraction.main_text import extract_main_text
 from sluicebox.llm.frames import text_of
-from sluicebox.llm.jaccard.join import similarity_classes
+from sluicebox.llm.jaccard.join import classes_with_link_counts
 from sluicebox.llm.language.evidence import declared_language
 from sluicebox.llm.language.fusion import MIN_CONFIDENCE, identify_languages
 from sluicebox.llm.language.text_model import UNDETERMINED, fit_text_model
@@ -76,8 +76,11 @@ def document_shards(
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share at least 80% of their five-word shingles, even indirectly."""
-    return similarity_classes(read_table(spark, data_dir, "documents"))
+    """Group the documents that share at least 80% of their five-word shingles, even indirectly.
+
+    ``n_links`` counts the other documents with which each shares that much directly.
+    """
+    return classes_with_link_counts(read_table(spark, data_dir, "documents"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

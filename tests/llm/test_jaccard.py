@@ -105,7 +105,18 @@ def test_each_row_has_as_many_links_as_among_all_pairs(spark, odd_docs, no_docs)
 
 def test_the_job_agrees_with_all_pairs_of_a_whole_table(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(sample_dir)}
-    assert sorted(rows_of(near_duplicate_documents(spark, sample_dir))) == expected_classes(texts)
+    counts = Counter(key for *ends, _ in all_links(texts) for key in ends)
+    expected = [(*row, counts[row[0]]) for row in expected_classes(texts)]
+    assert sorted(rows_of(near_duplicate_documents(spark, sample_dir))) == expected
+
+
+def test_the_job_counts_direct_links_and_copies(spark, tmp_path):
+    chain = prose(120, "chain").split()
+    texts = [" ".join(chain[start : start + 94]) for start in (0, 10, 20, 20)] + ["other", None]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = near_duplicate_documents(spark, str(tmp_path))
+    counted = sorted(rows_of(found.select("doc_id", "component_size", "n_links")))
+    assert counted == [(0, 4, 1), (1, 4, 3), (2, 4, 2), (3, 4, 2), (4, 1, 0), (5, 1, 0)]
 
 
 def test_odd_rows_each_get_a_class(odd_docs, no_docs):
